@@ -5,32 +5,27 @@ Each function takes a column name and returns a SQL expression.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from closebook.functions.sql import literal
 
 MONEY = "decimal(18,2)"
 CONTROL_TOTAL = "decimal(38,6)"
 
+_ISO_DAY = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
-def iso_date(text: str) -> str:
-    """A real day of the years 0001 to 9999, written exactly ``yyyy-MM-dd``.
 
-    The cast checks digits and calendar. The other conditions rule out what it also tolerates:
-    padding, signs, short fields, a time of day and the year 0.
-    """
-    return f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
-        AND substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-'
-        AND ascii(substr({text}, 10)) BETWEEN ascii('0') AND ascii('9')
-        THEN try_cast({text} AS date) END"""
+def iso_date(text: str) -> str:
+    """A real day of the years 0001 to 9999, written exactly ``yyyy-MM-dd``. A cast alone is more lenient."""
+    return f"IF({text} RLIKE {_ISO_DAY}, try_cast({text} AS date), NULL)"
 
 
 def finite(number: str) -> str:
     """A double, unless it is NaN or infinite."""
-    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
+    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
 
 
 def money(number: str) -> str:
     """A double rounded to cents, halves away from zero; null if it is not finite or too large."""
-    return f"coalesce({_whole_cents(number)}, try_cast({number} AS {MONEY}))"
+    return f"try_cast({number} AS {MONEY})"
 
 
 def rate(number: str) -> str:
@@ -45,19 +40,9 @@ def control_amount(number: str) -> str:
     Those are taken in the shortest form that still reads back as the same double.
     """
     printed = [f"format_string('%.{places}e', {number})" for places in (14, 15)]
-    shortest = " ".join(f"WHEN double({text}) = {number} THEN {text}" for text in printed)
-    huge = f"CASE WHEN {number} IS NULL OR abs({number}) < 1e15 THEN NULL {shortest} END"
-    return f"coalesce({_whole_cents(number)}, try_cast({huge} AS {CONTROL_TOTAL}), try_cast({number} AS {CONTROL_TOTAL}))"
-
-
-def _whole_cents(number: str) -> str:
-    """The decimal of a double that is a whole number of cents, else null.
-
-    Nearly all amounts are. A plain cast prints and parses each one, which costs ten times as much.
-    """
-    cents = f"rint({number} * 100)"
-    return f"""CASE WHEN abs({number}) < 1e13 AND {cents} / 100 = {number}
-        THEN CAST(bigint({cents}) AS decimal(15,0)) * 0.01 END"""
+    shortest = " ".join(f"WHEN double({text}) = {number} THEN try_cast({text} AS {CONTROL_TOTAL})" for text in printed)
+    plain = f"try_cast({number} AS {CONTROL_TOTAL})"
+    return f"CASE WHEN {number} IS NULL OR abs({number}) < 1e15 THEN {plain} {shortest} ELSE {plain} END"
 
 
 def trimmed(text: str) -> str:
@@ -66,12 +51,8 @@ def trimmed(text: str) -> str:
 
 
 def code(text: str) -> str:
-    """A code in upper case by Unicode rules.
-
-    ASCII codes bypass ``upper``, whose first call stalls an executor for seconds to load its tables.
-    """
-    return f"""CASE WHEN octet_length({text}) = length({text})
-        THEN translate({text}, '{ascii_lowercase}', '{ascii_uppercase}') ELSE upper({text}) END"""
+    """A code in upper case by Unicode rules."""
+    return f"upper({text})"
 
 
 def trimmed_code(text: str) -> str:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 
 def period_of(day: str) -> str:
-    """The period of a date, null for null. It does not depend on the session's time zone."""
-    return f"concat(lpad(year({day}), 4, '0'), '-', lpad(month({day}), 2, '0'))"
+    """The period of a date, null for null. Unlike ``date_format`` it does not depend on a time zone."""
+    return f"left(string({day}), 7)"
 
 
 def first_day(period: str) -> str:

@@ -1,32 +1,30 @@
-"""Spark SQL over DataFrames, and Python values as SQL literals."""
+"""Spark SQL over DataFrames, and settings held in Python as SQL literals."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from string import Template
 
 from pyspark.sql import DataFrame
 
 
 def sql(statement: str, **tables: DataFrame) -> DataFrame:
-    """Plan a query in which ``$name`` stands for the DataFrame passed as ``name``."""
+    """``spark.sql`` with ``$name`` in the place of ``{name}`` for a DataFrame, so that f-strings stay readable."""
     spark = next(iter(tables.values())).sparkSession
     escaped = statement.replace("{", "{{").replace("}", "}}")
-    return spark.sql(bind_tables(escaped, {name: f"{{{name}}}" for name in tables}), **tables)
-
-
-def bind_tables(statement: str, names: Mapping[str, str]) -> str:
-    """Put table or view names in the place of their ``$name`` markers."""
-    return re.sub(r"\$(\w+)", lambda marker: names.get(marker[1], marker[0]), statement)
+    return spark.sql(Template(escaped).substitute({name: f"{{{name}}}" for name in tables}), **tables)
 
 
 def literal(value: object) -> str:
-    """Write text, a number, a truth value, a date, a moment or ``None`` as a SQL literal."""
+    """Write text, a number, a truth value, a date, a moment or ``None`` as a SQL literal.
+
+    A dollar sign is escaped too, so that neither ``sql`` nor Spark takes it for a variable.
+    """
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+        return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("$", r"\044") + "'"
     if isinstance(value, datetime):
         return f"TIMESTAMP'{value.isoformat()}'"
     if isinstance(value, date):

@@ -6,11 +6,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from closebook.jobs import finance, governance, ingest, products, quality
+from closebook.jobs.quality import Tables
 from closebook.jobs.semantic import SemanticSettings, run_semantic_checks
 from closebook.jobs.views import register_report_views
 from closebook.plans import claims, ledger, policies, reports, underwriting
@@ -19,6 +19,7 @@ from closebook.plans.entities import (
     BILLING,
     CLAIM,
     FNOL,
+    OPTIONAL_ENTITIES,
     PARTY,
     POLICY,
     POLICY_FEE,
@@ -38,11 +39,12 @@ logger = logging.getLogger(__name__)
 class LoadSettings:
     """What a base load covers and how strict it is.
 
+    ``optional_entities`` are loaded besides the ten base entities if anything of them has landed.
     ``tolerance`` is the share by which a control total may differ without a warning. ``quarantine``
     holds failing rows back. ``semantic`` turns on the advisory checks.
     """
 
-    entities: Sequence[Entity] = BASE_ENTITIES
+    optional_entities: Sequence[Entity] = OPTIONAL_ENTITIES
     tolerance: Decimal = Decimal(0)
     quarantine: bool = True
     semantic: SemanticSettings | None = None
@@ -52,22 +54,30 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
     """Rebuild the book from what has landed, and return the finance report.
 
     A failed balance gate stops the run before anything is conformed. Every table changes in one
-    step, so after a stop the job is simply run again.
+    step, so after a stop the job is simply run again. The new ledger holds no journals: follow up
+    with ``rebook_landed_batches`` if late batches had been booked.
     """
     run, settings = run or Run.start(), settings or LoadSettings()
+    delivered = [entity for entity in settings.optional_entities if warehouse.landing.has_landed(entity.name)]
+    entities = [*BASE_ENTITIES, *delivered]
+
     warehouse.create()
-    ingest.ingest(warehouse, [entity.extract for entity in settings.entities], run, settings.tolerance)
+    stored = ingest.ingest(warehouse, [entity.extract for entity in entities], run, settings.tolerance)
     logger.info("run %s passed the balance gate", run.id)
 
-    raw = {entity: warehouse.raw(entity.extract).read() for entity in settings.entities}
-    quality.conform_entities(warehouse, raw, run, quarantine=settings.quarantine)
-    logger.info("run %s conformed %d entities", run.id, len(raw))
+    raw = {entity: stored[entity.extract] for entity in entities}
+    judged = quality.publish_clean_tables(warehouse, raw, run, quarantine=settings.quarantine)
+    logger.info("run %s conformed %d entities", run.id, len(entities))
 
-    clean = {entity: warehouse.clean(entity.extract).read() for entity in settings.entities}
-    stages = (_master_data, _underwriting, _policy_book, _claims_book, _finance)
+    clean = {entity: warehouse.clean(entity.extract).read() for entity in entities}
     together(
         warehouse.spark,
-        *(partial(stage, warehouse, clean, run) for stage in stages),
+        lambda: _fees_and_finance(warehouse, clean, run),
+        lambda: _claims_book(warehouse, clean, run),
+        lambda: _policy_book(warehouse, clean, run),
+        lambda: _underwriting(warehouse, clean, run),
+        lambda: _master_data(warehouse, clean, run),
+        lambda: quality.log_base_results(warehouse, judged, run),
         lambda: run_semantic_checks(warehouse, clean.get, settings.semantic, run),
     )
     register_report_views(warehouse)
@@ -75,29 +85,25 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
     return reports.finance(warehouse.trial_balance.read())
 
 
-Clean = dict[Entity, DataFrame]
-
-
-def _master_data(warehouse: Warehouse, clean: Clean, run: Run) -> None:
+def _master_data(warehouse: Warehouse, clean: Tables, run: Run) -> None:
     products.publish_master_data(warehouse, clean[PARTY], clean[PRODUCER], run)
     governance.protect(warehouse)
 
 
-def _underwriting(warehouse: Warehouse, clean: Clean, run: Run) -> None:
+def _underwriting(warehouse: Warehouse, clean: Tables, run: Run) -> None:
     products.publish_underwriting(warehouse, underwriting.fact_quote(clean[QUOTE], clean[PARTY]), run)
 
 
-def _policy_book(warehouse: Warehouse, clean: Clean, run: Run) -> None:
-    fact_policies = policies.fact_policy(clean[POLICY], clean[PARTY], clean[PRODUCER])
-    fact_fees = policies.fact_policy_fee(clean[POLICY_FEE], clean[POLICY])
-    products.publish_policy_book(warehouse, fact_policies, fact_fees, clean[BILLING], run)
+def _policy_book(warehouse: Warehouse, clean: Tables, run: Run) -> None:
+    facts = policies.fact_policy(clean[POLICY], clean[PARTY], clean[PRODUCER])
+    products.publish_policies(warehouse, facts, clean[BILLING], run)
 
 
-def _claims_book(warehouse: Warehouse, clean: Clean, run: Run) -> None:
+def _claims_book(warehouse: Warehouse, clean: Tables, run: Run) -> None:
     facts = claims.fact_claim(clean[CLAIM], claims.first_notices(clean[FNOL]), clean[PARTY])
     products.publish_claims_book(warehouse, facts, run)
 
 
-def _finance(warehouse: Warehouse, clean: Clean, run: Run) -> None:
-    fees = policies.fact_policy_fee(clean[POLICY_FEE], clean[POLICY])
+def _fees_and_finance(warehouse: Warehouse, clean: Tables, run: Run) -> None:
+    fees = products.publish_fees(warehouse, policies.fact_policy_fee(clean[POLICY_FEE], clean[POLICY]), run)
     finance.publish_finance(warehouse, ledger.base_ledger(clean[POLICY], fees, clean[CLAIM]), clean[TREATY], run)

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from closebook.errors import ClosedPeriodMoved
 from closebook.functions.sql import recode
-from closebook.jobs.periods import recorded_closings, register_periods
+from closebook.jobs.periods import draft_register
 from closebook.plans import journals, ledger, periods, policies
 from closebook.plans.batches import of_batches
 from closebook.plans.ledger import BOOKED, RESTATED
 from closebook.run import STAMP_COLUMNS, Run
 from closebook.session import together
-from closebook.sources.table import Table, TableState
+from closebook.sources.table import Snapshot, Table
 from closebook.sources.warehouse import LATE_ARRIVAL_LOG, Warehouse
 
 Progress = Callable[[Table], None]
@@ -30,15 +30,18 @@ def publish_finance(warehouse: Warehouse, lines: DataFrame, treaties: DataFrame,
     )
 
 
-def publish_ledger(warehouse: Warehouse, lines: DataFrame, run: Run) -> None:
-    """Replace the ledger and both trial balances, register their periods, and make sure of the late log."""
-    stored = warehouse.gl_detail.replace(run.stamp(lines))
+def publish_ledger(warehouse: Warehouse, original_lines: DataFrame, run: Run) -> None:
+    """Replace the ledger and both trial balances, register their periods, and make sure of the late log.
 
-    def booked_and_periods() -> None:
-        booked = publish_trial_balance(warehouse, stored, BOOKED, run)
-        register_periods(warehouse, periods.periods_of(booked), recorded_closings(warehouse))
-
-    together(warehouse.spark, booked_and_periods, lambda: publish_trial_balance(warehouse, stored, RESTATED, run))
+    Original lines are booked where they originate, so one pass over them gives both trial balances.
+    """
+    stored = warehouse.gl_detail.replace(run.stamp(original_lines))
+    booked = publish_trial_balance(warehouse, stored, BOOKED, run)
+    together(
+        warehouse.spark,
+        lambda: warehouse.trial_balance_by_origin.replace(booked.withColumnRenamed(BOOKED, RESTATED)),
+        lambda: draft_register(warehouse, periods.periods_of(booked)).publish(),
+    )
     warehouse.late_arrival_log.create(f"{LATE_ARRIVAL_LOG}, {STAMP_COLUMNS}")
 
 
@@ -56,43 +59,42 @@ def upgrade_ledger(warehouse: Warehouse, run: Run) -> None:
 
     The old lines stay the published ledger until their upgraded copy is complete.
     """
-    state = warehouse.gl_detail.state()
-    upgraded = state.with_base(ledger.with_audit_columns(state.read_base())).publish()
+    stored = warehouse.gl_detail.snapshot()
+    upgraded = stored.with_base(ledger.with_audit_columns(stored.read_base())).publish()
     if not warehouse.trial_balance_by_origin.exists():
-        publish_trial_balance(warehouse, upgraded.read_base(), RESTATED, run)
-        if upgraded.parts:
-            posted = list(upgraded.parts)
-            draft_balances(warehouse, upgraded.read_parts(posted), RESTATED, posted, run).publish()
+        base = warehouse.trial_balance_by_origin.draft(run.stamp(ledger.trial_balance(upgraded.read_base(), RESTATED)))
+        _with_journals(base, upgraded.read_parts(upgraded.parts), RESTATED, list(upgraded.parts), run).publish()
 
 
 def ledger_as_of(warehouse: Warehouse, version: int) -> DataFrame:
     """The ledger at a version: 0 is the base load and each batch adds one. Later files are not opened."""
-    state = warehouse.gl_detail.state()
-    if not 0 <= version <= len(state.parts):
-        raise ValueError(f"the ledger has versions 0 to {len(state.parts)}, not {version}")
-    return state.through(list(state.parts)[version - 1]).read() if version else state.read_base()
+    stored = warehouse.gl_detail.snapshot()
+    batch_ids = list(stored.parts)
+    if not 0 <= version <= len(batch_ids):
+        raise ValueError(f"the ledger has versions 0 to {len(batch_ids)}, not {version}")
+    return stored.before(batch_ids[version]).read() if version < len(batch_ids) else stored.read()
 
 
 def ledger_history(warehouse: Warehouse) -> DataFrame:
     """The versions of the stored ledger, with the lines and claim cost after each."""
-    state = warehouse.gl_detail.state()
-    return ledger.history(state.read(), list(state.parts))
+    stored = warehouse.gl_detail.snapshot()
+    return ledger.history(ledger.trial_balance(stored.read(), "batch_id"), list(stored.parts))
 
 
 def post_journals(
     warehouse: Warehouse, late_claims: DataFrame, closes: Mapping[str, str], run: Run, progress: Progress | None = None
-) -> DataFrame:
-    """Post the differences that batches of clean claims cause, and return the journals as stored.
+) -> None:
+    """Post the differences that batches of clean claims cause to ledger, register, log and trial balances.
 
-    ``closes`` gives the close-through month of each batch by id, in order. Journals, log and balances
-    are first written as drafts and checked; if a closed balance would move, nothing is published.
-    After a stop between two tables, a rerun completes the others from the journals in the ledger.
+    ``closes`` gives the close-through month of each batch by id, in order. All five tables are first
+    written as drafts and checked; if a closed balance would move, none is published. After a stop
+    between two tables, a rerun completes the others from the journals in the ledger.
     """
     batch_ids = list(closes)
     lines = draft_journals(warehouse, late_claims, closes, run)
     posted = lines.read_parts(batch_ids)
 
-    def checked_booked_balances() -> TableState:
+    def checked_booked_balances() -> Snapshot:
         booked = draft_balances(warehouse, posted, BOOKED, batch_ids, run)
         if booked.is_draft:
             check_closed_periods(warehouse, booked, closes, run)
@@ -100,7 +102,8 @@ def post_journals(
 
     derived = together(
         warehouse.spark,
-        lambda: warehouse.late_arrival_log.state().with_parts(run.stamp(journals.arrival_log(posted)), batch_ids),
+        lambda: draft_register(warehouse, periods.periods_of(posted)),
+        lambda: warehouse.late_arrival_log.snapshot().with_parts(run.stamp(journals.arrival_log(posted)), batch_ids),
         checked_booked_balances,
         lambda: draft_balances(warehouse, posted, RESTATED, batch_ids, run),
     )
@@ -108,40 +111,42 @@ def post_journals(
         draft.publish()
         if progress:
             progress(draft.table)
-    return posted
 
 
-def draft_journals(warehouse: Warehouse, late_claims: DataFrame, closes: Mapping[str, str], run: Run) -> TableState:
+def draft_journals(warehouse: Warehouse, late_claims: DataFrame, closes: Mapping[str, str], run: Run) -> Snapshot:
     """The ledger with the journals of those batches that it does not hold yet. No line is ever edited."""
-    state = warehouse.gl_detail.state()
-    new = state.lacking(closes)
+    stored = warehouse.gl_detail.snapshot()
+    new = stored.lacking(closes)
     if not new:
-        return state
+        return stored
     claims = of_batches(late_claims, new)
-    posted = journals.adjustment_journals(claims, journals.claim_lines(state.read(), claims), recode("batch_id", closes))
-    return state.with_parts(run.stamp(posted), new)
+    booked = journals.claim_lines(stored.read(), claims)
+    return stored.with_parts(run.stamp(journals.adjustment_journals(claims, booked, recode("batch_id", closes))), new)
 
 
 def draft_balances(
     warehouse: Warehouse, posted: DataFrame, period: str, batch_ids: Sequence[str], run: Run
-) -> TableState:
+) -> Snapshot:
     """The stored trial balance with just the periods replaced that new batches' journals touch."""
-    state = _trial_balance(warehouse, period).state()
-    new = state.lacking(batch_ids)
-    if not new:
-        return state
-    return state.with_parts(run.stamp(ledger.touched_balances(state.read(), of_batches(posted, new), period)), new)
+    return _with_journals(_trial_balance(warehouse, period).snapshot(), posted, period, batch_ids, run)
 
 
-def check_closed_periods(warehouse: Warehouse, booked: TableState, closes: Mapping[str, str], run: Run) -> DataFrame:
-    """Read the booked trial balance before and after each batch, log the comparison, and raise on a breach."""
-    batch_ids = list(closes)
-    states = [booked.before(min(batch_ids, default="")), *(booked.through(batch_id) for batch_id in batch_ids)]
-    comparison = periods.closed_period_control(together(warehouse.spark, *(state.read for state in states)), closes)
-    logged = warehouse.closed_period_log.put(run.stamp(comparison), batch_ids)
-    breaches = logged.where("changed_balances > 0").collect()
+def _with_journals(balances: Snapshot, posted: DataFrame, period: str, batch_ids: Sequence[str], run: Run) -> Snapshot:
+    new = balances.lacking(batch_ids)
+    if not new:
+        return balances
+    touched = ledger.touched_balances(balances.read(), of_batches(posted, new), period)
+    return balances.with_parts(run.stamp(touched), new)
+
+
+def check_closed_periods(warehouse: Warehouse, booked: Snapshot, closes: Mapping[str, str], run: Run) -> DataFrame:
+    """Compare the stored booked balances before and after each batch, log that, and raise on a breach."""
+    comparison = periods.closed_period_control(booked.read_history(), closes)
+    logged = warehouse.closed_period_log.put(run.stamp(comparison), list(closes))
+    breaches = [
+        f"{row.batch_id} changes {row.changed_balances} balance(s) up to {row.closed_through}"
+        for row in logged.where("changed_balances > 0").collect()
+    ]
     if breaches:
-        raise ClosedPeriodMoved(
-            "; ".join(f"{row.batch_id} changes {row.changed_balances} balance(s) up to {row.closed_through}" for row in breaches)
-        )
+        raise ClosedPeriodMoved("; ".join(breaches))
     return logged

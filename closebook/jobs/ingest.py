@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.conversions import CONTROL_TOTAL, control_amount
-from closebook.functions.sql import literal, sql
+from closebook.functions.sql import literal
 from closebook.operators import balance
 from closebook.operators.layout import constant_rows, union_all
-from closebook.plans.batches import BASE_LOAD
+from closebook.plans.batches import BASE_LOAD, as_base_load
 from closebook.run import Run
-from closebook.session import together
+from closebook.session import for_each
 from closebook.sources.schemas import Extract
 from closebook.sources.warehouse import Warehouse
 
@@ -33,9 +33,10 @@ class Load:
     stored: DataFrame
 
 
-def land(warehouse: Warehouse, extracts: Mapping[Extract, DataFrame]) -> None:
-    """Drop each extract into the landing area, one folder per source system."""
-    together(warehouse.spark, *(partial(warehouse.landing.land, extract.name, rows) for extract, rows in extracts.items()))
+def land(warehouse: Warehouse, extracts: Sequence[Extract], folder: str) -> None:
+    """Drop extracts from a folder into the landing area, one folder per source system."""
+    spark = warehouse.spark
+    for_each(spark, extracts, lambda extract: warehouse.landing.land(extract.name, extract.read(spark, folder)))
 
 
 def landed_inventory(warehouse: Warehouse, extracts: Sequence[Extract]) -> DataFrame:
@@ -45,23 +46,29 @@ def landed_inventory(warehouse: Warehouse, extracts: Sequence[Extract]) -> DataF
         landed = warehouse.landing.read(extract.name, extract.schema)
         return landed.selectExpr(f"{literal(extract.name)} AS entity", "source_system", "extract_ts")
 
-    return sql(
-        """SELECT entity, source_system, count(*) AS row_count,
-               min(extract_ts) AS first_extract, max(extract_ts) AS last_extract
-        FROM $landed GROUP BY entity, source_system""",
-        landed=union_all(together(warehouse.spark, *(partial(senders, extract) for extract in extracts))),
+    return (
+        union_all(for_each(warehouse.spark, extracts, senders))
+        .groupBy("entity", "source_system")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("extract_ts").alias("first_extract"),
+            F.max("extract_ts").alias("last_extract"),
+        )
     )
 
 
-def ingest(warehouse: Warehouse, extracts: Sequence[Extract], run: Run, tolerance: Decimal = Decimal(0)) -> DataFrame:
-    """Replace each raw table with what has landed and return the audit, or raise ``GateFailed``."""
+def ingest(
+    warehouse: Warehouse, extracts: Sequence[Extract], run: Run, tolerance: Decimal = Decimal(0)
+) -> dict[Extract, DataFrame]:
+    """Replace each raw table with what has landed and return the stored rows, or raise ``GateFailed``."""
 
     def load(extract: Extract) -> Load:
-        landed = warehouse.landing.read(extract.name, extract.schema).selectExpr("*", f"{literal(BASE_LOAD)} AS batch_id")
+        landed = as_base_load(warehouse.landing.read(extract.name, extract.schema))
         return Load(extract, [BASE_LOAD], landed, warehouse.raw(extract).replace(run.stamp(landed)))
 
-    loads = together(warehouse.spark, *(partial(load, extract) for extract in extracts))
-    return log_and_gate(warehouse, audit(loads, tolerance), [run.id], run)
+    loads = for_each(warehouse.spark, extracts, load)
+    log_and_gate(warehouse, audit(loads, tolerance), [run.id], run)
+    return {each.extract: each.stored for each in loads}
 
 
 def audit(loads: Sequence[Load], tolerance: Decimal = Decimal(0)) -> DataFrame:
@@ -77,27 +84,20 @@ def audit(loads: Sequence[Load], tolerance: Decimal = Decimal(0)) -> DataFrame:
             *lineage,
         )
 
+    by = [*LOAD_KEY, "control_column"]
     expected = [
         {"entity": load.extract.name, "batch_id": batch_id, "control_column": load.extract.control_column}
         for load in loads
         for batch_id in load.batch_ids
     ]
-    reconciled = balance.reconcile(
-        union_all(measured(load.extract, load.landed, "source_system", "source_file") for load in loads),
-        union_all(measured(load.extract, load.stored) for load in loads),
-        by=[*LOAD_KEY, "control_column"],
-        expected=constant_rows(loads[0].stored.sparkSession, expected, "entity string, batch_id string, control_column string"),
-    )
-    return balance.grade(reconciled, tolerance)
+    source = union_all(measured(load.extract, load.landed, "source_system", "source_file") for load in loads)
+    target = union_all(measured(load.extract, load.stored) for load in loads)
+    announced = constant_rows(source.sparkSession, expected, dict.fromkeys(by, "string"))
+    return balance.grade(balance.reconcile(source, target, by, announced), tolerance)
 
 
-def log_and_gate(warehouse: Warehouse, graded: DataFrame, parts: Sequence[str], run: Run) -> DataFrame:
+def log_and_gate(warehouse: Warehouse, graded: DataFrame, parts: Sequence[str], run: Run) -> None:
     """Log graded loads and their breaches as the given log parts. Only then raise for FAILED loads."""
-    timed = graded.selectExpr("*", f"{literal(run.started_at)} AS started_at")
-    logged = warehouse.audit_log.put(run.stamp(timed), parts)
-    together(
-        warehouse.spark,
-        lambda: warehouse.exception_log.put(run.stamp(balance.breaches(logged, LOAD_KEY)), parts),
-        lambda: balance.gate(logged, LOAD_KEY),
-    )
-    return logged
+    logged = warehouse.audit_log.put(run.stamp(graded.withColumn("started_at", F.lit(run.started_at))), parts)
+    warehouse.exception_log.put(run.stamp(balance.breaches(logged, LOAD_KEY)), parts)
+    balance.gate(logged, LOAD_KEY)

@@ -8,118 +8,168 @@ the large stored tables are scanned once per pass, not once per batch, and never
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.errors import BatchRefused
 from closebook.functions.sql import literal, sql
 from closebook.jobs import finance, ingest
-from closebook.jobs.periods import close_periods, register_periods
+from closebook.jobs.periods import close_periods, recorded_closings
 from closebook.operators.joins import restrict
-from closebook.operators.rules import PASSED, failing, rule_results, tally
+from closebook.operators.rules import PASSED, failing, rule_results
 from closebook.plans import claims, conform
 from closebook.plans.batches import BASE_LOAD, BATCH_ID, Batch, close_terms, of_batches
-from closebook.plans.entities import CLAIM, FNOL, LATE_CLAIM, POLICY
+from closebook.plans.entities import CLAIM, LATE_CLAIM, POLICY
 from closebook.plans.ledger import AUDIT_DEFAULTS
-from closebook.plans.periods import periods_of
 from closebook.run import Run
-from closebook.session import materialize, together
+from closebook.session import for_each, together
+from closebook.sources.scratch import staged
 from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse, require
 
 logger = logging.getLogger(__name__)
 
 BATCHES_PER_PASS = 12
-"""A longer backlog is worked off in several passes, which keeps the query plans small."""
+"""A longer backlog is worked off in several passes, which bounds the folders that one task writes to."""
 
 
 def run_late_batch(
     warehouse: Warehouse, rows: DataFrame, booking_date: date, closed_through: str | None = None, run: Run | None = None
 ) -> None:
-    """Book claim rows as the batch of one day. By default it closes the months before its own."""
+    """Book claim rows as the batch of one day. By default it closes the months before its own.
+
+    If the rows have a ``booking_date`` of their own, those of that day are the batch.
+    """
     batch = Batch(booking_date, closed_through) if closed_through else Batch.on(booking_date)
-    dated = rows if "booking_date" in rows.columns else rows.selectExpr("*", f"{literal(booking_date)} AS booking_date")
+    dated = rows if "booking_date" in rows.columns else rows.withColumn("booking_date", F.lit(booking_date))
     run_late_batches(warehouse, dated, [batch], run or Run.start())
 
 
 def run_late_batches(
     warehouse: Warehouse, rows: DataFrame, batches: Sequence[Batch], run: Run, progress: finance.Progress | None = None
 ) -> None:
-    """Book the given batches of a late extract in date order, each on its own terms."""
-    submitted = {batch.id for batch in batches}
-    _check_ready(warehouse, submitted, run)
-    closings = close_periods(warehouse, batches)
-    accepted = [closing.batch for closing in closings if closing.batch.id in submitted]
+    """Book the given batches of a late extract in date order, each on its own terms.
+
+    A batch that every table already holds is passed over.
+    """
+    _prepare(warehouse, run)
+    pending = _incomplete(warehouse, [batch.id for batch in batches])
+    if not pending:
+        logger.info("run %s has nothing to book", run.id)
+        return
+    _check_order(warehouse, pending)
+
+    accepted = [closing.batch for closing in close_periods(warehouse, batches) if closing.batch.id in pending]
     for some in batched(accepted, BATCHES_PER_PASS):
-        posted = _absorb(warehouse, rows, some, run, progress)
-        register_periods(warehouse, periods_of(posted), closings)
+        _absorb(warehouse, rows, some, run, progress)
         logger.info("run %s booked %s", run.id, ", ".join(batch.id for batch in some))
 
 
-def _check_ready(warehouse: Warehouse, submitted: set[str], run: Run) -> None:
-    """Refuse to start without the base tables or out of order, and upgrade a ledger of the old layout."""
-    lookups = [warehouse.clean(POLICY.extract), warehouse.clean(FNOL.extract), warehouse.dim_party]
-    require(warehouse.raw(CLAIM.extract), *lookups, *_claim_tables(warehouse), warehouse.gl_detail, warehouse.trial_balance)
+def rebook_landed_batches(warehouse: Warehouse, run: Run) -> None:
+    """Complete every batch that has landed, on its recorded terms: after a stop, or after a new base load."""
+    late = LATE_CLAIM.extract
+    landed = warehouse.landing.landed_batches(late.name)
+    batches = [closing.batch for closing in recorded_closings(warehouse) if closing.batch.id in landed]
+    run_late_batches(warehouse, warehouse.landing.read_batches(late.name, late.schema, landed), batches, run)
+
+
+def compact_tables(warehouse: Warehouse) -> None:
+    """Fold the booked batches into the tables that they revise. The ledger keeps all its versions."""
+    _refuse_unfinished(warehouse, _started(warehouse))
+    for_each(warehouse.spark, [table for table in _booked_tables(warehouse) if table.key], Table.compact)
+
+
+def _booked_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables of the book that every batch must reach."""
+    return [
+        warehouse.clean(CLAIM.extract),
+        warehouse.quarantine(CLAIM.extract),
+        warehouse.fact_claim,
+        warehouse.fraud_triage,
+        warehouse.gl_detail,
+        warehouse.late_arrival_log,
+        warehouse.trial_balance,
+        warehouse.trial_balance_by_origin,
+    ]
+
+
+def _started(warehouse: Warehouse) -> set[str]:
+    return {batch_id for table in _booked_tables(warehouse) for batch_id in table.snapshot().parts}
+
+
+def _incomplete(warehouse: Warehouse, batch_ids: Collection[str]) -> set[str]:
+    tables = [*_booked_tables(warehouse), warehouse.quality_log]
+    return {batch_id for table in tables for batch_id in table.snapshot().lacking(batch_ids)}
+
+
+def _prepare(warehouse: Warehouse, run: Run) -> None:
+    """Refuse to start without the base tables, and upgrade a ledger of the old layout."""
+    require(
+        warehouse.raw(CLAIM.extract),
+        warehouse.clean(POLICY.extract),
+        warehouse.clean(CLAIM.extract),
+        warehouse.dim_party,
+        warehouse.fact_claim,
+        warehouse.fraud_triage,
+        warehouse.gl_detail,
+        warehouse.trial_balance,
+    )
+    has_audit_columns = AUDIT_DEFAULTS.keys() <= warehouse.gl_detail.snapshot().columns.keys()
+    if not (has_audit_columns and warehouse.trial_balance_by_origin.exists()):
+        finance.upgrade_ledger(warehouse, run)
+
 
-    ledger = warehouse.gl_detail.state()
-    overtaken = [name for name in ledger.lacking(submitted) if name < max(ledger.parts, default="")]
+def _check_order(warehouse: Warehouse, pending: set[str]) -> None:
+    """Journals build on those before them, so no batch may overtake another."""
+    ledger = warehouse.gl_detail.snapshot()
+    overtaken = [batch_id for batch_id in ledger.lacking(pending) if batch_id < max(ledger.parts, default="")]
     if overtaken:
         raise BatchRefused(f"{', '.join(overtaken)} cannot be booked after {max(ledger.parts)}")
-    if not (AUDIT_DEFAULTS.keys() <= ledger.columns.keys() and warehouse.trial_balance_by_origin.exists()):
-        finance.upgrade_ledger(warehouse, run)
+    _refuse_unfinished(warehouse, {batch_id for batch_id in _started(warehouse) - pending if batch_id < max(pending)})
 
-    postings = [warehouse.late_arrival_log, warehouse.trial_balance, warehouse.trial_balance_by_origin]
-    states = [ledger, *(table.state() for table in (*_claim_tables(warehouse), *postings))]
-    earlier = {name for state in states for name in state.parts if name < max(submitted, default="")} - submitted
-    unfinished = sorted({name for state in states for name in state.lacking(earlier)})
+
+def _refuse_unfinished(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
+    unfinished = sorted(_incomplete(warehouse, batch_ids))
     if unfinished:
         raise BatchRefused(f"submit {', '.join(unfinished)} again first: not all tables have received it")
 
 
-def _claim_tables(warehouse: Warehouse) -> list[Table]:
-    return [warehouse.clean(CLAIM.extract), warehouse.fact_claim, warehouse.fraud_triage]
-
-
 def _absorb(
     warehouse: Warehouse, rows: DataFrame, batches: Sequence[Batch], run: Run, progress: finance.Progress | None
-) -> DataFrame:
+) -> None:
     batch_ids = [batch.id for batch in batches]
     raw = append_raw(warehouse, rows, batch_ids, run)
-    judged = judge_batches(raw, warehouse.clean(POLICY.extract).read().where(PASSED))
-    sound = judged.where(PASSED)
-    notices, parties = warehouse.clean(FNOL.extract).read(), warehouse.dim_party.read()
-    posted, *_ = together(
-        warehouse.spark,
-        lambda: finance.post_journals(warehouse, sound, close_terms(batches), run, progress),
-        lambda: log_rule_results(warehouse, judged, batch_ids, run),
-        lambda: quarantine_failures(warehouse, judged, batch_ids, run),
-        lambda: upsert_claims(warehouse, sound, batch_ids, run),
-        lambda: refresh_claims_book(warehouse, sound, notices, parties, batch_ids, run),
-    )
-    return posted
+    policies = restrict(warehouse.clean(POLICY.extract).read().where(PASSED), raw, "policy_id")
+    with staged(conform.judge(LATE_CLAIM, raw, {POLICY.name: policies})) as judged:
+        sound = judged.where(PASSED)
+        together(
+            warehouse.spark,
+            lambda: finance.post_journals(warehouse, sound, close_terms(batches), run, progress),
+            lambda: log_rule_results(warehouse, judged, batch_ids, run),
+            lambda: quarantine_failures(warehouse, judged, batch_ids, run),
+            lambda: upsert_claims(warehouse, sound, batch_ids, run),
+            lambda: refresh_claims_book(warehouse, sound, warehouse.dim_party.read(), batch_ids, run),
+        )
 
 
 def append_raw(warehouse: Warehouse, rows: DataFrame, batch_ids: Sequence[str], run: Run) -> DataFrame:
     """Land each batch once, append it to the raw claims under audit and gate, and return the stored rows."""
     late = LATE_CLAIM.extract
     warehouse.landing.land_batches(late.name, rows, BATCH_ID, batch_ids)
-    landed = warehouse.landing.read_batches(late.name, late.schema, batch_ids).selectExpr("*", f"{BATCH_ID} AS batch_id")
+    landed = warehouse.landing.read_batches(late.name, late.schema, batch_ids).withColumn("batch_id", F.expr(BATCH_ID))
     stored = warehouse.raw(CLAIM.extract).put(run.stamp(landed), batch_ids)
-    ingest.log_and_gate(warehouse, ingest.audit([ingest.Load(CLAIM.extract, batch_ids, landed, stored)]), batch_ids, run)
+    graded = ingest.audit([ingest.Load(CLAIM.extract, batch_ids, landed, stored)])
+    ingest.log_and_gate(warehouse, graded, batch_ids, run)
     return stored
 
 
-def judge_batches(raw: DataFrame, policies: DataFrame) -> DataFrame:
-    """Judge each batch on its own by the rules of the base load, once for all the steps that follow."""
-    return materialize(conform.judge(LATE_CLAIM, raw, {POLICY.name: restrict(policies, raw, "policy_id")}))
-
-
 def log_rule_results(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str], run: Run) -> None:
     """Append each batch's rule results to the quality log."""
-    tallies = tally(judged, [f"{literal(CLAIM.name)} AS entity", "batch_id"])
+    tallies = conform.tally_entities({CLAIM.name: judged}, "batch_id")
     _add_new(warehouse.quality_log, rule_results(tallies, {CLAIM.name: CLAIM.rules}, by=["batch_id"]), batch_ids, run)
 
 
@@ -133,37 +183,46 @@ def upsert_claims(warehouse: Warehouse, sound: DataFrame, batch_ids: Sequence[st
     _add_new(warehouse.clean(CLAIM.extract), sound, batch_ids, run)
 
 
+def refresh_claim_facts(
+    warehouse: Warehouse, sound: DataFrame, parties: DataFrame, batch_ids: Sequence[str], run: Run
+) -> None:
+    """Upsert the facts of the affected claims. Batches bring no notices, so each claim keeps the one it has."""
+    known = restrict(warehouse.fact_claim.snapshot().read_base(), sound, "claim_id")
+    facts = claims.fact_claim(sound, known, restrict(parties, sound, "party_id"))
+    _add_new(warehouse.fact_claim, facts.withColumn("batch_id", F.expr(BATCH_ID)), batch_ids, run)
+
+
 def refresh_claims_book(
-    warehouse: Warehouse, sound: DataFrame, notices: DataFrame, parties: DataFrame, batch_ids: Sequence[str], run: Run
+    warehouse: Warehouse, sound: DataFrame, parties: DataFrame, batch_ids: Sequence[str], run: Run
 ) -> None:
-    """Upsert the facts of the affected claims, and let each enter, change in or leave the triage list."""
-    new = warehouse.fraud_triage.state().lacking(batch_ids)
-    if new:
-        affected = of_batches(sound, new)
-        earliest = restrict(claims.first_notices(notices), affected, "claim_id")
-        facts = claims.fact_claim(affected, earliest, restrict(parties, affected, "party_id"))
-        stored = warehouse.fact_claim.put(run.stamp(facts.selectExpr("*", f"{BATCH_ID} AS batch_id")), new)
-        warehouse.fraud_triage.put(run.stamp(claims.triage_changes(stored)), new)
+    """Refresh the claim facts, and let each affected claim enter, change in or leave the triage list."""
+    refresh_claim_facts(warehouse, sound, parties, batch_ids, run)
+    untriaged = warehouse.fraud_triage.snapshot().lacking(batch_ids)
+    if untriaged:
+        changes = claims.triage_changes(warehouse.fact_claim.snapshot().read_parts(untriaged))
+        warehouse.fraud_triage.put(run.stamp(changes), untriaged)
 
 
 def _add_new(table: Table, rows: DataFrame, batch_ids: Sequence[str], run: Run) -> None:
-    state = table.state()
-    new = state.lacking(batch_ids)
-    if new or not state.number:
-        state.with_parts(run.stamp(of_batches(rows, new)), new).publish()
+    """Store the rows of those batches that the table lacks, creating the table if need be."""
+    stored = table.snapshot()
+    new = stored.lacking(batch_ids)
+    if new or not stored.number:
+        stored.with_parts(run.stamp(of_batches(rows, new)), new).publish()
 
 
 def batch_inventory(warehouse: Warehouse) -> DataFrame:
     """What the raw table, quarantine, ledger and log hold of each late batch, to confirm that it is complete."""
     return sql(
-        f"""SELECT batch_id, count_if(held_in = 'raw') AS raw_rows, count_if(held_in = 'quarantine') AS quarantined_rows,
+        f"""WITH held AS (
+            SELECT batch_id, 'ledger' AS held_in, amount FROM $ledger
+            UNION ALL SELECT batch_id, 'raw', NULL FROM $raw
+            UNION ALL SELECT batch_id, 'quarantine', NULL FROM $quarantine
+            UNION ALL SELECT batch_id, 'log', NULL FROM $log)
+        SELECT batch_id, count_if(held_in = 'raw') AS raw_rows, count_if(held_in = 'quarantine') AS quarantined_rows,
                count_if(held_in = 'ledger') AS ledger_lines, count_if(held_in = 'log') AS log_rows,
                coalesce(sum(amount), 0) AS adjustment
-        FROM (SELECT batch_id, 'ledger' AS held_in, amount FROM $ledger
-              UNION ALL SELECT batch_id, 'raw', NULL FROM $raw
-              UNION ALL SELECT batch_id, 'quarantine', NULL FROM $quarantine
-              UNION ALL SELECT batch_id, 'log', NULL FROM $log)
-        WHERE batch_id <> {literal(BASE_LOAD)} GROUP BY batch_id""",
+        FROM held WHERE batch_id <> {literal(BASE_LOAD)} GROUP BY batch_id""",
         ledger=warehouse.gl_detail.read(),
         raw=warehouse.raw(CLAIM.extract).read(),
         quarantine=warehouse.quarantine(CLAIM.extract).read(),

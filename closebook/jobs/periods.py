@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -10,18 +11,21 @@ from pyspark.sql import DataFrame
 from closebook.errors import BatchRefused
 from closebook.operators.layout import constant_rows
 from closebook.plans.batches import Batch
-from closebook.plans.periods import REGISTER, Closing, updated_register
+from closebook.plans.periods import REGISTER, Closing, status_summary, updated_register
+from closebook.sources.table import Snapshot
 from closebook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _CLOSINGS = "booking_date date, closed_through string, closed_at timestamp, closed_by string"
 
 
 def recorded_closings(warehouse: Warehouse) -> list[Closing]:
     """The closings so far in booking order. There is at most one per calendar day."""
-    state = warehouse.period_closings.state()
-    rows = state.read().collect() if state.number else []
+    stored = warehouse.period_closings.snapshot()
     return sorted(
-        Closing(Batch(row.booking_date, row.closed_through), row.closed_at.astimezone(UTC), row.closed_by) for row in rows
+        Closing(Batch(row.booking_date, row.closed_through), row.closed_at.astimezone(UTC), row.closed_by)
+        for row in (stored.read().collect() if stored.number else [])
     )
 
 
@@ -40,7 +44,7 @@ def close_periods(warehouse: Warehouse, batches: Sequence[Batch], closed_by: str
     if len(closings) > known:
         rows = [{**vars(closing), **vars(closing.batch)} for closing in closings]
         warehouse.period_closings.replace(constant_rows(warehouse.spark, rows, _CLOSINGS))
-    register_periods(warehouse, None, closings)
+    _draft(warehouse, None, closings).publish()
     return closings
 
 
@@ -52,7 +56,18 @@ def _following(last: Batch, batch: Batch) -> Batch:
     return Batch(batch.booking_date, max(batch.closed_through, last.closed_through))
 
 
-def register_periods(warehouse: Warehouse, periods: DataFrame | None, closings: Sequence[Closing]) -> DataFrame:
-    """Add unknown periods to the register and apply the closings. Known closed periods never change."""
+def draft_register(warehouse: Warehouse, periods: DataFrame) -> Snapshot:
+    """The register with unknown ``periods`` added: open, unless a recorded closing covers them."""
+    return _draft(warehouse, periods, recorded_closings(warehouse))
+
+
+def _draft(warehouse: Warehouse, periods: DataFrame | None, closings: Sequence[Closing]) -> Snapshot:
     warehouse.period_register.create(REGISTER)
-    return warehouse.period_register.replace(updated_register(warehouse.period_register.read(), periods, closings))
+    stored = warehouse.period_register.snapshot()
+    return stored.with_base(updated_register(stored.read(), periods, closings))
+
+
+def report_status(warehouse: Warehouse) -> None:
+    """Log how many periods are open and closed, and from when to when."""
+    for status, count, first, last in status_summary(warehouse.period_register.read()).collect():
+        logger.info("%d period(s) from %s to %s are %s", count, first, last, status)

@@ -34,16 +34,26 @@ def publish_underwriting(warehouse: Warehouse, fact_quotes: DataFrame, run: Run)
     warehouse.risk_appetite_summary.replace(run.stamp(underwriting.risk_appetite(stored)))
 
 
+def publish_policies(warehouse: Warehouse, fact_policies: DataFrame, billing: DataFrame, run: Run) -> None:
+    """Replace the policy fact and, from what was stored, the summary of written and collected premium."""
+    stored = warehouse.fact_policy.replace(run.stamp(fact_policies))
+    warehouse.premium_summary.replace(run.stamp(policies.premium_summary(stored, billing)))
+
+
+def publish_fees(warehouse: Warehouse, fact_fees: DataFrame, run: Run) -> DataFrame:
+    """Replace the fee fact and return it as stored."""
+    return warehouse.fact_policy_fee.replace(run.stamp(fact_fees))
+
+
 def publish_policy_book(
     warehouse: Warehouse, fact_policies: DataFrame, fact_fees: DataFrame, billing: DataFrame, run: Run
 ) -> None:
-    """Replace the policy and fee facts and the summary of written and collected premium."""
-
-    def policies_and_summary() -> None:
-        stored = warehouse.fact_policy.replace(run.stamp(fact_policies))
-        warehouse.premium_summary.replace(run.stamp(policies.premium_summary(stored, billing)))
-
-    together(warehouse.spark, policies_and_summary, lambda: warehouse.fact_policy_fee.replace(run.stamp(fact_fees)))
+    """Replace the policy and fee facts and the premium summary."""
+    together(
+        warehouse.spark,
+        lambda: publish_policies(warehouse, fact_policies, billing, run),
+        lambda: publish_fees(warehouse, fact_fees, run),
+    )
 
 
 def publish_claims_book(warehouse: Warehouse, fact_claims: DataFrame, run: Run) -> None:

@@ -2,62 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.sql import literal
 from closebook.operators.rules import PASSED, rule_results
 from closebook.plans import conform
-from closebook.plans.batches import BASE_LOAD
+from closebook.plans.batches import as_base_load
 from closebook.plans.entities import Entity
 from closebook.run import Run
-from closebook.session import together
+from closebook.session import for_each
 from closebook.sources.table import replace_routed
 from closebook.sources.warehouse import Warehouse
 
-_OF_BASE_LOAD = f"{literal(BASE_LOAD)} AS batch_id"
+Tables = Mapping[Entity, DataFrame]
 
 
-def conform_entities(
-    warehouse: Warehouse,
-    raw: Mapping[Entity, DataFrame],
-    run: Run,
-    *,
-    quarantine: bool = True,
-    parents: conform.Parents | None = None,
-) -> DataFrame:
-    """Replace each entity's clean and quarantine table, log the rule results, and return their tallies.
+def conform_entities(warehouse: Warehouse, raw: Tables, run: Run, *, quarantine: bool = True) -> DataFrame:
+    """Publish the clean tables, log the rule results, and return what became of each entity's rows."""
+    judged = publish_clean_tables(warehouse, raw, run, quarantine=quarantine)
+    log_base_results(warehouse, judged, run)
+    return conform.summary(_by_name(raw), conform.tally_entities(_by_name(judged)))
 
-    Parents are conformed before their children, so a quarantined policy takes its claims with it.
-    ``parents`` supplies the clean rows of those that are not part of this run. With ``quarantine``
-    off, failing rows stay in the clean table, marked by ``dq_status``; the verdicts are the same.
+
+def publish_clean_tables(warehouse: Warehouse, raw: Tables, run: Run, *, quarantine: bool = True) -> Tables:
+    """Replace each entity's clean and quarantine table in one pass, and return its judged rows as stored.
+
+    References are checked against the stored clean rows of the parents, which are conformed first, so a
+    quarantined policy takes its claims with it. With ``quarantine`` off, failing rows stay in the clean
+    table, marked by ``dq_status``; the verdicts are the same.
     """
-    entities = {entity.name: entity for entity in raw}
-    sound = dict(parents or {})
-    judged: dict[str, DataFrame] = {}
 
-    def publish(entity: Entity) -> None:
-        rows = run.stamp(conform.judge(entity, raw[entity], sound).selectExpr("*", _OF_BASE_LOAD))
+    def publish(entity: Entity) -> DataFrame:
+        rows = run.stamp(as_base_load(conform.judge(entity, raw[entity], stored_parents(warehouse, entity))))
         routes = {"PASS": warehouse.clean(entity.extract), "FAIL": warehouse.quarantine(entity.extract)}
         kept, held_back = replace_routed(rows, "dq_status" if quarantine else "'PASS'", routes)
-        sound[entity.name] = kept.where(PASSED)
-        judged[entity.name] = kept.unionByName(held_back)
+        return kept.unionByName(held_back)
+
+    published = for_each(warehouse.spark, _lanes(raw), lambda lane: {entity: publish(entity) for entity in lane})
+    return {entity: rows for lane in published for entity, rows in lane.items()}
+
 
-    order = TopologicalSorter({name: set(entity.parents) & set(entities) for name, entity in entities.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        together(warehouse.spark, *(partial(publish, entities[name]) for name in ready))
-        order.done(*ready)
+def stored_parents(warehouse: Warehouse, entity: Entity) -> conform.Parents:
+    """The published sound rows that an entity's references are checked against."""
+    return {
+        rule.parent: warehouse.table(f"clean.{rule.parent}", rule.parent_key).read().where(PASSED)
+        for rule in entity.rules
+        if rule.parent
+    }
 
-    tallies = conform.tally_entities(judged)
-    log_base_results(warehouse, tallies, raw, run)
-    return tallies
 
+def _lanes(entities: Collection[Entity]) -> list[Sequence[Entity]]:
+    """Entities linked by references share one lane, parents first. Each of the others has its own."""
+    named = {entity.name: entity for entity in entities}
+    order = TopologicalSorter({entity.name: entity.parents for entity in entities if entity.parents}).static_order()
+    linked = [named[name] for name in order if name in named]
+    return [linked, *([entity] for entity in entities if entity not in linked)]
 
-def log_base_results(warehouse: Warehouse, tallies: DataFrame, entities: Iterable[Entity], run: Run) -> DataFrame:
+
+def log_base_results(warehouse: Warehouse, judged: Tables, run: Run) -> DataFrame:
     """Append one row per rule of the base load to the quality log, and return those rows."""
-    results = rule_results(tallies, {entity.name: entity.rules for entity in entities})
-    return warehouse.quality_log.put(run.stamp(results.selectExpr("*", _OF_BASE_LOAD)), [run.id])
+    tallies = conform.tally_entities(_by_name(judged))
+    results = rule_results(tallies, {entity.name: entity.rules for entity in judged})
+    return warehouse.quality_log.put(run.stamp(as_base_load(results)), [run.id])
+
+
+def _by_name(tables: Tables) -> dict[str, DataFrame]:
+    return {entity.name: rows for entity, rows in tables.items()}

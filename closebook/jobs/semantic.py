@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
-from closebook.functions.sql import literal, sql
 from closebook.operators.layout import union_all
 from closebook.operators.sampling import sample_rows
 from closebook.run import Run
 from closebook.semantic.checks import CHECKS, Check, CleanTables, Judge
-from closebook.session import materialize, together
+from closebook.session import for_each
+from closebook.sources.scratch import materialize, staged
 from closebook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -43,29 +43,56 @@ def run_semantic_checks(
 
     def attempt(check: Check) -> DataFrame | None:
         try:
-            return _run_check(warehouse, check, clean, settings, run)
+            return _result_row(check, settings, judge_sample(warehouse, check, clean, settings, run))
         except Exception:
             logger.exception("semantic check %s was skipped", check.name)
             return None
 
-    results = together(warehouse.spark, *(partial(attempt, check) for check in settings.checks))
+    results = for_each(warehouse.spark, settings.checks, attempt)
     completed = [result for result in results if result is not None]
     if completed:
         warehouse.semantic_log.put(run.stamp(union_all(completed)), [run.id])
     return [check.name for check, result in zip(settings.checks, results, strict=True) if result is None]
 
 
-def _run_check(warehouse: Warehouse, check: Check, clean: CleanTables, settings: SemanticSettings, run: Run) -> DataFrame:
-    population = materialize(check.subjects(clean))
-    sample = materialize(sample_rows(population, check.key, settings.sample_rows, settings.seed))
-    return sql(
-        f"""SELECT {literal(check.name)} AS check_name, {literal(check.entity.name)} AS entity,
-               {literal(check.severity)} AS severity, {literal(",".join(check.text_columns))} AS text_columns,
-               {literal(settings.judge.name)} AS judge, bigint({settings.sample_rows}) AS sample_rows,
-               count(*) AS rows_evaluated, count_if(flagged) AS rows_flagged,
-               coalesce({ratio("count_if(flagged)", "count(*)", 6)}, 0) AS flag_rate
-        FROM $judged""",
-        judged=flag_rows(warehouse, check, settings.judge, sample, population, run),
+def sample_verdicts(warehouse: Warehouse, clean: CleanTables, settings: SemanticSettings, run: Run) -> DataFrame:
+    """Judge a sample for each check, and list every judged record with its text, verdict and issue."""
+
+    def verdicts(check: Check) -> DataFrame:
+        return judge_sample(warehouse, check, clean, settings, run).select(
+            F.lit(check.name).alias("check_name"),
+            F.col(check.key).alias("record_id"),
+            F.to_json(F.struct(*check.text_columns)).alias("subject"),
+            F.lit(settings.judge.name).alias("judge"),
+            "verdict",
+            "flagged",
+            "issue",
+        )
+
+    return union_all(for_each(warehouse.spark, settings.checks, verdicts))
+
+
+def judge_sample(
+    warehouse: Warehouse, check: Check, clean: CleanTables, settings: SemanticSettings, run: Run
+) -> DataFrame:
+    """Draw a check's sample and return it with the verdicts of ``flag_rows``."""
+    with staged(check.subjects(clean)) as population:
+        drawn = sample_rows(population, check.key, settings.sample_rows, settings.seed)
+        with staged(drawn) as sample:
+            return flag_rows(warehouse, check, settings.judge, sample, population, run)
+
+
+def _result_row(check: Check, settings: SemanticSettings, judged: DataFrame) -> DataFrame:
+    return judged.select(
+        F.lit(check.name).alias("check_name"),
+        F.lit(check.entity.name).alias("entity"),
+        F.lit(check.severity).alias("severity"),
+        F.lit(",".join(check.text_columns)).alias("text_columns"),
+        F.lit(settings.judge.name).alias("judge"),
+        F.lit(settings.sample_rows).cast("bigint").alias("sample_rows"),
+        F.count("*").alias("rows_evaluated"),
+        F.count_if("flagged").alias("rows_flagged"),
+        F.expr(f"coalesce({ratio('count_if(flagged)', 'count(*)', 6)}, 0)").alias("flag_rate"),
     )
 
 
@@ -77,7 +104,11 @@ def flag_rows(
     A row without a verdict is flagged too, so that nothing passes unseen.
     """
     verdicts = judge.verdicts(check, rows, population)
-    judged = materialize(rows.join(verdicts, check.key, "left").selectExpr("*", "verdict IS NOT TRUE AS flagged"))
-    flagged = judged.where("flagged").selectExpr("* EXCEPT (flagged)", f"{literal(check.name)} AS check_name")
+    outcome = {
+        "flagged": F.expr("verdict IS NOT TRUE"),
+        "issue": F.expr("IF(verdict IS NULL, 'no verdict could be given', issue)"),
+    }
+    judged = materialize(rows.join(verdicts, check.key, "left").withColumns(outcome))
+    flagged = judged.where("flagged").drop("flagged").withColumn("check_name", F.lit(check.name))
     warehouse.flagged(check.entity.extract).replace(run.stamp(flagged))
     return judged

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from closebook.errors import GateFailed
 from closebook.functions.sql import sql
+from closebook.operators.layout import union_all
 
 
 def reconcile(source: DataFrame, target: DataFrame, by: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
@@ -18,24 +19,25 @@ def reconcile(source: DataFrame, target: DataFrame, by: Sequence[str], expected:
     ``source_file``. Loads listed in ``expected`` get a row even if neither side holds anything, which
     is how a missing delivery comes to be noticed.
     """
+    sides = [
+        source.selectExpr(*by, "'source' AS side", "control_amount", "source_system", "source_file"),
+        target.selectExpr(*by, "'target' AS side", "control_amount"),
+        *([] if expected is None else [expected]),
+    ]
     load = ", ".join(by)
-    nothing = "" if expected is None else f"UNION ALL SELECT {load}, NULL, NULL, NULL, NULL FROM $expected"
     return sql(
-        f"""SELECT {load}, array_join(sort_array(collect_set(source_system)), ',') AS source_systems,
+        f"""WITH per_file AS (
+            SELECT {load}, side, source_system, source_file, count(*) AS row_count, sum(control_amount) AS total
+            FROM $sides GROUP BY ALL)
+        SELECT {load},
+               array_join(sort_array(collect_set(source_system)), ',') AS source_systems,
                count(DISTINCT source_file) AS file_count,
                sum(IF(side = 'source', row_count, 0)) AS source_row_count,
                sum(IF(side = 'target', row_count, 0)) AS target_row_count,
                sum(IF(side = 'source', total, NULL)) AS source_control_total,
                sum(IF(side = 'target', total, NULL)) AS target_control_total
-        FROM (SELECT {load}, side, source_system, source_file, count(*) AS row_count, sum(control_amount) AS total
-              FROM (SELECT {load}, 'source' AS side, control_amount, source_system, source_file FROM $source
-                    UNION ALL SELECT {load}, 'target', control_amount, NULL, NULL FROM $target
-                    {nothing})
-              GROUP BY ALL)
-        GROUP BY {load}""",
-        source=source,
-        target=target,
-        expected=expected,
+        FROM per_file GROUP BY {load}""",
+        sides=union_all(sides),
     )
 
 

@@ -7,10 +7,10 @@ and a lookup, so no task ever holds a whole component or all neighbours of a nod
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.functions.sql import sql
 from closebook.operators.joins import lookup
-from closebook.session import materialize
+from closebook.sources.scratch import materialize, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,27 +18,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are the least of their component are not listed.
     """
-    edges = materialize(
-        sql("SELECT greatest(one, other) AS high, least(one, other) AS low FROM $links WHERE one <> other", links=links)
-    )
+    oriented = links.where("one <> other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+    edges = materialize(oriented)
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        with staged(_large_star(edges)) as handed_on:
+            edges = materialize(_small_star(handed_on))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the lower end of each edge on to that node's least neighbour."""
-    least = sql("SELECT high AS low, min(low) AS lower FROM $edges GROUP BY high", edges=edges)
-    handed_on = lookup(edges, least, "low", spread_by="high")
-    return materialize(handed_on.selectExpr("high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"))
+    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
+    return lookup(edges, least, "low", spread_by="high").selectExpr(
+        "high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its least neighbour, and attach its other lower neighbours there too."""
-    least = sql("SELECT high, min(low) AS lowest FROM $edges GROUP BY high", edges=edges)
-    return sql(
-        """SELECT IF(low = lowest, high, low) AS high, lowest AS low, bool_or(moved OR low <> lowest) AS moved
-        FROM $edges GROUP BY 1, 2""",
-        edges=lookup(edges, least, "high", spread_by="low"),
+    least = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    return (
+        lookup(edges, least, "high", spread_by="low")
+        .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
+        .groupBy("high", "low")
+        .agg(F.bool_or("moved").alias("moved"))
     )

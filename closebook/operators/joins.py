@@ -1,25 +1,34 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing here forces a broadcast. Each join checks whether Spark's size estimate of the smaller side
-is within the session's broadcast limit, and otherwise takes a shuffle that tolerates hot keys.
+Each join first checks the size of its smaller side against the session's broadcast limit. Within
+the limit that side is broadcast; beyond it, the join takes a shuffle that tolerates hot keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.sql import one_of, sql
-
 SAMPLE_FRACTION = 0.02
 MAX_HOT_KEYS = 200
 SALTS_PER_PARTITION = 4
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark will broadcast ``rows`` of its own accord, going by their estimated size."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    They are if Spark estimates so, or if all their inputs together are. The second test matters after
+    a lookup, which adds no rows but which Spark estimates at the product of both sides.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    query = rows._jdf.queryExecution()
+    inputs = query.analyzed().collectLeaves()
+    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    return input_bytes <= limit or int(query.optimizedPlan().stats().sizeInBytes()) <= limit
 
 
 def lookup(
@@ -32,12 +41,17 @@ def lookup(
     ``profile`` is a cheaper table with about the same keys as ``facts``, such as their raw extract.
     """
     if fits_broadcast(dimension):
-        return facts.join(dimension, key, "left")
+        return facts.join(F.broadcast(dimension), key, "left")
+
     salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = one_of(key, hot_keys(facts if profile is None else profile, key, min_share=1 / salts))
-    spread = facts.selectExpr("*", f"IF({key} IS NULL OR {is_hot}, pmod(xxhash64({spread_by}), {salts}), 0) AS _salt")
-    repeated = dimension.selectExpr("*", f"explode(sequence(0L, IF({is_hot}, {salts - 1}, 0))) AS _salt")
-    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
+    is_hot = F.col(key).isin(hot_keys(facts if profile is None else profile, key, min_share=1 / salts))
+    salt = F.when(F.isnull(key) | is_hot, F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))")).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    return (
+        facts.withColumn("_salt", salt)
+        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
+        .drop("_salt")
+    )
 
 
 def hot_keys(rows: DataFrame, key: str, min_share: float) -> list[object]:
@@ -45,31 +59,32 @@ def hot_keys(rows: DataFrame, key: str, min_share: float) -> list[object]:
 
     The answer only steers the layout of a join. A key that it misses is still joined in full.
     """
-    counts = sql(
-        f"""SELECT {key}, count(*) FROM $sample
-        GROUP BY ROLLUP({key}) ORDER BY 2 DESC LIMIT {MAX_HOT_KEYS + 1}""",
-        sample=rows.select(key).sample(SAMPLE_FRACTION, seed=0),
-    ).collect()
-    total = counts[0][1] if counts else 0
-    return [value for value, count in counts if value is not None and count >= min_share * total]
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    heaviest = sample.rollup(key).count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
+    total = max((count for _, count in heaviest), default=0)
+    return [value for value, count in heaviest if value is not None and count >= min_share * total]
 
 
-def restrict(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def restrict(rows: DataFrame, others: DataFrame, key: str, thin_out: Transform = lambda rows: rows) -> DataFrame:
     """Keep the rows whose ``key``, a column or SQL expression, occurs in ``others``.
 
-    Spark moves a semi join below the step that thins out versions. That is welcome for a broadcast,
-    but a shuffle there would gather all copies of a hot key, so large key sets use an inner join.
+    A key may repeat any number of times in ``others``. If it may in ``rows`` too, pass the step that
+    leaves one row per key as ``thin_out``. It runs after a broadcast, where it has least to do, but
+    before a shuffle, so that the copies of a hot key never meet in one task.
     """
-    keys = others.selectExpr(f"{key} AS _key")
+    keys, same_key = others.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key")
     if fits_broadcast(keys):
-        return rows.join(keys, F.expr(f"{key} = _key"), "left_semi")
-    return rows.join(keys.distinct(), F.expr(f"{key} = _key")).drop("_key")
+        return thin_out(rows.join(F.broadcast(keys), same_key, "left_semi"))
+    return thin_out(rows).join(keys.distinct(), same_key, "left_semi")
 
 
 def exclude(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` occurs in ``others``; null keys stay. The mirror of ``restrict``."""
-    keys = others.selectExpr(f"{key} AS _key")
+    """Drop the rows whose ``key`` occurs in ``others``.
+
+    Rows with a null key stay. They bypass the shuffle, which would send them all to one task.
+    """
+    keys, same_key = others.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key")
     if fits_broadcast(keys):
-        return rows.join(keys, F.expr(f"{key} = _key"), "left_anti")
-    matched = rows.where(f"{key} IS NOT NULL").join(keys.distinct(), F.expr(f"{key} = _key"), "left")
-    return matched.where("_key IS NULL").drop("_key").unionByName(rows.where(f"{key} IS NULL"))
+        return rows.join(F.broadcast(keys), same_key, "left_anti")
+    keyed = rows.where(f"{key} IS NOT NULL").join(keys.distinct(), same_key, "left_anti")
+    return keyed.unionByName(rows.where(f"{key} IS NULL"))

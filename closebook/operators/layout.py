@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.conversions import MONEY, iso_date, money
@@ -47,17 +48,19 @@ def align(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """Add the columns that are missing and fill nulls, from SQL expressions. Existing values stay."""
-    columns = {name: f"`{name}`" for name in rows.columns}
-    for name, default in defaults.items():
-        columns[name] = f"coalesce(`{name}`, {default})" if name in columns else default
-    return rows.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
+    present = set(rows.columns)
+    filled = {name: f"coalesce(`{name}`, {value})" if name in present else value for name, value in defaults.items()}
+    return rows.withColumns({name: F.expr(value) for name, value in filled.items()})
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], layout: Layout) -> DataFrame:
-    """A small typed table from settings held in Python. Missing keys become null."""
+    """A small typed table from settings held in Python. Missing keys become null.
+
+    Unlike ``createDataFrame``, literals need no Python worker, and Spark knows that they are few.
+    """
     types = column_types(layout)
-    listed = [", ".join(literal(row.get(name)) for name in types) for row in rows]
-    source = f"VALUES ({'), ('.join(listed)})" if listed else f"VALUES ({', '.join(['NULL'] * len(types))}) WHERE false"
+    records = ", ".join(f"struct({', '.join(literal(row.get(name)) for name in types)})" for row in rows)
+    source = f"inline(array({records}))" if records else f"VALUES ({', '.join(['NULL'] * len(types))}) WHERE false"
     typed = (f"CAST(col{position} AS {kind}) AS `{name}`" for position, (name, kind) in enumerate(types.items(), 1))
     return spark.sql(f"SELECT {', '.join(typed)} FROM {source}")
 

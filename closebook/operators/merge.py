@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from closebook.operators.joins import exclude
 from closebook.operators.versions import first_per_key, without_key
@@ -19,10 +20,19 @@ def upsert(table: DataFrame, changes: DataFrame, key: str, order: str) -> DataFr
     As in SQL, a null key matches nothing, so changes without a key are simply added.
     """
     latest = first_per_key(changes, key, f"{order} DESC", keep_ties=True).unionByName(without_key(changes, key))
-    if REMOVED in changes.columns:
-        latest = latest.where(f"{REMOVED} IS NOT TRUE")
     surplus = [name for name in changes.columns if name not in table.columns]
-    return exclude(table, changes, key).unionByName(latest.drop(*surplus))
+    return exclude(table, changes, key).unionByName(_not_removed(latest).drop(*surplus))
+
+
+def with_validity(changes: DataFrame, key: str) -> DataFrame:
+    """Give each change that has a ``valid_from`` its ``valid_until``: when its key next changed, or null."""
+    moments = F.collect_set("valid_from").over(Window.partitionBy(F.expr(key)))
+    later = F.expr("array_min(filter(_moments, moment -> moment > valid_from))")
+    return _not_removed(changes.withColumn("_moments", moments).withColumn("valid_until", later).drop("_moments"))
+
+
+def _not_removed(changes: DataFrame) -> DataFrame:
+    return changes.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in changes.columns else changes
 
 
 def insert_missing(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -32,6 +42,4 @@ def insert_missing(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 def update_where(table: DataFrame, condition: str, values: Mapping[str, str]) -> DataFrame:
     """Set columns to SQL expressions on the rows that meet a condition. All see the old row."""
-    return table.selectExpr(
-        *(f"IF({condition}, {values[name]}, {name}) AS {name}" if name in values else name for name in table.columns)
-    )
+    return table.withColumns({name: F.expr(f"IF({condition}, {value}, {name})") for name, value in values.items()})

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
 from closebook.functions.sql import literal, one_of, sql
@@ -33,6 +34,7 @@ class Rule:
     column_name: str
     severity: str
     condition: str
+    description: str
     parent: str | None = None
     parent_key: str | None = None
 
@@ -43,7 +45,8 @@ class Rule:
 
 def not_null(column: str, rule_id: str | None = None, severity: str = HIGH) -> Rule:
     """The column has a value."""
-    return Rule(rule_id or f"NN_{column}", "NOT_NULL", column, severity, f"{column} IS NOT NULL")
+    condition = f"{column} IS NOT NULL"
+    return Rule(rule_id or f"NN_{column}", "NOT_NULL", column, severity, condition, description=condition)
 
 
 def in_range(
@@ -52,18 +55,20 @@ def in_range(
     """The column lies between inclusive bounds; ``None`` leaves a side open."""
     limits = [f"{column} {test} {bound}" for test, bound in ((">=", low), ("<=", high)) if bound is not None]
     condition = " AND ".join(limits) or f"{column} IS NOT NULL"
-    return Rule(rule_id or f"RNG_{column}", "RANGE", column, severity, condition)
+    return Rule(rule_id or f"RNG_{column}", "RANGE", column, severity, condition, description=condition)
 
 
 def in_set(column: str, allowed: Iterable[object], rule_id: str | None = None, severity: str = MEDIUM) -> Rule:
     """The column holds one of the allowed values."""
-    return Rule(rule_id or f"SET_{column}", "IN_SET", column, severity, one_of(column, allowed))
+    condition = one_of(column, allowed)
+    return Rule(rule_id or f"SET_{column}", "IN_SET", column, severity, condition, description=condition)
 
 
 def matches(column: str, pattern: str, rule_id: str | None = None, severity: str = MEDIUM) -> Rule:
     """The whole text of the column matches a regular expression."""
     whole = literal(rf"\A(?:{pattern})\z")
-    return Rule(rule_id or f"RE_{column}", "REGEX", column, severity, f"{column} RLIKE {whole}")
+    condition = f"{column} RLIKE {whole}"
+    return Rule(rule_id or f"RE_{column}", "REGEX", column, severity, condition, f"{column} matches {pattern}")
 
 
 def references(
@@ -71,7 +76,9 @@ def references(
 ) -> Rule:
     """The column is null or names a row of the parent table, by default in a column of the same name."""
     condition = f"{column} IS NULL OR {_found_flag(column, parent)}"
-    return Rule(rule_id or f"REF_{column}", "REFERENTIAL", column, severity, condition, parent, parent_key or column)
+    description = f"{column} is null or names a clean {parent}"
+    parent_key = parent_key or column
+    return Rule(rule_id or f"REF_{column}", "REFERENTIAL", column, severity, condition, description, parent, parent_key)
 
 
 def _found_flag(column: str, parent: str) -> str:
@@ -90,17 +97,17 @@ def apply_rules(
 
     ``key`` identifies a row and ``profile`` stands in for the rows when hot references are sought.
     """
-    columns = rows.columns
+    columns = [f"`{name}`" for name in rows.columns]
     for rule in rules:
         if rule.parent:
-            known = parents[rule.parent].selectExpr(
-                f"{rule.parent_key} AS {rule.column_name}", f"true AS {_found_flag(rule.column_name, rule.parent)}"
-            )
+            found = _found_flag(rule.column_name, rule.parent)
+            known = parents[rule.parent].selectExpr(f"{rule.parent_key} AS {rule.column_name}", f"true AS {found}")
             rows = lookup(rows, known, rule.column_name, spread_by=key, profile=profile)
     broken = "".join(f", IF({rule.condition}, NULL, {literal(rule.rule_id)})" for rule in rules)
     sound = " AND ".join(f"({rule.condition})" for rule in rules if rule.severity == HIGH) or "true"
-    kept = columns if any(rule.parent for rule in rules) else ["*"]
-    return rows.selectExpr(*kept, f"concat_ws(','{broken}) AS failed_rules", f"IF({sound}, 'PASS', 'FAIL') AS dq_status")
+    return rows.selectExpr(
+        *columns, f"concat_ws(','{broken}) AS failed_rules", f"IF({sound}, 'PASS', 'FAIL') AS dq_status"
+    )
 
 
 def passing(judged: DataFrame) -> DataFrame:
@@ -115,10 +122,7 @@ def failing(judged: DataFrame) -> DataFrame:
 
 def tally(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count rows per ``by`` group and combination of broken rules. Tallies of separate loads add up."""
-    return sql(
-        f"SELECT {', '.join(by)}, failed_rules, dq_status, count(*) AS row_count FROM $judged GROUP BY ALL",
-        judged=judged,
-    )
+    return judged.groupBy(*by, "failed_rules", "dq_status").agg(F.count("*").alias("row_count"))
 
 
 def rule_results(tallies: DataFrame, rules: Mapping[str, Sequence[Rule]], by: Sequence[str] = ()) -> DataFrame:
@@ -129,11 +133,11 @@ def rule_results(tallies: DataFrame, rules: Mapping[str, Sequence[Rule]], by: Se
     catalog = constant_rows(
         tallies.sparkSession,
         [{"entity": entity, **asdict(rule)} for entity, declared in rules.items() for rule in declared],
-        "entity string, rule_id string, rule_type string, column_name string, severity string",
+        "entity string, rule_id string, rule_type string, column_name string, severity string, description string",
     )
     return sql(
         f"""WITH counted AS (
-            SELECT {"".join(f"{name}, " for name in by)} entity, rule_id, rule_type, column_name, severity,
+            SELECT {", ".join([*by, *catalog.columns])},
                    coalesce(sum(row_count), 0) AS rows_evaluated,
                    sum(IF(find_in_set(rule_id, failed_rules) > 0, row_count, 0)) AS rows_failed
             FROM $catalog {"INNER" if by else "LEFT"} JOIN $tallies USING (entity)

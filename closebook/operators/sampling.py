@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from closebook.functions.sql import sql
+from pyspark.sql import functions as F
 
 
 def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -13,4 +12,4 @@ def sample_rows(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     The draw follows a seeded hash of the key, so row order, file layout and task retries cannot
     change it. Each task passes on only its own ``size`` best rows.
     """
-    return sql(f"SELECT * FROM $rows ORDER BY xxhash64({int(seed)}L, {key}), {key} LIMIT {int(size)}", rows=rows)
+    return rows.orderBy(F.xxhash64(F.lit(seed).cast("bigint"), key), key).limit(size)

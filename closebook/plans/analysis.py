@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
 from closebook.functions.sql import one_of, recode, sql
@@ -26,24 +27,23 @@ def producer_profitability(lines: DataFrame, claims: DataFrame, policies: DataFr
     Amounts are summed per policy and then per producer before each join, so neither a policy with
     very many claims nor a dominant broker meets a join in full.
     """
-    by_policy = sql(
-        """SELECT policy_id, gl_category, sum(amount) AS balance
-        FROM (SELECT source_ref AS policy_id, gl_category, amount FROM $lines WHERE ref_type = 'POLICY'
-              UNION ALL
-              SELECT policy_id, gl_category, amount
-              FROM $lines LEFT JOIN $claims ON source_ref = claim_id WHERE ref_type = 'CLAIM')
-        GROUP BY policy_id, gl_category""",
-        lines=lines,
-        claims=claims,
-    )
     return sql(
-        f"""SELECT producer_id, producer_name, premium, expenses, claims_cost,
+        f"""WITH of_policies AS (
+            SELECT source_ref AS policy_id, gl_category, amount FROM $lines WHERE ref_type = 'POLICY'
+            UNION ALL
+            SELECT policy_id, gl_category, amount
+            FROM $lines LEFT JOIN $claims ON source_ref = claim_id WHERE ref_type = 'CLAIM'),
+        per_policy AS (
+            SELECT policy_id, gl_category, sum(amount) AS balance FROM of_policies GROUP BY policy_id, gl_category),
+        per_producer AS (
+            SELECT producer_id, {PREMIUM} AS premium, {EXPENSES} AS expenses, {CLAIMS_COST} AS claims_cost
+            FROM per_policy LEFT JOIN $policies USING (policy_id) GROUP BY producer_id)
+        SELECT producer_id, producer_name, premium, expenses, claims_cost,
                premium - expenses - claims_cost AS underwriting_result,
                {ratio("expenses + claims_cost", "premium", 4)} AS combined_ratio
-        FROM (SELECT producer_id, {PREMIUM} AS premium, {EXPENSES} AS expenses, {CLAIMS_COST} AS claims_cost
-              FROM $by_policy LEFT JOIN $policies USING (policy_id) GROUP BY producer_id)
-        LEFT JOIN $producers USING (producer_id)""",
-        by_policy=by_policy,
+        FROM per_producer LEFT JOIN $producers USING (producer_id)""",
+        lines=lines,
+        claims=claims,
         policies=policies,
         producers=producers,
     )
@@ -73,13 +73,14 @@ def kyc_exposure(profiles: DataFrame, fact_policies: DataFrame, claims: DataFram
 def plan_versus_actual(plan: DataFrame, booked: DataFrame) -> DataFrame:
     """Planned against booked amounts by line, period and metric, including what only one side has."""
     return sql(
-        f"""SELECT line_of_business, period, metric, coalesce(sum(planned_amount), 0) AS planned,
+        f"""WITH both_sides AS (
+            SELECT line_of_business, period, metric, CAST(planned_amount AS decimal(28,2)), NULL AS balance
+            FROM $plan WHERE {one_of("metric", dict.fromkeys(PLAN_METRICS.values()))}
+            UNION ALL
+            SELECT line_of_business, posting_period, {recode("gl_category", PLAN_METRICS)}, NULL, balance FROM $booked)
+        SELECT line_of_business, period, metric, coalesce(sum(planned_amount), 0) AS planned,
                coalesce(sum(balance), 0) AS actual, actual - planned AS variance
-        FROM (SELECT line_of_business, period, metric, CAST(planned_amount AS decimal(28,2)), NULL AS balance
-              FROM $plan WHERE {one_of("metric", dict.fromkeys(PLAN_METRICS.values()))}
-              UNION ALL
-              SELECT line_of_business, posting_period, {recode("gl_category", PLAN_METRICS)}, NULL, balance FROM $booked)
-        GROUP BY line_of_business, period, metric""",
+        FROM both_sides GROUP BY line_of_business, period, metric""",
         plan=plan,
         booked=booked,
     )
@@ -88,13 +89,14 @@ def plan_versus_actual(plan: DataFrame, booked: DataFrame) -> DataFrame:
 def loss_emergence(claims: DataFrame) -> DataFrame:
     """The reporting triangle: losses of each accident year by the years it took to report them."""
     return sql(
-        f"""SELECT *, sum(claims) OVER so_far AS cumulative_claims, sum(incurred) OVER so_far AS cumulative_incurred
-        FROM (SELECT line_of_business, year(loss_date) AS accident_year,
-                     greatest(year(report_date) - year(loss_date), 0) AS development_year,
-                     count(*) AS claims, sum(incurred_amount) AS incurred,
-                     sum(IF({LATE_REPORTED}, incurred_amount, 0)) AS late_reported_incurred
-              FROM $claims WHERE loss_date IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL)
-        WINDOW so_far AS (PARTITION BY line_of_business, accident_year ORDER BY development_year)""",
+        f"""WITH reported AS (
+            SELECT line_of_business, year(loss_date) AS accident_year,
+                   greatest(year(report_date) - year(loss_date), 0) AS development_year,
+                   count(*) AS claims, sum(incurred_amount) AS incurred,
+                   sum(IF({LATE_REPORTED}, incurred_amount, 0)) AS late_reported_incurred
+            FROM $claims WHERE loss_date IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL)
+        SELECT *, sum(claims) OVER so_far AS cumulative_claims, sum(incurred) OVER so_far AS cumulative_incurred
+        FROM reported WINDOW so_far AS (PARTITION BY line_of_business, accident_year ORDER BY development_year)""",
         claims=claims,
     )
 
@@ -102,14 +104,13 @@ def loss_emergence(claims: DataFrame) -> DataFrame:
 def lag_and_severity_quantiles(claims: DataFrame) -> DataFrame:
     """Estimated quantiles of reporting delay and claim size per line, from sketches of bounded size."""
     measures = {"lag": "report_lag_days", "incurred": "incurred_amount"}
-    levels = f"array({', '.join(map(str, QUANTILES.values()))})"
-    sketches = (f"percentile_approx({column}, {levels}, {QUANTILE_ACCURACY}) AS {name}" for name, column in measures.items())
-    picked = (f"{name}[{index}] AS {name}_{label}" for name in measures for index, label in enumerate(QUANTILES))
-    return sql(
-        f"""SELECT line_of_business, claims, {", ".join(picked)}
-        FROM (SELECT line_of_business, count(*) AS claims, {", ".join(sketches)} FROM $claims GROUP BY line_of_business)""",
-        claims=claims,
+    levels = list(QUANTILES.values())
+    sketched = claims.groupBy("line_of_business").agg(
+        F.count("*").alias("claims"),
+        *(F.percentile_approx(column, levels, QUANTILE_ACCURACY).alias(name) for name, column in measures.items()),
     )
+    picked = (f"{name}[{index}] AS {name}_{label}" for name in measures for index, label in enumerate(QUANTILES))
+    return sketched.selectExpr("line_of_business", "claims", *picked)
 
 
 def distinct_references(lines: DataFrame) -> DataFrame:
@@ -118,13 +119,10 @@ def distinct_references(lines: DataFrame) -> DataFrame:
     Ids are hashed first, because the sketch would skip empty text.
     """
 
-    def estimate(ref_type: str) -> str:
-        counted = f"IF(ref_type = '{ref_type}' AND source_ref IS NOT NULL, xxhash64(source_ref), NULL)"
-        return f"hll_sketch_estimate(hll_sketch_agg({counted}, {SKETCH_BITS}))"
+    def estimate(ref_type: str) -> Column:
+        counted = F.expr(f"IF(ref_type = '{ref_type}' AND source_ref IS NOT NULL, xxhash64(source_ref), NULL)")
+        return F.hll_sketch_estimate(F.hll_sketch_agg(counted, SKETCH_BITS))
 
-    return sql(
-        f"""SELECT line_of_business, int(left(posting_period, 4)) AS posting_year, count(*) AS lines,
-               {estimate("POLICY")} AS policies, {estimate("CLAIM")} AS claims
-        FROM $lines GROUP BY ALL""",
-        lines=lines,
+    return lines.groupBy("line_of_business", F.year("posting_date").alias("posting_year")).agg(
+        F.count("*").alias("lines"), estimate("POLICY").alias("policies"), estimate("CLAIM").alias("claims")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
 from closebook.functions.sql import literal, sql
@@ -38,79 +39,79 @@ def referential_integrity(children: Mapping[str, DataFrame], parents: Mapping[st
     ``children`` are the rows to check and ``parents`` the judged rows, both by entity name. References
     are counted per value before the join, so a parent with very many children is still one row.
     """
-    references = []
-    for name, rows in children.items():
-        own = [f"{literal(column)}, {literal(parent)}, {column}" for child, column, parent in FOREIGN_KEYS if child == name]
-        stacked = f"stack({len(own)}, {', '.join(own)}) AS (column_name, parent, id)"
-        references.append(rows.selectExpr(f"{literal(name)} AS entity", stacked))
-    verdicts = (
+    references = union_all(_references(name, rows) for name, rows in children.items())
+    verdicts = union_all(
         rows.selectExpr(f"{literal(name)} AS parent", f"{ENTITIES[name].key} AS id", "dq_status")
         for name, rows in parents.items()
     )
-    declared = [{"entity": child, "column_name": column} for child, column, _ in FOREIGN_KEYS]
+    counted = references.groupBy("entity", "column_name", "parent", "id").agg(F.count("*").alias("row_count"))
+    declared = constant_rows(
+        references.sparkSession,
+        [{"entity": child, "column_name": column, "row_count": 0} for child, column, _ in FOREIGN_KEYS],
+        "entity string, column_name string, row_count bigint",
+    )
     return sql(
         f"""SELECT entity, column_name, sum(row_count) AS rows_checked,
                sum(IF(id IS NULL, row_count, 0)) AS null_refs,
                sum(IF({PASSED}, row_count, 0)) AS matched,
                sum(IF({FAILED}, row_count, 0)) AS parent_quarantined,
                sum(IF(id IS NOT NULL AND dq_status IS NULL, row_count, 0)) AS parent_unknown
-        FROM (SELECT entity, column_name, id, dq_status, row_count
-              FROM (SELECT *, count(*) AS row_count FROM $references GROUP BY ALL) LEFT JOIN $verdicts USING (parent, id)
-              UNION ALL
-              SELECT entity, column_name, NULL, NULL, 0 FROM $declared)
-        GROUP BY entity, column_name""",
-        references=union_all(references),
-        verdicts=union_all(verdicts),
-        declared=constant_rows(references[0].sparkSession, declared, "entity string, column_name string"),
+        FROM $looked_up GROUP BY entity, column_name""",
+        looked_up=union_all([counted.join(verdicts, ["parent", "id"], "left"), declared]),
     )
 
 
+def _references(entity: str, rows: DataFrame) -> DataFrame:
+    """One row per row and foreign key of an entity."""
+    own = [f"'{column}', '{parent}', {column}" for child, column, parent in FOREIGN_KEYS if child == entity]
+    return rows.selectExpr(f"'{entity}' AS entity", f"stack({len(own)}, {', '.join(own)}) AS (column_name, parent, id)")
+
+
 def control_total_bridge(subledger: Subledger, converted: DataFrame, judged: DataFrame) -> DataFrame:
     """Split each measure of a subledger into superseded, quarantined, not posted and posted rows.
 
     ``converted`` holds all raw rows. What was superseded is their total less that of the judged rows,
     so old versions and copies never have to be gathered by id.
     """
-    count = len(subledger.postings)
     measures = ", ".join(f"{literal(each.measure)}, {each.amount}, {each.condition}" for each in subledger.postings)
-    by_measure = f"LATERAL VIEW stack({count}, {measures}) AS measure, value, posts"
-    figures = "count(*) AS row_count, count(value) AS valued, sum(value) AS total"
+    each_measure = f"LATERAL VIEW stack({len(subledger.postings)}, {measures}) AS measure, value, posts"
+    figures = "count(*) AS records, count(value) AS valued, sum(value) AS total"
     return sql(
-        f"""SELECT measure, bucket, sum(sign * row_count) AS row_count,
+        f"""WITH outcomes AS (
+            SELECT measure, {figures},
+                   CASE WHEN {FAILED} THEN 'QUARANTINED' WHEN posts THEN 'POSTED' ELSE 'NOT_POSTED' END AS outcome
+            FROM $judged {each_measure} GROUP BY ALL),
+        movements AS (
+            SELECT measure, 'SUPERSEDED' AS bucket, 1 AS sign, {figures} FROM $converted {each_measure} GROUP BY measure
+            UNION ALL
+            SELECT measure, stack(2, outcome, 1, 'SUPERSEDED', -1), records, valued, total FROM outcomes)
+        SELECT measure, bucket, sum(sign * records) AS row_count,
                CAST(IF(sum(sign * valued) > 0, sum(sign * total), NULL) AS decimal(28,2)) AS amount
-        FROM (SELECT measure, 'SUPERSEDED' AS bucket, 1 AS sign, {figures} FROM $converted {by_measure} GROUP BY measure
-              UNION ALL
-              SELECT measure, stack(2, outcome, 1, 'SUPERSEDED', -1), row_count, valued, total
-              FROM (SELECT measure, {figures},
-                           CASE WHEN {FAILED} THEN 'QUARANTINED' WHEN posts THEN 'POSTED' ELSE 'NOT_POSTED' END AS outcome
-                    FROM $judged {by_measure} GROUP BY ALL))
-        GROUP BY measure, bucket""",
+        FROM movements GROUP BY measure, bucket HAVING row_count > 0""",
         converted=converted,
         judged=judged,
-    ).where("row_count > 0")
+    )
 
 
 def source_trace(lines: DataFrame) -> DataFrame:
     """Booked amounts by account and period, split by the extract that caused them."""
-    return sql(
-        """SELECT account_code, posting_period, source_table, source_system, extract_ts,
-               count(*) AS lines, sum(amount) AS amount
-        FROM $lines GROUP BY ALL""",
-        lines=lines,
-    )
+    by_extract = lines.groupBy("account_code", "posting_period", "source_table", "source_system", "extract_ts")
+    return by_extract.agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
 
 
 def claim_reconciliation(claims: DataFrame, booked_lines: DataFrame) -> DataFrame:
     """What the claims require now against what their ledger lines hold, by account and origin period."""
     return sql(
-        """SELECT account_code, origin_period, sum(required) AS required, sum(booked) AS booked,
+        """WITH both_sides AS (
+            SELECT claim_id, account_code, origin_period, amount AS required, 0 AS booked FROM $required
+            UNION ALL
+            SELECT claim_id, account_code, origin_period, 0, coalesce(amount, 0) FROM $booked),
+        per_claim AS (
+            SELECT account_code, origin_period, sum(required) AS required, sum(booked) AS booked
+            FROM both_sides GROUP BY claim_id, account_code, origin_period)
+        SELECT account_code, origin_period, sum(required) AS required, sum(booked) AS booked,
                sum(required) - sum(booked) AS difference, count_if(required <> booked) AS mismatched_claims
-        FROM (SELECT account_code, origin_period, sum(required) AS required, sum(booked) AS booked
-              FROM (SELECT claim_id, account_code, origin_period, amount AS required, 0 AS booked FROM $required
-                    UNION ALL
-                    SELECT claim_id, account_code, origin_period, 0, coalesce(amount, 0) FROM $booked)
-              GROUP BY claim_id, account_code, origin_period)
-        GROUP BY account_code, origin_period""",
+        FROM per_claim GROUP BY account_code, origin_period""",
         required=required_positions(claims),
         booked=booked_lines,
     )
@@ -127,26 +128,45 @@ def journal_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def batch_effects(lines: DataFrame) -> DataFrame:
-    """Losses and ratios of each period just before and after each batch that touched it, in both views."""
-    monthly = sql(
-        f"""SELECT batch_id, ledger_view, period, {PREMIUM} AS premium, {EXPENSES} AS expenses, {CLAIMS_COST} AS losses
-        FROM (SELECT batch_id, posting_period, origin_period, gl_category, sum(amount) AS balance
-              FROM $lines GROUP BY ALL)
-        LATERAL VIEW stack(2, 'booked', posting_period, 'restated', origin_period) AS ledger_view, period
-        WHERE period IS NOT NULL GROUP BY ALL""",
-        lines=lines,
+def period_ratios(balances: DataFrame) -> DataFrame:
+    """Losses and ratios of every period in both views, from balances by posting and origin period."""
+    return _period_totals(balances).selectExpr(
+        "ledger_view",
+        "period",
+        "losses",
+        f"{ratio('losses', 'premium', 4)} AS loss_ratio",
+        f"{ratio('losses + expenses', 'premium', 4)} AS combined_ratio",
     )
+
+
+def batch_effects(balances: DataFrame) -> DataFrame:
+    """Losses and ratios of each period just before and after each batch that touched it, in both views.
+
+    ``balances`` are by posting period, origin period and batch.
+    """
     return sql(
-        f"""SELECT batch_id, ledger_view, period, losses_after - losses_delta AS losses_before, losses_after, losses_delta,
-               {ratio("losses_after - losses_delta", "premium", 4)} AS loss_ratio_before,
+        f"""WITH running AS (
+            SELECT batch_id, ledger_view, period, losses AS losses_delta,
+                   (sum(losses) OVER so_far) - losses AS losses_before, sum(losses) OVER so_far AS losses_after,
+                   sum(premium) OVER so_far AS premium, sum(expenses) OVER so_far AS expenses
+            FROM $totals WINDOW so_far AS (PARTITION BY ledger_view, period ORDER BY batch_id NULLS FIRST))
+        SELECT batch_id, ledger_view, period, losses_before, losses_after, losses_delta,
+               {ratio("losses_before", "premium", 4)} AS loss_ratio_before,
                {ratio("losses_after", "premium", 4)} AS loss_ratio_after,
-               {ratio("losses_after - losses_delta + expenses", "premium", 4)} AS combined_ratio_before,
+               {ratio("losses_before + expenses", "premium", 4)} AS combined_ratio_before,
                {ratio("losses_after + expenses", "premium", 4)} AS combined_ratio_after,
-               row_number() OVER (PARTITION BY batch_id, ledger_view ORDER BY abs(losses_delta) DESC, period) AS delta_rank
-        FROM (SELECT batch_id, ledger_view, period, losses AS losses_delta, sum(losses) OVER so_far AS losses_after,
-                     sum(premium) OVER so_far AS premium, sum(expenses) OVER so_far AS expenses
-              FROM $monthly WINDOW so_far AS (PARTITION BY ledger_view, period ORDER BY batch_id NULLS FIRST))
-        WHERE batch_id IS NOT NULL""",
-        monthly=monthly,
+               row_number() OVER by_size AS delta_rank
+        FROM running WHERE batch_id IS NOT NULL
+        WINDOW by_size AS (PARTITION BY batch_id, ledger_view ORDER BY abs(losses_delta) DESC, period)""",
+        totals=_period_totals(balances, "batch_id"),
+    )
+
+
+def _period_totals(balances: DataFrame, *by: str) -> DataFrame:
+    both_views = "stack(2, 'booked', posting_period, 'restated', origin_period) AS (ledger_view, period)"
+    return (
+        balances.selectExpr("*", both_views)
+        .where("period IS NOT NULL")
+        .groupBy(*by, "ledger_view", "period")
+        .agg(F.expr(PREMIUM).alias("premium"), F.expr(EXPENSES).alias("expenses"), F.expr(CLAIMS_COST).alias("losses"))
     )

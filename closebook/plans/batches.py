@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.errors import BatchRefused
 from closebook.functions.periods import period_of
@@ -55,10 +56,15 @@ class Batch:
 
 def batches_in(late_rows: DataFrame, close_lag: int = 1) -> list[Batch]:
     """The batches of a late extract in booking order. There is at most one per calendar day."""
-    days = late_rows.selectExpr("booking_date").distinct().collect()
+    days = late_rows.select("booking_date").distinct().collect()
     return sorted(Batch.on(day, close_lag) for (day,) in days)
 
 
+def as_base_load(rows: DataFrame) -> DataFrame:
+    """Give rows the ``batch_id`` of the base load."""
+    return rows.withColumn("batch_id", F.lit(BASE_LOAD))
+
+
 def of_batches(rows: DataFrame, batch_ids: Iterable[str]) -> DataFrame:
     """The rows whose ``batch_id`` is among those given."""
     return rows.where(one_of("batch_id", batch_ids))

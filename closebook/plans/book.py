@@ -6,12 +6,14 @@ depends on. The jobs run the same plans and store each stage.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.operators.joins import exclude, restrict
 from closebook.operators.layout import union_all
-from closebook.operators.merge import upsert
+from closebook.operators.rules import passing
+from closebook.operators.versions import first_per_key
 from closebook.plans import claims, conform, journals, ledger, policies
 from closebook.plans.batches import PRIOR_MONTH, Batch, batches_in
 from closebook.plans.chart import CLAIMS, FEES, PREMIUMS
@@ -60,16 +62,21 @@ class Book:
     @cached_property
     def current_claims(self) -> DataFrame:
         """The clean claims after all late batches."""
-        return upsert(self.clean(CLAIM), self.clean(LATE_CLAIM), "claim_id", "booking_date")
+        revised = first_per_key(self.clean(LATE_CLAIM), "claim_id", "booking_date DESC")
+        return exclude(self.clean(CLAIM), self.clean(LATE_CLAIM), "claim_id").unionByName(revised.drop("batch_id"))
 
     @cached_property
-    def fact_claim(self) -> DataFrame:
-        """The claim fact of the base load.
+    def first_notices(self) -> DataFrame:
+        """The earliest notice of each claim.
 
-        A notice that joins a clean claim has met its reference rule, so that check is not run again.
+        A notice that joins a clean claim has met its reference rule, so that check is not run here.
         """
-        notices = conform.convert(FNOL, conform.newest(FNOL, self.raw(FNOL)))
-        return claims.fact_claim(self.clean(CLAIM), claims.first_notices(notices), self.clean(PARTY), self.raw(CLAIM))
+        return claims.first_notices(conform.convert(FNOL, conform.newest(FNOL, self.raw(FNOL))))
+
+    @cached_property
+    def fact_claim(self) -> DataFrame:
+        """The claim fact of the base load."""
+        return claims.fact_claim(self.clean(CLAIM), self.first_notices, self.clean(PARTY), self.raw(CLAIM))
 
     @cached_property
     def fact_policy(self) -> DataFrame:
@@ -95,7 +102,9 @@ class Book:
     @cached_property
     def revised_claim_lines(self) -> DataFrame:
         """The base load's lines of the claims that a late batch names."""
-        return journals.claim_lines(self.base_claim_lines, self.raw(LATE_CLAIM))
+        revised = restrict(self.raw(CLAIM), self.raw(LATE_CLAIM), "claim_id", partial(conform.newest, CLAIM))
+        sound = passing(conform.judge_each(CLAIM, revised, self.parents(CLAIM), self.raw(CLAIM)))
+        return journals.claim_lines(ledger.post(CLAIMS, sound))
 
     @cached_property
     def journals(self) -> DataFrame:
@@ -107,17 +116,21 @@ class Book:
         """The late-arrival log of all batches."""
         return journals.arrival_log(self.journals)
 
-    @cached_property
-    def claim_lines(self) -> DataFrame:
-        """All ledger lines of claims after the late batches, with their ``claim_id``."""
-        return journals.claim_lines(union_all([self.base_claim_lines, self.journals]))
-
     @cached_property
     def ledger(self) -> DataFrame:
         """The ledger after all late batches."""
-        return union_all([self.base_ledger, self.journals])
+        return self._with_journals(self.base_ledger)
 
     @cached_property
-    def booked_balances(self) -> DataFrame:
-        """The booked trial balance after all late batches."""
-        return ledger.trial_balance(self.ledger, ledger.BOOKED)
+    def claim_lines(self) -> DataFrame:
+        """All ledger lines of claims after the late batches, with their ``claim_id``."""
+        return journals.claim_lines(self._with_journals(self.base_claim_lines))
+
+    def _with_journals(self, lines: DataFrame) -> DataFrame:
+        # The shuffle gives the journals a stage of their own. Beside the much larger base ledger,
+        # Spark would pack their costly windows into very few tasks.
+        return union_all([lines, self.journals.repartition("record_id")])
+
+    def balances(self, *by: str) -> DataFrame:
+        """The trial balances of the base ledger and of the journals, stacked, for a report to sum up."""
+        return union_all(ledger.trial_balance(lines, *by) for lines in (self.base_ledger, self.journals))

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from closebook.functions.sql import one_of, recode
 
-DEFAULT_CURRENCY = "USD"
+CURRENCY = "coalesce(currency, 'USD')"
+"""The currency in which a record is posted."""
 
 # Account code: name and category. Amounts keep their natural sign on every account.
 ACCOUNTS = {

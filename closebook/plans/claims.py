@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.sql import sql
 from closebook.operators.joins import lookup
 from closebook.operators.merge import REMOVED
 from closebook.operators.versions import first_per_key
@@ -20,9 +19,24 @@ TRIAGE_PRIORITY = "CASE WHEN fraud_score >= 0.75 THEN 'P1' WHEN fraud_score >= 0
 LATE_REPORTED = "startswith(claim_id, 'CLM9')"
 """The source numbers claims that are first reported after the base load in a range of their own."""
 
-_TRIAGE_COLUMNS = f"""claim_id, policy_id, insured_name, line_of_business, region, incurred_amount, paid_amount,
-    reserve_amount, fraud_score, fraud_flag, litigation_flag, report_lag_days, cause_of_loss, kyc_risk_rating,
-    {TRIAGE_PRIORITY} AS triage_priority"""
+AMOUNTS = ("incurred_amount", "paid_amount", "reserve_amount")
+LATE_MARKS = ("late_arrival", "booking_date")
+"""Whether a claim's current row came with a late batch, and with which."""
+
+_NOTICE = ("channel", "catastrophe_flag", "notified_date")
+_WARNING_SIGNS = ("fraud_score", "fraud_flag", "litigation_flag", "report_lag_days")
+_TRIAGE_COLUMNS = (
+    "claim_id",
+    "policy_id",
+    "insured_name",
+    "line_of_business",
+    "region",
+    *AMOUNTS,
+    *_WARNING_SIGNS,
+    "cause_of_loss",
+    "kyc_risk_rating",
+    f"{TRIAGE_PRIORITY} AS triage_priority",
+)
 
 
 def classified(claims: DataFrame) -> DataFrame:
@@ -34,27 +48,37 @@ def classified(claims: DataFrame) -> DataFrame:
 
 def first_notices(notices: DataFrame) -> DataFrame:
     """The earliest notice of each claim; undated ones come last and the least id breaks ties."""
-    brief = notices.selectExpr("claim_id", "fnol_id", "channel", "catastrophe_flag", "notified_date")
-    return first_per_key(brief, "claim_id", "notified_date NULLS LAST, fnol_id")
-
-
-def with_insured(claims: DataFrame, parties: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """Add the name and risk rating of each claim's own party."""
-    return lookup(claims, insureds(parties), "party_id", spread_by="claim_id", profile=profile)
+    return first_per_key(notices, "claim_id", "notified_date NULLS LAST, fnol_id")
 
 
 def fact_claim(
-    claims: DataFrame, earliest_notices: DataFrame, parties: DataFrame, profile: DataFrame | None = None
+    claims: DataFrame, notices: DataFrame, parties: DataFrame, profile: DataFrame | None = None
 ) -> DataFrame:
-    """Each claim with its row of ``first_notices``, its insured and its classification."""
-    noticed = classified(claims).join(earliest_notices, "claim_id", "left")
-    return sql(
-        """SELECT claim_id, policy_id, party_id, line_of_business, region, loss_date, report_date, claim_status,
-               cause_of_loss, incurred_amount, paid_amount, reserve_amount, currency, fraud_score, fraud_flag,
-               litigation_flag, report_lag_days, channel, catastrophe_flag, notified_date, insured_name,
-               kyc_risk_rating, is_open, accident_year, severity_band, late_arrival, booking_date
-        FROM $claims""",
-        claims=with_insured(noticed, parties, claims if profile is None else profile),
+    """Each claim with its notice, its insured and its classification. ``notices`` has one row per claim at most."""
+    noticed = classified(claims).join(notices.select("claim_id", *_NOTICE), "claim_id", "left")
+    insured = lookup(
+        noticed, insureds(parties), "party_id", spread_by="claim_id", profile=claims if profile is None else profile
+    )
+    return insured.select(
+        "claim_id",
+        "policy_id",
+        "party_id",
+        "line_of_business",
+        "region",
+        "loss_date",
+        "report_date",
+        "claim_status",
+        "cause_of_loss",
+        *AMOUNTS,
+        "currency",
+        *_WARNING_SIGNS,
+        *_NOTICE,
+        "insured_name",
+        "kyc_risk_rating",
+        "is_open",
+        "accident_year",
+        "severity_band",
+        *LATE_MARKS,
     )
 
 
@@ -63,13 +87,11 @@ def prioritized(claims: DataFrame) -> DataFrame:
     return claims.where(NEEDS_TRIAGE).selectExpr("*", f"{TRIAGE_PRIORITY} AS triage_priority")
 
 
-def fraud_triage(insured_claims: DataFrame) -> DataFrame:
-    """The investigators' work list, from claims that carry their insured."""
-    return sql(f"SELECT {_TRIAGE_COLUMNS} FROM $claims WHERE {NEEDS_TRIAGE}", claims=insured_claims)
+def fraud_triage(fact_claims: DataFrame) -> DataFrame:
+    """The investigators' work list."""
+    return fact_claims.where(NEEDS_TRIAGE).selectExpr(*_TRIAGE_COLUMNS)
 
 
 def triage_changes(late_facts: DataFrame) -> DataFrame:
     """What batches do to the triage list: each revised claim is listed anew or marked for removal."""
-    return sql(
-        f"SELECT {_TRIAGE_COLUMNS}, batch_id, {NEEDS_TRIAGE} IS NOT TRUE AS {REMOVED} FROM $facts", facts=late_facts
-    )
+    return late_facts.selectExpr(*_TRIAGE_COLUMNS, "batch_id", f"{NEEDS_TRIAGE} IS NOT TRUE AS {REMOVED}")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.conversions import finite
 from closebook.functions.sql import literal, sql
-from closebook.operators.layout import column_types, union_all
+from closebook.operators.layout import column_types, constant_rows, union_all
 from closebook.operators.rules import FAILED, PASSED, apply_rules, passing, tally
 from closebook.operators.versions import first_per_key, without_key
 from closebook.plans.entities import Entity
@@ -24,9 +25,8 @@ def convert(entity: Entity, rows: DataFrame) -> DataFrame:
         conversion = entity.conversions.get(name, finite if kind == "double" else None)
         return f"{conversion(name)} AS {name}" if conversion else name
 
-    typed = ", ".join(converted(name, kind) for name, kind in column_types(entity.extract.schema).items())
-    derived = "".join(f", {value} AS {name}" for name, value in entity.derived.items())
-    return sql(f"SELECT * {derived} FROM (SELECT {typed} FROM $rows)", rows=rows)
+    typed = rows.selectExpr(*(converted(name, kind) for name, kind in column_types(entity.extract.schema).items()))
+    return typed.withColumns({name: F.expr(value) for name, value in entity.derived.items()})
 
 
 def newest(entity: Entity, raw: DataFrame) -> DataFrame:
@@ -54,30 +54,37 @@ def clean(entity: Entity, raw: DataFrame, parents: Parents) -> DataFrame:
     return passing(judge_each(entity, newest(entity, raw), parents, raw))
 
 
-def tally_entities(judged: Mapping[str, DataFrame]) -> DataFrame:
-    """Tally the verdicts of several entities in one aggregation."""
-    verdicts = (rows.selectExpr(f"{literal(name)} AS entity", "failed_rules", "dq_status") for name, rows in judged.items())
-    return tally(union_all(verdicts), ["entity"])
+def tally_entities(judged: Mapping[str, DataFrame], *by: str) -> DataFrame:
+    """Tally the verdicts of one or more entities, given by name, in one aggregation."""
+    return tally(_stacked(judged, *by, "failed_rules", "dq_status"), ["entity", *by])
+
+
+def _stacked(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    return union_all(rows.selectExpr(f"{literal(name)} AS entity", *columns) for name, rows in tables.items())
 
 
 def summary(raw: Mapping[str, DataFrame], tallies: DataFrame) -> DataFrame:
-    """Account for every raw row of each entity as superseded, quarantined or clean."""
+    """Account for every raw row of each entity, even an empty one, as superseded, quarantined or clean."""
+    declared = constant_rows(tallies.sparkSession, [{"entity": name} for name in raw], "entity string")
+    sizes = _stacked(raw).groupBy("entity").agg(F.count("*").alias("delivered"))
     return sql(
-        f"""WITH judged AS (
-            SELECT entity,
-                   sum(row_count) FILTER (WHERE {FAILED}) AS quarantined,
-                   sum(row_count) FILTER (WHERE {PASSED}) AS clean,
-                   sum(row_count) FILTER (WHERE {PASSED} AND failed_rules <> '') AS warned,
-                   flatten(collect_list(split(nullif(failed_rules, ''), ','))) AS broken
-            FROM $tallies GROUP BY entity)
-        SELECT entity, raw_rows,
-               raw_rows - coalesce(quarantined, 0) - coalesce(clean, 0) AS superseded_rows,
-               coalesce(quarantined, 0) AS quarantined_rows, coalesce(clean, 0) AS clean_rows,
-               coalesce(warned, 0) AS warned_rows,
-               bigint(coalesce(array_size(array_distinct(broken)), 0)) AS failing_rules
-        FROM $sizes LEFT JOIN judged USING (entity)""",
-        sizes=union_all(rows.selectExpr(f"{literal(name)} AS entity", "count(*) AS raw_rows") for name, rows in raw.items()),
-        tallies=tallies,
+        f"""SELECT entity, coalesce(sum(delivered), 0) AS raw_rows,
+               raw_rows - coalesce(sum(row_count), 0) AS superseded_rows,
+               sum(IF({FAILED}, row_count, 0)) AS quarantined_rows,
+               sum(IF({PASSED}, row_count, 0)) AS clean_rows,
+               sum(IF({PASSED} AND failed_rules <> '', row_count, 0)) AS warned_rows,
+               bigint(size(array_distinct(flatten(collect_set(split(nullif(failed_rules, ''), ',')))))) AS failing_rules
+        FROM $figures GROUP BY entity""",
+        figures=union_all([tallies, sizes, declared]),
+    )
+
+
+def held_back(quarantines: Mapping[Entity, DataFrame]) -> DataFrame:
+    """One list of the quarantined rows of several entities, with the rules that they break."""
+    shown = ("source_system", "extract_ts", "failed_rules")
+    return union_all(
+        rows.selectExpr(f"{literal(entity.name)} AS entity", f"{entity.key} AS record_id", *shown)
+        for entity, rows in quarantines.items()
     )
 
 

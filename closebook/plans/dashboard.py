@@ -41,14 +41,15 @@ def line_results(booked: DataFrame) -> DataFrame:
 def ratio_trend(booked: DataFrame, restated: DataFrame, months: int = 36) -> DataFrame:
     """Monthly loss and combined ratios in both views, from ``months`` before the latest period."""
     return sql(
-        f"""SELECT period_month, ledger_view, {_LOSS_RATIO}, {_COMBINED_RATIO}
-        FROM (SELECT {first_day("period")} AS period_month, ledger_view, {_TOTALS}
-              FROM (SELECT 'Booked (posting period)' AS ledger_view, posting_period AS period, gl_category, balance
-                    FROM $booked
-                    UNION ALL
-                    SELECT 'Restated (origin period)', origin_period, gl_category, balance FROM $restated)
-              GROUP BY period, ledger_view)
-        WHERE period_month >= {_window_start(months)}""",
+        f"""WITH both_views AS (
+            SELECT 'Booked (posting period)' AS ledger_view, posting_period AS period, gl_category, balance FROM $booked
+            UNION ALL
+            SELECT 'Restated (origin period)', origin_period, gl_category, balance FROM $restated),
+        monthly AS (
+            SELECT {first_day("period")} AS period_month, ledger_view, {_TOTALS}
+            FROM both_views GROUP BY period, ledger_view)
+        SELECT period_month, ledger_view, {_LOSS_RATIO}, {_COMBINED_RATIO}
+        FROM monthly WHERE period_month >= {_window_start(months)}""",
         booked=booked,
         restated=restated,
     )
@@ -81,14 +82,16 @@ def top_restatements(
     be tested exactly.
     """
     return sql(
-        f"""SELECT period, {unrounded_ratio("as_booked.cost", "premium")} AS booked_loss_ratio,
-               {unrounded_ratio("as_restated.cost", "premium")} AS restated_loss_ratio,
-               {unrounded_ratio("(as_restated.cost - as_booked.cost) * 100", "premium")} AS restatement_pts
-        FROM (SELECT posting_period AS period, {PREMIUM} AS premium, {CLAIMS_COST} AS cost
-              FROM $booked GROUP BY posting_period) as_booked
-        JOIN (SELECT origin_period AS period, {CLAIMS_COST} AS cost
-              FROM $restated GROUP BY origin_period) as_restated USING (period)
-        WHERE premium <> 0 AND abs(as_restated.cost - as_booked.cost) > {threshold:f}BD * CAST(abs(premium) AS decimal(28,2))
+        f"""WITH as_booked AS (
+            SELECT posting_period AS period, CAST({PREMIUM} AS decimal(28,2)) AS premium, {CLAIMS_COST} AS booked_cost
+            FROM $booked GROUP BY posting_period),
+        as_restated AS (
+            SELECT origin_period AS period, {CLAIMS_COST} AS restated_cost FROM $restated GROUP BY origin_period)
+        SELECT period, {unrounded_ratio("booked_cost", "premium")} AS booked_loss_ratio,
+               {unrounded_ratio("restated_cost", "premium")} AS restated_loss_ratio,
+               {unrounded_ratio("(restated_cost - booked_cost) * 100", "premium")} AS restatement_pts
+        FROM as_booked JOIN as_restated USING (period)
+        WHERE premium <> 0 AND abs(restated_cost - booked_cost) > {threshold:f}BD * abs(premium)
         ORDER BY abs(restatement_pts) DESC, period LIMIT {int(top)}""",
         booked=booked,
         restated=restated,
@@ -97,13 +100,16 @@ def top_restatements(
 
 def late_headline(log: DataFrame, register: DataFrame) -> DataFrame:
     """One row on late claims and on how far the books are closed."""
-    closed = "FROM $register WHERE status = 'CLOSED'"
     return sql(
-        f"""SELECT *, (SELECT count(*) {closed}) AS closed_periods, (SELECT max(posting_period) {closed}) AS closed_through
-        FROM (SELECT count(DISTINCT batch_id) AS late_batches, count(DISTINCT claim_id) AS late_claims,
-                     coalesce(sum(adjustment) FILTER (WHERE entry_type = 'PRIOR_PERIOD_ADJ'), 0) AS prior_period_adj,
-                     coalesce(sum(adjustment) FILTER (WHERE entry_type = 'LATE_ADJ'), 0) AS open_period_adj
-              FROM $log)""",
+        """WITH closed AS (SELECT posting_period FROM $register WHERE status = 'CLOSED'),
+        late AS (
+            SELECT count(DISTINCT batch_id) AS late_batches, count(DISTINCT claim_id) AS late_claims,
+                   coalesce(sum(adjustment) FILTER (WHERE entry_type = 'PRIOR_PERIOD_ADJ'), 0) AS prior_period_adj,
+                   coalesce(sum(adjustment) FILTER (WHERE entry_type = 'LATE_ADJ'), 0) AS open_period_adj
+            FROM $log)
+        SELECT *, (SELECT count(*) FROM closed) AS closed_periods,
+               (SELECT max(posting_period) FROM closed) AS closed_through
+        FROM late""",
         log=log,
         register=register,
     )

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from closebook.functions.masks import MASKS
-from closebook.functions.sql import literal, sql
+from closebook.functions.sql import literal
 from closebook.operators.layout import union_all
 
 PII_READERS = "pii_readers"
@@ -39,7 +39,9 @@ SENSITIVE_COLUMNS = (
 )
 
 
-def masked(rows: DataFrame, table_name: str, register: Iterable[Classification], groups: Collection[str] = ()) -> DataFrame:
+def masked(
+    rows: DataFrame, table_name: str, register: Iterable[Classification], groups: Collection[str] = ()
+) -> DataFrame:
     """A table as a member of ``groups`` sees it. A tag that no group unlocks stays masked for everyone."""
     member_of = set(groups)
     masks = {
@@ -52,10 +54,14 @@ def masked(rows: DataFrame, table_name: str, register: Iterable[Classification],
 
 def coverage(tables: Mapping[str, DataFrame], register: Collection[Classification]) -> DataFrame:
     """How many values each registered column holds, in one scan per table and without showing any."""
-    counted = []
-    for table_name in dict.fromkeys(entry.table_name for entry in register):
-        entries = [entry for entry in register if entry.table_name == table_name]
-        figures = ", ".join(f"{', '.join(map(literal, entry))}, count(*), count({entry.column_name})" for entry in entries)
-        names = ", ".join([*Classification._fields, "total_rows", "filled_rows"])
-        counted.append(sql(f"SELECT stack({len(entries)}, {figures}) AS ({names}) FROM $rows", rows=tables[table_name]))
-    return union_all(counted)
+    names = ", ".join([*Classification._fields, "total_rows", "filled_rows"])
+
+    def counted(table_name: str) -> DataFrame:
+        figures = [
+            f"{', '.join(map(literal, entry))}, count(*), count({entry.column_name})"
+            for entry in register
+            if entry.table_name == table_name
+        ]
+        return tables[table_name].selectExpr(f"stack({len(figures)}, {', '.join(figures)}) AS ({names})")
+
+    return union_all(map(counted, dict.fromkeys(entry.table_name for entry in register)))

@@ -5,23 +5,25 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closebook.functions.sql import sql
 from closebook.operators.components import connected_components
 from closebook.operators.joins import lookup
 from closebook.plans.entities import EMAIL_RULE
-from closebook.session import materialize
+from closebook.sources.scratch import materialize, staged
 
 
 def match_keys(parties: DataFrame) -> DataFrame:
     """Each party's tax number and mail address in standard spelling; null where they identify nobody."""
-    return sql(
-        f"""SELECT party_id, IF(digits RLIKE '[1-9]', digits, NULL) AS tax_key,
-               IF({EMAIL_RULE.condition}, email, NULL) AS mail_key
-        FROM (SELECT party_id, regexp_replace(tax_id, '[^0-9]', '') AS digits,
-                     translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}') AS email
-              FROM $parties)""",
-        parties=parties,
+    spelled = parties.selectExpr(
+        "party_id",
+        "regexp_replace(tax_id, '[^0-9]', '') AS digits",
+        f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}') AS email",
+    )
+    return spelled.selectExpr(
+        "party_id",
+        "IF(digits RLIKE '[1-9]', digits, NULL) AS tax_key",
+        f"IF({EMAIL_RULE.condition}, email, NULL) AS mail_key",
     )
 
 
@@ -32,17 +34,15 @@ def golden_ids(parties: DataFrame) -> DataFrame:
     share yields as many links as parties rather than all their pairs.
     """
     keyed = materialize(match_keys(parties))
-    holders = keyed.selectExpr("party_id", "explode(array(tax_key, mail_key)) AS key").where("key IS NOT NULL")
-    shared = sql("SELECT key, min(party_id) AS other FROM $holders GROUP BY key HAVING count(*) > 1", holders=holders)
-    links = lookup(holders, materialize(shared), "key", spread_by="party_id").selectExpr("party_id AS one", "other")
-    merged = connected_components(links).selectExpr("node AS party_id", "component AS golden_party_id")
-    sizes = sql("SELECT golden_party_id, count(*) + 1 AS members FROM $merged GROUP BY golden_party_id", merged=merged)
-    return sql(
-        """SELECT party_id, coalesce(golden_party_id, party_id) AS golden_party_id, coalesce(members, 1) AS group_size
-        FROM $keyed
-        LEFT JOIN (SELECT party_id, golden_party_id, members FROM $merged
-                   UNION ALL SELECT golden_party_id, golden_party_id, members FROM $sizes) USING (party_id)""",
-        keyed=keyed,
-        merged=lookup(merged, sizes, "golden_party_id", spread_by="party_id"),
-        sizes=sizes,
+    holders = keyed.selectExpr("party_id AS one", "explode(array(tax_key, mail_key)) AS key").where("key IS NOT NULL")
+    per_key = holders.groupBy("key").agg(F.min("one").alias("other"), F.count("*").alias("holders"))
+    with staged(per_key.where("holders > 1")) as shared_keys:
+        links = lookup(holders, shared_keys, "key", spread_by="one")
+        duplicates = connected_components(links).selectExpr("node AS party_id", "component AS golden_party_id")
+
+    sizes = duplicates.groupBy("golden_party_id").agg((F.count("*") + 1).alias("group_size"))
+    golden_parties = sizes.withColumn("party_id", F.col("golden_party_id"))
+    grouped = lookup(duplicates, sizes, "golden_party_id", spread_by="party_id").unionByName(golden_parties)
+    return keyed.join(grouped, "party_id", "left").selectExpr(
+        "party_id", "coalesce(golden_party_id, party_id) AS golden_party_id", "coalesce(group_size, 1) AS group_size"
     )

@@ -1,21 +1,26 @@
 """Adjustment journals: the difference between what a revised claim requires and what is booked.
 
-A claim holds one *position* per account: an amount in an origin period. Each batch states a new
-position. The positions of a claim form a short timeline, so any number of batches is settled by
-windows over that timeline, with one pass over the ledger and no loop over the batches.
+A claim holds one *position* per account: an amount in an origin period. Each batch states a new one.
+The booked lines of a claim and its stated positions form a short timeline, a few rows per batch. Any
+number of batches is settled by windows over these timelines, in one shuffle and without a loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from closebook.functions.conversions import MONEY
 from closebook.functions.periods import first_day, period_of
-from closebook.functions.sql import literal, sql
+from closebook.functions.sql import literal
 from closebook.operators.joins import restrict
-from closebook.plans.chart import ACCOUNT_CATEGORY, ACCOUNT_NAME, CLAIMS, DEFAULT_CURRENCY
+from closebook.plans.chart import ACCOUNT_CATEGORY, ACCOUNT_NAME, CLAIMS, CURRENCY
 from closebook.plans.claims import LATE_REPORTED
 
+_POSITION = ("claim_id", "account_code", "origin_period")
+_BOOKED_UNDER = ("line_of_business", "region", "currency")
+_TIMELINE = ("claim_hash", "claim_id", "account_code")
+
 
 def required_positions(claims: DataFrame, *carry: str) -> DataFrame:
     """What each claim row requires on each claim account. Zero stands, so that a release is reversed.
@@ -23,12 +28,18 @@ def required_positions(claims: DataFrame, *carry: str) -> DataFrame:
     ``carry`` lists further columns or expressions of the claim to keep.
     """
     events = ", ".join(f"{each.account}, coalesce({each.amount}, 0), {each.date}" for each in CLAIMS.postings)
-    return sql(
-        f"""SELECT claim_id, account_code, {period_of("origin_date")} AS origin_period, origin_date, amount,
-               line_of_business, region, coalesce(currency, {literal(DEFAULT_CURRENCY)}) AS currency
-               {"".join(f", {column}" for column in carry)}
-        FROM $claims LATERAL VIEW stack({len(CLAIMS.postings)}, {events}) AS account_code, amount, origin_date""",
-        claims=claims,
+    return claims.selectExpr(
+        "*", f"stack({len(CLAIMS.postings)}, {events}) AS (account_code, amount, origin_date)"
+    ).selectExpr(
+        "claim_id",
+        "account_code",
+        f"{period_of('origin_date')} AS origin_period",
+        "origin_date",
+        "amount",
+        "line_of_business",
+        "region",
+        f"{CURRENCY} AS currency",
+        *carry,
     )
 
 
@@ -40,11 +51,8 @@ def claim_lines(lines: DataFrame, claims: DataFrame | None = None) -> DataFrame:
 
 def booked_positions(booked_lines: DataFrame) -> DataFrame:
     """What ``claim_lines`` add up to per claim, account and origin period."""
-    return sql(
-        f"""SELECT claim_id, account_code, origin_period, CAST(coalesce(sum(amount), 0) AS {MONEY}) AS amount,
-               min(line_of_business) AS line_of_business, min(region) AS region, min(currency) AS currency
-        FROM $lines GROUP BY claim_id, account_code, origin_period""",
-        lines=booked_lines,
+    return booked_lines.groupBy(*_POSITION).agg(
+        F.sum("amount").cast(MONEY).alias("amount"), *(F.min(name).alias(name) for name in _BOOKED_UNDER)
     )
 
 
@@ -55,70 +63,106 @@ def adjustment_journals(late_claims: DataFrame, booked_lines: DataFrame, closed_
     for the last closed month at a row's batch. A journal for an open or undated origin is posted
     there; one for a closed origin goes into the booking month. Where nothing differs there is no line.
     """
-    arrival = f"""named_struct('batch_id', batch_id, 'booking_date', booking_date, 'closed_through', {closed_through},
-        'source_system', source_system, 'extract_ts', extract_ts, 'origin_period', origin_period) AS arrival"""
-    positions = required_positions(late_claims, "report_lag_days", arrival).unionByName(
-        booked_positions(booked_lines), allowMissingColumns=True
-    )
-    return _as_ledger_lines(_differences(_with_releases(positions)))
-
-
-def _with_releases(positions: DataFrame) -> DataFrame:
-    """Add a zero position wherever the next batch moves a claim out of an origin period."""
-    return sql(
-        """SELECT claim_id, account_code, origin_period, line_of_business, region, currency, released,
-               IF(released, next_arrival, arrival) AS arrival, IF(released, 0, amount) AS amount,
-               IF(released, NULL, origin_date) AS origin_date, IF(released, NULL, report_lag_days) AS report_lag_days
-        FROM (SELECT *, lead(arrival) IGNORE NULLS
-                        OVER (PARTITION BY claim_id, account_code ORDER BY arrival.batch_id) AS next_arrival
-              FROM $positions)
-        LATERAL VIEW explode(
-            IF(next_arrival IS NULL OR next_arrival.origin_period <=> origin_period, array(false), array(false, true))
-        ) AS released""",
-        positions=positions,
+    arrival = f"""struct(batch_id, booking_date, {closed_through} AS closed_through, source_system, extract_ts,
+        origin_period) AS arrival"""
+    stated = required_positions(late_claims, "report_lag_days", arrival)
+    booked = booked_lines.select(*_POSITION, "amount", *_BOOKED_UNDER)
+    timelines = stated.unionByName(booked, allowMissingColumns=True).withColumn("claim_hash", F.xxhash64("claim_id"))
+    return _as_ledger_lines(_differences(_with_releases(timelines)))
+
+
+def _with_releases(timelines: DataFrame) -> DataFrame:
+    """Add a zero position wherever the next batch moves a claim out of an origin period.
+
+    Booked lines have no ``arrival``, and so come first in their timeline.
+    """
+    in_order = Window.partitionBy(*_TIMELINE).orderBy("arrival.batch_id")
+    moves_on = "next_arrival IS NOT NULL AND next_arrival.origin_period IS DISTINCT FROM origin_period"
+    return (
+        timelines.withColumn("next_arrival", F.expr("lead(arrival) IGNORE NULLS").over(in_order))
+        .selectExpr("*", f"explode(IF({moves_on}, array(false, true), array(false))) AS released")
+        .selectExpr(
+            *_TIMELINE,
+            "origin_period",
+            "released",
+            "IF(released, next_arrival.batch_id, arrival.batch_id) AS batch_id",
+            "IF(released, next_arrival, arrival) AS arrival",
+            "IF(released, 0, amount) AS amount",
+            *(f"IF(released, NULL, {name}) AS {name}" for name in (*_BOOKED_UNDER, "origin_date", "report_lag_days")),
+        )
     )
 
 
-def _differences(positions: DataFrame) -> DataFrame:
-    """Compare each position with the one before it. A release is booked like the lines that it reverses."""
-    timeline = "PARTITION BY claim_id, account_code, origin_period ORDER BY arrival.batch_id"
-    booked_like = ", ".join(
-        f"IF(released, min(IF(in_ledger AND NOT released, {name}, NULL)) OVER ({timeline}), {name}) AS {name}"
-        for name in ("line_of_business", "region", "currency")
+def _differences(timelines: DataFrame) -> DataFrame:
+    """The positions that differ from the one before them or, if they are the first, from the booked lines.
+
+    A release is booked under the least line, region and currency of the lines that it reverses.
+    """
+    earlier = (
+        Window.partitionBy(*_TIMELINE, "origin_period").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    last_stated = F.expr("last(IF(batch_id IS NULL, NULL, amount)) IGNORE NULLS").over(earlier)
+    previously_booked = F.coalesce(last_stated, F.sum("amount").over(earlier), F.lit(0)).cast(MONEY)
+    return (
+        timelines.withColumn("previously_booked", previously_booked)
+        .where("batch_id IS NULL OR amount <> previously_booked")
+        .withColumns({f"least_{name}": F.min(name).over(earlier) for name in _BOOKED_UNDER})
+        .where("batch_id IS NOT NULL")
+        .withColumns({name: F.expr(f"IF(released, least_{name}, {name})") for name in _BOOKED_UNDER})
     )
-    return sql(
-        f"""SELECT claim_id, account_code, origin_period, origin_date, report_lag_days, arrival, {booked_like},
-               previously_booked, amount AS now_required
-        FROM (SELECT *, arrival IS NULL OR amount <> previously_booked AS in_ledger
-              FROM (SELECT *, coalesce(lag(amount) OVER ({timeline}), 0) AS previously_booked FROM $positions))""",
-        positions=positions,
-    ).where("arrival IS NOT NULL AND now_required <> previously_booked")
 
 
 def _as_ledger_lines(differences: DataFrame) -> DataFrame:
     closed = "origin_period <= arrival.closed_through"
-    return sql(
-        f"""SELECT account_code, claim_id AS record_id, {literal(CLAIMS.ref_type)} AS ref_type, claim_id AS source_ref,
-               {ACCOUNT_NAME} AS account_name, {ACCOUNT_CATEGORY} AS gl_category, line_of_business, region, currency,
-               CAST(now_required - previously_booked AS {MONEY}) AS amount,
-               IF({closed}, arrival.booking_date, coalesce(origin_date, {first_day("origin_period")})) AS posting_date,
-               {period_of("posting_date")} AS posting_period, origin_period,
-               IF({closed}, 'PRIOR_PERIOD_ADJ', 'LATE_ADJ') AS entry_type,
-               concat_ws('-', ref_type, claim_id, account_code, entry_type, posting_period, origin_period,
-                         arrival.batch_id) AS gl_id,
-               true AS late_arrival, arrival.batch_id, 'raw_claim_late' AS source_table, arrival.source_system,
-               arrival.extract_ts, arrival.booking_date, previously_booked, now_required, report_lag_days
-        FROM $differences""",
-        differences=differences,
+    return differences.selectExpr(
+        "account_code",
+        "claim_id AS record_id",
+        f"{literal(CLAIMS.ref_type)} AS ref_type",
+        "claim_id AS source_ref",
+        f"{ACCOUNT_NAME} AS account_name",
+        f"{ACCOUNT_CATEGORY} AS gl_category",
+        *_BOOKED_UNDER,
+        f"CAST(amount - previously_booked AS {MONEY}) AS amount",
+        f"IF({closed}, arrival.booking_date, coalesce(origin_date, {first_day('origin_period')})) AS posting_date",
+        f"{period_of('posting_date')} AS posting_period",
+        "origin_period",
+        f"IF({closed}, 'PRIOR_PERIOD_ADJ', 'LATE_ADJ') AS entry_type",
+        """concat_ws('-', ref_type, claim_id, account_code, entry_type, posting_period, origin_period, batch_id)
+            AS gl_id""",
+        "true AS late_arrival",
+        "batch_id",
+        "'raw_claim_late' AS source_table",
+        "arrival.source_system",
+        "arrival.extract_ts",
+        "arrival.booking_date",
+        "previously_booked",
+        "amount AS now_required",
+        "report_lag_days",
     )
 
 
 def arrival_log(journals: DataFrame) -> DataFrame:
     """The late-arrival log. It is read off the journal lines, so it can never disagree with the ledger."""
-    return sql(
-        f"""SELECT batch_id, source_ref AS claim_id, account_code, origin_period, booking_date,
-               IF({LATE_REPORTED}, 'LATE_REPORTED', 'DEVELOPMENT') AS late_type, gl_category, line_of_business, region,
-               posting_period, entry_type, previously_booked, now_required, amount AS adjustment, report_lag_days
-        FROM $journals""",
-        journals=journals,
+    return journals.selectExpr(
+        "batch_id",
+        "source_ref AS claim_id",
+        "account_code",
+        "origin_period",
+        "booking_date",
+        f"IF({LATE_REPORTED}, 'LATE_REPORTED', 'DEVELOPMENT') AS late_type",
+        "gl_category",
+        "line_of_business",
+        "region",
+        "posting_period",
+        "entry_type",
+        "previously_booked",
+        "now_required",
+        "amount AS adjustment",
+        "report_lag_days",
     )
+
+
+def net_adjustments(lines: DataFrame) -> DataFrame:
+    """The journals of a ledger netted per claim, account and origin period, where they do not cancel out."""
+    journals = claim_lines(lines).where("late_arrival")
+    return journals.groupBy(*_POSITION).agg(F.sum("amount").alias("adjustment")).where("adjustment <> 0")

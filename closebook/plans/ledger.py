@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.periods import period_of
 from closebook.functions.sql import literal, sql
@@ -13,13 +14,16 @@ from closebook.plans.chart import (
     ACCOUNT_CATEGORY,
     ACCOUNT_NAME,
     CLAIMS,
-    DEFAULT_CURRENCY,
+    CLAIMS_COST,
+    CURRENCY,
     FEES,
     PREMIUMS,
     Subledger,
-    total_of,
 )
 
+BALANCE_KEY = ("account_code", "line_of_business", "region")
+"""What identifies a balance within a period."""
+
 BOOKED = "posting_period"
 """The period in which a line was booked. Closed periods never move in this view."""
 
@@ -57,20 +61,32 @@ AUDIT_DEFAULTS = {
 def post(subledger: Subledger, records: DataFrame) -> DataFrame:
     """The original ledger lines of clean records. All measures of a record come from one scan."""
     events = ", ".join(f"{each.condition}, {each.account}, {each.amount}, {each.date}" for each in subledger.postings)
-    return sql(
-        f"""SELECT event.account_code, {subledger.record_id} AS record_id,
-               {literal(subledger.ref_type)} AS ref_type, {subledger.source_ref} AS source_ref,
-               {ACCOUNT_NAME} AS account_name, {ACCOUNT_CATEGORY} AS gl_category,
-               line_of_business, region, coalesce(currency, {literal(DEFAULT_CURRENCY)}) AS currency,
-               event.amount, posting_date, {period_of("posting_date")} AS posting_period,
-               posting_period AS origin_period, 'ORIGINAL' AS entry_type,
-               concat_ws('-', ref_type, source_ref, account_code, entry_type, posting_period) AS gl_id,
-               false AS late_arrival, CAST(NULL AS string) AS batch_id,
-               {literal(f"raw_{subledger.entity}")} AS source_table, source_system, extract_ts
-        FROM $records
-        LATERAL VIEW stack({len(subledger.postings)}, {events}) event AS posts, account_code, amount, posting_date
-        WHERE posts""",
-        records=records,
+    each_event = f"stack({len(subledger.postings)}, {events}) AS (posts, account_code, posted_amount, posting_date)"
+    return (
+        records.selectExpr("*", each_event)
+        .where("posts")
+        .selectExpr(
+            "account_code",
+            f"{subledger.record_id} AS record_id",
+            f"{literal(subledger.ref_type)} AS ref_type",
+            f"{subledger.source_ref} AS source_ref",
+            f"{ACCOUNT_NAME} AS account_name",
+            f"{ACCOUNT_CATEGORY} AS gl_category",
+            "line_of_business",
+            "region",
+            f"{CURRENCY} AS currency",
+            "posted_amount AS amount",
+            "posting_date",
+            f"{period_of('posting_date')} AS posting_period",
+            "posting_period AS origin_period",
+            "'ORIGINAL' AS entry_type",
+            "concat_ws('-', ref_type, source_ref, account_code, entry_type, posting_period) AS gl_id",
+            "false AS late_arrival",
+            "CAST(NULL AS string) AS batch_id",
+            f"'raw_{subledger.entity}' AS source_table",
+            "source_system",
+            "extract_ts",
+        )
     )
 
 
@@ -86,21 +102,20 @@ def with_audit_columns(lines: DataFrame) -> DataFrame:
 
 def trial_balance(lines: DataFrame, *by: str) -> DataFrame:
     """Balance and number of lines per account, line of business, region and the ``by`` columns."""
-    return _summed(lines, by, balance="sum(amount)", count="count(*)")
+    return _summed(lines, by, F.sum("amount"), F.count("*"))
 
 
 def rolled_up(balances: DataFrame, *by: str) -> DataFrame:
-    """A trial balance from a finer one, without going back to the ledger."""
-    return _summed(balances, by, balance="CAST(sum(balance) AS decimal(28,2))", count="sum(posting_count)")
+    """A trial balance from finer ones, without going back to the ledger."""
+    return _summed(balances, by, F.sum("balance").cast("decimal(28,2)"), F.sum("posting_count"))
 
 
-def _summed(rows: DataFrame, by: Sequence[str], balance: str, count: str) -> DataFrame:
-    keys = ", ".join(["account_code", "line_of_business", "region", *by])
-    return sql(
-        f"""SELECT {keys}, {ACCOUNT_NAME} AS account_name, {ACCOUNT_CATEGORY} AS gl_category,
-               {balance} AS balance, {count} AS posting_count
-        FROM $rows GROUP BY {keys}""",
-        rows=rows,
+def _summed(rows: DataFrame, by: Sequence[str], balance: Column, count: Column) -> DataFrame:
+    return rows.groupBy(*BALANCE_KEY, *by).agg(
+        F.expr(ACCOUNT_NAME).alias("account_name"),
+        F.expr(ACCOUNT_CATEGORY).alias("gl_category"),
+        balance.alias("balance"),
+        count.alias("posting_count"),
     )
 
 
@@ -110,48 +125,37 @@ def touched_balances(opening: DataFrame, journals: DataFrame, period: str) -> Da
     ``opening`` is the trial balance before the first batch. The work depends on the journals alone:
     the ledger is not read again.
     """
-    contributions = sql(
-        f"""SELECT account_code, line_of_business, region, known.{period}, touched.batch_id, balance, posting_count
-        FROM (SELECT account_code, line_of_business, region, {period}, '' AS batch_id, balance, posting_count
-              FROM $opening
-              UNION ALL
-              SELECT account_code, line_of_business, region, {period}, batch_id, balance, posting_count
-              FROM $movements) known
-        JOIN (SELECT DISTINCT batch_id, {period} FROM $journals) touched
-          ON known.{period} <=> touched.{period} AND known.batch_id <= touched.batch_id""",
-        opening=opening,
-        movements=trial_balance(journals, period, "batch_id"),
-        journals=journals,
-    )
-    return rolled_up(contributions, period, "batch_id")
+    known = union_all([opening.withColumn("batch_id", F.lit("")), trial_balance(journals, period, "batch_id")])
+    touched = journals.selectExpr("batch_id AS after_batch", f"{period} AS touched_period").distinct()
+    counted = known.join(touched, F.expr(f"{period} <=> touched_period AND batch_id <= after_batch"))
+    return rolled_up(counted, period, "after_batch").withColumnRenamed("after_batch", "batch_id")
 
 
 def account_periods(lines: DataFrame) -> DataFrame:
     """Balance and number of lines per account and posting period."""
-    return sql(
-        """SELECT account_code, posting_period, sum(amount) AS balance, count(*) AS posting_count
-        FROM $lines GROUP BY account_code, posting_period""",
-        lines=lines,
+    return lines.groupBy("account_code", BOOKED).agg(
+        F.sum("amount").alias("balance"), F.count("*").alias("posting_count")
     )
 
 
-def history(lines: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
-    """One row per ledger version: the base load, then each batch in order, even if it posted nothing."""
+def history(balances: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
+    """One row per ledger version: the base load, then each batch in order, even if it posted nothing.
+
+    ``balances`` is a trial balance by ``batch_id``. The running totals span one row per version.
+    """
     versions = constant_rows(
-        lines.sparkSession,
+        balances.sparkSession,
         [{"version": number, "batch_id": name} for number, name in enumerate([None, *batch_ids])],
         "version int, batch_id string",
     )
     return sql(
         f"""WITH added AS (
-            SELECT batch_id, count(*) AS lines, {total_of("LOSS", "RESERVE", amount="amount")} AS cost
-            FROM $lines GROUP BY batch_id)
-        SELECT version, versions.batch_id, IF(version = 0, 'LOAD', 'APPEND') AS operation,
-               coalesce(lines, 0) AS lines_added, sum(coalesce(lines, 0)) OVER so_far AS total_lines,
-               CAST(coalesce(cost, 0) AS decimal(38,2)) AS claim_cost_added,
-               sum(coalesce(cost, 0)) OVER so_far AS claim_cost
-        FROM $versions versions LEFT JOIN added ON versions.batch_id <=> added.batch_id
-        WINDOW so_far AS (ORDER BY version)""",
-        lines=lines,
-        versions=versions,
+            SELECT batch_id, max(version) AS version, coalesce(sum(posting_count), 0) AS lines_added,
+                   {CLAIMS_COST} AS claim_cost_added
+            FROM $figures GROUP BY batch_id)
+        SELECT version, batch_id, IF(version = 0, 'LOAD', 'APPEND') AS operation,
+               lines_added, sum(lines_added) OVER so_far AS total_lines,
+               claim_cost_added, sum(claim_cost_added) OVER so_far AS claim_cost
+        FROM added WINDOW so_far AS (ORDER BY version)""",
+        figures=union_all([balances, versions]),
     )

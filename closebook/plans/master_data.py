@@ -4,33 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.sql import sql
-
 
 def dim_party(parties: DataFrame) -> DataFrame:
     """Who each party is, which source system it was mastered from, and whether it is rated high-risk."""
-    return sql(
-        """SELECT party_id, party_type, party_kind, legal_name, tax_id, email, phone, date_of_birth, address_line,
-               city, country, postal_code, region, kyc_status, kyc_risk_rating,
-               source_system AS mastered_from, kyc_risk_rating = 'HIGH' AS is_high_risk
-        FROM $parties""",
-        parties=parties,
+    identity = ("party_id", "party_type", "party_kind", "legal_name", "tax_id", "email", "phone", "date_of_birth")
+    address = ("address_line", "city", "country", "postal_code", "region")
+    return parties.selectExpr(
+        *identity,
+        *address,
+        "kyc_status",
+        "kyc_risk_rating",
+        "source_system AS mastered_from",
+        "kyc_risk_rating = 'HIGH' AS is_high_risk",
     )
 
 
 def dim_producer(producers: DataFrame) -> DataFrame:
     """The brokers and agents with their commission rate."""
-    return producers.selectExpr("producer_id", "producer_name", "producer_type", "commission_rate", "country")
+    return producers.select("producer_id", "producer_name", "producer_type", "commission_rate", "country")
 
 
 def kyc_profile(parties: DataFrame) -> DataFrame:
     """Screening data per party. The review flag is null if nothing raises it but something is unknown."""
-    return sql(
-        """SELECT party_id, legal_name, tax_id, kyc_status, kyc_risk_rating, sanctions_checked, pep_flag, country,
-               region, kyc_status = 'REVIEW' OR pep_flag OR NOT sanctions_checked AS kyc_review_required
-        FROM $parties""",
-        parties=parties,
-    )
+    screening = ("kyc_status", "kyc_risk_rating", "sanctions_checked", "pep_flag")
+    review = "kyc_status = 'REVIEW' OR pep_flag OR NOT sanctions_checked AS kyc_review_required"
+    return parties.selectExpr("party_id", "legal_name", "tax_id", *screening, "country", "region", review)
 
 
 def insureds(parties: DataFrame) -> DataFrame:

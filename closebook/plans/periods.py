@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.sql import literal, sql
-from closebook.operators.layout import constant_rows, union_all
+from closebook.operators.layout import constant_rows
 from closebook.operators.merge import insert_missing, update_where
 from closebook.plans.batches import Batch
+from closebook.plans.ledger import BALANCE_KEY, BOOKED, RESTATED
 
 REGISTER = "posting_period string, status string, closed_on date, closed_at timestamp, closed_by string"
 
@@ -27,8 +29,8 @@ class Closing:
 
 def periods_of(lines: DataFrame) -> DataFrame:
     """The months that ledger lines or balances name as their posting or origin period."""
-    columns = [name for name in ("posting_period", "origin_period") if name in lines.columns]
-    return lines.selectExpr(f"explode(array({', '.join(columns)})) AS posting_period")
+    columns = [name for name in (BOOKED, RESTATED) if name in lines.columns]
+    return lines.select(F.explode(F.array(*columns)).alias("posting_period"))
 
 
 def register_of(lines: DataFrame, batches: Sequence[Batch]) -> DataFrame:
@@ -45,11 +47,9 @@ def updated_register(register: DataFrame, periods: DataFrame | None, closings: S
     """
     months = [{"posting_period": closing.batch.period} for closing in closings]
     named = constant_rows(register.sparkSession, months, "posting_period string")
-    opened = sql(
-        "SELECT DISTINCT posting_period, 'OPEN' AS status FROM $named WHERE posting_period IS NOT NULL",
-        named=named if periods is None else named.unionByName(periods),
-    )
-    known = insert_missing(register, opened, "posting_period")
+    if periods is not None:
+        named = named.unionByName(periods.where("posting_period IS NOT NULL"))
+    known = insert_missing(register, named.distinct().withColumn("status", F.lit("OPEN")), "posting_period")
     advancing = _advancing(closings)
     if not advancing:
         return known
@@ -84,45 +84,39 @@ def _advancing(closings: Sequence[Closing]) -> list[Closing]:
 
 def status_summary(register: DataFrame) -> DataFrame:
     """How many periods are open and closed, and from when to when."""
-    return sql(
-        """SELECT status, count(*) AS periods, min(posting_period) AS first_period, max(posting_period) AS last_period
-        FROM $register GROUP BY status""",
-        register=register,
+    return register.groupBy("status").agg(
+        F.count("*").alias("periods"),
+        F.min("posting_period").alias("first_period"),
+        F.max("posting_period").alias("last_period"),
     )
 
 
-def closed_period_control(states: Sequence[DataFrame], closes: Mapping[str, str]) -> DataFrame:
+def closed_period_control(history: DataFrame, closes: Mapping[str, str]) -> DataFrame:
     """Compare the closed booked balances before and after each batch, one balance at a time.
 
-    ``closes`` holds each batch's id and close-through month. ``states`` holds the booked trial balance
-    before the first batch and after each one. Changes that cancel out in the total are found too.
+    ``history`` holds every row that the booked trial balance has had, with the batches that brought
+    (``valid_from``) and replaced it (``valid_until``). ``closes`` gives each batch's close-through
+    month by its id. Changes that cancel out in the total are found too.
     """
-    terms = constant_rows(
-        states[0].sparkSession,
-        [{"step": step, "batch_id": name, "closed_through": closes[name]} for step, name in enumerate(closes, 1)],
-        "step int, batch_id string, closed_through string",
-    )
-    numbered = " UNION ALL ".join(
-        f"""SELECT {number} AS state, account_code, line_of_business, region, posting_period, balance, posting_count
-        FROM $state{number}"""
-        for number in range(len(states))
-    )
+    pairs = ", ".join(f"{literal(batch_id)}, {literal(month)}" for batch_id, month in closes.items())
+    each_batch = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (batch_id, closed_through)"
     return sql(
-        f"""SELECT batch_id, closed_through,
-               count(count_before) AS balances_before, coalesce(sum(balance_before), 0) AS total_before,
-               count(count_after) AS balances_after, coalesce(sum(balance_after), 0) AS total_after,
-               count_if(NOT (balance_before <=> balance_after AND count_before <=> count_after)) AS changed_balances
-        FROM (SELECT batch_id, closed_through,
-                     sum(balance) FILTER (WHERE state < step) AS balance_before,
-                     sum(posting_count) FILTER (WHERE state < step) AS count_before,
-                     sum(balance) FILTER (WHERE state = step) AS balance_after,
-                     sum(posting_count) FILTER (WHERE state = step) AS count_after
-              FROM (SELECT *, explode(array(state, state + 1)) AS step FROM ({numbered})) JOIN $terms USING (step)
-              WHERE posting_period <= closed_through
-              GROUP BY batch_id, closed_through, account_code, line_of_business, region, posting_period
-              UNION ALL
-              SELECT batch_id, closed_through, NULL, NULL, NULL, NULL FROM $terms)
-        GROUP BY batch_id, closed_through""",
-        terms=terms,
-        **{f"state{number}": state for number, state in enumerate(states)},
+        f"""WITH held AS (
+            SELECT *, valid_from < batch_id AND coalesce(valid_until >= batch_id, true) AS before,
+                   valid_from <= batch_id AND coalesce(valid_until > batch_id, true) AS after
+            FROM (SELECT *, {each_batch} FROM $history)
+            WHERE posting_period <= closed_through),
+        compared AS (
+            SELECT batch_id, closed_through,
+                   sum(IF(before, balance, NULL)) AS old_balance, sum(IF(before, posting_count, NULL)) AS old_count,
+                   sum(IF(after, balance, NULL)) AS new_balance, sum(IF(after, posting_count, NULL)) AS new_count
+            FROM held GROUP BY batch_id, closed_through, posting_period, {", ".join(BALANCE_KEY)}
+            UNION ALL
+            SELECT {each_batch}, NULL, NULL, NULL, NULL)
+        SELECT batch_id, closed_through,
+               count(old_count) AS balances_before, coalesce(sum(old_balance), 0) AS total_before,
+               count(new_count) AS balances_after, coalesce(sum(new_balance), 0) AS total_after,
+               count_if(NOT (old_balance <=> new_balance AND old_count <=> new_count)) AS changed_balances
+        FROM compared GROUP BY batch_id, closed_through""",
+        history=history.drop("batch_id"),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.ratios import mean_of_doubles
 from closebook.functions.sql import sql
@@ -22,37 +23,30 @@ def fact_policy(
     policies: DataFrame, parties: DataFrame, producers: DataFrame, profile: DataFrame | None = None
 ) -> DataFrame:
     """Each policy with its insured and producer, which are null if unknown."""
-    brokers = producers.selectExpr("producer_id", "producer_name", "producer_type")
+    profile = policies if profile is None else profile
+    brokers = producers.select("producer_id", "producer_name", "producer_type")
     insured = lookup(classified(policies), insureds(parties), "party_id", spread_by="policy_id", profile=profile)
-    return sql(
-        """SELECT policy_id, quote_id, party_id, producer_id, line_of_business, region, inception_date, expiry_date,
-               sum_insured, policy_limit, deductible, gross_written_premium, net_premium, currency, policy_status,
-               insured_name, producer_name, producer_type, is_inforce, policy_year
-        FROM $policies""",
-        policies=lookup(
-            insured, brokers, "producer_id", spread_by="policy_id", profile=policies if profile is None else profile
-        ),
-    )
+    placed = lookup(insured, brokers, "producer_id", spread_by="policy_id", profile=profile)
+
+    ids = ("policy_id", "quote_id", "party_id", "producer_id", "line_of_business", "region")
+    cover = ("inception_date", "expiry_date", "sum_insured", "policy_limit", "deductible")
+    premium = ("gross_written_premium", "net_premium", "currency")
+    names = ("insured_name", "producer_name", "producer_type")
+    return placed.select(*ids, *cover, *premium, "policy_status", *names, "is_inforce", "policy_year")
 
 
 def fact_policy_fee(fees: DataFrame, policies: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Each fee with its policy's line and region. Fees of unknown policies stay, with nulls there."""
-    segments = policies.selectExpr("policy_id", "line_of_business", "region")
-    return sql(
-        """SELECT fee_id, policy_id, fee_type, amount, currency, billed_date, paid_flag, line_of_business, region,
-               source_system, extract_ts
-        FROM $fees""",
-        fees=lookup(fees, segments, "policy_id", spread_by="fee_id", profile=profile),
-    )
+    fee = ("fee_id", "policy_id", "fee_type", "amount", "currency", "billed_date", "paid_flag")
+    segment = ("line_of_business", "region")
+    placed = lookup(fees, policies.select("policy_id", *segment), "policy_id", spread_by="fee_id", profile=profile)
+    return placed.select(*fee, *segment, "source_system", "extract_ts")
 
 
 def collected_premium(billing: DataFrame) -> DataFrame:
     """The settled premium payments of each policy that has any."""
-    return sql(
-        f"""SELECT policy_id, count(*) AS transactions, sum(amount) AS collected_premium
-        FROM $billing WHERE {COLLECTED} GROUP BY policy_id""",
-        billing=billing,
-    )
+    payments = billing.where(COLLECTED).groupBy("policy_id")
+    return payments.agg(F.count("*").alias("transactions"), F.sum("amount").alias("collected_premium"))
 
 
 def premium_summary(fact_policies: DataFrame, billing: DataFrame) -> DataFrame:

@@ -12,15 +12,17 @@ from closebook.plans.master_data import insureds
 
 def fact_quote(quotes: DataFrame, parties: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Each quote with its insured, the bound flag, and its premium against limit and modelled price."""
-    return sql(
-        f"""SELECT quote_id, party_id, insured_name, producer_id, line_of_business, region, industry_sector,
-               sum_insured, requested_limit, deductible, risk_score, tech_price, premium_quoted, quote_status,
-               quote_date, underwriter, currency, kyc_risk_rating,
-               quote_status = 'BOUND' AS is_bound,
-               {ratio_to_double("premium_quoted", "requested_limit", 6)} AS rate_on_line,
-               {ratio_to_double("premium_quoted", "tech_price", 4)} AS price_adequacy
-        FROM $quotes""",
-        quotes=lookup(quotes, insureds(parties), "party_id", spread_by="quote_id", profile=profile),
+    ids = ("quote_id", "party_id", "insured_name", "producer_id", "line_of_business", "region", "industry_sector")
+    terms = ("sum_insured", "requested_limit", "deductible", "risk_score", "tech_price", "premium_quoted")
+    handling = ("quote_status", "quote_date", "underwriter", "currency")
+    return lookup(quotes, insureds(parties), "party_id", spread_by="quote_id", profile=profile).selectExpr(
+        *ids,
+        *terms,
+        *handling,
+        "kyc_risk_rating",
+        "quote_status = 'BOUND' AS is_bound",
+        f"{ratio_to_double('premium_quoted', 'requested_limit', 6)} AS rate_on_line",
+        f"{ratio_to_double('premium_quoted', 'tech_price', 4)} AS price_adequacy",
     )
 
 

@@ -9,6 +9,7 @@ from closebook.plans import analysis, audits, conform, master_data, policies
 from closebook.plans.book import Book
 from closebook.plans.chart import SUBLEDGERS, Subledger
 from closebook.plans.entities import CLAIM, ENTITIES, PARTY, PLAN, POLICY, PRODUCER
+from closebook.plans.ledger import BOOKED, RESTATED
 
 
 def late_journal_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,7 +25,12 @@ def claim_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def restatement_before_after(spark: SparkSession, folder: str) -> DataFrame:
     """What each late batch did to the losses and ratios of the periods it touched, booked and restated."""
-    return audits.batch_effects(Book(spark, folder).ledger)
+    return audits.batch_effects(Book(spark, folder).balances(BOOKED, RESTATED, "batch_id"))
+
+
+def period_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Losses, loss ratio and combined ratio of every period after all batches, booked and restated."""
+    return audits.period_ratios(Book(spark, folder).balances(BOOKED, RESTATED))
 
 
 def control_total_bridge(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +65,7 @@ def kyc_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def plan_versus_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Planned premium, losses and expenses against the booked ledger, by line of business and period."""
     book = Book(spark, folder)
-    return analysis.plan_versus_actual(book.clean(PLAN), book.booked_balances)
+    return analysis.plan_versus_actual(book.clean(PLAN), book.balances(BOOKED))
 
 
 def loss_emergence(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ CLAIM_MOVEMENT_LAYOUT = """claim_id string, booking_date date, policy_id string,
 def landed_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A fresh warehouse in whose landing area all base extracts have been dropped."""
     warehouse = Warehouse.temporary(spark)
-    ingest.land(warehouse, {extract: extract.read(spark, folder) for extract in _EXTRACTS})
+    ingest.land(warehouse, _EXTRACTS, folder)
     return warehouse
 
 
@@ -42,7 +42,7 @@ def raw_ingest_run(spark: SparkSession, folder: str) -> DataFrame:
         ingest.ingest(warehouse, _EXTRACTS, Run.start())
     except GateFailed as failure:
         logger.warning("%s", failure)
-    return warehouse.audit_log.read().selectExpr(
+    return warehouse.audit_log.read().select(
         "entity",
         "source_systems",
         "file_count",

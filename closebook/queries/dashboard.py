@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.operators.layout import union_all
-from closebook.plans import dashboard, journals, ledger, periods
+from closebook.plans import dashboard, periods
 from closebook.plans.book import Book
 from closebook.plans.ledger import BOOKED, RESTATED
-from closebook.session import materialize, together
+from closebook.session import together
+from closebook.sources.scratch import materialize
 
 
 def _both_trial_balances(book: Book) -> tuple[DataFrame, DataFrame]:
-    """The booked and the restated trial balance from a single pass over the extracts."""
-    balances = materialize(ledger.trial_balance(book.ledger, BOOKED, RESTATED))
-    return ledger.rolled_up(balances, BOOKED), ledger.rolled_up(balances, RESTATED)
+    """Balances by both periods serve as the booked and the restated view, from one pass over the extracts."""
+    balances = materialize(book.balances(BOOKED, RESTATED))
+    return balances, balances
 
 
 def dashboard_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Premium, claims cost, expenses, result, and loss and combined ratio of the whole book."""
-    return dashboard.headline(Book(spark, folder).booked_balances)
+    return dashboard.headline(Book(spark, folder).balances())
 
 
 def dashboard_ratio_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,24 +30,29 @@ def dashboard_ratio_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_line_result(spark: SparkSession, folder: str) -> DataFrame:
     """Premium, claims cost, underwriting result and combined ratio per line of business."""
-    return dashboard.line_results(Book(spark, folder).booked_balances)
+    return dashboard.line_results(Book(spark, folder).balances())
 
 
 def dashboard_category_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Booked balances by month and category for the ledger's last two years."""
-    return dashboard.category_balances(materialize(Book(spark, folder).booked_balances))
+    return dashboard.category_balances(materialize(Book(spark, folder).balances(BOOKED)))
 
 
 def dashboard_account_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The balance and number of postings of every account."""
-    return dashboard.account_balances(Book(spark, folder).booked_balances)
+    return dashboard.account_balances(Book(spark, folder).balances())
 
 
 def dashboard_late_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures on late claims and on how far the books are closed."""
     book = Book(spark, folder)
-    posted, base, batches = together(spark, lambda: materialize(book.journals), lambda: book.base_ledger, lambda: book.batches)
-    return dashboard.late_headline(journals.arrival_log(posted), periods.register_of(union_all([base, posted]), batches))
+    posted, base_periods, batches = together(
+        spark,
+        lambda: materialize(book.arrival_log),
+        lambda: materialize(book.base_ledger.select(BOOKED).distinct()),
+        lambda: book.batches,
+    )
+    return dashboard.late_headline(posted, periods.register_of(union_all([base_periods, posted]), batches))
 
 
 def dashboard_late_by_origin(spark: SparkSession, folder: str) -> DataFrame:

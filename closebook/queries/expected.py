@@ -1,7 +1,7 @@
 """What each query must return, stated independently in DuckDB SQL over the raw extracts.
 
 ``sql/<name>.sql`` computes ``<name>``. A file may select from other files by their name and use the
-shorthands below. The tests compare every query with its statement.
+shorthands below. The tests compare every query with its statement; no job uses them.
 """
 
 from __future__ import annotations
@@ -11,18 +11,21 @@ from importlib.resources import files
 
 _FOLDER = files("closebook.queries") / "sql"
 
+_DIVIDEND = "(abs({0})::DECIMAL(38,9) * 1000000000)::HUGEINT"
+_DIVISOR = "nullif((abs({1})::DECIMAL(38,9) * 1000000000)::HUGEINT, 0)"
 _SHORTHANDS = {
     "cents": "TRY_CAST(({0})::VARCHAR AS DECIMAL(18,2))",
     "millionths": "TRY_CAST(({0})::VARCHAR AS DECIMAL(38,6))",
     "billionths": "TRY_CAST(({0})::VARCHAR AS DECIMAL(28,9))",
-    "finite": "CASE WHEN isfinite({0}) THEN {0} END",
-    "iso_day": r"CASE WHEN regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d') AND {0} >= '0001' THEN TRY_CAST({0} AS DATE) END",
+    "finite": "IF(isfinite({0}), {0}, NULL)",
+    "iso_day": r"IF(regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d') AND {0} >= '0001', TRY_CAST({0} AS DATE), NULL)",
     "month_of": "left(({0})::VARCHAR, 7)",
     "capitals": "upper(replace({0}, 'ß', 'ss'))",
-    "quotient": """(sign({0}) * sign({1}) * ((2 * (abs({0})::DECIMAL(38,9) * 1000000000)::HUGEINT * (10 ** {2})::HUGEINT
-        + (abs({1})::DECIMAL(38,9) * 1000000000)::HUGEINT) // nullif(2 * (abs({1})::DECIMAL(38,9) * 1000000000)::HUGEINT, 0)))::DOUBLE / 10 ** {2}""",
+    # Rounded to {2} places in whole numbers, because DuckDB divides decimals as doubles.
+    "quotient": f"""(sign({{0}}) * sign({{1}})
+        * ((2 * {_DIVIDEND} * (10 ** {{2}})::HUGEINT + {_DIVISOR}) // (2 * {_DIVISOR})))::DOUBLE / 10 ** {{2}}""",
 }
-_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(((?:[^()]|\([^()]*\))*)\)")
+_SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(((?:[^()]|\([^()]*\))*)\)")
 
 
 def is_stated(name: str) -> bool:
@@ -49,4 +52,4 @@ def complete(select: str) -> str:
     include(select)
     definitions = "".join(f"{name} AS (\n{body}),\n" for name, body in steps.items())
     whole = f"WITH {definitions}result AS ({select})\nSELECT * FROM result"
-    return _CALL.sub(lambda call: _SHORTHANDS[call[1]].format(*call[2].split(", ")), whole)
+    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].format(*call[2].split(", ")), whole)

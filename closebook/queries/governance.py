@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,9 +25,9 @@ def governance_run(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     products.publish_parties(warehouse, Book(spark, folder).clean(PARTY), Run.start())
     governance.protect(warehouse)
-    readers: Mapping[str, Collection[str]] = {"pii_reader": [PII_READERS], "other": []}
+    readers = {"pii_reader": [PII_READERS], "other": []}
     seen = {reader: governance.masked_tables(warehouse, groups)["dim_party"] for reader, groups in readers.items()}
-    return _side_by_side(seen).selectExpr("party_id", "reader", "legal_name", "tax_id", "email", "phone", "date_of_birth")
+    return _side_by_side(seen).select("party_id", "reader", "legal_name", "tax_id", "email", "phone", "date_of_birth")
 
 
 def masked_kyc_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,8 @@ def masked_kyc_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def _side_by_side(seen: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
-        rows.selectExpr("party_id", f"{literal(reader)} AS reader", "* EXCEPT (party_id)") for reader, rows in seen.items()
+        rows.selectExpr("party_id", f"{literal(reader)} AS reader", "* EXCEPT (party_id)")
+        for reader, rows in seen.items()
     )
 
 

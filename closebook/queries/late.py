@@ -6,15 +6,16 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.functions.sql import literal, recode, sql
+from closebook.functions.sql import recode, sql
 from closebook.jobs import finance, late_claims, products
-from closebook.jobs.quality import conform_entities
+from closebook.jobs.quality import publish_clean_tables
 from closebook.plans import claims, journals, ledger, master_data, policies
-from closebook.plans.batches import BASE_LOAD, batches_in, close_terms
+from closebook.plans.batches import as_base_load, batches_in, close_terms
 from closebook.plans.book import Book
-from closebook.plans.entities import CLAIM, FNOL, LATE_CLAIM, PARTY, POLICY, POLICY_FEE
+from closebook.plans.entities import CLAIM, LATE_CLAIM, PARTY, POLICY, POLICY_FEE
 from closebook.run import Run, unstamped
-from closebook.session import materialize, together
+from closebook.session import together
+from closebook.sources.scratch import materialize
 from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
@@ -22,31 +23,31 @@ from closebook.sources.warehouse import Warehouse
 def _base_warehouse(book: Book) -> Warehouse:
     """A fresh warehouse with those tables of the base load that late batches read or change."""
     warehouse, run = Warehouse.temporary(book.spark), Run.start()
-    entities = (PARTY, POLICY, CLAIM, FNOL)
-    together(
+    parties, *_ = together(
         book.spark,
+        lambda: warehouse.dim_party.replace(run.stamp(master_data.dim_party(book.clean(PARTY)))),
+        lambda: publish_clean_tables(warehouse, {entity: book.raw(entity) for entity in (POLICY, CLAIM)}, run),
         lambda: _store_raw_claims(book, warehouse, run),
-        lambda: conform_entities(warehouse, {entity: book.raw(entity) for entity in entities}, run),
     )
-    parties, clean_policies, clean_claims, notices = (warehouse.clean(entity.extract).read() for entity in entities)
+    clean_policies, clean_claims = (warehouse.clean(entity.extract).read() for entity in (POLICY, CLAIM))
 
     def lines() -> DataFrame:
         fees = policies.fact_policy_fee(book.clean(POLICY_FEE), clean_policies, book.raw(POLICY_FEE))
         return ledger.base_ledger(clean_policies, fees, clean_claims)
 
+    def facts() -> DataFrame:
+        return claims.fact_claim(clean_claims, book.first_notices, parties)
+
     together(
         book.spark,
-        lambda: warehouse.dim_party.replace(run.stamp(master_data.dim_party(parties))),
-        lambda: products.publish_claims_book(
-            warehouse, claims.fact_claim(clean_claims, claims.first_notices(notices), parties), run
-        ),
         lambda: finance.publish_ledger(warehouse, lines(), run),
+        lambda: products.publish_claims_book(warehouse, facts(), run),
     )
     return warehouse
 
 
 def _store_raw_claims(book: Book, warehouse: Warehouse, run: Run) -> None:
-    warehouse.raw(CLAIM.extract).replace(run.stamp(book.raw(CLAIM).selectExpr("*", f"{literal(BASE_LOAD)} AS batch_id")))
+    warehouse.raw(CLAIM.extract).replace(run.stamp(as_base_load(book.raw(CLAIM))))
 
 
 def late_claims_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,41 +110,53 @@ def late_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Append the late rows that break a hard rule to the claim quarantine, and list them by batch."""
     book, warehouse = Book(spark, folder), Warehouse.temporary(spark)
     late_claims.quarantine_failures(warehouse, book.judged(LATE_CLAIM), book.batch_ids, Run.start())
-    held_back = warehouse.quarantine(CLAIM.extract).state().read_parts(book.batch_ids)
-    return held_back.selectExpr("batch_id", "claim_id", "policy_id", "extract_ts", "incurred_amount", "failed_rules")
+    held_back = warehouse.quarantine(CLAIM.extract).snapshot().read_parts(book.batch_ids)
+    return held_back.select("batch_id", "claim_id", "policy_id", "extract_ts", "incurred_amount", "failed_rules")
 
 
 def late_claim_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the late batches into the stored clean claim table, and return the whole table."""
     book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
     table = warehouse.clean(CLAIM.extract)
-    _, sound, batch_ids = together(
-        spark, lambda: table.replace(run.stamp(book.clean(CLAIM))), lambda: book.clean(LATE_CLAIM), lambda: book.batch_ids
+    sound, batch_ids, _ = together(
+        spark,
+        lambda: book.clean(LATE_CLAIM),
+        lambda: book.batch_ids,
+        lambda: table.replace(run.stamp(book.clean(CLAIM))),
     )
     late_claims.upsert_claims(warehouse, sound, batch_ids, run)
     return unstamped(table.read()).drop("batch_id")
 
 
-def _refreshed_claims_book(book: Book) -> Warehouse:
-    warehouse, run = Warehouse.temporary(book.spark), Run.start()
-    _, sound, batch_ids = together(
-        book.spark,
-        lambda: products.publish_claims_book(warehouse, book.fact_claim, run),
+def late_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the stored claim fact for just the claims that late batches touch, and return all of it."""
+    book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
+    sound, batch_ids, _ = together(
+        spark,
         lambda: materialize(book.clean(LATE_CLAIM)),
         lambda: book.batch_ids,
+        lambda: warehouse.fact_claim.replace(run.stamp(book.fact_claim)),
     )
-    late_claims.refresh_claims_book(warehouse, sound, book.clean(FNOL), book.clean(PARTY), batch_ids, run)
-    return warehouse
-
-
-def late_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the stored claim fact for just the claims that late batches touch, and return all of it."""
-    return unstamped(_refreshed_claims_book(Book(spark, folder)).fact_claim.read()).drop("batch_id")
+    late_claims.refresh_claim_facts(warehouse, sound, book.clean(PARTY), batch_ids, run)
+    return unstamped(warehouse.fact_claim.read()).drop("batch_id")
 
 
 def late_triage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fraud triage list after late batches have let claims enter, change priority or leave."""
-    return unstamped(_refreshed_claims_book(Book(spark, folder)).fraud_triage.read()).drop("batch_id")
+    book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
+    sound, batch_ids, _ = together(
+        spark,
+        lambda: materialize(book.clean(LATE_CLAIM)),
+        lambda: book.batch_ids,
+        lambda: products.publish_claims_book(warehouse, book.fact_claim, run),
+    )
+    late_claims.refresh_claims_book(warehouse, sound, book.clean(PARTY), batch_ids, run)
+    return unstamped(warehouse.fraud_triage.read()).drop("batch_id")
+
+
+def late_required_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each passing row of each batch requires on the claim accounts, before it meets the ledger."""
+    return journals.required_positions(Book(spark, folder).clean(LATE_CLAIM), "batch_id")
 
 
 def late_delayed_close(spark: SparkSession, folder: str, close_lag: int = 4) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import finance
 from closebook.jobs.base_load import run_base_load
-from closebook.jobs.periods import close_periods, register_periods
+from closebook.jobs.periods import close_periods, draft_register, report_status
 from closebook.plans import journals, ledger, periods
 from closebook.plans.batches import close_terms
 from closebook.plans.book import Book
@@ -16,12 +14,11 @@ from closebook.plans.entities import LATE_CLAIM, TREATY
 from closebook.plans.ledger import BOOKED, RESTATED
 from closebook.queries.controls import landed_warehouse
 from closebook.run import Run, unstamped
-from closebook.session import materialize, together
-from closebook.sources.table import TableState
+from closebook.session import together
+from closebook.sources.scratch import materialize
+from closebook.sources.table import Snapshot
 from closebook.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def finance_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Land the base extracts, run the whole main job on them, and return the finance report."""
@@ -30,7 +27,7 @@ def finance_full_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def gl_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The base ledger: one line per premium, fee, paid loss and reserve."""
-    return Book(spark, folder).base_ledger.selectExpr(*ledger.LINE_COLUMNS)
+    return Book(spark, folder).base_ledger.select(*ledger.LINE_COLUMNS)
 
 
 def ledger_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +53,7 @@ def _posted_ledger(book: Book) -> Warehouse:
 def late_ledger_post(spark: SparkSession, folder: str) -> DataFrame:
     """Append the journals of all late batches to the stored ledger, and return the whole ledger."""
     lines = _posted_ledger(Book(spark, folder)).gl_detail.read()
-    return lines.selectExpr(*ledger.LINE_COLUMNS, "late_arrival", "batch_id")
+    return lines.select(*ledger.LINE_COLUMNS, "late_arrival", "batch_id")
 
 
 def ledger_as_of(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame:
@@ -70,10 +67,10 @@ def ledger_as_of(spark: SparkSession, folder: str, version: int | None = None) -
 def ledger_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of the ledger, with the lines and the claim cost that each brought."""
     book = Book(spark, folder)
-    return ledger.history(book.ledger, book.batch_ids)
+    return ledger.history(book.balances("batch_id"), book.batch_ids)
 
 
-def _refreshed_balances(book: Book, warehouse: Warehouse, period: str, run: Run) -> TableState:
+def _refreshed_balances(book: Book, warehouse: Warehouse, period: str, run: Run) -> Snapshot:
     """Store the base trial balance, and draft its state after all batches from their journals alone."""
     _, posted, batch_ids = together(
         book.spark,
@@ -98,7 +95,7 @@ def trial_balance_by_origin(spark: SparkSession, folder: str) -> DataFrame:
 
 def trial_balance_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     """The booked trial balance after all batches with each currency apart, ready for translation."""
-    return ledger.trial_balance(Book(spark, folder).ledger, BOOKED, "currency")
+    return ledger.rolled_up(Book(spark, folder).balances(BOOKED, "currency"), BOOKED, "currency")
 
 
 def closed_period_control(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,11 +108,16 @@ def closed_period_control(spark: SparkSession, folder: str) -> DataFrame:
 def period_close(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the period register through the base load and all batches, and return it."""
     book, warehouse = Book(spark, folder), Warehouse.temporary(spark)
-    register_periods(warehouse, periods.periods_of(book.base_ledger), [])
-    register = register_periods(warehouse, periods.periods_of(book.journals), close_periods(warehouse, book.batches))
-    for status, count, first, last in periods.status_summary(register).collect():
-        logger.info("%d period(s) from %s to %s are %s", count, first, last, status)
-    return register.selectExpr("posting_period", "status", "closed_on")
+    adjusted_periods, batches, _ = together(
+        spark,
+        lambda: materialize(periods.periods_of(book.journals).distinct()),
+        lambda: book.batches,
+        lambda: draft_register(warehouse, book.base_ledger.select(BOOKED)).publish(),
+    )
+    close_periods(warehouse, batches)
+    register = draft_register(warehouse, adjusted_periods).publish().read()
+    report_status(warehouse)
+    return register.select("posting_period", "status", "closed_on")
 
 
 def period_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from closebook.jobs import products
 from closebook.operators.sampling import sample_rows
 from closebook.plans import claims, identity, master_data, policies, underwriting
 from closebook.plans.book import Book
-from closebook.plans.entities import BILLING, CLAIM, PARTY, POLICY, PRODUCER, QUOTE, TREATY
+from closebook.plans.entities import BILLING, CLAIM, PARTY, PRODUCER, QUOTE, TREATY
 from closebook.run import Run, unstamped
 from closebook.sources.warehouse import Warehouse
 
@@ -77,7 +77,7 @@ def reinsurance_ceded(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_claim(spark: SparkSession, folder: str) -> DataFrame:
     """Claims with their first notice, insured, open flag, accident year and severity band."""
-    return Book(spark, folder).fact_claim.drop("late_arrival", "booking_date")
+    return Book(spark, folder).fact_claim.drop(*claims.LATE_MARKS)
 
 
 def claims_book_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,6 @@ def claims_book_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_claim_sample(spark: SparkSession, folder: str, size: int = 60, seed: int = 42) -> DataFrame:
     """A repeatable random sample of open claims, for a file review."""
-    amounts = ("incurred_amount", "paid_amount", "reserve_amount")
     eligible = Book(spark, folder).clean(CLAIM).where(claims.IS_OPEN)
-    brief = eligible.selectExpr("claim_id", "policy_id", "line_of_business", "claim_status", *amounts)
+    brief = eligible.select("claim_id", "policy_id", "line_of_business", "claim_status", *claims.AMOUNTS)
     return sample_rows(brief, "claim_id", size, seed)

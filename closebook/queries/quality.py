@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.sql import literal
 from closebook.jobs import late_claims
-from closebook.jobs.quality import conform_entities, log_base_results
-from closebook.operators.layout import union_all
+from closebook.jobs.quality import conform_entities, log_base_results, publish_clean_tables
 from closebook.plans import audits, conform
 from closebook.plans.batches import BASE_LOAD
 from closebook.plans.book import Book
+from closebook.plans.claims import AMOUNTS, LATE_MARKS
 from closebook.plans.entities import (
     BASE_ENTITIES,
     BILLING,
@@ -27,6 +27,7 @@ from closebook.plans.entities import (
     TREATY,
 )
 from closebook.run import Run, unstamped
+from closebook.session import together
 from closebook.sources.warehouse import Warehouse
 
 
@@ -62,7 +63,7 @@ def conform_billing(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_claim(spark: SparkSession, folder: str) -> DataFrame:
     """Clean claims of the base load, with their report lag. A policy that they name must be clean."""
-    return Book(spark, folder).clean(CLAIM).drop("late_arrival", "booking_date")
+    return Book(spark, folder).clean(CLAIM).drop(*LATE_MARKS)
 
 
 def conform_fnol(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,46 +83,41 @@ def conform_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_run(spark: SparkSession, folder: str) -> DataFrame:
     """Conform all entities, and account for each one's rows as superseded, quarantined or clean."""
-    book = Book(spark, folder)
-    raw = {entity: book.raw(entity) for entity in BASE_ENTITIES}
-    tallies = conform_entities(Warehouse.temporary(spark), raw, Run.start())
-    return conform.summary({entity.name: rows for entity, rows in raw.items()}, tallies)
+    raw = {entity: entity.extract.read(spark, folder) for entity in BASE_ENTITIES}
+    return conform_entities(Warehouse.temporary(spark), raw, Run.start())
 
 
 def quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Conform all entities, and list the rows of all quarantine tables with the rules they break."""
     book, warehouse = Book(spark, folder), Warehouse.temporary(spark)
-    conform_entities(warehouse, {entity: book.raw(entity) for entity in BASE_ENTITIES}, Run.start())
-    return union_all(
-        warehouse.quarantine(entity.extract)
-        .read()
-        .selectExpr(
-            f"{literal(entity.name)} AS entity", f"{entity.key} AS record_id", "source_system", "extract_ts", "failed_rules"
-        )
-        for entity in BASE_ENTITIES
-    )
+    publish_clean_tables(warehouse, {entity: book.raw(entity) for entity in BASE_ENTITIES}, Run.start())
+    return conform.held_back({entity: warehouse.quarantine(entity.extract).read() for entity in BASE_ENTITIES})
 
 
 def quality_rule_results(spark: SparkSession, folder: str) -> DataFrame:
     """Log, for every rule of every entity, how many rows were judged and how many broke it."""
     book = Book(spark, folder)
-    tallies = conform.tally_entities({entity.name: book.judged(entity) for entity in BASE_ENTITIES})
-    return unstamped(log_base_results(Warehouse.temporary(spark), tallies, BASE_ENTITIES, Run.start())).drop("batch_id")
+    judged = {entity: book.judged(entity) for entity in BASE_ENTITIES}
+    return unstamped(log_base_results(Warehouse.temporary(spark), judged, Run.start())).drop("batch_id", "description")
 
 
 def quality_claim_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every judged claim with its broken rules and its status. Nothing is held back."""
-    amounts = ("incurred_amount", "paid_amount", "reserve_amount")
     judged = Book(spark, folder).judged(CLAIM)
-    return judged.selectExpr("claim_id", "policy_id", "extract_ts", *amounts, "failed_rules", "dq_status")
+    return judged.select("claim_id", "policy_id", "extract_ts", *AMOUNTS, "failed_rules", "dq_status")
 
 
 def quality_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Log the claim rule results of the base load and of each late batch, and mark the last of them."""
     book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
-    log_base_results(warehouse, conform.tally_entities({CLAIM.name: book.judged(CLAIM)}), [CLAIM], run)
-    late_claims.log_rule_results(warehouse, book.judged(LATE_CLAIM), book.batch_ids, run)
-    latest = [BASE_LOAD, *book.batch_ids][-1]
+    late_rows, batch_ids, _ = together(
+        spark,
+        lambda: book.judged(LATE_CLAIM),
+        lambda: book.batch_ids,
+        lambda: log_base_results(warehouse, {CLAIM: book.judged(CLAIM)}, run),
+    )
+    late_claims.log_rule_results(warehouse, late_rows, batch_ids, run)
+    latest = [BASE_LOAD, *batch_ids][-1]
     figures = ("rows_evaluated", "rows_failed", "fail_rate", "passed")
     return warehouse.quality_log.read().selectExpr(
         "batch_id AS run_id", "rule_id", "severity", *figures, f"batch_id = {literal(latest)} AS is_latest"

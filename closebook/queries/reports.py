@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import finance, late_claims, products
 from closebook.jobs.views import register_report_views
 from closebook.operators.layout import constant_rows
-from closebook.plans import claims, ledger, policies, reports
+from closebook.plans import claims, policies, reports
 from closebook.plans.batches import close_terms
 from closebook.plans.book import Book
-from closebook.plans.entities import CLAIM, FNOL, LATE_CLAIM, PARTY, POLICY
+from closebook.plans.entities import CLAIM, LATE_CLAIM, PARTY, POLICY
+from closebook.plans.ledger import BOOKED, RESTATED
 from closebook.run import Run
-from closebook.session import materialize, together
+from closebook.session import for_each, together
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
 
@@ -41,12 +41,12 @@ def claims_reporting(spark: SparkSession, folder: str) -> DataFrame:
 
 def finance_reporting(spark: SparkSession, folder: str) -> DataFrame:
     """The booked underwriting result and its ratios by line, region and period, after all late batches."""
-    return reports.finance(Book(spark, folder).booked_balances)
+    return reports.finance(Book(spark, folder).balances(BOOKED))
 
 
 def finance_reporting_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """The restated underwriting result and its ratios by line, region and origin period."""
-    return reports.finance_by_origin(ledger.trial_balance(Book(spark, folder).ledger, ledger.RESTATED))
+    return reports.finance_by_origin(Book(spark, folder).balances(RESTATED))
 
 
 def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,17 +67,16 @@ def reporting_views_run(spark: SparkSession, folder: str) -> DataFrame:
     )
     views = register_report_views(warehouse)
 
-    def sizes() -> list[int]:
-        return together(spark, *(partial(lambda name: spark.table(name).count(), view) for view in views))
+    def count_views() -> list[int]:
+        return for_each(spark, views, lambda view: spark.table(view).count())
 
-    before = sizes()
+    before = count_views()
     if closes:
         together(
             spark,
-            lambda: late_claims.refresh_claims_book(warehouse, sound, book.clean(FNOL), book.clean(PARTY), list(closes), run),
+            lambda: late_claims.refresh_claims_book(warehouse, sound, book.clean(PARTY), list(closes), run),
             lambda: finance.post_journals(warehouse, sound, closes, run),
         )
-    rows = [
-        {"view_name": view, "rows_before": old, "rows_after": new} for view, old, new in zip(views, before, sizes(), strict=True)
-    ]
-    return constant_rows(spark, rows, "view_name string, rows_before bigint, rows_after bigint")
+    layout = {"view_name": "string", "rows_before": "bigint", "rows_after": "bigint"}
+    counts = zip(views, before, count_views(), strict=True)
+    return constant_rows(spark, [dict(zip(layout, figures, strict=True)) for figures in counts], layout)

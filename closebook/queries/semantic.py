@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.jobs.semantic import SemanticSettings, flag_rows, run_semantic_checks
+from closebook.jobs.semantic import SemanticSettings, flag_rows, run_semantic_checks, sample_verdicts
 from closebook.operators.layout import union_all
 from closebook.plans.book import Book
 from closebook.run import Run, unstamped
 from closebook.semantic.checks import CAUSE_AND_LINE, CHECKS, DESCRIPTION_AND_CAUSE, LEGAL_NAME, Check
+from closebook.semantic.hosted import URL_SETTING, HostedJudge
 from closebook.semantic.learned import LearnedJudge, agreement
-from closebook.session import materialize, together
+from closebook.session import for_each
 from closebook.sources.schemas import read_steward_reviews
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def semantic_check_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three checks on a sample each, and return their rows of the result log."""
@@ -25,6 +29,18 @@ def semantic_check_run(spark: SparkSession, folder: str) -> DataFrame:
     return unstamped(warehouse.semantic_log.read()).drop("judge")
 
 
+def semantic_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Have the session's hosted language model judge a sample per check, with a reason for each flagged row.
+
+    If the session names no endpoint, the learned judge answers instead. ``judge`` tells which one did.
+    """
+    judge = HostedJudge.configured(spark)
+    if judge is None:
+        logger.warning("%s is not set, so the learned judge answers in place of a hosted model", URL_SETTING)
+        judge = LearnedJudge(read_steward_reviews(spark, folder))
+    return sample_verdicts(Warehouse.temporary(spark), Book(spark, folder).clean, SemanticSettings(judge), Run.start())
+
+
 def _judge_all(spark: SparkSession, folder: str, check: Check) -> DataFrame:
     subjects = materialize(check.subjects(Book(spark, folder).clean))
     judge = LearnedJudge(read_steward_reviews(spark, folder))
@@ -50,6 +66,6 @@ def semantic_description_cause(spark: SparkSession, folder: str) -> DataFrame:
 
 def semantic_judge_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How often the learned judge agrees with the stewards on reviews that it has never seen."""
-    judged = together(spark, *(partial(_judge_all, spark, folder, check) for check in CHECKS))
+    judged = for_each(spark, CHECKS, lambda check: _judge_all(spark, folder, check))
     reviews = read_steward_reviews(spark, folder)
     return union_all(agreement(check, rows, reviews) for check, rows in zip(CHECKS, judged, strict=True))

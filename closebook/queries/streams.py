@@ -1,4 +1,4 @@
-"""The streaming jobs, each run until it has worked off an extract."""
+"""The streaming jobs, each run until it has worked off the files of an extract."""
 
 from __future__ import annotations
 
@@ -6,24 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import finance
 from closebook.plans.book import Book
+from closebook.plans.claims import LATE_MARKS
 from closebook.plans.conform import Parents
 from closebook.plans.entities import BILLING, CLAIM, ENTITIES, LATE_CLAIM, Entity
+from closebook.plans.journals import net_adjustments
 from closebook.run import Run, unstamped
-from closebook.session import materialize, together
+from closebook.session import together
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming import billing, ingest, journals, quality
 from closebook.streaming.feed import Feed
 
-INCREMENTS = 2
-
-
-def _feed_of(book: Book, entity: Entity, warehouse: Warehouse) -> Feed:
-    """Deal a whole extract out to files, regardless of ids and versions, to be taken in several increments."""
-    rows = book.raw(entity)
-    feed = Feed(f"{warehouse.root}/landing/{entity.name}_feed", files_per_increment=max(rows.rdd.getNumPartitions(), 1))
-    feed.deliver(rows.repartition(feed.files_per_increment * INCREMENTS))
-    return feed
-
 
 def _fixed_parents(book: Book, entity: Entity) -> Parents:
     """The ids of an entity's clean parents, computed once so that no increment conforms them again."""
@@ -32,46 +25,41 @@ def _fixed_parents(book: Book, entity: Entity) -> Parents:
 
 def stream_raw_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the billing extract into its raw table, and total that table by sender and day."""
-    warehouse = Warehouse.temporary(spark)
-    feed = _feed_of(Book(spark, folder), BILLING, warehouse)
+    warehouse, feed = Warehouse.temporary(spark), Feed(BILLING.extract.path_in(folder))
     ingest.start_raw_ingest(warehouse, BILLING.extract, feed, Run.start()).awaitTermination()
     return ingest.daily_totals(BILLING.extract, warehouse.raw(BILLING.extract).read())
 
 
 def stream_claim_conform(spark: SparkSession, folder: str) -> DataFrame:
     """Stream claim versions into the clean table and its quarantine, and return the clean table."""
-    book, warehouse = Book(spark, folder), Warehouse.temporary(spark)
-    feed, parents = together(spark, lambda: _feed_of(book, CLAIM, warehouse), lambda: _fixed_parents(book, CLAIM))
+    warehouse, feed = Warehouse.temporary(spark), Feed(CLAIM.extract.path_in(folder))
+    parents = _fixed_parents(Book(spark, folder), CLAIM)
     quality.start_conform(warehouse, CLAIM, feed, parents, Run.start()).awaitTermination()
-    bookkeeping = ("late_arrival", "booking_date", "failed_rules", "dq_status", "batch_id")
-    return unstamped(warehouse.clean(CLAIM.extract).read()).drop(*bookkeeping)
+    return unstamped(warehouse.clean(CLAIM.extract).read()).drop(*LATE_MARKS, "failed_rules", "dq_status", "batch_id")
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every claim row past the rules, and return their failure rates by month of extraction."""
-    book, warehouse = Book(spark, folder), Warehouse.temporary(spark)
-    feed, parents = together(spark, lambda: _feed_of(book, CLAIM, warehouse), lambda: _fixed_parents(book, CLAIM))
+    warehouse, feed = Warehouse.temporary(spark), Feed(CLAIM.extract.path_in(folder))
+    parents = _fixed_parents(Book(spark, folder), CLAIM)
     quality.start_monitor(warehouse, CLAIM, feed, parents, Run.start()).awaitTermination()
-    rates = warehouse.rule_monitor(CLAIM.extract).read()
-    return rates.selectExpr("extract_month", "rule_id", "severity", "rows_evaluated", "rows_failed", "fail_rate")
+    return unstamped(warehouse.rule_monitor(CLAIM.extract).read())
 
 
 def stream_late_journals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the late claims into a ledger of the base claims, and net the journals that were posted."""
     book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
-    feed, parents, _ = together(
+    parents, _ = together(
         spark,
-        lambda: _feed_of(book, LATE_CLAIM, warehouse),
         lambda: _fixed_parents(book, LATE_CLAIM),
         lambda: finance.publish_ledger(warehouse, book.base_claim_lines, run),
     )
-    journals.start_late_journals(warehouse, feed, parents, run).awaitTermination()
-    return journals.net_adjustments(warehouse.gl_detail.read())
+    journals.start_late_journals(warehouse, Feed(LATE_CLAIM.extract.path_in(folder)), parents, run).awaitTermination()
+    return net_adjustments(warehouse.gl_detail.read())
 
 
 def stream_collected_premium(spark: SparkSession, folder: str) -> DataFrame:
     """Stream billing transactions into running totals, and return the premium collected per policy."""
-    warehouse = Warehouse.temporary(spark)
-    feed = _feed_of(Book(spark, folder), BILLING, warehouse)
+    warehouse, feed = Warehouse.temporary(spark), Feed(BILLING.extract.path_in(folder))
     billing.start_collected_premium(warehouse, feed, Run.start()).awaitTermination()
-    return warehouse.collected_premium.read().selectExpr("policy_id", "transactions", "collected_premium")
+    return warehouse.collected_premium.read().select("policy_id", "transactions", "collected_premium")

@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-
-from closebook.functions.sql import literal
+from pyspark.sql import functions as F
 
 STAMP_COLUMNS = "run_id string, published_at timestamp"
 
@@ -28,8 +27,7 @@ class Run:
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the run id and the publishing time, in place of an earlier stamp."""
-        kept = "* EXCEPT (run_id, published_at)" if "run_id" in rows.columns else "*"
-        return rows.selectExpr(kept, f"{literal(self.id)} AS run_id", "current_timestamp() AS published_at")
+        return rows.withColumns({"run_id": F.lit(self.id), "published_at": F.current_timestamp()})
 
 
 def unstamped(rows: DataFrame) -> DataFrame:

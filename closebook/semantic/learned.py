@@ -11,12 +11,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
 from closebook.functions.sql import literal, sql
 from closebook.operators.joins import lookup
 from closebook.semantic.checks import CAUSE_AND_LINE, DESCRIPTION_AND_CAUSE, LEGAL_NAME, Check
-from closebook.session import materialize
+from closebook.sources.scratch import materialize
 
 HELD_OUT = "review_id % 5 = 0"
 """The reviews that are never learned from, so that ``agreement`` can measure a judge fairly."""
@@ -30,7 +31,9 @@ RARE_PAIRING = 0.35
 REVIEW_EVIDENCE = 1.0
 """The log odds that one review adds to a pairing: enough to decide a borderline case, not a clear one."""
 
-_WORDS = literal(r"[\p{L}\p{N}]+")
+_WORD = r"[\p{L}\p{N}]+"
+_EACH_TRIPLE = r"(?s)(?=(...))"
+_SHAPE_SYMBOLS = {r"\p{Lu}+": "A", r"\p{Ll}+": "a", r"\p{Lo}+": "x", r"\p{N}+": "0"}
 
 
 @dataclass(frozen=True)
@@ -53,18 +56,22 @@ class LearnedJudge:
         """Fit the check's model and apply it. Rows with blank text or no known feature get no verdict."""
         model = MODELS[check.name]
         readable = " AND ".join(f"trim({column}) <> ''" for column in check.text_columns)
-        votes = sql(
-            f"""SELECT record_id AS {check.key}, sum(IF(is_ok, 1, -1)) AS votes FROM $reviews
-            WHERE check_name = {literal(check.name)} AND is_ok IS NOT NULL AND NOT ({HELD_OUT}) GROUP BY record_id""",
-            reviews=self.reviews,
-        )
-        evidence = model.fit(population.where(readable).join(votes, check.key, "left"))
+        evidence = model.fit(population.where(readable).join(self._votes(check), check.key, "left"))
         weights = materialize(evidence.selectExpr("feature", "bigint(rint(evidence * 1000)) AS weight"))
-        observed = model.features(rows.where(readable)).selectExpr(check.key, "feature")
-        return sql(
-            f"""SELECT {check.key}, sum(weight) >= 0 AS verdict, IF(sum(weight) < 0, {literal(model.issue)}, NULL) AS issue
-            FROM $weighed GROUP BY {check.key}""",
-            weighed=lookup(observed, weights, "feature", spread_by=check.key),
+        observed = model.features(rows.where(readable)).select(check.key, "feature")
+        return (
+            lookup(observed, weights, "feature", spread_by=check.key)
+            .groupBy(check.key)
+            .agg((F.sum("weight") >= 0).alias("verdict"))
+            .withColumn("issue", F.when(~F.col("verdict"), model.issue))
+        )
+
+    def _votes(self, check: Check) -> DataFrame:
+        """Approvals less rejections per reviewed record."""
+        return (
+            self.reviews.where(f"check_name = {literal(check.name)} AND is_ok IS NOT NULL AND NOT ({HELD_OUT})")
+            .groupBy(F.col("record_id").alias(check.key))
+            .agg(F.expr("sum(IF(is_ok, 1, -1)) AS votes"))
         )
 
 
@@ -84,29 +91,30 @@ def agreement(check: Check, judged: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _name_features(parties: DataFrame) -> DataFrame:
     """The letter triples and words of a name, and its shape, such as ``Aa Aa A.A.`` or ``0``."""
-    shape = "legal_name"
-    for characters, symbol in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\p{Lo}+", "x"), (r"\p{N}+", "0")):
-        shape = f"regexp_replace({shape}, {literal(characters)}, '{symbol}')"
-    return sql(
-        f"""SELECT *, xxhash64(part) AS feature
-        FROM (SELECT *, concat(' ', translate(lower(legal_name), '123456789', '000000000'), ' ') AS folded FROM $parties)
-        LATERAL VIEW explode(array_distinct(concat(
-            regexp_extract_all(folded, '(?s)(?=(...))', 1),
-            regexp_extract_all(folded, {_WORDS}, 0),
-            array(concat('shape ', {shape}))))) AS part""",
-        parties=parties,
+    shape = F.col("legal_name")
+    for characters, symbol in _SHAPE_SYMBOLS.items():
+        shape = F.regexp_replace(shape, characters, symbol)
+    folded = F.expr("concat(' ', translate(lower(legal_name), '123456789', '000000000'), ' ')")
+    parts = F.concat(
+        F.regexp_extract_all(folded, F.lit(_EACH_TRIPLE), 1),
+        F.regexp_extract_all(folded, F.lit(_WORD), 0),
+        F.array(F.concat(F.lit("shape "), shape)),
     )
+    return parties.withColumn("part", F.explode(F.array_distinct(parts))).withColumn("feature", F.xxhash64("part"))
 
 
 def _fit_names(parties: DataFrame) -> DataFrame:
     """Naive Bayes: how much likelier a feature is among accepted names than among rejected ones."""
+    reviewed = parties.where("votes <> 0")
     return sql(
-        f"""SELECT feature, ln((good / share + {SMOOTHING}) / (bad / (1 - share) + {SMOOTHING})) AS evidence
-        FROM (SELECT *, (SELECT (count_if(votes > 0) + 1) / (count(*) + 2) FROM $reviewed) AS share
-              FROM (SELECT feature, count_if(votes > 0) AS good, count_if(votes < 0) AS bad
-                    FROM $features GROUP BY feature))""",
-        reviewed=parties.where("votes <> 0"),
-        features=_name_features(parties.where("votes <> 0")),
+        f"""WITH counted AS (
+            SELECT feature, count_if(votes > 0) AS good, count_if(votes < 0) AS bad,
+                   (SELECT (count_if(votes > 0) + 1) / (count(*) + 2) FROM $reviewed) AS good_share
+            FROM $features GROUP BY feature)
+        SELECT feature, ln((good / good_share + {SMOOTHING}) / (bad / (1 - good_share) + {SMOOTHING})) AS evidence
+        FROM counted""",
+        reviewed=reviewed,
+        features=_name_features(reviewed),
     )
 
 
@@ -137,11 +145,8 @@ def _description_features(notices: DataFrame) -> DataFrame:
 
     A word counts once, so a long quoted mail thread cannot drown the sentence that tells of the loss.
     """
-    return sql(
-        f"""SELECT *, xxhash64(word, cause_of_loss) AS feature
-        FROM $notices LATERAL VIEW explode(array_distinct(regexp_extract_all(lower(description), {_WORDS}, 0))) AS word""",
-        notices=notices,
-    )
+    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
+    return notices.withColumn("word", F.explode(words)).withColumn("feature", F.xxhash64("word", "cause_of_loss"))
 
 
 def _fit_descriptions(notices: DataFrame) -> DataFrame:

@@ -1,55 +1,33 @@
-"""The Spark session, its shared scratch space, and running independent actions side by side."""
+"""The Spark session, and running independent actions side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from pathlib import Path
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write splits into a few folders at most (source, verdict or batch), so it need not sort by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A full load generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for. Any other session works too."""
-    builder = SparkSession.builder.appName("closebook").config(map=SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("closebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Name a fresh folder that every executor can reach, below ``spark.checkpoint.dir``."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = Path(_local_scratch().name).as_uri()
-    return f"{shared.rstrip('/')}/closebook-{uuid.uuid4().hex}"
-
-
-@cache
-def _local_scratch() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="closebook-")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that readers survive the loss of an executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 
@@ -57,7 +35,12 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        started = [pool.submit(in_session(action)) for action in actions]
+        # Each action needs a wrapper of its own, or they would share Spark's per-thread job properties.
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in started]
+
+
+def for_each[T, R](spark: SparkSession, items: Iterable[T], action: Callable[[T], R]) -> list[R]:
+    """Run the same action for several items ``together``."""
+    return together(spark, *(partial(action, item) for item in items))

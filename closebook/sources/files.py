@@ -45,6 +45,10 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, path: str) -> None:
+        """Delete a folder that the caller has just made, with its content."""
+        self._system.delete(self._path(path), True)
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

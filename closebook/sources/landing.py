@@ -30,6 +30,10 @@ class LandingArea:
         """
         self._deliver(entity, rows.selectExpr("*", "url_encode(source_system) AS source"), "source")
 
+    def has_landed(self, entity: str) -> bool:
+        """Whether any source has delivered the entity."""
+        return bool(self._folders(entity, "source"))
+
     def read(self, entity: str, schema: str) -> DataFrame:
         """The latest delivery of each source, with ``source_file``. No rows if nothing has landed."""
         return self._read(list(dict(self._folders(entity, "source")).values()), schema)
@@ -39,11 +43,15 @@ class LandingArea:
 
         A landed batch is frozen: reruns replay its files, whatever the source sends afterwards.
         """
-        landed = dict(self._folders(entity, "batch"))
+        landed = self.landed_batches(entity)
         new = [name for name in batch_ids if name not in landed]
         if new:
             self._deliver(entity, rows.selectExpr("*", f"{batch_id} AS batch").where(one_of("batch", new)), "batch")
 
+    def landed_batches(self, entity: str) -> list[str]:
+        """The ids of the batches that have landed, in order."""
+        return sorted({name for name, _ in self._folders(entity, "batch")})
+
     def read_batches(self, entity: str, schema: str, batch_ids: Sequence[str]) -> DataFrame:
         """The landed rows of some batches, with ``source_file``."""
         landed = dict(reversed(self._folders(entity, "batch")))

@@ -1,7 +1,7 @@
 """Parquet tables that change in one step, so that a stopped job never leaves one half-written.
 
-Spark always writes into a new folder. A small numbered JSON file then lists the folders that make
-up the table, and readers follow the highest number. Nothing is overwritten or deleted.
+Spark always writes into a new folder. A small numbered manifest then lists the folders that make up
+the table, and readers follow the highest number. Nothing is overwritten or deleted.
 
 A table is a *base* plus named *parts*, one per batch, run or stream increment. Writing a part again
 replaces it, which makes appends safe to repeat. In a table with a ``key``, a part replaces the
@@ -17,11 +17,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.errors import ConcurrentWrite, MissingTables
-from closebook.functions.sql import literal
 from closebook.operators.layout import Layout, align, column_types
-from closebook.operators.merge import REMOVED, upsert
+from closebook.operators.merge import REMOVED, upsert, with_validity
 from closebook.sources.files import Files, read_parquet
 
 _PART = "_part"
@@ -41,45 +41,49 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been published."""
-        return self._latest_listing() is not None
+        return self._latest_manifest() is not None
 
-    def state(self) -> TableState:
+    def snapshot(self) -> Snapshot:
         """What the table holds now. It has number 0 and no columns before it is first published."""
-        listing = self._latest_listing()
-        return TableState(self, **json.loads(self.files.read_text(listing))) if listing else TableState(self)
+        manifest = self._latest_manifest()
+        return Snapshot(self, **json.loads(self.files.read_text(manifest))) if manifest else Snapshot(self)
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them, whatever is published later."""
-        return self.state().read()
+        return self.snapshot().read()
 
     def create(self, layout: Layout) -> None:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
-            TableState(self, columns=column_types(layout), is_draft=True).publish()
+            Snapshot(self, columns=column_types(layout), is_draft=True).publish()
+
+    def draft(self, rows: DataFrame) -> Snapshot:
+        """Write ``rows`` and return a draft in which they are the whole table."""
+        return Snapshot(self, self.snapshot().number).with_base(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored. They may derive from the table."""
-        return TableState(self, self.state().number).with_base(rows).publish().read()
+        return self.draft(rows).publish().read()
 
     def put(self, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
-        """Publish ``rows`` as the named parts (see ``TableState.with_parts``) and return them as stored."""
-        return self.state().with_parts(rows, parts).publish().read_parts(parts)
+        """Publish ``rows`` as the named parts (see ``Snapshot.with_parts``) and return them as stored."""
+        return self.snapshot().with_parts(rows, parts).publish().read_parts(parts)
 
     def compact(self, before: str | None = None) -> None:
         """Fold the parts, or those named before ``before``, into the base to make reading cheaper.
 
         The table can then no longer be read as it stood between those parts.
         """
-        state = self.state()
-        folded = state if before is None else state.before(before)
+        current = self.snapshot()
+        folded = current if before is None else current.before(before)
         if folded.parts:
-            kept = {name: folder for name, folder in state.parts.items() if name not in folded.parts}
-            replace(state, parts=kept, folded_through=max(folded.parts)).with_base(folded.read()).publish()
+            kept = {name: folder for name, folder in current.parts.items() if name not in folded.parts}
+            replace(current, parts=kept, folded_through=max(folded.parts)).with_base(folded.read()).publish()
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention policy to act on."""
-        state = self.state()
-        used = {folder.split("/")[0] for folder in (state.base, *state.parts.values()) if folder}
+        current = self.snapshot()
+        used = {folder.split("/")[0] for folder in (current.base, *current.parts.values()) if folder}
         return [path for path in self.files.glob(self.data_path("*")) if path.rsplit("/", 1)[1] not in used]
 
     def expose(self) -> str:
@@ -87,25 +91,26 @@ class Table:
         self.read().createOrReplaceTempView(self._view)
         return self._view
 
-    def refresh_view(self) -> None:
-        """Point the session view, if there is one, at the current rows."""
-        if self.spark.catalog.tableExists(self._view):
-            self.expose()
-
     def data_path(self, folder: str) -> str:
         """The full path of a data folder."""
         return f"{self.path}/data/{folder}"
 
-    def listing_path(self, number: int) -> str:
-        """The file that lists the folders of one published state."""
-        return f"{self.path}/states/{number:010d}.json"
+    def commit(self, snapshot: Snapshot) -> None:
+        """Write the manifest of a snapshot, unless another writer has taken its number."""
+        manifest = {name: value for name, value in vars(snapshot).items() if name not in ("table", "is_draft")}
+        try:
+            self.files.create_text(f"{self.path}/manifests/{snapshot.number:010d}.json", json.dumps(manifest, indent=1))
+        except FileExistsError as clash:
+            raise ConcurrentWrite(f"{self.name} was published by another job") from clash
+        if self.spark.catalog.tableExists(self._view):
+            self.expose()
 
-    def _latest_listing(self) -> str | None:
-        return self.files.last(f"{self.path}/states/*.json")
+    def _latest_manifest(self) -> str | None:
+        return self.files.last(f"{self.path}/manifests/*.json")
 
 
 @dataclass(frozen=True)
-class TableState:
+class Snapshot:
     """The content of a table at one moment, or a draft of its next one that can be checked first."""
 
     table: Table
@@ -120,14 +125,10 @@ class TableState:
         """Those of the named parts that have not been stored, in order. A part without rows is stored too."""
         return sorted(name for name in parts if name not in self.parts and name > self.folded_through)
 
-    def before(self, part: str) -> TableState:
+    def before(self, part: str) -> Snapshot:
         """The table as it stood before a part. Parts apply in the order of their names."""
         return replace(self, parts={name: folder for name, folder in self.parts.items() if name < part})
 
-    def through(self, part: str) -> TableState:
-        """The table as it stood just after a part."""
-        return replace(self, parts={name: folder for name, folder in self.parts.items() if name <= part})
-
     def read(self) -> DataFrame:
         """All rows, with the parts of a keyed table applied to its base."""
         if not self.columns:
@@ -145,11 +146,20 @@ class TableState:
         """The rows that the named parts brought."""
         return self._scan([self.parts[name] for name in names], self.columns)
 
-    def with_base(self, rows: DataFrame) -> TableState:
+    def read_history(self) -> DataFrame:
+        """Every row that a keyed table has held, with the parts that brought and replaced it.
+
+        ``valid_from`` is empty text for the base, and ``valid_until`` is null for a current row.
+        """
+        rows = self._scan([self.base, *self.parts.values()], {**self.columns, **_CHANGE_COLUMNS})
+        return with_validity(rows.withColumn("valid_from", F.coalesce(_PART, F.lit(""))).drop(_PART), self.table.key)
+
+    def with_base(self, rows: DataFrame) -> Snapshot:
         """Write ``rows`` and return a draft that has them as its base."""
-        return replace(self, columns={**self.columns, **dict(rows.dtypes)}, base=_write(self.table, rows), is_draft=True)
+        columns = {**self.columns, **dict(rows.dtypes)}
+        return replace(self, columns=columns, base=_write(self.table, rows), is_draft=True)
 
-    def with_parts(self, rows: DataFrame, names: Sequence[str]) -> TableState:
+    def with_parts(self, rows: DataFrame, names: Sequence[str]) -> Snapshot:
         """Write ``rows`` and return a draft that has them as the named parts.
 
         Several parts are told apart by the ``batch_id`` column and written in one pass. Known columns
@@ -161,25 +171,22 @@ class TableState:
         fitted = {name: self.columns.get(name, kind) for name, kind in brought.items()}
         if fitted != brought:
             rows = align(rows, fitted)
-        part = literal(names[0]) if len(names) == 1 else "batch_id"
+
+        single = len(names) == 1
         if self.table.key:
-            rows = rows.selectExpr("*", f"{part} AS {_PART}")
-        written = {names[0]: _write(self.table, rows)} if len(names) == 1 else _write_split(self.table, rows, part)
+            rows = rows.withColumn(_PART, F.lit(names[0]) if single else F.col("batch_id"))
+        written = {names[0]: _write(self.table, rows)} if single else _write_split(self.table, rows, "batch_id")
+
         added = {name: kind for name, kind in fitted.items() if name not in _CHANGE_COLUMNS}
         parts = {**self.parts, **{name: written.get(name) for name in names}}
         return replace(self, columns={**self.columns, **added}, parts=dict(sorted(parts.items())), is_draft=True)
 
-    def publish(self) -> TableState:
-        """Make this draft the table, unless another writer has published since it was read."""
+    def publish(self) -> Snapshot:
+        """Make this draft the table. Raises ``ConcurrentWrite`` if the table has changed since it was read."""
         if not self.is_draft:
             return self
         published = replace(self, number=self.number + 1, is_draft=False)
-        listing = {name: value for name, value in vars(published).items() if name not in ("table", "is_draft")}
-        try:
-            self.table.files.create_text(self.table.listing_path(published.number), json.dumps(listing, indent=1))
-        except FileExistsError as clash:
-            raise ConcurrentWrite(f"{self.table.name} was published by another job") from clash
-        self.table.refresh_view()
+        self.table.commit(published)
         return published
 
     def _scan(self, folders: Iterable[str | None], layout: Layout) -> DataFrame:
@@ -195,7 +202,8 @@ def replace_routed(rows: DataFrame, route: str, tables: Mapping[str, Table]) ->
         folder = written.get(name)
         if folder and table is not first:
             table.files.move(first.data_path(folder), table.data_path(folder))
-        stored.append(TableState(table, table.state().number, dict(rows.dtypes), folder, is_draft=True).publish().read())
+        draft = Snapshot(table, table.snapshot().number, dict(rows.dtypes), folder, is_draft=True)
+        stored.append(draft.publish().read())
     return stored
 
 
@@ -208,6 +216,6 @@ def _write(table: Table, rows: DataFrame) -> str:
 def _write_split(table: Table, rows: DataFrame, split_by: str) -> dict[str, str]:
     """Write one subfolder per value of ``split_by`` and return those that received rows."""
     folder = uuid.uuid4().hex
-    rows.selectExpr("*", f"{split_by} AS part").write.partitionBy("part").parquet(table.data_path(folder))
+    rows.withColumn("part", F.expr(split_by)).write.partitionBy("part").parquet(table.data_path(folder))
     values = [path.rsplit("=", 1)[1] for path in table.files.glob(table.data_path(f"{folder}/part=*"))]
     return {value: f"{folder}/part={value}" for value in values}

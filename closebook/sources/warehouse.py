@@ -6,10 +6,10 @@ from pyspark.sql import SparkSession
 
 from closebook.errors import MissingTables
 from closebook.run import STAMP_COLUMNS
-from closebook.session import scratch_folder
 from closebook.sources.files import Files
 from closebook.sources.landing import LandingArea
 from closebook.sources.schemas import Extract
+from closebook.sources.scratch import scratch_folder
 from closebook.sources.table import Table
 
 ZONES = ("landing", "raw", "clean", "master", "underwriting", "policy", "claims", "finance", "control")
@@ -21,7 +21,7 @@ AUDIT_LOG = """entity string, batch_id string, control_column string, source_sys
 EXCEPTION_LOG = """entity string, batch_id string, control_name string, severity string, expected string,
     actual string, message string"""
 QUALITY_LOG = """entity string, batch_id string, rule_id string, rule_type string, column_name string,
-    severity string, rows_evaluated bigint, rows_failed bigint, fail_rate double, passed boolean"""
+    severity string, description string, rows_evaluated bigint, rows_failed bigint, fail_rate double, passed boolean"""
 SEMANTIC_LOG = """check_name string, entity string, severity string, text_columns string, judge string,
     sample_rows bigint, rows_evaluated bigint, rows_flagged bigint, flag_rate double"""
 LATE_ARRIVAL_LOG = """batch_id string, claim_id string, account_code string, origin_period string,
@@ -75,6 +75,10 @@ class Warehouse:
         """The table called ``zone.name``."""
         return Table(self.files, self.root, name, key)
 
+    def named_tables(self) -> dict[str, Table]:
+        """The tables above by their short name: all but the stages of single entities."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
+
     def raw(self, extract: Extract) -> Table:
         """Rows as they were landed, with their lineage."""
         return self.table(f"raw.{extract.name}")

@@ -36,7 +36,7 @@ def start_collected_premium(warehouse: Warehouse, feed: Feed, run: Run) -> Strea
         changed = transactions.put(_newer_credits(rows, known), [increment])
         totals.put(run.stamp(_changed_totals(changed, stored_before(totals, increment))), [increment])
 
-    return consume(warehouse, "collected_premium", BILLING.extract, feed, absorb)
+    return consume(warehouse, "collected_premium", feed, feed.stream(warehouse.spark, BILLING.extract), absorb)
 
 
 def _newer_credits(rows: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reading landed files as a stream, one increment at a time.
 
 Spark may hand over the last increment again after a stop. Each job therefore stores an increment
-as the table part of that name, which a repeat replaces. State lives in the stored tables and there
-is no watermark, so no row is ever dropped for being late.
+as the table part of that name, which a repeat replaces. There is no watermark, so no row is ever
+dropped for being late.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.sources.landing import SOURCE_FILE
@@ -23,31 +23,37 @@ MAX_PARTS = 64
 """A keyed table is compacted once this many increments lie on top of its base."""
 
 Handler = Callable[[DataFrame, str], None]
-"""Takes the rows of an increment, with ``source_file``, and the increment's name."""
+"""Takes the rows of an increment and the increment's name."""
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder below which senders drop Parquet files.
+    """A location below which senders drop Parquet files.
 
     Without an ``interval`` such as ``"5 minutes"``, a job works off what has landed and then ends.
     """
 
-    folder: str
-    files_per_increment: int | None = None
+    path: str
+    files_per_increment: int = 1000
     interval: str | None = None
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Drop rows into the feed, unchanged, as a sender would."""
-        rows.write.parquet(f"{self.folder}/{uuid.uuid4().hex}")
+    def stream(self, spark: SparkSession, extract: Extract) -> DataFrame:
+        """The rows as they land, with ``source_file``. A file counts however old its time stamp is."""
+        reader = spark.readStream.schema(extract.schema).options(
+            recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=self.files_per_increment
+        )
+        return reader.parquet(self.path).selectExpr("*", SOURCE_FILE)
 
+    def landed(self, spark: SparkSession, extract: Extract) -> DataFrame:
+        """The rows that have landed so far."""
+        return spark.read.schema(extract.schema).parquet(self.path, recursiveFileLookup=True)
 
-def consume(warehouse: Warehouse, job: str, extract: Extract, feed: Feed, handle: Handler) -> StreamingQuery:
+
+def consume(
+    warehouse: Warehouse, job: str, feed: Feed, stream: DataFrame, handle: Handler, output_mode: str = "append"
+) -> StreamingQuery:
     """Start or resume the stream called ``job``. Its progress is saved beside the tables that it feeds."""
     spark = warehouse.spark
-    reader = spark.readStream.schema(extract.schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
-    if feed.files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", feed.files_per_increment)
     view = f"increment_{uuid.uuid4().hex}"
 
     def in_main_session(rows: DataFrame, number: int) -> None:
@@ -60,22 +66,19 @@ def consume(warehouse: Warehouse, job: str, extract: Extract, feed: Feed, handle
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
-        reader.parquet(feed.folder)
-        .selectExpr("*", SOURCE_FILE)
-        .writeStream.foreachBatch(in_main_session)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(in_main_session)
         .option("checkpointLocation", f"{warehouse.root}/control/streams/{job}")
         .trigger(**trigger)
         .start()
     )
 
 
-def stored_before(table: Table, increment: str) -> DataFrame | None:
-    """A keyed table as it stood before an increment, or ``None`` if nothing has been stored yet.
+def stored_before(table: Table, increment: str) -> DataFrame:
+    """A keyed table as it stood before an increment, even if a stopped attempt has already stored that.
 
     Earlier increments are final by now, so this is also when the table is compacted.
     """
-    state = table.state()
-    if len(state.parts) > MAX_PARTS:
+    if len(table.snapshot().parts) > MAX_PARTS:
         table.compact(before=increment)
-        state = table.state()
-    return state.before(increment).read() if state.number else None
+    return table.snapshot().before(increment).read()

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.conversions import control_amount
-from closebook.functions.sql import literal, sql
 from closebook.jobs.ingest import Load, audit, log_and_gate
 from closebook.run import Run
 from closebook.sources.schemas import Extract
@@ -16,9 +16,12 @@ from closebook.streaming.feed import Feed, consume
 
 def start_raw_ingest(warehouse: Warehouse, extract: Extract, feed: Feed, run: Run) -> StreamingQuery:
     """Append every landed row to the raw table exactly once, and audit each increment."""
-    return consume(
-        warehouse, f"raw_{extract.name}", extract, feed, lambda rows, name: append_increment(warehouse, extract, rows, name, run)
-    )
+    warehouse.raw(extract).create(extract.schema)
+
+    def absorb(rows: DataFrame, increment: str) -> None:
+        append_increment(warehouse, extract, rows, increment, run)
+
+    return consume(warehouse, f"raw_{extract.name}", feed, feed.stream(warehouse.spark, extract), absorb)
 
 
 def append_increment(warehouse: Warehouse, extract: Extract, rows: DataFrame, increment: str, run: Run) -> DataFrame:
@@ -26,18 +29,16 @@ def append_increment(warehouse: Warehouse, extract: Extract, rows: DataFrame, in
 
     Files without rows are no load: they would fail the gate on every restart and block the stream.
     """
-    landed = rows.selectExpr("*", f"{literal(increment)} AS batch_id")
+    landed = rows.withColumn("batch_id", F.lit(increment))
     stored = warehouse.raw(extract).put(run.stamp(landed), [increment])
     if not landed.isEmpty():
-        log_and_gate(warehouse, audit([Load(extract, [increment], landed, stored)]), [f"{extract.name}-{increment}"], run)
+        graded = audit([Load(extract, [increment], landed, stored)])
+        log_and_gate(warehouse, graded, [f"{extract.name}-{increment}"], run)
     return stored
 
 
 def daily_totals(extract: Extract, raw: DataFrame) -> DataFrame:
     """Rows and control total of a raw table by sender and day of extraction, to agree with the senders."""
-    return sql(
-        f"""SELECT source_system, left(extract_ts, 10) AS extract_day, count(*) AS row_count,
-               sum({control_amount(extract.control_column)}) AS control_total
-        FROM $raw GROUP BY ALL""",
-        raw=raw,
+    return raw.groupBy("source_system", F.expr("left(extract_ts, 10) AS extract_day")).agg(
+        F.count("*").alias("row_count"), F.sum(F.expr(control_amount(extract.control_column))).alias("control_total")
     )

@@ -7,23 +7,26 @@ A warehouse takes its late claims either from this stream or from the batch job,
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.functions.sql import literal, sql
 from closebook.jobs.finance import post_journals
-from closebook.jobs.periods import close_periods, recorded_closings, register_periods
+from closebook.jobs.periods import close_periods, recorded_closings
 from closebook.operators.joins import restrict
+from closebook.operators.layout import union_all
 from closebook.operators.merge import REMOVED
 from closebook.operators.rules import PASSED, passing
 from closebook.operators.versions import first_per_key
 from closebook.plans import conform, journals
-from closebook.plans.batches import batches_in
+from closebook.plans.batches import Batch, batches_in
 from closebook.plans.chart import CLAIMS
 from closebook.plans.entities import CLAIM, LATE_CLAIM
-from closebook.plans.periods import Closing, periods_of
 from closebook.run import Run
-from closebook.session import materialize, together
+from closebook.session import together
+from closebook.sources.scratch import staged
 from closebook.sources.warehouse import Warehouse, require
 from closebook.streaming.feed import Feed, consume
 from closebook.streaming.ingest import append_increment
@@ -35,41 +38,42 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
     Journals are booked on the latest booking date seen so far, so none enters a closed period.
     """
     require(warehouse.gl_detail, warehouse.trial_balance, warehouse.trial_balance_by_origin)
+    late = LATE_CLAIM.extract
 
     def absorb(rows: DataFrame, increment: str) -> None:
-        arrived, closings = together(
+        arrived, terms = together(
             warehouse.spark,
-            lambda: append_increment(warehouse, LATE_CLAIM.extract, rows, increment, run),
+            lambda: append_increment(warehouse, late, rows, increment, run),
             lambda: _close_for(warehouse, rows),
         )
-        if not closings:
+        if terms is None:
             return
-        earlier = restrict(warehouse.raw(LATE_CLAIM.extract).state().before(increment).read(), arrived, "claim_id")
-        judged = materialize(conform.judge(LATE_CLAIM, arrived.unionByName(earlier), parents))
-
-        terms = closings[-1].batch
-        batch_id = f"{terms.id}_{increment}"
-        targets = _targets(passing(judged), journals.claim_lines(warehouse.gl_detail.read(), arrived)).selectExpr(
-            "* EXCEPT (batch_id, booking_date)",
-            f"{literal(batch_id)} AS batch_id",
-            f"{literal(terms.booking_date)} AS booking_date",
-        )
-        verdicts = run.stamp(judged.selectExpr("*", f"{PASSED} AS {REMOVED}"))
-        posted, _ = together(
-            warehouse.spark,
-            lambda: post_journals(warehouse, materialize(targets), {batch_id: terms.closed_through}, run),
-            lambda: warehouse.quarantine(CLAIM.extract).put(verdicts, [increment]),
-        )
-        register_periods(warehouse, periods_of(posted), closings)
+        stored = warehouse.raw(late).snapshot().before(increment).read()
+        earlier = restrict(stored, arrived, "claim_id", partial(conform.newest, LATE_CLAIM))
+        with staged(conform.judge(LATE_CLAIM, arrived.unionByName(earlier), parents)) as judged:
+            held_back = run.stamp(judged.withColumn(REMOVED, F.expr(PASSED)))
+            together(
+                warehouse.spark,
+                lambda: _post(warehouse, judged, terms, increment, run),
+                lambda: warehouse.quarantine(CLAIM.extract).put(held_back, [increment]),
+            )
 
-    return consume(warehouse, "late_journals", LATE_CLAIM.extract, feed, absorb)
+    return consume(warehouse, "late_journals", feed, feed.stream(warehouse.spark, late), absorb)
 
 
-def _close_for(warehouse: Warehouse, rows: DataFrame) -> list[Closing]:
-    """Close periods for the booking dates beyond the latest so far, and return all closings."""
+def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:
+    """Close periods for the booking dates beyond the latest so far, and return the latest batch, if any."""
     closings = recorded_closings(warehouse)
-    later = [batch for batch in batches_in(rows) if not closings or batch.booking_date > closings[-1].batch.booking_date]
-    return close_periods(warehouse, later) if later else closings
+    latest = closings[-1].batch if closings else None
+    later = [batch for batch in batches_in(rows) if latest is None or batch.booking_date > latest.booking_date]
+    return close_periods(warehouse, later)[-1].batch if later else latest
+
+
+def _post(warehouse: Warehouse, judged: DataFrame, terms: Batch, increment: str, run: Run) -> None:
+    batch_id = f"{terms.id}_{increment}"
+    targets = _targets(passing(judged), journals.claim_lines(warehouse.gl_detail.read(), judged))
+    with staged(targets.withColumns({"batch_id": F.lit(batch_id), "booking_date": F.lit(terms.booking_date)})) as due:
+        post_journals(warehouse, due, {batch_id: terms.closed_through}, run)
 
 
 def _targets(sound: DataFrame, booked_lines: DataFrame) -> DataFrame:
@@ -77,20 +81,11 @@ def _targets(sound: DataFrame, booked_lines: DataFrame) -> DataFrame:
 
     The fallback matters when a failing version overtakes the only passing one after it was posted.
     """
-    as_posted = []
+    as_posted = {}
     for posting in CLAIMS.postings:
         original = f"FILTER (WHERE entry_type = 'ORIGINAL' AND account_code = {posting.account})"
-        as_posted += [f"max(amount) {original} AS {posting.amount}", f"max(posting_date) {original} AS {posting.date}"]
+        as_posted |= {posting.amount: f"max(amount) {original}", posting.date: f"max(posting_date) {original}"}
     for column in ("line_of_business", "region", "currency", "source_system", "extract_ts"):
-        as_posted.append(f"min_by({column}, struct(batch_id, account_code, origin_period)) AS {column}")
-    originals = sql(f"SELECT claim_id, {', '.join(as_posted)} FROM $lines GROUP BY claim_id", lines=booked_lines)
-    return first_per_key(sound.unionByName(originals, allowMissingColumns=True), "claim_id", "booking_date DESC NULLS LAST")
-
-
-def net_adjustments(lines: DataFrame) -> DataFrame:
-    """The journals netted per claim, account and origin period. The order of arrival cannot change these."""
-    return sql(
-        """SELECT source_ref AS claim_id, account_code, origin_period, sum(amount) AS adjustment
-        FROM $lines WHERE late_arrival GROUP BY ALL HAVING sum(amount) <> 0""",
-        lines=lines,
-    )
+        as_posted[column] = f"min_by({column}, struct(batch_id, account_code, origin_period))"
+    originals = booked_lines.groupBy("claim_id").agg(*(F.expr(value).alias(name) for name, value in as_posted.items()))
+    return first_per_key(union_all([sound, originals]), "claim_id", "booking_date DESC NULLS LAST")

@@ -3,77 +3,93 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.functions.sql import literal, sql
 from closebook.operators.joins import restrict
-from closebook.operators.layout import union_all
+from closebook.operators.layout import constant_rows, union_all
 from closebook.operators.merge import REMOVED
-from closebook.operators.rules import FAILED, PASSED, rule_results, tally
+from closebook.operators.rules import rule_results
+from closebook.operators.versions import without_key
 from closebook.plans import conform
-from closebook.plans.batches import BASE_LOAD
+from closebook.plans.batches import as_base_load
 from closebook.plans.entities import Entity
 from closebook.run import Run
-from closebook.session import materialize, together
+from closebook.session import for_each
+from closebook.sources.scratch import staged
 from closebook.sources.warehouse import Warehouse
 from closebook.streaming.feed import Feed, consume, stored_before
 
+_VERDICT_COLUMNS = {"failed_rules": "string", "dq_status": "string", "batch_id": "string"}
+_RATES = {
+    "extract_month": "string",
+    "rule_id": "string",
+    "severity": "string",
+    "rows_evaluated": "bigint",
+    "rows_failed": "bigint",
+    "fail_rate": "double",
+}
 
-def start_conform(warehouse: Warehouse, entity: Entity, feed: Feed, parents: conform.Parents, run: Run) -> StreamingQuery:
+
+def start_conform(
+    warehouse: Warehouse, entity: Entity, feed: Feed, parents: conform.Parents, run: Run
+) -> StreamingQuery:
     """Keep an entity's clean table and quarantine current as versions arrive in any order.
 
     The newest version of an id is always in exactly one of the two tables, so together they tell
     whether an arriving version is news. A record moves between them when its verdict changes.
     """
-    clean, quarantine = warehouse.clean(entity.extract), warehouse.quarantine(entity.extract)
+    spark = warehouse.spark
+    tables = {"PASS": warehouse.clean(entity.extract), "FAIL": warehouse.quarantine(entity.extract)}
+    converted = conform.convert(entity, constant_rows(spark, [], entity.extract.schema))
+    for table in tables.values():
+        table.create(dict(converted.dtypes) | _VERDICT_COLUMNS)
 
     def absorb(rows: DataFrame, increment: str) -> None:
-        judged = conform.judge(entity, rows, parents).selectExpr("*", f"{literal(BASE_LOAD)} AS batch_id")
-        stored = [table for table in (stored_before(clean, increment), stored_before(quarantine, increment)) if table]
-        known = restrict(union_all([judged.limit(0), *stored]), rows, entity.key)
-        news = run.stamp(materialize(_newer_than_known(judged, known, entity.key)))
-
-        def changes(belongs: str, status: str) -> DataFrame:
-            concerned = news.where(f"{belongs} OR previous_status = {literal(status)}")
-            return concerned.selectExpr("* EXCEPT (previous_status)", f"NOT {belongs} AS {REMOVED}")
-
-        together(
-            warehouse.spark,
-            lambda: clean.put(changes(PASSED, "PASS"), [increment]),
-            lambda: quarantine.put(changes(FAILED, "FAIL"), [increment]),
-        )
-
-    return consume(warehouse, f"conform_{entity.name}", entity.extract, feed, absorb)
-
-
-def _newer_than_known(judged: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    return sql(
-        f"""SELECT arrived.*, known.dq_status AS previous_status
-        FROM $judged arrived LEFT JOIN $known known ON arrived.{key} = known.{key}
-        WHERE arrived.{key} IS NOT NULL AND (known.extract_ts IS NULL OR arrived.extract_ts > known.extract_ts)
-        UNION ALL
-        SELECT *, NULL FROM $judged WHERE {key} IS NULL""",
-        judged=judged,
-        known=known,
+        stored = union_all(stored_before(table, increment) for table in tables.values())
+        with staged(run.stamp(as_base_load(_news(entity, rows, stored, parents)))) as news:
+            for_each(spark, tables, lambda status: tables[status].put(_changes(news, status), [increment]))
+
+    return consume(warehouse, f"conform_{entity.name}", feed, feed.stream(spark, entity.extract), absorb)
+
+
+def _news(entity: Entity, rows: DataFrame, stored: DataFrame, parents: conform.Parents) -> DataFrame:
+    """The judged versions that are newer than the stored ones, and all rows without id."""
+    known = restrict(stored, rows, entity.key).selectExpr(
+        entity.key, "extract_ts AS known_ts", "dq_status AS previous_status"
+    )
+    newer = (
+        conform.judge_each(entity, conform.newest(entity, rows), parents, rows)
+        .join(known, entity.key, "left")
+        .where("known_ts IS NULL OR extract_ts > known_ts")
+        .drop("known_ts")
     )
+    return union_all([newer, conform.judge_each(entity, without_key(rows, entity.key), parents)])
 
 
-def start_monitor(warehouse: Warehouse, entity: Entity, feed: Feed, parents: conform.Parents, run: Run) -> StreamingQuery:
+def _changes(news: DataFrame, status: str) -> DataFrame:
+    """What the table of one verdict gains, and the records that leave it."""
+    belongs = F.col("dq_status") == status
+    concerned = news.where(belongs | (F.col("previous_status") == status))
+    return concerned.withColumn(REMOVED, ~belongs).drop("previous_status")
+
+
+def start_monitor(
+    warehouse: Warehouse, entity: Entity, feed: Feed, parents: conform.Parents, run: Run
+) -> StreamingQuery:
     """Keep the failure rates of an entity's rules current by month of extraction, over every row sent.
 
-    Only a running tally is kept, a few rows per month, so an increment never revisits earlier rows.
+    Spark's state holds a count per month and combination of broken rules. That stays small without a
+    watermark, so a row counts in its own month however late it comes.
     """
-    running = warehouse.table(f"control.{entity.name}_rule_tally", key="extract_month")
+    spark, rates = warehouse.spark, warehouse.rule_monitor(entity.extract)
+    rates.create(_RATES)
+    judged = conform.judge_each(entity, feed.stream(spark, entity.extract), parents, feed.landed(spark, entity.extract))
+    monthly = judged.withColumn("extract_month", F.expr("left(extract_ts, 7)"))
 
-    def absorb(rows: DataFrame, increment: str) -> None:
-        judged = conform.judge_each(entity, rows, parents)
-        added = tally(judged, [f"{literal(entity.name)} AS entity", "left(extract_ts, 7) AS extract_month"])
-        before = stored_before(running, increment)
-        totals = sql(
-            "SELECT entity, extract_month, failed_rules, dq_status, sum(row_count) AS row_count FROM $tallies GROUP BY ALL",
-            tallies=added if before is None else added.unionByName(before),
-        )
-        results = rule_results(running.put(totals, [increment]), {entity.name: entity.rules}, by=["extract_month"])
-        warehouse.rule_monitor(entity.extract).replace(run.stamp(results))
-
-    return consume(warehouse, f"monitor_{entity.name}", entity.extract, feed, absorb)
+    def publish(tallies: DataFrame, _increment: str) -> None:
+        results = rule_results(tallies, {entity.name: entity.rules}, by=["extract_month"])
+        rates.replace(run.stamp(results.select(*_RATES)))
+
+    running = conform.tally_entities({entity.name: monthly}, "extract_month")
+    return consume(warehouse, f"monitor_{entity.name}", feed, running, publish, output_mode="complete")
