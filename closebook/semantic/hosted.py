@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http import HTTPStatus
+from time import sleep
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
@@ -48,7 +48,7 @@ class ChatEndpoint:
             except OSError as error:
                 if not _is_transient(error):
                     raise
-                time.sleep(pause)
+                sleep(pause)
         return self._send(prompt)
 
     def _send(self, prompt: str) -> str:

@@ -31,6 +31,9 @@ RARE_PAIRING = 0.35
 REVIEW_EVIDENCE = 1.0
 """The log odds that one review adds to a pairing: enough to decide a borderline case, not a clear one."""
 
+TELLING_EXCESS = 3
+"""A word points to a cause if they occur together this many standard deviations more often than by chance."""
+
 _WORD = r"[\p{L}\p{N}]+"
 _EACH_TRIPLE = r"(?s)(?=(...))"
 _SHAPE_SYMBOLS = {r"\p{Lu}+": "A", r"\p{Ll}+": "a", r"\p{Lo}+": "x", r"\p{N}+": "0"}
@@ -141,10 +144,7 @@ def _fit_pairings(claims: DataFrame) -> DataFrame:
 
 
 def _description_features(notices: DataFrame) -> DataFrame:
-    """Each different word of the whole description, paired with the recorded cause.
-
-    A word counts once, so a long quoted mail thread cannot drown the sentence that tells of the loss.
-    """
+    """Each different word of the whole description, paired with the recorded cause."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
     return notices.withColumn("word", F.explode(words)).withColumn("feature", F.xxhash64("word", "cause_of_loss"))
 
@@ -154,21 +154,29 @@ def _fit_descriptions(notices: DataFrame) -> DataFrame:
 
     Most recorded causes are right. Those that stewards rejected do not count, and those they confirmed
     count twice. One occurrence is discounted, so that an unreviewed notice cannot vouch for itself.
+    Only words that point to some cause get weights, so that a long quoted mail thread cannot drown
+    the sentence that tells of the loss.
     """
-    weighted = notices.selectExpr("*", "int(sign(coalesce(votes, 0))) + 1 AS trust")
     causes = sql(
         """SELECT cause_of_loss, count(*) / (SELECT count(*) FROM $notices) AS share
         FROM $notices GROUP BY cause_of_loss""",
         notices=notices,
     )
-    pairs = sql(
-        """SELECT *, sum(together) OVER (PARTITION BY word) AS of_word
-        FROM (SELECT feature, word, cause_of_loss, sum(trust) AS together FROM $features GROUP BY ALL)""",
-        features=_description_features(weighted),
+    pairs = (
+        _description_features(notices)
+        .groupBy("word", "cause_of_loss")
+        .agg(F.expr("sum(int(sign(coalesce(votes, 0))) + 1) AS together"))
     )
-    return lookup(pairs, causes, "cause_of_loss", spread_by="word", profile=notices).selectExpr(
-        "feature",
-        f"ln((greatest(together - 1, 0) / share + {SMOOTHING}) / (greatest(of_word - 1, 0) + {SMOOTHING})) AS evidence",
+    return sql(
+        f"""WITH counted AS (SELECT *, sum(together) OVER (PARTITION BY word) AS of_word FROM $pairs),
+        tested AS (
+            SELECT *, max(try_divide(together - of_word * share, sqrt(of_word * share))) OVER (PARTITION BY word)
+                      AS greatest_excess
+            FROM counted)
+        SELECT xxhash64(word, cause_of_loss) AS feature,
+               ln((greatest(together - 1, 0) / share + {SMOOTHING}) / (of_word - 1 + {SMOOTHING})) AS evidence
+        FROM tested WHERE greatest_excess >= {TELLING_EXCESS}""",
+        pairs=lookup(pairs, causes, "cause_of_loss", spread_by="word", profile=notices),
     )
 
 

@@ -125,8 +125,9 @@ CONFORMANCE_RULE = Extract(
     {_SENDER}""",
 )
 
+STEWARD_REVIEW = "review_id bigint, check_name string, record_id string, is_ok boolean"
+
 
 def read_steward_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The data stewards' verdicts on single records, kept as ``steward_review.parquet`` beside the extracts."""
-    schema = "review_id bigint, check_name string, record_id string, is_ok boolean"
-    return spark.read.schema(schema).parquet(f"{folder}/steward_review.parquet")
+    return spark.read.schema(STEWARD_REVIEW).parquet(f"{folder}/steward_review.parquet")
