@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from closebook.errors import ClosedPeriodMoved
-from closebook.functions.sql import recode
-from closebook.jobs.periods import draft_register
+from closebook.jobs.periods import draft_periods, register_periods
 from closebook.plans import journals, ledger, periods, policies
-from closebook.plans.batches import of_batches
+from closebook.plans.batches import Batch, closed_through, of_batches
 from closebook.plans.ledger import BOOKED, RESTATED
 from closebook.run import STAMP_COLUMNS, Run
 from closebook.session import together
@@ -40,7 +39,7 @@ def publish_ledger(warehouse: Warehouse, original_lines: DataFrame, run: Run) ->
     together(
         warehouse.spark,
         lambda: warehouse.trial_balance_by_origin.replace(booked.withColumnRenamed(BOOKED, RESTATED)),
-        lambda: draft_register(warehouse, periods.periods_of(booked)).publish(),
+        lambda: register_periods(warehouse, periods.periods_of(booked)),
     )
     warehouse.late_arrival_log.create(f"{LATE_ARRIVAL_LOG}, {STAMP_COLUMNS}")
 
@@ -82,46 +81,47 @@ def ledger_history(warehouse: Warehouse) -> DataFrame:
 
 
 def post_journals(
-    warehouse: Warehouse, late_claims: DataFrame, closes: Mapping[str, str], run: Run, progress: Progress | None = None
+    warehouse: Warehouse, late_claims: DataFrame, batches: Sequence[Batch], run: Run, progress: Progress | None = None
 ) -> None:
-    """Post the differences that batches of clean claims cause to ledger, register, log and trial balances.
+    """Post the differences that batches of clean claims cause to ledger, log, trial balances and register.
 
-    ``closes`` gives the close-through month of each batch by id, in order. All five tables are first
-    written as drafts and checked; if a closed balance would move, none is published. After a stop
-    between two tables, a rerun completes the others from the journals in the ledger.
+    All these tables are first written as drafts and checked; if a closed balance would move, none is
+    published. After a stop between two tables, a rerun completes the others from the journals in the
+    ledger. The closes between the batches take effect only once the months that they close are booked.
     """
-    batch_ids = list(closes)
-    lines = draft_journals(warehouse, late_claims, closes, run)
+    batch_ids = [batch.id for batch in batches]
+    lines = draft_journals(warehouse, late_claims, batches, run)
     posted = lines.read_parts(batch_ids)
 
     def checked_booked_balances() -> Snapshot:
-        booked = draft_balances(warehouse, posted, BOOKED, batch_ids, run)
-        if booked.is_draft:
-            check_closed_periods(warehouse, booked, closes, run)
-        return booked
+        balances = draft_balances(warehouse, posted, BOOKED, batch_ids, run)
+        if balances.is_draft:
+            check_closed_periods(warehouse, balances, batches, run)
+        return balances
 
-    derived = together(
+    booked, restated, log, period_drafts = together(
         warehouse.spark,
-        lambda: draft_register(warehouse, periods.periods_of(posted)),
-        lambda: warehouse.late_arrival_log.snapshot().with_parts(run.stamp(journals.arrival_log(posted)), batch_ids),
         checked_booked_balances,
         lambda: draft_balances(warehouse, posted, RESTATED, batch_ids, run),
+        lambda: warehouse.late_arrival_log.snapshot().with_parts(run.stamp(journals.arrival_log(posted)), batch_ids),
+        lambda: draft_periods(warehouse, periods.periods_of(posted), batches),
     )
-    for draft in (lines, *derived):
+    # The period tables keep no record of batches, so a table that does comes after them.
+    for draft in (lines, log, booked, *period_drafts, restated):
         draft.publish()
         if progress:
             progress(draft.table)
 
 
-def draft_journals(warehouse: Warehouse, late_claims: DataFrame, closes: Mapping[str, str], run: Run) -> Snapshot:
+def draft_journals(warehouse: Warehouse, late_claims: DataFrame, batches: Sequence[Batch], run: Run) -> Snapshot:
     """The ledger with the journals of those batches that it does not hold yet. No line is ever edited."""
     stored = warehouse.gl_detail.snapshot()
-    new = stored.lacking(closes)
+    new = stored.lacking(batch.id for batch in batches)
     if not new:
         return stored
     claims = of_batches(late_claims, new)
     booked = journals.claim_lines(stored.read(), claims)
-    return stored.with_parts(run.stamp(journals.adjustment_journals(claims, booked, recode("batch_id", closes))), new)
+    return stored.with_parts(run.stamp(journals.adjustment_journals(claims, booked, closed_through(batches))), new)
 
 
 def draft_balances(
@@ -139,10 +139,10 @@ def _with_journals(balances: Snapshot, posted: DataFrame, period: str, batch_ids
     return balances.with_parts(run.stamp(touched), new)
 
 
-def check_closed_periods(warehouse: Warehouse, booked: Snapshot, closes: Mapping[str, str], run: Run) -> DataFrame:
+def check_closed_periods(warehouse: Warehouse, booked: Snapshot, batches: Sequence[Batch], run: Run) -> DataFrame:
     """Compare the stored booked balances before and after each batch, log that, and raise on a breach."""
-    comparison = periods.closed_period_control(booked.read_history(), closes)
-    logged = warehouse.closed_period_log.put(run.stamp(comparison), list(closes))
+    comparison = periods.closed_period_control(booked.read_history(), batches)
+    logged = warehouse.closed_period_log.put(run.stamp(comparison), [batch.id for batch in batches])
     breaches = [
         f"{row.batch_id} changes {row.changed_balances} balance(s) up to {row.closed_through}"
         for row in logged.where("changed_balances > 0").collect()

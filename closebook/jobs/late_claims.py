@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from closebook.errors import BatchRefused
 from closebook.functions.sql import literal, sql
 from closebook.jobs import finance, ingest
-from closebook.jobs.periods import close_periods, recorded_closings
+from closebook.jobs.periods import close_periods, recorded_closings, with_batches
 from closebook.operators.joins import restrict
 from closebook.operators.rules import PASSED, failing, rule_results
 from closebook.plans import claims, conform
-from closebook.plans.batches import BASE_LOAD, BATCH_ID, Batch, close_terms, of_batches
+from closebook.plans.batches import BASE_LOAD, BATCH_ID, Batch, of_batches
 from closebook.plans.entities import CLAIM, LATE_CLAIM, POLICY
 from closebook.plans.ledger import AUDIT_DEFAULTS
 from closebook.run import Run
@@ -61,20 +61,20 @@ def run_late_batches(
     if not pending:
         logger.info("run %s has nothing to book", run.id)
         return
-    _check_order(warehouse, pending)
 
-    accepted = [closing.batch for closing in close_periods(warehouse, batches) if closing.batch.id in pending]
+    recorded = recorded_closings(warehouse)
+    accepted = [closing.batch for closing in with_batches(recorded, batches) if closing.batch.id in pending]
+    _check_order(warehouse, pending, latest_close=recorded[-1].batch.id if recorded else "")
     for some in batched(accepted, BATCHES_PER_PASS):
         _absorb(warehouse, rows, some, run, progress)
         logger.info("run %s booked %s", run.id, ", ".join(batch.id for batch in some))
 
 
 def rebook_landed_batches(warehouse: Warehouse, run: Run) -> None:
-    """Complete every batch that has landed, on its recorded terms: after a stop, or after a new base load."""
-    late = LATE_CLAIM.extract
-    landed = warehouse.landing.landed_batches(late.name)
-    batches = [closing.batch for closing in recorded_closings(warehouse) if closing.batch.id in landed]
-    run_late_batches(warehouse, warehouse.landing.read_batches(late.name, late.schema, landed), batches, run)
+    """After a new base load, book the earlier batches again from their landed files and recorded terms."""
+    late, logged = LATE_CLAIM.extract, list(warehouse.late_arrival_log.snapshot().parts)
+    batches = [closing.batch for closing in recorded_closings(warehouse) if closing.batch.id in logged]
+    run_late_batches(warehouse, warehouse.landing.read_batches(late.name, late.schema, logged), batches, run)
 
 
 def compact_tables(warehouse: Warehouse) -> None:
@@ -123,12 +123,14 @@ def _prepare(warehouse: Warehouse, run: Run) -> None:
         finance.upgrade_ledger(warehouse, run)
 
 
-def _check_order(warehouse: Warehouse, pending: set[str]) -> None:
-    """Journals build on those before them, so no batch may overtake another."""
+def _check_order(warehouse: Warehouse, pending: set[str], latest_close: str) -> None:
+    """A batch must follow all posted journals and, unless it is being booked again, all closes."""
     ledger = warehouse.gl_detail.snapshot()
-    overtaken = [batch_id for batch_id in ledger.lacking(pending) if batch_id < max(ledger.parts, default="")]
-    if overtaken:
-        raise BatchRefused(f"{', '.join(overtaken)} cannot be booked after {max(ledger.parts)}")
+    never_booked = warehouse.late_arrival_log.snapshot().lacking(pending)
+    for batch_id in ledger.lacking(pending):
+        latest = max([*ledger.parts, latest_close if batch_id in never_booked else ""])
+        if batch_id < latest:
+            raise BatchRefused(f"{batch_id} cannot be booked after {latest}")
     _refuse_unfinished(warehouse, {batch_id for batch_id in _started(warehouse) - pending if batch_id < max(pending)})
 
 
@@ -142,13 +144,14 @@ def _absorb(
     warehouse: Warehouse, rows: DataFrame, batches: Sequence[Batch], run: Run, progress: finance.Progress | None
 ) -> None:
     batch_ids = [batch.id for batch in batches]
+    close_periods(warehouse, batches[:1])
     raw = append_raw(warehouse, rows, batch_ids, run)
     policies = restrict(warehouse.clean(POLICY.extract).read().where(PASSED), raw, "policy_id")
     with staged(conform.judge(LATE_CLAIM, raw, {POLICY.name: policies})) as judged:
         sound = judged.where(PASSED)
         together(
             warehouse.spark,
-            lambda: finance.post_journals(warehouse, sound, close_terms(batches), run, progress),
+            lambda: finance.post_journals(warehouse, sound, batches, run, progress),
             lambda: log_rule_results(warehouse, judged, batch_ids, run),
             lambda: quarantine_failures(warehouse, judged, batch_ids, run),
             lambda: upsert_claims(warehouse, sound, batch_ids, run),

@@ -12,6 +12,7 @@ from closebook.errors import BatchRefused
 from closebook.operators.layout import constant_rows
 from closebook.plans.batches import Batch
 from closebook.plans.periods import REGISTER, Closing, status_summary, updated_register
+from closebook.session import together
 from closebook.sources.table import Snapshot
 from closebook.sources.warehouse import Warehouse
 
@@ -29,23 +30,17 @@ def recorded_closings(warehouse: Warehouse) -> list[Closing]:
     )
 
 
-def close_periods(warehouse: Warehouse, batches: Sequence[Batch], closed_by: str | None = None) -> list[Closing]:
-    """Record the close of each new batch, update the register, and return all closings.
+def with_batches(closings: Sequence[Closing], batches: Sequence[Batch], closed_by: str | None = None) -> list[Closing]:
+    """The closings, followed by one for each new batch.
 
     A batch that is already recorded keeps its terms. A new one must be later than all recorded
     batches and have an open booking month, and it cannot reopen a month by closing less.
     """
-    closings = recorded_closings(warehouse)
-    known = len(closings)
-    now, user = datetime.now(UTC), closed_by or warehouse.spark.sparkContext.sparkUser()
+    extended, now = list(closings), datetime.now(UTC)
     for batch in sorted(batches):
-        if all(closing.batch.id != batch.id for closing in closings):
-            closings.append(Closing(_following(closings[-1].batch, batch) if closings else batch, now, user))
-    if len(closings) > known:
-        rows = [{**vars(closing), **vars(closing.batch)} for closing in closings]
-        warehouse.period_closings.replace(constant_rows(warehouse.spark, rows, _CLOSINGS))
-    _draft(warehouse, None, closings).publish()
-    return closings
+        if all(closing.batch.booking_date != batch.booking_date for closing in extended):
+            extended.append(Closing(_following(extended[-1].batch, batch) if extended else batch, now, closed_by))
+    return extended
 
 
 def _following(last: Batch, batch: Batch) -> Batch:
@@ -56,15 +51,38 @@ def _following(last: Batch, batch: Batch) -> Batch:
     return Batch(batch.booking_date, max(batch.closed_through, last.closed_through))
 
 
-def draft_register(warehouse: Warehouse, periods: DataFrame) -> Snapshot:
-    """The register with unknown ``periods`` added: open, unless a recorded closing covers them."""
-    return _draft(warehouse, periods, recorded_closings(warehouse))
+def draft_periods(
+    warehouse: Warehouse, periods: DataFrame | None, batches: Sequence[Batch], closed_by: str | None = None
+) -> list[Snapshot]:
+    """Drafts of the closings and of the register, with ``periods`` added and the closes of ``batches`` made."""
+    spark = warehouse.spark
+    recorded = recorded_closings(warehouse)
+    closings = with_batches(recorded, batches, closed_by or spark.sparkContext.sparkUser())
 
+    def draft_closings() -> Snapshot:
+        if closings == recorded:
+            return warehouse.period_closings.snapshot()
+        rows = [vars(closing) | vars(closing.batch) for closing in closings]
+        return warehouse.period_closings.draft(constant_rows(spark, rows, _CLOSINGS))
 
-def _draft(warehouse: Warehouse, periods: DataFrame | None, closings: Sequence[Closing]) -> Snapshot:
-    warehouse.period_register.create(REGISTER)
-    stored = warehouse.period_register.snapshot()
-    return stored.with_base(updated_register(stored.read(), periods, closings))
+    def draft_register() -> Snapshot:
+        warehouse.period_register.create(REGISTER)
+        stored = warehouse.period_register.snapshot()
+        return stored.with_base(updated_register(stored.read(), periods, closings))
+
+    return together(spark, draft_closings, draft_register)
+
+
+def register_periods(warehouse: Warehouse, periods: DataFrame) -> None:
+    """Add unknown periods to the register: as open, unless an earlier close covers them."""
+    for draft in draft_periods(warehouse, periods, []):
+        draft.publish()
+
+
+def close_periods(warehouse: Warehouse, batches: Sequence[Batch], closed_by: str | None = None) -> None:
+    """Record the close of each new batch, with when and by whom it was made, and update the register."""
+    for draft in draft_periods(warehouse, None, batches, closed_by):
+        draft.publish()
 
 
 def report_status(warehouse: Warehouse) -> None:

@@ -14,12 +14,15 @@ REMOVED = "_removed"
 """Optional boolean column of a change: true deletes the key instead of storing the row."""
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: str, order: str) -> DataFrame:
-    """Replace all rows of each changed key by its changes with the greatest ``order``; insert new keys.
+def upsert(table: DataFrame, changes: DataFrame, key: str, order: str | None = None) -> DataFrame:
+    """Replace all rows of each changed key by its changes, and insert new keys.
 
-    As in SQL, a null key matches nothing, so changes without a key are simply added.
+    With an ``order`` column, only a key's latest changes count. As in SQL, a null key matches
+    nothing, so changes without a key are simply added.
     """
-    latest = first_per_key(changes, key, f"{order} DESC", keep_ties=True).unionByName(without_key(changes, key))
+    latest = changes
+    if order:
+        latest = first_per_key(changes, key, f"{order} DESC", keep_ties=True).unionByName(without_key(changes, key))
     surplus = [name for name in changes.columns if name not in table.columns]
     return exclude(table, changes, key).unionByName(_not_removed(latest).drop(*surplus))
 

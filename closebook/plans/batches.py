@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.errors import BatchRefused
 from closebook.functions.periods import period_of
-from closebook.functions.sql import one_of
+from closebook.functions.sql import one_of, recode
 
 BASE_LOAD = "BASE"
 """The batch id of everything that the base load stores."""
@@ -26,10 +26,14 @@ PRIOR_MONTH = period_of("add_months(booking_date, -1)")
 
 @dataclass(frozen=True, order=True)
 class Batch:
-    """The terms on which a batch is booked: its date, and the last month that is closed before it."""
+    """The terms on which a batch is booked: its date, and the last month that is closed before it.
+
+    A stream may post several times on the same terms; ``increment`` tells those postings apart.
+    """
 
     booking_date: date
     closed_through: str
+    increment: str = ""
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", self.closed_through):
@@ -45,8 +49,9 @@ class Batch:
 
     @property
     def id(self) -> str:
-        """``yyyyMMdd_LATE``, so that ids sort in booking order."""
-        return f"{self.booking_date.isoformat().replace('-', '')}_LATE"
+        """``yyyyMMdd_LATE``, followed by any increment, so that ids sort in booking order."""
+        day = self.booking_date.isoformat().replace("-", "")
+        return f"{day}_LATE_{self.increment}" if self.increment else f"{day}_LATE"
 
     @property
     def period(self) -> str:
@@ -70,6 +75,6 @@ def of_batches(rows: DataFrame, batch_ids: Iterable[str]) -> DataFrame:
     return rows.where(one_of("batch_id", batch_ids))
 
 
-def close_terms(batches: Iterable[Batch]) -> dict[str, str]:
-    """The close-through month of each batch by its id, in booking order."""
-    return {batch.id: batch.closed_through for batch in sorted(batches)}
+def closed_through(batches: Iterable[Batch]) -> str:
+    """SQL for the close-through month of the batch that a row's ``batch_id`` names."""
+    return recode("batch_id", {batch.id: batch.closed_through for batch in batches})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -91,14 +91,13 @@ def status_summary(register: DataFrame) -> DataFrame:
     )
 
 
-def closed_period_control(history: DataFrame, closes: Mapping[str, str]) -> DataFrame:
+def closed_period_control(history: DataFrame, batches: Sequence[Batch]) -> DataFrame:
     """Compare the closed booked balances before and after each batch, one balance at a time.
 
     ``history`` holds every row that the booked trial balance has had, with the batches that brought
-    (``valid_from``) and replaced it (``valid_until``). ``closes`` gives each batch's close-through
-    month by its id. Changes that cancel out in the total are found too.
+    (``valid_from``) and replaced it (``valid_until``). Changes that cancel out in the total are found too.
     """
-    pairs = ", ".join(f"{literal(batch_id)}, {literal(month)}" for batch_id, month in closes.items())
+    pairs = ", ".join(f"{literal(batch.id)}, {literal(batch.closed_through)}" for batch in batches)
     each_batch = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (batch_id, closed_through)"
     return sql(
         f"""WITH held AS (

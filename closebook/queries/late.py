@@ -6,11 +6,11 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.functions.sql import recode, sql
+from closebook.functions.sql import sql
 from closebook.jobs import finance, late_claims, products
 from closebook.jobs.quality import publish_clean_tables
 from closebook.plans import claims, journals, ledger, master_data, policies
-from closebook.plans.batches import as_base_load, batches_in, close_terms
+from closebook.plans.batches import as_base_load, batches_in, closed_through
 from closebook.plans.book import Book
 from closebook.plans.entities import CLAIM, LATE_CLAIM, PARTY, POLICY, POLICY_FEE
 from closebook.run import Run, unstamped
@@ -63,7 +63,7 @@ class _Stopped(Exception):
 
 
 def late_restart_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: stop the last batch between ledger and log, resume it, then submit it once more.
+    """A recovery drill: stop the last batch between ledger and log, resume it, then submit all once more.
 
     Returns what the stored tables hold of each batch, and how many lines the last submission added.
     """
@@ -80,7 +80,7 @@ def late_restart_replay(spark: SparkSession, folder: str) -> DataFrame:
     restarted = Warehouse(spark, warehouse.root)
     late_claims.run_late_batches(restarted, rows, last, Run.start())
     before_replay = restarted.gl_detail.read()
-    late_claims.run_late_batches(restarted, rows, last, Run.start())
+    late_claims.run_late_batches(restarted, rows, book.batches, Run.start())
     return sql(
         """SELECT inventory.*, ledger_lines - coalesce(lines_before, 0) AS replay_lines
         FROM $inventory inventory
@@ -162,6 +162,6 @@ def late_required_positions(spark: SparkSession, folder: str) -> DataFrame:
 def late_delayed_close(spark: SparkSession, folder: str, close_lag: int = 4) -> DataFrame:
     """The late-arrival log if each batch closes only up to ``close_lag`` months before its own."""
     book = Book(spark, folder)
-    closes = close_terms(batches_in(book.raw(LATE_CLAIM), close_lag))
-    posted = journals.adjustment_journals(book.clean(LATE_CLAIM), book.revised_claim_lines, recode("batch_id", closes))
+    batches = batches_in(book.raw(LATE_CLAIM), close_lag)
+    posted = journals.adjustment_journals(book.clean(LATE_CLAIM), book.revised_claim_lines, closed_through(batches))
     return journals.arrival_log(posted)

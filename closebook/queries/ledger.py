@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import finance
 from closebook.jobs.base_load import run_base_load
-from closebook.jobs.periods import close_periods, draft_register, report_status
+from closebook.jobs.periods import close_periods, register_periods, report_status
 from closebook.plans import journals, ledger, periods
-from closebook.plans.batches import close_terms
 from closebook.plans.book import Book
 from closebook.plans.entities import LATE_CLAIM, TREATY
 from closebook.plans.ledger import BOOKED, RESTATED
@@ -40,13 +39,13 @@ def ledger_run(spark: SparkSession, folder: str) -> DataFrame:
 def _posted_ledger(book: Book) -> Warehouse:
     """A warehouse whose stored ledger has taken the base load and then every late batch."""
     warehouse, run = Warehouse.temporary(book.spark), Run.start()
-    _, late_claims, closes = together(
+    _, late_claims, batches = together(
         book.spark,
         lambda: warehouse.gl_detail.replace(run.stamp(book.base_ledger)),
         lambda: materialize(book.clean(LATE_CLAIM)),
-        lambda: close_terms(book.batches),
+        lambda: book.batches,
     )
-    finance.draft_journals(warehouse, late_claims, closes, run).publish()
+    finance.draft_journals(warehouse, late_claims, batches, run).publish()
     return warehouse
 
 
@@ -102,7 +101,7 @@ def closed_period_control(spark: SparkSession, folder: str) -> DataFrame:
     """Prove for each late batch that no booked balance of a closed period moved; raise if one did."""
     book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
     booked = _refreshed_balances(book, warehouse, BOOKED, run)
-    return unstamped(finance.check_closed_periods(warehouse, booked, close_terms(book.batches), run))
+    return unstamped(finance.check_closed_periods(warehouse, booked, book.batches, run))
 
 
 def period_close(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,12 +111,12 @@ def period_close(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         lambda: materialize(periods.periods_of(book.journals).distinct()),
         lambda: book.batches,
-        lambda: draft_register(warehouse, book.base_ledger.select(BOOKED)).publish(),
+        lambda: register_periods(warehouse, book.base_ledger.select(BOOKED)),
     )
     close_periods(warehouse, batches)
-    register = draft_register(warehouse, adjusted_periods).publish().read()
+    register_periods(warehouse, adjusted_periods)
     report_status(warehouse)
-    return register.select("posting_period", "status", "closed_on")
+    return warehouse.period_register.read().select("posting_period", "status", "closed_on")
 
 
 def period_status(spark: SparkSession, folder: str) -> DataFrame:

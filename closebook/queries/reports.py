@@ -8,7 +8,6 @@ from closebook.jobs import finance, late_claims, products
 from closebook.jobs.views import register_report_views
 from closebook.operators.layout import constant_rows
 from closebook.plans import claims, policies, reports
-from closebook.plans.batches import close_terms
 from closebook.plans.book import Book
 from closebook.plans.entities import CLAIM, LATE_CLAIM, PARTY, POLICY
 from closebook.plans.ledger import BOOKED, RESTATED
@@ -57,10 +56,10 @@ def late_arrival_summary(spark: SparkSession, folder: str) -> DataFrame:
 def reporting_views_run(spark: SparkSession, folder: str) -> DataFrame:
     """Register the report views once, and count each one's rows before and after the late batches."""
     book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()
-    sound, closes, *_ = together(
+    sound, batches, *_ = together(
         spark,
         lambda: materialize(book.clean(LATE_CLAIM)),
-        lambda: close_terms(book.batches),
+        lambda: book.batches,
         lambda: warehouse.fact_policy.replace(run.stamp(book.fact_policy)),
         lambda: products.publish_claims_book(warehouse, book.fact_claim, run),
         lambda: finance.publish_ledger(warehouse, book.base_ledger, run),
@@ -71,11 +70,11 @@ def reporting_views_run(spark: SparkSession, folder: str) -> DataFrame:
         return for_each(spark, views, lambda view: spark.table(view).count())
 
     before = count_views()
-    if closes:
+    if batches:
         together(
             spark,
-            lambda: late_claims.refresh_claims_book(warehouse, sound, book.clean(PARTY), list(closes), run),
-            lambda: finance.post_journals(warehouse, sound, closes, run),
+            lambda: late_claims.refresh_claims_book(warehouse, sound, book.clean(PARTY), book.batch_ids, run),
+            lambda: finance.post_journals(warehouse, sound, batches, run),
         )
     layout = {"view_name": "string", "rows_before": "bigint", "rows_after": "bigint"}
     counts = zip(views, before, count_views(), strict=True)

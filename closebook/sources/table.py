@@ -136,7 +136,7 @@ class Snapshot:
         if self.table.key is None or not any(self.parts.values()):
             return self._scan([self.base, *self.parts.values()], self.columns)
         changes = self._scan(self.parts.values(), {**self.columns, **_CHANGE_COLUMNS})
-        return upsert(self.read_base(), changes, self.table.key, _PART)
+        return upsert(self.read_base(), changes, self.table.key, _PART if len(self.parts) > 1 else None)
 
     def read_base(self) -> DataFrame:
         """The rows of the base alone."""

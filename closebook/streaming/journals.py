@@ -7,6 +7,7 @@ A warehouse takes its late claims either from this stream or from the batch job,
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -54,7 +55,7 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
             held_back = run.stamp(judged.withColumn(REMOVED, F.expr(PASSED)))
             together(
                 warehouse.spark,
-                lambda: _post(warehouse, judged, terms, increment, run),
+                lambda: _post(warehouse, judged, replace(terms, increment=increment), run),
                 lambda: warehouse.quarantine(CLAIM.extract).put(held_back, [increment]),
             )
 
@@ -63,17 +64,17 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
 
 def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:
     """Close periods for the booking dates beyond the latest so far, and return the latest batch, if any."""
-    closings = recorded_closings(warehouse)
-    latest = closings[-1].batch if closings else None
+    latest = max((closing.batch for closing in recorded_closings(warehouse)), default=None)
     later = [batch for batch in batches_in(rows) if latest is None or batch.booking_date > latest.booking_date]
-    return close_periods(warehouse, later)[-1].batch if later else latest
+    if later:
+        close_periods(warehouse, later)
+    return max(later, default=latest)
 
 
-def _post(warehouse: Warehouse, judged: DataFrame, terms: Batch, increment: str, run: Run) -> None:
-    batch_id = f"{terms.id}_{increment}"
+def _post(warehouse: Warehouse, judged: DataFrame, batch: Batch, run: Run) -> None:
     targets = _targets(passing(judged), journals.claim_lines(warehouse.gl_detail.read(), judged))
-    with staged(targets.withColumns({"batch_id": F.lit(batch_id), "booking_date": F.lit(terms.booking_date)})) as due:
-        post_journals(warehouse, due, {batch_id: terms.closed_through}, run)
+    with staged(targets.withColumns({"batch_id": F.lit(batch.id), "booking_date": F.lit(batch.booking_date)})) as due:
+        post_journals(warehouse, due, [batch], run)
 
 
 def _targets(sound: DataFrame, booked_lines: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from typing import NamedTuple
 
 import pytest
 
-from closebook.functions.sql import recode
 from closebook.operators.layout import union_all
-from closebook.plans.batches import Batch, close_terms
+from closebook.plans.batches import Batch, closed_through
 from closebook.plans.book import Book
 from closebook.plans.entities import LATE_CLAIM
 from closebook.plans.journals import adjustment_journals, claim_lines
@@ -98,8 +97,8 @@ def histories(tmp_path_factory):
 @pytest.mark.parametrize("close_lag", [1, 4])
 def test_a_backlog_in_one_pass_equals_booking_by_hand(spark, histories, close_lag):
     folder, base, late = histories
-    book, closes = Book(spark, folder), close_terms(Batch.on(day, close_lag) for day in BOOKING_DATES)
-    journals = adjustment_journals(book.clean(LATE_CLAIM), book.revised_claim_lines, recode("batch_id", closes))
+    book, closes = Book(spark, folder), closed_through(Batch.on(day, close_lag) for day in BOOKING_DATES)
+    journals = adjustment_journals(book.clean(LATE_CLAIM), book.revised_claim_lines, closes)
     assert bag(journals, *Line._fields) == book_by_hand(base, late, close_lag)
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import shutil
 from collections import Counter
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from closebook.errors import BatchRefused, ClosedPeriodMoved, GateFailed, MissingTables
 from closebook.jobs import finance, late_claims
 from closebook.jobs.late_claims import compact_tables, rebook_landed_batches, run_late_batch, run_late_batches
+from closebook.jobs.periods import close_periods
 from closebook.operators.merge import update_where
 from closebook.plans import journals, ledger
 from closebook.plans.batches import Batch
@@ -142,6 +144,20 @@ def test_a_run_with_many_stops_ends_like_an_undisturbed_one(loaded, late_rows, u
     assert content(loaded) == undisturbed_content
 
 
+def test_a_stopped_backlog_does_not_close_a_month_whose_journals_are_still_due(loaded, late_rows, monkeypatch):
+    monkeypatch.setattr(finance, "draft_journals", Mock(side_effect=ConnectionError))
+    with pytest.raises(ConnectionError):
+        run_late_batches(loaded, late_rows, BATCHES, Run.start())
+    statuses = dict(loaded.period_register.read().select("posting_period", "status").collect())
+    assert statuses == {"2025-11": "CLOSED", "2025-12": "CLOSED", "2026-01": "OPEN"}
+
+
+def test_an_abandoned_batch_cannot_be_booked_once_its_month_has_been_closed(loaded, late_rows):
+    close_periods(loaded, BATCHES)
+    with pytest.raises(BatchRefused, match=f"{FIRST} cannot be booked after {SECOND}"):
+        run_late_batch(loaded, late_rows, JANUARY)
+
+
 def test_a_rebuilt_ledger_gets_its_journals_back_from_the_landed_batches(booked, undisturbed_content):
     finance.publish_ledger(booked, finance.ledger_as_of(booked, 0), Run.start())
     assert booked.gl_detail.read().count() == 5

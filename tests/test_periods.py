@@ -9,7 +9,7 @@ import pytest
 
 from closebook.errors import BatchRefused, ClosedPeriodMoved
 from closebook.jobs.finance import check_closed_periods
-from closebook.jobs.periods import close_periods, draft_register
+from closebook.jobs.periods import close_periods, recorded_closings, register_periods
 from closebook.plans.batches import Batch
 from closebook.run import Run
 from tests.extracts import APRIL, FEBRUARY, JANUARY
@@ -18,7 +18,8 @@ from tests.support import bag, frame
 
 def register(warehouse, *months):
     periods = frame(warehouse.spark, "posting_period string", [(month,) for month in months])
-    return draft_register(warehouse, periods).publish().read()
+    register_periods(warehouse, periods)
+    return warehouse.period_register.read()
 
 
 def test_the_close_lag_counts_back_over_the_turn_of_the_year():
@@ -53,7 +54,8 @@ def test_closing_is_one_way(warehouse):
 
     with pytest.raises(BatchRefused, match="2026-01 is closed"):
         close_periods(warehouse, [Batch.on(date(2026, 1, 31))])
-    assert close_periods(warehouse, [Batch(APRIL, "2020-01")])[-1].batch.closed_through == "2026-01"
+    close_periods(warehouse, [Batch(APRIL, "2020-01")])
+    assert recorded_closings(warehouse)[-1].batch.closed_through == "2026-01"
 
 
 def test_changes_that_cancel_out_in_the_total_are_a_breach(spark, warehouse):
@@ -63,10 +65,11 @@ def test_changes_that_cancel_out_in_the_total_are_a_breach(spark, warehouse):
         rows = [("5000", None, region, "2025-11", Decimal(amount), 1) for region, amount in by_region.items()]
         return frame(spark, layout, rows)
 
+    batch = Batch(JANUARY, "2025-11")
     warehouse.trial_balance.replace(balances(north=10, south=20, east=1, gone=0))
-    moved = warehouse.trial_balance.snapshot().with_parts(balances(north=20, south=10, east=1, new=0), ["batch"])
+    moved = warehouse.trial_balance.snapshot().with_parts(balances(north=20, south=10, east=1, new=0), [batch.id])
     with pytest.raises(ClosedPeriodMoved, match="changes 4 balance"):
-        check_closed_periods(warehouse, moved, {"batch": "2025-11"}, Run.start())
+        check_closed_periods(warehouse, moved, [batch], Run.start())
     logged = bag(warehouse.closed_period_log.read(), "balances_before", "balances_after", "total_before", "total_after")
     assert logged == {(4, 4, 31, 31): 1}
-    check_closed_periods(warehouse, moved, {"batch": "2025-10"}, Run.start())
+    check_closed_periods(warehouse, moved, [Batch(JANUARY, "2025-10")], Run.start())

@@ -18,6 +18,7 @@ from closebook.operators.rules import (
     rule_results,
 )
 from closebook.plans.conform import tally_entities
+from closebook.sources.scratch import materialize
 from tests.support import bag, frame
 
 RULES = (not_null("id"), in_set("colour", ["red"], "R1"), in_range("size", 0, 9, "R10"))
@@ -66,6 +67,15 @@ def test_results_count_each_rule_apart_and_cover_empty_entities(judged):
     )
 
 
+def test_copies_without_id_do_not_meet_in_one_task(shuffling):
+    shuffling.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    copies = shuffling.range(0, 40_000, numPartitions=40).selectExpr("CAST(NULL AS string) AS id", "'P1' AS parent_id")
+    parents = {"parent": frame(shuffling, "parent_id string", [("P1",)])}
+    judged = apply_rules(materialize(copies), [references("parent_id", "parent")], parents, key="id")
+    per_task = bag(passing(judged), "spark_partition_id()")
+    assert per_task.total() == 40_000 and max(per_task.values()) < 15_000
+
+
 def test_a_rule_id_cannot_contain_the_list_separator():
     with pytest.raises(ValueError, match="commas"):
         not_null("id", "a,b")

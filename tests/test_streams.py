@@ -131,7 +131,8 @@ def test_journals_net_to_what_the_last_passing_batch_requires(warehouse, feed, r
 
 
 def test_a_straggler_is_booked_in_the_open_month_and_reversed_if_a_failing_version_overtakes_it(loaded, feed):
-    deliver(feed, LATE_CLAIM, [claim("CLM2", 30.0, 0.0, booking_date=FEBRUARY), claim("CLM1", 140.0, booking_date=JANUARY)])
+    unchanged = claim("CLM2", 30.0, 0.0, booking_date=FEBRUARY)
+    deliver(feed, LATE_CLAIM, [unchanged, claim("CLM1", 140.0, booking_date=JANUARY)])
     deliver(feed, LATE_CLAIM, [claim("CLM1", incurred_amount=-1.0, extract_ts="2027", booking_date=JANUARY)])
     start_late_journals(loaded, feed, stored_parents(loaded, LATE_CLAIM), Run.start()).awaitTermination()
     posted = bag(loaded.late_arrival_log.read(), "claim_id", "posting_period", "adjustment")
