@@ -122,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(late)
     option("extracts", help="the folder that holds raw_claim_late.parquet")
-    option("--booking-date", type=date.fromisoformat, default=date.today(), help="yyyy-MM-dd; today by default")
+    option("--booking-date", type=date.fromisoformat, required=True, help="yyyy-MM-dd; a close cannot be undone")
     option("--close-through", help="yyyy-MM; the month before the booking date by default")
 
     option = add(backlog)

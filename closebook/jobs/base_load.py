@@ -10,10 +10,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from closebook.jobs import finance, governance, ingest, products, quality
-from closebook.jobs.quality import Tables
 from closebook.jobs.semantic import SemanticSettings, run_semantic_checks
 from closebook.jobs.views import register_report_views
-from closebook.plans import claims, ledger, policies, reports, underwriting
+from closebook.plans import claims, conform, ledger, policies, reports, underwriting
+from closebook.plans.conform import Tables
 from closebook.plans.entities import (
     BASE_ENTITIES,
     BILLING,
@@ -77,7 +77,7 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
         lambda: _policy_book(warehouse, clean, run),
         lambda: _underwriting(warehouse, clean, run),
         lambda: _master_data(warehouse, clean, run),
-        lambda: quality.log_base_results(warehouse, judged, run),
+        lambda: quality.log_base_results(warehouse, conform.tally_entities(judged), entities, run),
         lambda: run_semantic_checks(warehouse, clean.get, settings.semantic, run),
     )
     register_report_views(warehouse)

@@ -83,14 +83,20 @@ def ledger_history(warehouse: Warehouse) -> DataFrame:
 def post_journals(
     warehouse: Warehouse, late_claims: DataFrame, batches: Sequence[Batch], run: Run, progress: Progress | None = None
 ) -> None:
-    """Post the differences that batches of clean claims cause to ledger, log, trial balances and register.
+    """Post the differences that batches of clean claims cause to ledger, log, trial balances and register."""
+    publish_journals(warehouse, draft_journals(warehouse, late_claims, batches, run), batches, run, progress)
 
-    All these tables are first written as drafts and checked; if a closed balance would move, none is
-    published. After a stop between two tables, a rerun completes the others from the journals in the
-    ledger. The closes between the batches take effect only once the months that they close are booked.
+
+def publish_journals(
+    warehouse: Warehouse, lines: Snapshot, batches: Sequence[Batch], run: Run, progress: Progress | None = None
+) -> None:
+    """Publish a ledger that holds the journals of ``batches``, together with the tables that derive from them.
+
+    These are first written as drafts and checked; if a closed balance would move, nothing is published.
+    After a stop between two tables, pass the stored ledger to complete the others. The closes between
+    the batches take effect only once the months that they close are booked.
     """
     batch_ids = [batch.id for batch in batches]
-    lines = draft_journals(warehouse, late_claims, batches, run)
     posted = lines.read_parts(batch_ids)
 
     def checked_booked_balances() -> Snapshot:

@@ -20,9 +20,10 @@ from closebook.functions.sql import literal, sql
 from closebook.jobs import finance, ingest
 from closebook.jobs.periods import close_periods, recorded_closings, with_batches
 from closebook.operators.joins import restrict
+from closebook.operators.layout import with_defaults
 from closebook.operators.rules import PASSED, failing, rule_results
 from closebook.plans import claims, conform
-from closebook.plans.batches import BASE_LOAD, BATCH_ID, Batch, of_batches
+from closebook.plans.batches import BASE_LOAD, BATCH_ID, LATE, Batch, of_batches
 from closebook.plans.entities import CLAIM, LATE_CLAIM, POLICY
 from closebook.plans.ledger import AUDIT_DEFAULTS
 from closebook.run import Run
@@ -42,10 +43,10 @@ def run_late_batch(
 ) -> None:
     """Book claim rows as the batch of one day. By default it closes the months before its own.
 
-    If the rows have a ``booking_date`` of their own, those of that day are the batch.
+    Rows that carry another ``booking_date`` belong to that day's batch and are left for it.
     """
     batch = Batch(booking_date, closed_through) if closed_through else Batch.on(booking_date)
-    dated = rows if "booking_date" in rows.columns else rows.withColumn("booking_date", F.lit(booking_date))
+    dated = with_defaults(rows, {"booking_date": literal(booking_date)})
     run_late_batches(warehouse, dated, [batch], run or Run.start())
 
 
@@ -57,7 +58,7 @@ def run_late_batches(
     A batch that every table already holds is passed over.
     """
     _prepare(warehouse, run)
-    pending = _incomplete(warehouse, [batch.id for batch in batches])
+    pending = _missing_from(_booked_tables(warehouse), [batch.id for batch in batches])
     if not pending:
         logger.info("run %s has nothing to book", run.id)
         return
@@ -74,38 +75,39 @@ def rebook_landed_batches(warehouse: Warehouse, run: Run) -> None:
     """After a new base load, book the earlier batches again from their landed files and recorded terms."""
     late, logged = LATE_CLAIM.extract, list(warehouse.late_arrival_log.snapshot().parts)
     batches = [closing.batch for closing in recorded_closings(warehouse) if closing.batch.id in logged]
+    if len(batches) < len(logged):
+        logger.warning("%d posting(s) came from a stream and are not booked again", len(logged) - len(batches))
     run_late_batches(warehouse, warehouse.landing.read_batches(late.name, late.schema, logged), batches, run)
 
 
 def compact_tables(warehouse: Warehouse) -> None:
     """Fold the booked batches into the tables that they revise. The ledger keeps all its versions."""
-    _refuse_unfinished(warehouse, _started(warehouse))
+    _refuse_unfinished(_unfinished(warehouse))
     for_each(warehouse.spark, [table for table in _booked_tables(warehouse) if table.key], Table.compact)
 
 
-def _booked_tables(warehouse: Warehouse) -> list[Table]:
-    """The tables of the book that every batch must reach."""
-    return [
-        warehouse.clean(CLAIM.extract),
-        warehouse.quarantine(CLAIM.extract),
-        warehouse.fact_claim,
-        warehouse.fraud_triage,
-        warehouse.gl_detail,
-        warehouse.late_arrival_log,
-        warehouse.trial_balance,
-        warehouse.trial_balance_by_origin,
-    ]
+def _fed_by_claims(warehouse: Warehouse) -> list[Table]:
+    clean, quarantine = warehouse.clean(CLAIM.extract), warehouse.quarantine(CLAIM.extract)
+    return [clean, quarantine, warehouse.fact_claim, warehouse.fraud_triage, warehouse.gl_detail, warehouse.quality_log]
 
 
-def _started(warehouse: Warehouse) -> set[str]:
-    return {batch_id for table in _booked_tables(warehouse) for batch_id in table.snapshot().parts}
+def _booked_tables(warehouse: Warehouse) -> list[Table]:
+    """The tables that every batch must reach."""
+    fed_by_journals = [warehouse.late_arrival_log, warehouse.trial_balance, warehouse.trial_balance_by_origin]
+    return [*_fed_by_claims(warehouse), *fed_by_journals]
 
 
-def _incomplete(warehouse: Warehouse, batch_ids: Collection[str]) -> set[str]:
-    tables = [*_booked_tables(warehouse), warehouse.quality_log]
+def _missing_from(tables: Sequence[Table], batch_ids: Collection[str]) -> set[str]:
     return {batch_id for table in tables for batch_id in table.snapshot().lacking(batch_ids)}
 
 
+def _unfinished(warehouse: Warehouse) -> set[str]:
+    """The batches that have reached some of their tables but not all."""
+    stored = [table.snapshot() for table in _booked_tables(warehouse)]
+    started = {name for snapshot in stored for name in snapshot.parts if name.endswith(LATE)}
+    return {batch_id for snapshot in stored for batch_id in snapshot.lacking(started)}
+
+
 def _prepare(warehouse: Warehouse, run: Run) -> None:
     """Refuse to start without the base tables, and upgrade a ledger of the old layout."""
     require(
@@ -131,19 +133,22 @@ def _check_order(warehouse: Warehouse, pending: set[str], latest_close: str) ->
         latest = max([*ledger.parts, latest_close if batch_id in never_booked else ""])
         if batch_id < latest:
             raise BatchRefused(f"{batch_id} cannot be booked after {latest}")
-    _refuse_unfinished(warehouse, {batch_id for batch_id in _started(warehouse) - pending if batch_id < max(pending)})
+    _refuse_unfinished([batch_id for batch_id in _unfinished(warehouse) - pending if batch_id < max(pending)])
 
 
-def _refuse_unfinished(warehouse: Warehouse, batch_ids: Collection[str]) -> None:
-    unfinished = sorted(_incomplete(warehouse, batch_ids))
-    if unfinished:
-        raise BatchRefused(f"submit {', '.join(unfinished)} again first: not all tables have received it")
+def _refuse_unfinished(batch_ids: Collection[str]) -> None:
+    if batch_ids:
+        raise BatchRefused(f"submit {', '.join(sorted(batch_ids))} again first: not all tables have received it")
 
 
 def _absorb(
     warehouse: Warehouse, rows: DataFrame, batches: Sequence[Batch], run: Run, progress: finance.Progress | None
 ) -> None:
     batch_ids = [batch.id for batch in batches]
+    if not _missing_from(_fed_by_claims(warehouse), batch_ids):
+        finance.publish_journals(warehouse, warehouse.gl_detail.snapshot(), batches, run, progress)
+        return
+
     close_periods(warehouse, batches[:1])
     raw = append_raw(warehouse, rows, batch_ids, run)
     policies = restrict(warehouse.clean(POLICY.extract).read().where(PASSED), raw, "policy_id")
@@ -172,7 +177,7 @@ def append_raw(warehouse: Warehouse, rows: DataFrame, batch_ids: Sequence[str],
 
 def log_rule_results(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str], run: Run) -> None:
     """Append each batch's rule results to the quality log."""
-    tallies = conform.tally_entities({CLAIM.name: judged}, "batch_id")
+    tallies = conform.tally_entities({CLAIM: judged}, "batch_id")
     _add_new(warehouse.quality_log, rule_results(tallies, {CLAIM.name: CLAIM.rules}, by=["batch_id"]), batch_ids, run)
 
 

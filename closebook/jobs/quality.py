@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from closebook.operators.rules import PASSED, rule_results
 from closebook.plans import conform
 from closebook.plans.batches import as_base_load
+from closebook.plans.conform import Tables
 from closebook.plans.entities import Entity
 from closebook.run import Run
 from closebook.session import for_each
+from closebook.sources.scratch import materialize
 from closebook.sources.table import replace_routed
 from closebook.sources.warehouse import Warehouse
 
-Tables = Mapping[Entity, DataFrame]
-
 
 def conform_entities(warehouse: Warehouse, raw: Tables, run: Run, *, quarantine: bool = True) -> DataFrame:
     """Publish the clean tables, log the rule results, and return what became of each entity's rows."""
     judged = publish_clean_tables(warehouse, raw, run, quarantine=quarantine)
-    log_base_results(warehouse, judged, run)
-    return conform.summary(_by_name(raw), conform.tally_entities(_by_name(judged)))
+    tallies = materialize(conform.tally_entities(judged))
+    log_base_results(warehouse, tallies, raw, run)
+    return conform.summary(raw, tallies)
 
 
 def publish_clean_tables(warehouse: Warehouse, raw: Tables, run: Run, *, quarantine: bool = True) -> Tables:
@@ -61,12 +62,7 @@ def _lanes(entities: Collection[Entity]) -> list[Sequence[Entity]]:
     return [linked, *([entity] for entity in entities if entity not in linked)]
 
 
-def log_base_results(warehouse: Warehouse, judged: Tables, run: Run) -> DataFrame:
-    """Append one row per rule of the base load to the quality log, and return those rows."""
-    tallies = conform.tally_entities(_by_name(judged))
-    results = rule_results(tallies, {entity.name: entity.rules for entity in judged})
+def log_base_results(warehouse: Warehouse, tallies: DataFrame, entities: Collection[Entity], run: Run) -> DataFrame:
+    """Append one row per rule of the entities to the quality log, and return those rows."""
+    results = rule_results(tallies, {entity.name: entity.rules for entity in entities})
     return warehouse.quality_log.put(run.stamp(as_base_load(results)), [run.id])
-
-
-def _by_name(tables: Tables) -> dict[str, DataFrame]:
-    return {entity.name: rows for entity, rows in tables.items()}

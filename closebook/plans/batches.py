@@ -17,7 +17,10 @@ from closebook.functions.sql import one_of, recode
 BASE_LOAD = "BASE"
 """The batch id of everything that the base load stores."""
 
-BATCH_ID = "concat(replace(string(booking_date), '-', ''), '_LATE')"
+LATE = "_LATE"
+"""What follows the booking date in the id of a late batch."""
+
+BATCH_ID = f"concat(replace(string(booking_date), '-', ''), '{LATE}')"
 """SQL for the id of the batch that a late row belongs to."""
 
 PRIOR_MONTH = period_of("add_months(booking_date, -1)")
@@ -51,7 +54,7 @@ class Batch:
     def id(self) -> str:
         """``yyyyMMdd_LATE``, followed by any increment, so that ids sort in booking order."""
         day = self.booking_date.isoformat().replace("-", "")
-        return f"{day}_LATE_{self.increment}" if self.increment else f"{day}_LATE"
+        return f"{day}{LATE}_{self.increment}" if self.increment else f"{day}{LATE}"
 
     @property
     def period(self) -> str:

@@ -14,6 +14,9 @@ from closebook.operators.rules import FAILED, PASSED, apply_rules, passing, tall
 from closebook.operators.versions import first_per_key, without_key
 from closebook.plans.entities import Entity
 
+Tables = Mapping[Entity, DataFrame]
+"""The rows of several entities at one stage."""
+
 Parents = Mapping[str, DataFrame]
 """Clean rows by entity name, against which references are checked."""
 
@@ -54,16 +57,16 @@ def clean(entity: Entity, raw: DataFrame, parents: Parents) -> DataFrame:
     return passing(judge_each(entity, newest(entity, raw), parents, raw))
 
 
-def tally_entities(judged: Mapping[str, DataFrame], *by: str) -> DataFrame:
-    """Tally the verdicts of one or more entities, given by name, in one aggregation."""
+def tally_entities(judged: Tables, *by: str) -> DataFrame:
+    """Tally the verdicts of one or more entities in one aggregation."""
     return tally(_stacked(judged, *by, "failed_rules", "dq_status"), ["entity", *by])
 
 
-def _stacked(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    return union_all(rows.selectExpr(f"{literal(name)} AS entity", *columns) for name, rows in tables.items())
+def _stacked(tables: Tables, *columns: str) -> DataFrame:
+    return union_all(rows.selectExpr(f"{literal(entity.name)} AS entity", *columns) for entity, rows in tables.items())
 
 
-def summary(raw: Mapping[str, DataFrame], tallies: DataFrame) -> DataFrame:
+def summary(raw: Tables, tallies: DataFrame) -> DataFrame:
     """Account for every raw row of each entity, even an empty one, as superseded, quarantined or clean."""
     declared = constant_rows(tallies.sparkSession, [{"entity": name} for name in raw], "entity string")
     sizes = _stacked(raw).groupBy("entity").agg(F.count("*").alias("delivered"))
@@ -79,7 +82,7 @@ def summary(raw: Mapping[str, DataFrame], tallies: DataFrame) -> DataFrame:
     )
 
 
-def held_back(quarantines: Mapping[Entity, DataFrame]) -> DataFrame:
+def held_back(quarantines: Tables) -> DataFrame:
     """One list of the quarantined rows of several entities, with the rules that they break."""
     shown = ("source_system", "extract_ts", "failed_rules")
     return union_all(

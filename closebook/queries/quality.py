@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.sql import literal
 from closebook.jobs import late_claims
 from closebook.jobs.quality import conform_entities, log_base_results, publish_clean_tables
+from closebook.operators.layout import union_all
 from closebook.plans import audits, conform
 from closebook.plans.batches import BASE_LOAD
 from closebook.plans.book import Book
@@ -97,8 +98,10 @@ def quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_results(spark: SparkSession, folder: str) -> DataFrame:
     """Log, for every rule of every entity, how many rows were judged and how many broke it."""
     book = Book(spark, folder)
-    judged = {entity: book.judged(entity) for entity in BASE_ENTITIES}
-    return unstamped(log_base_results(Warehouse.temporary(spark), judged, Run.start())).drop("batch_id", "description")
+    # In one shared stage, Spark would give the join of a large entity as few tasks as a small entity gets.
+    tallies = union_all(conform.tally_entities({entity: book.judged(entity)}) for entity in BASE_ENTITIES)
+    logged = log_base_results(Warehouse.temporary(spark), tallies, BASE_ENTITIES, Run.start())
+    return unstamped(logged).drop("batch_id", "description")
 
 
 def quality_claim_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +117,7 @@ def quality_run_history(spark: SparkSession, folder: str) -> DataFrame:
         spark,
         lambda: book.judged(LATE_CLAIM),
         lambda: book.batch_ids,
-        lambda: log_base_results(warehouse, {CLAIM: book.judged(CLAIM)}, run),
+        lambda: log_base_results(warehouse, conform.tally_entities({CLAIM: book.judged(CLAIM)}), [CLAIM], run),
     )
     late_claims.log_rule_results(warehouse, late_rows, batch_ids, run)
     latest = [BASE_LOAD, *batch_ids][-1]

@@ -15,8 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A write splits into a few folders at most (source, verdict or batch), so it need not sort by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # The large writes split into two or three folders, by verdict or source, and need not sort for that.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A full load generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +46,15 @@ class Files:
         if not self._system.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Delete a folder that the caller has just made, with its content."""
-        self._system.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder below ``parent``, and remove just that one after the block."""
+        folder = f"{parent}/closebook-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -18,11 +18,16 @@ _local_folders_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Name a fresh folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """Name a fresh folder that every executor can reach."""
+    return f"{_shared_folder(spark)}/closebook-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return f"{(shared or _local_folder()).rstrip('/')}/closebook-{uuid.uuid4().hex}"
+    return (shared or _local_folder()).rstrip("/")
 
 
 def _local_folder() -> str:
@@ -41,12 +46,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the steps inside the block, and then remove that copy again."""
-    folder = scratch_folder(rows.sparkSession)
-    copy = _written(rows, folder)
-    try:
-        yield copy
-    finally:
-        Files(rows.sparkSession, folder).remove(folder)
+    shared = _shared_folder(rows.sparkSession)
+    with Files(rows.sparkSession, shared).temporary_folder(shared) as folder:
+        yield _written(rows, f"{folder}/rows")
 
 
 def _written(rows: DataFrame, new_folder: str) -> DataFrame:

@@ -91,5 +91,5 @@ def start_monitor(
         results = rule_results(tallies, {entity.name: entity.rules}, by=["extract_month"])
         rates.replace(run.stamp(results.select(*_RATES)))
 
-    running = conform.tally_entities({entity.name: monthly}, "extract_month")
+    running = conform.tally_entities({entity: monthly}, "extract_month")
     return consume(warehouse, f"monitor_{entity.name}", feed, running, publish, output_mode="complete")
