@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from decimal import Decimal
 from string import Template
 
 from pyspark.sql import DataFrame
@@ -29,7 +30,9 @@ def literal(value: object) -> str:
         return f"TIMESTAMP'{value.isoformat()}'"
     if isinstance(value, date):
         return f"DATE'{value.isoformat()}'"
-    return str(value)
+    if isinstance(value, int | float | Decimal):
+        return str(value)
+    raise TypeError(f"a {type(value).__name__} has no SQL literal")
 
 
 def one_of(column: str, values: Iterable[object]) -> str:

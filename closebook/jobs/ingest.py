@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.conversions import CONTROL_TOTAL, control_amount
+from closebook.functions.conversions import control_amount, money
 from closebook.functions.sql import literal
 from closebook.operators import balance
 from closebook.operators.layout import constant_rows, union_all
@@ -22,6 +22,8 @@ from closebook.sources.warehouse import Warehouse
 LOAD_KEY = ("entity", "batch_id")
 """The columns that identify a load in the audit and exception logs."""
 
+_MEASURED_BY = (*LOAD_KEY, "control_column")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -75,25 +77,44 @@ def audit(loads: Sequence[Load], tolerance: Decimal = Decimal(0)) -> DataFrame:
     """Grade every batch of every load by comparing its landed files with what was stored."""
 
     def measured(extract: Extract, rows: DataFrame, *lineage: str) -> DataFrame:
-        column = extract.control_column
         return rows.selectExpr(
             f"{literal(extract.name)} AS entity",
             "batch_id",
-            f"string({literal(column)}) AS control_column",
-            f"CAST({control_amount(column) if column else 'NULL'} AS {CONTROL_TOTAL}) AS control_amount",
+            f"string({literal(extract.control_column)}) AS control_column",
+            f"double({extract.control_column or 'NULL'}) AS control_amount",
             *lineage,
         )
 
-    by = [*LOAD_KEY, "control_column"]
-    expected = [
+    exact = {"control_amount": F.expr(control_amount("control_amount"))}
+    source = union_all(measured(load.extract, load.landed, "source_system", "source_file") for load in loads)
+    target = union_all(measured(load.extract, load.stored) for load in loads)
+    announced = [
         {"entity": load.extract.name, "batch_id": batch_id, "control_column": load.extract.control_column}
         for load in loads
         for batch_id in load.batch_ids
     ]
-    source = union_all(measured(load.extract, load.landed, "source_system", "source_file") for load in loads)
-    target = union_all(measured(load.extract, load.stored) for load in loads)
-    announced = constant_rows(source.sparkSession, expected, dict.fromkeys(by, "string"))
-    return balance.grade(balance.reconcile(source, target, by, announced), tolerance)
+    expected = constant_rows(source.sparkSession, announced, dict.fromkeys(_MEASURED_BY, "string"))
+    reconciled = balance.reconcile(source.withColumns(exact), target.withColumns(exact), _MEASURED_BY, expected)
+    return balance.grade(reconciled, tolerance)
+
+
+def audit_copy(warehouse: Warehouse, extract: Extract, landed: DataFrame, copy: DataFrame, run: Run) -> None:
+    """Balance a copy of an extract that was loaded elsewhere, to the cent, under the audit log and its gate.
+
+    Each day of extraction counts as a load, which narrows down where the copy went wrong.
+    """
+
+    def daily(rows: DataFrame, *lineage: str) -> DataFrame:
+        return rows.selectExpr(
+            f"{literal(extract.name)} AS entity",
+            "left(extract_ts, 10) AS batch_id",
+            f"{literal(extract.control_column)} AS control_column",
+            f"{money(extract.control_column)} AS control_amount",
+            *lineage,
+        )
+
+    reconciled = balance.reconcile(daily(landed, "source_system", "source_file"), daily(copy), _MEASURED_BY)
+    log_and_gate(warehouse, balance.grade(reconciled), [run.id], run)
 
 
 def log_and_gate(warehouse: Warehouse, graded: DataFrame, parts: Sequence[str], run: Run) -> None:

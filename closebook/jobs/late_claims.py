@@ -8,22 +8,29 @@ the large stored tables are scanned once per pass, not once per batch, and never
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.errors import BatchRefused
-from closebook.functions.sql import literal, sql
+from closebook.functions.sql import literal
 from closebook.jobs import finance, ingest
+from closebook.jobs.batch_status import (
+    batch_tables,
+    check_order,
+    fed_by_claims,
+    missing_from,
+    refuse_unfinished,
+    unfinished,
+)
 from closebook.jobs.periods import close_periods, recorded_closings, with_batches
 from closebook.operators.joins import restrict
 from closebook.operators.layout import with_defaults
 from closebook.operators.rules import PASSED, failing, rule_results
 from closebook.plans import claims, conform
-from closebook.plans.batches import BASE_LOAD, BATCH_ID, LATE, Batch, of_batches
+from closebook.plans.batches import BATCH_ID, Batch, of_batches
 from closebook.plans.entities import CLAIM, LATE_CLAIM, POLICY
 from closebook.plans.ledger import AUDIT_DEFAULTS
 from closebook.run import Run
@@ -58,14 +65,14 @@ def run_late_batches(
     A batch that every table already holds is passed over.
     """
     _prepare(warehouse, run)
-    pending = _missing_from(_booked_tables(warehouse), [batch.id for batch in batches])
+    pending = missing_from(batch_tables(warehouse), [batch.id for batch in batches])
     if not pending:
         logger.info("run %s has nothing to book", run.id)
         return
 
     recorded = recorded_closings(warehouse)
     accepted = [closing.batch for closing in with_batches(recorded, batches) if closing.batch.id in pending]
-    _check_order(warehouse, pending, latest_close=recorded[-1].batch.id if recorded else "")
+    check_order(warehouse, pending, recorded)
     for some in batched(accepted, BATCHES_PER_PASS):
         _absorb(warehouse, rows, some, run, progress)
         logger.info("run %s booked %s", run.id, ", ".join(batch.id for batch in some))
@@ -82,30 +89,8 @@ def rebook_landed_batches(warehouse: Warehouse, run: Run) -> None:
 
 def compact_tables(warehouse: Warehouse) -> None:
     """Fold the booked batches into the tables that they revise. The ledger keeps all its versions."""
-    _refuse_unfinished(_unfinished(warehouse))
-    for_each(warehouse.spark, [table for table in _booked_tables(warehouse) if table.key], Table.compact)
-
-
-def _fed_by_claims(warehouse: Warehouse) -> list[Table]:
-    clean, quarantine = warehouse.clean(CLAIM.extract), warehouse.quarantine(CLAIM.extract)
-    return [clean, quarantine, warehouse.fact_claim, warehouse.fraud_triage, warehouse.gl_detail, warehouse.quality_log]
-
-
-def _booked_tables(warehouse: Warehouse) -> list[Table]:
-    """The tables that every batch must reach."""
-    fed_by_journals = [warehouse.late_arrival_log, warehouse.trial_balance, warehouse.trial_balance_by_origin]
-    return [*_fed_by_claims(warehouse), *fed_by_journals]
-
-
-def _missing_from(tables: Sequence[Table], batch_ids: Collection[str]) -> set[str]:
-    return {batch_id for table in tables for batch_id in table.snapshot().lacking(batch_ids)}
-
-
-def _unfinished(warehouse: Warehouse) -> set[str]:
-    """The batches that have reached some of their tables but not all."""
-    stored = [table.snapshot() for table in _booked_tables(warehouse)]
-    started = {name for snapshot in stored for name in snapshot.parts if name.endswith(LATE)}
-    return {batch_id for snapshot in stored for batch_id in snapshot.lacking(started)}
+    refuse_unfinished(unfinished(warehouse))
+    for_each(warehouse.spark, [table for table in batch_tables(warehouse) if table.key], Table.compact)
 
 
 def _prepare(warehouse: Warehouse, run: Run) -> None:
@@ -125,27 +110,12 @@ def _prepare(warehouse: Warehouse, run: Run) -> None:
         finance.upgrade_ledger(warehouse, run)
 
 
-def _check_order(warehouse: Warehouse, pending: set[str], latest_close: str) -> None:
-    """A batch must follow all posted journals and, unless it is being booked again, all closes."""
-    ledger = warehouse.gl_detail.snapshot()
-    never_booked = warehouse.late_arrival_log.snapshot().lacking(pending)
-    for batch_id in ledger.lacking(pending):
-        latest = max([*ledger.parts, latest_close if batch_id in never_booked else ""])
-        if batch_id < latest:
-            raise BatchRefused(f"{batch_id} cannot be booked after {latest}")
-    _refuse_unfinished([batch_id for batch_id in _unfinished(warehouse) - pending if batch_id < max(pending)])
-
-
-def _refuse_unfinished(batch_ids: Collection[str]) -> None:
-    if batch_ids:
-        raise BatchRefused(f"submit {', '.join(sorted(batch_ids))} again first: not all tables have received it")
-
-
 def _absorb(
     warehouse: Warehouse, rows: DataFrame, batches: Sequence[Batch], run: Run, progress: finance.Progress | None
 ) -> None:
+    """One pass. If a stopped one has stored claims and journals, only what derives from those is left to do."""
     batch_ids = [batch.id for batch in batches]
-    if not _missing_from(_fed_by_claims(warehouse), batch_ids):
+    if not missing_from(fed_by_claims(warehouse), batch_ids):
         finance.publish_journals(warehouse, warehouse.gl_detail.snapshot(), batches, run, progress)
         return
 
@@ -217,22 +187,3 @@ def _add_new(table: Table, rows: DataFrame, batch_ids: Sequence[str], run: Run)
     new = stored.lacking(batch_ids)
     if new or not stored.number:
         stored.with_parts(run.stamp(of_batches(rows, new)), new).publish()
-
-
-def batch_inventory(warehouse: Warehouse) -> DataFrame:
-    """What the raw table, quarantine, ledger and log hold of each late batch, to confirm that it is complete."""
-    return sql(
-        f"""WITH held AS (
-            SELECT batch_id, 'ledger' AS held_in, amount FROM $ledger
-            UNION ALL SELECT batch_id, 'raw', NULL FROM $raw
-            UNION ALL SELECT batch_id, 'quarantine', NULL FROM $quarantine
-            UNION ALL SELECT batch_id, 'log', NULL FROM $log)
-        SELECT batch_id, count_if(held_in = 'raw') AS raw_rows, count_if(held_in = 'quarantine') AS quarantined_rows,
-               count_if(held_in = 'ledger') AS ledger_lines, count_if(held_in = 'log') AS log_rows,
-               coalesce(sum(amount), 0) AS adjustment
-        FROM held WHERE batch_id <> {literal(BASE_LOAD)} GROUP BY batch_id""",
-        ledger=warehouse.gl_detail.read(),
-        raw=warehouse.raw(CLAIM.extract).read(),
-        quarantine=warehouse.quarantine(CLAIM.extract).read(),
-        log=warehouse.late_arrival_log.read(),
-    )

@@ -7,7 +7,8 @@ from string import Template
 
 from pyspark.sql import DataFrame
 
-from closebook.jobs import finance, governance, late_claims
+from closebook.jobs import finance, governance
+from closebook.jobs.batch_status import batch_inventory
 from closebook.plans import audits, conform, dashboard, ledger, periods, reports
 from closebook.plans.entities import ENTITIES, PARTY
 from closebook.plans.governance import READER_GROUPS
@@ -63,7 +64,7 @@ def audit_data(warehouse: Warehouse) -> dict[str, DataFrame]:
         "ledger_history": finance.ledger_history(warehouse),
         "source_trace": audits.source_trace(lines),
         "batch_effects": audits.batch_effects(ledger.trial_balance(lines, BOOKED, RESTATED, "batch_id")),
-        "batch_inventory": late_claims.batch_inventory(warehouse),
+        "batch_inventory": batch_inventory(warehouse),
         "journal_summary": audits.journal_summary(warehouse.late_arrival_log.read()),
         "period_status": periods.status_summary(warehouse.period_register.read()),
         "latest_rule_results": conform.latest_results(warehouse.quality_log.read()),

@@ -68,7 +68,7 @@ def _stacked(tables: Tables, *columns: str) -> DataFrame:
 
 def summary(raw: Tables, tallies: DataFrame) -> DataFrame:
     """Account for every raw row of each entity, even an empty one, as superseded, quarantined or clean."""
-    declared = constant_rows(tallies.sparkSession, [{"entity": name} for name in raw], "entity string")
+    declared = constant_rows(tallies.sparkSession, [{"entity": entity.name} for entity in raw], "entity string")
     sizes = _stacked(raw).groupBy("entity").agg(F.count("*").alias("delivered"))
     return sql(
         f"""SELECT entity, coalesce(sum(delivered), 0) AS raw_rows,

@@ -138,6 +138,12 @@ def account_periods(lines: DataFrame) -> DataFrame:
     )
 
 
+def entry_summary(lines: DataFrame) -> DataFrame:
+    """Lines and amounts by the audit columns, to confirm that an upgrade has left none of them unclassified."""
+    by_entry = lines.groupBy("entry_type", "late_arrival", BOOKED, RESTATED)
+    return by_entry.agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+
+
 def history(balances: DataFrame, batch_ids: Sequence[str]) -> DataFrame:
     """One row per ledger version: the base load, then each batch in order, even if it posted nothing.
 

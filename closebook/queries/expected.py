@@ -21,6 +21,7 @@ _SHORTHANDS = {
     "iso_day": r"IF(regexp_full_match({0}, '\d\d\d\d-\d\d-\d\d') AND {0} >= '0001', TRY_CAST({0} AS DATE), NULL)",
     "month_of": "left(({0})::VARCHAR, 7)",
     "capitals": "upper(replace({0}, 'ß', 'ss'))",
+    "unrounded": "(({0}) * 100)::HUGEINT::DOUBLE / nullif(({1}) * 100, 0)::HUGEINT::DOUBLE",
     # Rounded to {2} places in whole numbers, because DuckDB divides decimals as doubles.
     "quotient": f"""(sign({{0}}) * sign({{1}})
         * ((2 * {_DIVIDEND} * (10 ** {{2}})::HUGEINT + {_DIVISOR}) // (2 * {_DIVISOR})))::DOUBLE / 10 ** {{2}}""",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.sql import sql
 from closebook.jobs import finance, late_claims, products
+from closebook.jobs.batch_status import batch_inventory
 from closebook.jobs.quality import publish_clean_tables
 from closebook.plans import claims, journals, ledger, master_data, policies
 from closebook.plans.batches import as_base_load, batches_in, closed_through
@@ -85,7 +86,7 @@ def late_restart_replay(spark: SparkSession, folder: str) -> DataFrame:
         """SELECT inventory.*, ledger_lines - coalesce(lines_before, 0) AS replay_lines
         FROM $inventory inventory
         LEFT JOIN (SELECT batch_id, count(*) AS lines_before FROM $before GROUP BY batch_id) USING (batch_id)""",
-        inventory=late_claims.batch_inventory(restarted),
+        inventory=batch_inventory(restarted),
         before=before_replay,
     )
 

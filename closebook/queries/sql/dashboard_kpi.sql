@@ -1,4 +1,4 @@
 SELECT sum(revenue) AS premium, sum(loss + reserve) AS claims_cost, sum(expense) AS expenses,
-       premium - claims_cost - expenses AS underwriting_result, claims_cost / nullif(premium, 0) AS loss_ratio,
-       (claims_cost + expenses) / nullif(premium, 0) AS combined_ratio
+       premium - claims_cost - expenses AS underwriting_result, unrounded(claims_cost, premium) AS loss_ratio,
+       unrounded(claims_cost + expenses, premium) AS combined_ratio
 FROM ledger_by_category

@@ -1,8 +1,8 @@
 """Reading landed files as a stream, one increment at a time.
 
 Spark may hand over the last increment again after a stop. Each job therefore stores an increment
-as the table part of that name, which a repeat replaces. There is no watermark, so no row is ever
-dropped for being late.
+as the table part of that name, which a repeat replaces. State lives in the stored tables and there
+is no watermark, so no row is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
 MAX_PARTS = 64
-"""A keyed table is compacted once this many increments lie on top of its base."""
+"""A table that holds a job's state is compacted once this many increments lie on top of its base."""
 
 Handler = Callable[[DataFrame, str], None]
 """Takes the rows of an increment and the increment's name."""
@@ -44,14 +44,8 @@ class Feed:
         )
         return reader.parquet(self.path).selectExpr("*", SOURCE_FILE)
 
-    def landed(self, spark: SparkSession, extract: Extract) -> DataFrame:
-        """The rows that have landed so far."""
-        return spark.read.schema(extract.schema).parquet(self.path, recursiveFileLookup=True)
 
-
-def consume(
-    warehouse: Warehouse, job: str, feed: Feed, stream: DataFrame, handle: Handler, output_mode: str = "append"
-) -> StreamingQuery:
+def consume(warehouse: Warehouse, job: str, extract: Extract, feed: Feed, handle: Handler) -> StreamingQuery:
     """Start or resume the stream called ``job``. Its progress is saved beside the tables that it feeds."""
     spark = warehouse.spark
     view = f"increment_{uuid.uuid4().hex}"
@@ -66,8 +60,8 @@ def consume(
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(in_main_session)
+        feed.stream(spark, extract)
+        .writeStream.foreachBatch(in_main_session)
         .option("checkpointLocation", f"{warehouse.root}/control/streams/{job}")
         .trigger(**trigger)
         .start()
@@ -75,7 +69,7 @@ def consume(
 
 
 def stored_before(table: Table, increment: str) -> DataFrame:
-    """A keyed table as it stood before an increment, even if a stopped attempt has already stored that.
+    """A table as it stood before an increment, even if a stopped attempt has already stored that.
 
     Earlier increments are final by now, so this is also when the table is compacted.
     """

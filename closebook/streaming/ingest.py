@@ -21,7 +21,7 @@ def start_raw_ingest(warehouse: Warehouse, extract: Extract, feed: Feed, run: Ru
     def absorb(rows: DataFrame, increment: str) -> None:
         append_increment(warehouse, extract, rows, increment, run)
 
-    return consume(warehouse, f"raw_{extract.name}", feed, feed.stream(warehouse.spark, extract), absorb)
+    return consume(warehouse, f"raw_{extract.name}", extract, feed, absorb)
 
 
 def append_increment(warehouse: Warehouse, extract: Extract, rows: DataFrame, increment: str, run: Run) -> DataFrame:

@@ -59,7 +59,7 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
                 lambda: warehouse.quarantine(CLAIM.extract).put(held_back, [increment]),
             )
 
-    return consume(warehouse, "late_journals", feed, feed.stream(warehouse.spark, late), absorb)
+    return consume(warehouse, "late_journals", late, feed, absorb)
 
 
 def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:

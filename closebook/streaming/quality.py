@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.operators.joins import restrict
-from closebook.operators.layout import constant_rows, union_all
+from closebook.operators.layout import align, constant_rows, union_all
 from closebook.operators.merge import REMOVED
 from closebook.operators.rules import rule_results
 from closebook.operators.versions import without_key
@@ -21,14 +21,9 @@ from closebook.sources.warehouse import Warehouse
 from closebook.streaming.feed import Feed, consume, stored_before
 
 _VERDICT_COLUMNS = {"failed_rules": "string", "dq_status": "string", "batch_id": "string"}
-_RATES = {
-    "extract_month": "string",
-    "rule_id": "string",
-    "severity": "string",
-    "rows_evaluated": "bigint",
-    "rows_failed": "bigint",
-    "fail_rate": "double",
-}
+_TALLY = "entity string, extract_month string, failed_rules string, dq_status string, row_count bigint"
+_RATES = """extract_month string, rule_id string, severity string, rows_evaluated bigint, rows_failed bigint,
+    fail_rate double"""
 
 
 def start_conform(
@@ -50,7 +45,7 @@ def start_conform(
         with staged(run.stamp(as_base_load(_news(entity, rows, stored, parents)))) as news:
             for_each(spark, tables, lambda status: tables[status].put(_changes(news, status), [increment]))
 
-    return consume(warehouse, f"conform_{entity.name}", feed, feed.stream(spark, entity.extract), absorb)
+    return consume(warehouse, f"conform_{entity.name}", entity.extract, feed, absorb)
 
 
 def _news(entity: Entity, rows: DataFrame, stored: DataFrame, parents: conform.Parents) -> DataFrame:
@@ -79,17 +74,18 @@ def start_monitor(
 ) -> StreamingQuery:
     """Keep the failure rates of an entity's rules current by month of extraction, over every row sent.
 
-    Spark's state holds a count per month and combination of broken rules. That stays small without a
-    watermark, so a row counts in its own month however late it comes.
+    Each increment adds a few counts per month to a stored tally. A row therefore counts in its own
+    month however late it comes, and no earlier row is ever read again.
     """
-    spark, rates = warehouse.spark, warehouse.rule_monitor(entity.extract)
+    tallies, rates = warehouse.table(f"control.{entity.name}_rule_tally"), warehouse.rule_monitor(entity.extract)
+    tallies.create(_TALLY)
     rates.create(_RATES)
-    judged = conform.judge_each(entity, feed.stream(spark, entity.extract), parents, feed.landed(spark, entity.extract))
-    monthly = judged.withColumn("extract_month", F.expr("left(extract_ts, 7)"))
 
-    def publish(tallies: DataFrame, _increment: str) -> None:
-        results = rule_results(tallies, {entity.name: entity.rules}, by=["extract_month"])
-        rates.replace(run.stamp(results.select(*_RATES)))
+    def absorb(rows: DataFrame, increment: str) -> None:
+        judged = conform.judge_each(entity, rows, parents).withColumn("extract_month", F.expr("left(extract_ts, 7)"))
+        earlier = stored_before(tallies, increment)
+        added = tallies.put(conform.tally_entities({entity: judged}, "extract_month"), [increment])
+        results = rule_results(earlier.unionByName(added), {entity.name: entity.rules}, by=["extract_month"])
+        rates.replace(run.stamp(align(results, _RATES)))
 
-    running = conform.tally_entities({entity: monthly}, "extract_month")
-    return consume(warehouse, f"monitor_{entity.name}", feed, running, publish, output_mode="complete")
+    return consume(warehouse, f"monitor_{entity.name}", entity.extract, feed, absorb)

@@ -39,21 +39,17 @@ def run_duckdb(folder: str, statement: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Compare in any order. Everything is exact but doubles, which must agree to 13 digits."""
+    """Compare exactly, doubles included, in any order of rows and columns."""
     assert sorted(actual.column_names) == sorted(expected.column_names)
 
     def counted(table: pa.Table) -> Counter:
         columns = (table.column(name).to_pylist() for name in actual.column_names)
-        return Counter(tuple(map(_comparable, row)) for row in zip(*columns, strict=True))
+        return Counter(zip(*columns, strict=True))
 
     ours, theirs = counted(actual), counted(expected)
     surplus, missing = list(ours - theirs), list(theirs - ours)
     assert not surplus and not missing, f"{actual.column_names}: surplus {surplus[:3]}, missing {missing[:3]}"
 
 
-def _comparable(value: object) -> object:
-    return float(f"{value:.13g}") if isinstance(value, float) else value
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

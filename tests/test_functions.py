@@ -100,6 +100,11 @@ def test_literals_survive_the_way_through_sql(spark):
     assert list(sql(f"SELECT {', '.join(map(literal, samples))} FROM $rows", rows=rows).first()) == samples
 
 
+def test_other_objects_are_not_pasted_into_sql():
+    with pytest.raises(TypeError, match="list"):
+        literal(["a"])
+
+
 def test_empty_lists_and_tables_are_valid_sql(spark):
     rows = frame(spark, "id int", [(1,)])
     result = rows.selectExpr(one_of("id", []), recode("id", {}), recode("id", {1: "one"}))

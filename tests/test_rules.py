@@ -16,8 +16,8 @@ from closebook.operators.rules import (
     passing,
     references,
     rule_results,
+    tally,
 )
-from closebook.plans.conform import tally_entities
 from closebook.sources.scratch import materialize
 from tests.support import bag, frame
 
@@ -55,7 +55,7 @@ def test_only_hard_rules_hold_a_row_back(judged):
 
 
 def test_results_count_each_rule_apart_and_cover_empty_entities(judged):
-    tallies = tally_entities({"full": judged, "empty": judged.limit(0)})
+    tallies = tally(judged.selectExpr("*", "'full' AS entity"), ["entity"])
     results = rule_results(tallies, {"full": RULES, "empty": RULES[:1]})
     assert bag(results, "entity", "rule_id", "rows_evaluated", "rows_failed", "fail_rate", "passed") == Counter(
         [
