@@ -1,3 +1,4 @@
 SELECT * EXCLUDE (sound, failed_rules, batch_id, booking_date), booking_date IS NOT NULL AS late_arrival, booking_date
 FROM judged_claim WHERE sound
-QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY booking_date DESC NULLS LAST) = 1
+-- late_arrival leads the order because DuckDB can pick the wrong row when the only sort key is null.
+QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY late_arrival DESC, booking_date DESC) = 1
