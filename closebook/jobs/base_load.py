@@ -78,7 +78,7 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
         lambda: _underwriting(warehouse, clean, run),
         lambda: _master_data(warehouse, clean, run),
         lambda: quality.log_base_results(warehouse, conform.tally_entities(judged), entities, run),
-        lambda: run_semantic_checks(warehouse, clean.get, settings.semantic, run),
+        lambda: run_semantic_checks(warehouse, lambda check: check.subjects(clean.get), settings.semantic, run),
     )
     register_report_views(warehouse)
     logger.info("run %s published the book", run.id)

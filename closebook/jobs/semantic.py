@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
+from closebook.operators.joins import lookup
 from closebook.operators.layout import union_all
 from closebook.operators.sampling import sample_rows
 from closebook.run import Run
-from closebook.semantic.checks import CHECKS, Check, CleanTables, Judge
+from closebook.semantic.checks import CHECKS, TEXT_ID, Check, Judge
 from closebook.session import for_each
 from closebook.sources.scratch import materialize, staged
 from closebook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Subjects = Callable[[Check], DataFrame]
+"""Gives all the rows that a check is about."""
+
 
 @dataclass(frozen=True)
 class SemanticSettings:
@@ -32,7 +36,7 @@ class SemanticSettings:
 
 
 def run_semantic_checks(
-    warehouse: Warehouse, clean: CleanTables, settings: SemanticSettings | None, run: Run
+    warehouse: Warehouse, subjects: Subjects, settings: SemanticSettings | None, run: Run
 ) -> list[str]:
     """Judge a sample for each check and log the results; return the names of the checks that broke down.
 
@@ -43,7 +47,7 @@ def run_semantic_checks(
 
     def attempt(check: Check) -> DataFrame | None:
         try:
-            return _result_row(check, settings, judge_sample(warehouse, check, clean, settings, run))
+            return _result_row(check, settings, judge_sample(warehouse, check, subjects, settings, run))
         except Exception:
             logger.exception("semantic check %s was skipped", check.name)
             return None
@@ -55,11 +59,11 @@ def run_semantic_checks(
     return [check.name for check, result in zip(settings.checks, results, strict=True) if result is None]
 
 
-def sample_verdicts(warehouse: Warehouse, clean: CleanTables, settings: SemanticSettings, run: Run) -> DataFrame:
+def sample_verdicts(warehouse: Warehouse, subjects: Subjects, settings: SemanticSettings, run: Run) -> DataFrame:
     """Judge a sample for each check, and list every judged record with its text, verdict and issue."""
 
     def verdicts(check: Check) -> DataFrame:
-        return judge_sample(warehouse, check, clean, settings, run).select(
+        return judge_sample(warehouse, check, subjects, settings, run).select(
             F.lit(check.name).alias("check_name"),
             F.col(check.key).alias("record_id"),
             F.to_json(F.struct(*check.text_columns)).alias("subject"),
@@ -73,13 +77,12 @@ def sample_verdicts(warehouse: Warehouse, clean: CleanTables, settings: Semantic
 
 
 def judge_sample(
-    warehouse: Warehouse, check: Check, clean: CleanTables, settings: SemanticSettings, run: Run
+    warehouse: Warehouse, check: Check, subjects: Subjects, settings: SemanticSettings, run: Run
 ) -> DataFrame:
     """Draw a check's sample and return it with the verdicts of ``flag_rows``."""
-    with staged(check.subjects(clean)) as population:
-        drawn = sample_rows(population, check.key, settings.sample_rows, settings.seed)
-        with staged(drawn) as sample:
-            return flag_rows(warehouse, check, settings.judge, sample, population, run)
+    with staged(subjects(check)) as population:
+        sample = materialize(sample_rows(population, check.key, settings.sample_rows, settings.seed))
+        return flag_rows(warehouse, check, settings.judge, sample, population, run)
 
 
 def _result_row(check: Check, settings: SemanticSettings, judged: DataFrame) -> DataFrame:
@@ -99,16 +102,26 @@ def _result_row(check: Check, settings: SemanticSettings, judged: DataFrame) ->
 def flag_rows(
     warehouse: Warehouse, check: Check, judge: Judge, rows: DataFrame, population: DataFrame, run: Run
 ) -> DataFrame:
-    """Have each row judged once, replace the entity's table of flagged rows, and return all verdicts.
+    """Have rows judged, replace the entity's table of flagged rows, and return all with their verdicts.
 
+    The judge sees each different text once, and its verdicts are stored so that it is not asked again.
     A row without a verdict is flagged too, so that nothing passes unseen.
     """
-    verdicts = judge.verdicts(check, rows, population)
-    outcome = {
-        "flagged": F.expr("verdict IS NOT TRUE"),
-        "issue": F.expr("IF(verdict IS NULL, 'no verdict could be given', issue)"),
-    }
-    judged = materialize(rows.join(verdicts, check.key, "left").withColumns(outcome))
+    text_id = _text_id(check)
+    texts = rows.select(*check.text_columns).distinct().withColumn(TEXT_ID, text_id)
+    verdicts = materialize(judge.verdicts(check, texts, population))
+    judged = lookup(rows.withColumn(TEXT_ID, text_id), verdicts, TEXT_ID, spread_by=check.key).selectExpr(
+        *rows.columns,
+        "verdict",
+        "verdict IS NOT TRUE AS flagged",
+        "IF(verdict IS NULL, 'no verdict could be given', issue) AS issue",
+    )
     flagged = judged.where("flagged").drop("flagged").withColumn("check_name", F.lit(check.name))
     warehouse.flagged(check.entity.extract).replace(run.stamp(flagged))
     return judged
+
+
+def _text_id(check: Check) -> Column:
+    """128 bits, so that even billions of different texts do not collide."""
+    content = [*check.text_columns, *map(F.isnull, check.text_columns)]
+    return F.concat_ws("/", *(F.xxhash64(F.lit(seed), *content).cast("string") for seed in (0, 1)))

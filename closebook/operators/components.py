@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import lookup
-from closebook.sources.scratch import materialize, staged
+from closebook.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.where("one <> other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     edges = materialize(oriented)
     while True:
-        with staged(_large_star(edges)) as handed_on:
-            edges = materialize(_small_star(handed_on))
+        edges = materialize(_small_star(_large_star(edges), profile=edges))
         if edges.where("moved").isEmpty():
             return edges.selectExpr("high AS node", "low AS component")
 
@@ -35,11 +34,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, profile: DataFrame) -> DataFrame:
     """Keep each node's edge to its least neighbour, and attach its other lower neighbours there too."""
     least = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     return (
-        lookup(edges, least, "high", spread_by="low")
+        lookup(edges, least, "high", spread_by="low", profile=profile)
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))

@@ -10,7 +10,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators.joins import exclude, restrict
+from closebook.operators.joins import exclude, lookup, restrict
 from closebook.operators.layout import union_all
 from closebook.operators.rules import passing
 from closebook.operators.versions import first_per_key
@@ -65,13 +65,23 @@ class Book:
         revised = first_per_key(self.clean(LATE_CLAIM), "claim_id", "booking_date DESC")
         return exclude(self.clean(CLAIM), self.clean(LATE_CLAIM), "claim_id").unionByName(revised.drop("batch_id"))
 
+    @cached_property
+    def _newest_notices(self) -> DataFrame:
+        return conform.convert(FNOL, conform.newest(FNOL, self.raw(FNOL)))
+
+    def notices_with(self, *claim_columns: str) -> DataFrame:
+        """The clean notices with columns of their claim. The one join also stands for their reference rule."""
+        known = self.clean(CLAIM).selectExpr("claim_id", *claim_columns, "true AS has_claim")
+        joined = lookup(self._newest_notices, known, "claim_id", spread_by="fnol_id", profile=self.raw(FNOL))
+        return joined.where("claim_id IS NULL OR has_claim").drop("has_claim")
+
     @cached_property
     def first_notices(self) -> DataFrame:
         """The earliest notice of each claim.
 
         A notice that joins a clean claim has met its reference rule, so that check is not run here.
         """
-        return claims.first_notices(conform.convert(FNOL, conform.newest(FNOL, self.raw(FNOL))))
+        return claims.first_notices(self._newest_notices)
 
     @cached_property
     def fact_claim(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,11 +22,18 @@ from closebook.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+def _subjects(spark: SparkSession, folder: str, check: Check) -> DataFrame:
+    book = Book(spark, folder)
+    if check is DESCRIPTION_AND_CAUSE:
+        return book.notices_with("cause_of_loss").select(check.key, "claim_id", *check.text_columns)
+    return check.subjects(book.clean)
+
+
 def semantic_check_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three checks on a sample each, and return their rows of the result log."""
     warehouse = Warehouse.temporary(spark)
     settings = SemanticSettings(LearnedJudge(read_steward_reviews(spark, folder)))
-    run_semantic_checks(warehouse, Book(spark, folder).clean, settings, Run.start())
+    run_semantic_checks(warehouse, partial(_subjects, spark, folder), settings, Run.start())
     return unstamped(warehouse.semantic_log.read()).drop("judge")
 
 
@@ -38,11 +46,12 @@ def semantic_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     if judge is None:
         logger.warning("%s is not set, so the learned judge answers in place of a hosted model", URL_SETTING)
         judge = LearnedJudge(read_steward_reviews(spark, folder))
-    return sample_verdicts(Warehouse.temporary(spark), Book(spark, folder).clean, SemanticSettings(judge), Run.start())
+    subjects = partial(_subjects, spark, folder)
+    return sample_verdicts(Warehouse.temporary(spark), subjects, SemanticSettings(judge), Run.start())
 
 
 def _judge_all(spark: SparkSession, folder: str, check: Check) -> DataFrame:
-    subjects = materialize(check.subjects(Book(spark, folder).clean))
+    subjects = materialize(_subjects(spark, folder, check))
     judge = LearnedJudge(read_steward_reviews(spark, folder))
     return flag_rows(Warehouse.temporary(spark), check, judge, subjects, subjects, Run.start())
 

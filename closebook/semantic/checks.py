@@ -15,6 +15,9 @@ from closebook.plans.entities import CLAIM, FNOL, PARTY, Entity
 CleanTables = Callable[[Entity], DataFrame]
 """Gives the clean rows of an entity."""
 
+TEXT_ID = "text_id"
+"""The column that identifies a combination of a check's text columns, whichever records have it."""
+
 
 @dataclass(frozen=True)
 class Check:
@@ -41,10 +44,11 @@ class Judge(Protocol):
 
     name: str
 
-    def verdicts(self, check: Check, rows: DataFrame, population: DataFrame) -> DataFrame:
-        """The key, ``verdict`` (true if sound) and ``issue`` of those ``rows`` that it can judge.
+    def verdicts(self, check: Check, texts: DataFrame, population: DataFrame) -> DataFrame:
+        """The ``text_id``, ``verdict`` (true if sound) and ``issue`` of those ``texts`` that it can judge.
 
-        ``rows`` are some or all of ``population``, the check's subjects, from which a judge may learn.
+        ``texts`` has the check's text columns, each combination once. ``population`` holds all the
+        check's subjects, for a judge that learns from them.
         """
 
 

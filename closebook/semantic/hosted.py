@@ -1,4 +1,4 @@
-"""A judge that asks a hosted language model. Use it on samples: every different subject costs a request."""
+"""A judge that asks a hosted language model. Use it on samples: every different text costs a request."""
 
 from __future__ import annotations
 
@@ -16,9 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.joins import lookup
-from closebook.semantic.checks import Check
-from closebook.sources.scratch import materialize
+from closebook.semantic.checks import TEXT_ID, Check
 
 URL_SETTING = "spark.closebook.judge.url"
 MODEL_SETTING = "spark.closebook.judge.model"
@@ -86,19 +84,20 @@ class HostedJudge:
         endpoint = ChatEndpoint(url, spark.conf.get(MODEL_SETTING), spark.conf.get(TOKEN_VARIABLE_SETTING, None))
         return cls(endpoint, endpoint.model)
 
-    def verdicts(self, check: Check, rows: DataFrame, population: DataFrame) -> DataFrame:
-        """Ask once per different subject, and store the replies so that later steps do not ask again."""
+    def verdicts(self, check: Check, texts: DataFrame, population: DataFrame) -> DataFrame:
+        """Ask about each text. A reply that holds no readable answer gives no verdict."""
         ask, question, requests = self.ask, check.question, self.requests_per_task
 
         def consult(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(requests) as pool:
                 for batch in batches:
-                    prompts = (INSTRUCTIONS.format(question=question, record=record) for record in batch[0].to_pylist())
+                    records = batch["record"].to_pylist()
+                    prompts = (INSTRUCTIONS.format(question=question, record=record) for record in records)
                     yield batch.append_column("reply", pa.array(pool.map(ask, prompts), pa.string()))
 
-        records = rows.select(check.key, F.to_json(F.struct(*check.text_columns)).alias("record"))
-        replies = materialize(records.select("record").distinct().mapInArrow(consult, "record string, reply string"))
         answer = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), "ok boolean, issue string")
-        return lookup(records, replies, "record", spread_by=check.key).select(
-            check.key, answer["ok"].alias("verdict"), F.when(~answer["ok"], answer["issue"]).alias("issue")
+        return (
+            texts.select(TEXT_ID, F.to_json(F.struct(*check.text_columns)).alias("record"))
+            .mapInArrow(consult, f"{TEXT_ID} string, record string, reply string")
+            .select(TEXT_ID, answer["ok"].alias("verdict"), F.when(~answer["ok"], answer["issue"]).alias("issue"))
         )

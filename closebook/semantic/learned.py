@@ -1,13 +1,7 @@
-"""A judge that learns from the data stewards' reviews and from the book itself.
-
-Each model is a table of weights, counted by aggregation and applied by a join. A row's evidence is
-the sum of the weights of its features: positive speaks for the row and negative against it. Weights
-are whole numbers, so the sum, and with it the verdict, is the same in any order.
-"""
+"""A judge that learns from the data stewards' reviews and from the book itself."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,37 +10,13 @@ from pyspark.sql import functions as F
 from closebook.functions.ratios import ratio
 from closebook.functions.sql import literal, sql
 from closebook.operators.joins import lookup
-from closebook.semantic.checks import CAUSE_AND_LINE, DESCRIPTION_AND_CAUSE, LEGAL_NAME, Check
-from closebook.sources.scratch import materialize
+from closebook.semantic.checks import TEXT_ID, Check
+from closebook.semantic.models import MODELS
+from closebook.sources.scratch import materialize, staged
 
 HELD_OUT = "review_id % 5 = 0"
 """The reviews that are never learned from, so that ``agreement`` can measure a judge fairly."""
 
-SMOOTHING = 2
-"""Rare features are pulled towards no evidence, as if seen this many more times at the base rate."""
-
-RARE_PAIRING = 0.35
-"""Without reviews, a cause is out of place in a line that shows it at less than this share of its usual rate."""
-
-REVIEW_EVIDENCE = 1.0
-"""The log odds that one review adds to a pairing: enough to decide a borderline case, not a clear one."""
-
-TELLING_EXCESS = 3
-"""A word points to a cause if they occur together this many standard deviations more often than by chance."""
-
-_WORD = r"[\p{L}\p{N}]+"
-_EACH_TRIPLE = r"(?s)(?=(...))"
-_SHAPE_SYMBOLS = {r"\p{Lu}+": "A", r"\p{Ll}+": "a", r"\p{Lo}+": "x", r"\p{N}+": "0"}
-
-
-@dataclass(frozen=True)
-class Model:
-    """How to turn rows into ``feature`` rows, and how to weigh the features of rows that carry ``votes``."""
-
-    features: Callable[[DataFrame], DataFrame]
-    fit: Callable[[DataFrame], DataFrame]
-    issue: str
-
 
 @dataclass(frozen=True)
 class LearnedJudge:
@@ -55,133 +25,52 @@ class LearnedJudge:
     reviews: DataFrame
     name: str = "learned"
 
-    def verdicts(self, check: Check, rows: DataFrame, population: DataFrame) -> DataFrame:
-        """Fit the check's model and apply it. Rows with blank text or no known feature get no verdict."""
+    def verdicts(self, check: Check, texts: DataFrame, population: DataFrame) -> DataFrame:
+        """Fit the check's model and sum each text's evidence. Blank or wholly unknown text gets no verdict.
+
+        Weights are whole numbers, so the sum, and with it the verdict, is the same in any order.
+        """
         model = MODELS[check.name]
         readable = " AND ".join(f"trim({column}) <> ''" for column in check.text_columns)
-        evidence = model.fit(population.where(readable).join(self._votes(check), check.key, "left"))
-        weights = materialize(evidence.selectExpr("feature", "bigint(rint(evidence * 1000)) AS weight"))
-        observed = model.features(rows.where(readable)).select(check.key, "feature")
+        with staged(self._examples(check, population.where(readable))) as examples:
+            weights = materialize(model.fit(examples).selectExpr("feature", "bigint(rint(evidence * 1000)) AS weight"))
+        observed = model.features(texts.where(readable)).select(TEXT_ID, "feature")
         return (
-            lookup(observed, weights, "feature", spread_by=check.key)
-            .groupBy(check.key)
+            lookup(observed, weights, "feature", spread_by=TEXT_ID)
+            .groupBy(TEXT_ID)
             .agg((F.sum("weight") >= 0).alias("verdict"))
             .withColumn("issue", F.when(~F.col("verdict"), model.issue))
         )
 
-    def _votes(self, check: Check) -> DataFrame:
-        """Approvals less rejections per reviewed record."""
-        return (
+    def _examples(self, check: Check, population: DataFrame) -> DataFrame:
+        """Each different text with the number of its ``records``, and how many were ``accepted`` and ``rejected``."""
+        votes = (
             self.reviews.where(f"check_name = {literal(check.name)} AND is_ok IS NOT NULL AND NOT ({HELD_OUT})")
             .groupBy(F.col("record_id").alias(check.key))
             .agg(F.expr("sum(IF(is_ok, 1, -1)) AS votes"))
         )
+        return (
+            population.join(votes, check.key, "left")
+            .groupBy(*check.text_columns)
+            .agg(
+                F.count("*").alias("records"),
+                F.expr("count_if(votes > 0) AS accepted"),
+                F.expr("count_if(votes < 0) AS rejected"),
+            )
+        )
 
 
 def agreement(check: Check, judged: DataFrame, reviews: DataFrame) -> DataFrame:
     """How a judge's ``flagged`` column fares against the held-out reviews, for bad and good records apart."""
     return sql(
-        f"""SELECT {literal(check.name)} AS check_name,
-               count_if(NOT is_ok) AS bad_records, count_if(is_ok) AS good_records,
-               {ratio("count_if(NOT is_ok AND flagged)", "count_if(NOT is_ok)", 4)} AS bad_flagged_share,
-               {ratio("count_if(is_ok AND NOT flagged)", "count_if(is_ok)", 4)} AS good_passed_share
-        FROM $reviews JOIN $judged ON record_id = {check.key}
-        WHERE check_name = {literal(check.name)} AND {HELD_OUT}""",
+        f"""WITH held_out AS (
+            SELECT record_id, count_if(NOT is_ok) AS bad, count_if(is_ok) AS good
+            FROM $reviews WHERE check_name = {literal(check.name)} AND {HELD_OUT} GROUP BY record_id)
+        SELECT {literal(check.name)} AS check_name,
+               coalesce(sum(bad), 0) AS bad_records, coalesce(sum(good), 0) AS good_records,
+               {ratio("sum(IF(flagged, bad, 0))", "sum(bad)", 4)} AS bad_flagged_share,
+               {ratio("sum(IF(flagged, 0, good))", "sum(good)", 4)} AS good_passed_share
+        FROM held_out JOIN $judged ON record_id = {check.key}""",
         reviews=reviews,
         judged=judged,
     )
-
-
-def _name_features(parties: DataFrame) -> DataFrame:
-    """The letter triples and words of a name, and its shape, such as ``Aa Aa A.A.`` or ``0``."""
-    shape = F.col("legal_name")
-    for characters, symbol in _SHAPE_SYMBOLS.items():
-        shape = F.regexp_replace(shape, characters, symbol)
-    folded = F.expr("concat(' ', translate(lower(legal_name), '123456789', '000000000'), ' ')")
-    parts = F.concat(
-        F.regexp_extract_all(folded, F.lit(_EACH_TRIPLE), 1),
-        F.regexp_extract_all(folded, F.lit(_WORD), 0),
-        F.array(F.concat(F.lit("shape "), shape)),
-    )
-    return parties.withColumn("part", F.explode(F.array_distinct(parts))).withColumn("feature", F.xxhash64("part"))
-
-
-def _fit_names(parties: DataFrame) -> DataFrame:
-    """Naive Bayes: how much likelier a feature is among accepted names than among rejected ones."""
-    reviewed = parties.where("votes <> 0")
-    return sql(
-        f"""WITH counted AS (
-            SELECT feature, count_if(votes > 0) AS good, count_if(votes < 0) AS bad,
-                   (SELECT (count_if(votes > 0) + 1) / (count(*) + 2) FROM $reviewed) AS good_share
-            FROM $features GROUP BY feature)
-        SELECT feature, ln((good / good_share + {SMOOTHING}) / (bad / (1 - good_share) + {SMOOTHING})) AS evidence
-        FROM counted""",
-        reviewed=reviewed,
-        features=_name_features(reviewed),
-    )
-
-
-def _pairing_features(claims: DataFrame) -> DataFrame:
-    return claims.selectExpr("*", "xxhash64(cause_of_loss, line_of_business) AS feature")
-
-
-def _fit_pairings(claims: DataFrame) -> DataFrame:
-    """The stewards' votes on a pairing of cause and line, on top of how unusual it is in the whole book."""
-    pairings = sql(
-        """SELECT cause_of_loss, line_of_business, double(count(*)) AS claims, coalesce(sum(votes), 0) AS votes
-        FROM $claims GROUP BY ALL""",
-        claims=claims,
-    )
-    return sql(
-        f"""SELECT feature,
-               ln(claims * (SELECT sum(claims) FROM $pairings) / of_cause / of_line / {RARE_PAIRING})
-               + votes * {REVIEW_EVIDENCE} AS evidence
-        FROM $pairings
-        JOIN (SELECT cause_of_loss, sum(claims) AS of_cause FROM $pairings GROUP BY ALL) USING (cause_of_loss)
-        JOIN (SELECT line_of_business, sum(claims) AS of_line FROM $pairings GROUP BY ALL) USING (line_of_business)""",
-        pairings=materialize(_pairing_features(pairings)),
-    )
-
-
-def _description_features(notices: DataFrame) -> DataFrame:
-    """Each different word of the whole description, paired with the recorded cause."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
-    return notices.withColumn("word", F.explode(words)).withColumn("feature", F.xxhash64("word", "cause_of_loss"))
-
-
-def _fit_descriptions(notices: DataFrame) -> DataFrame:
-    """How much likelier a word makes a cause, learned from the recorded causes of all notices.
-
-    Most recorded causes are right. Those that stewards rejected do not count, and those they confirmed
-    count twice. One occurrence is discounted, so that an unreviewed notice cannot vouch for itself.
-    Only words that point to some cause get weights, so that a long quoted mail thread cannot drown
-    the sentence that tells of the loss.
-    """
-    causes = sql(
-        """SELECT cause_of_loss, count(*) / (SELECT count(*) FROM $notices) AS share
-        FROM $notices GROUP BY cause_of_loss""",
-        notices=notices,
-    )
-    pairs = (
-        _description_features(notices)
-        .groupBy("word", "cause_of_loss")
-        .agg(F.expr("sum(int(sign(coalesce(votes, 0))) + 1) AS together"))
-    )
-    return sql(
-        f"""WITH counted AS (SELECT *, sum(together) OVER (PARTITION BY word) AS of_word FROM $pairs),
-        tested AS (
-            SELECT *, max(try_divide(together - of_word * share, sqrt(of_word * share))) OVER (PARTITION BY word)
-                      AS greatest_excess
-            FROM counted)
-        SELECT xxhash64(word, cause_of_loss) AS feature,
-               ln((greatest(together - 1, 0) / share + {SMOOTHING}) / (of_word - 1 + {SMOOTHING})) AS evidence
-        FROM tested WHERE greatest_excess >= {TELLING_EXCESS}""",
-        pairs=lookup(pairs, causes, "cause_of_loss", spread_by="word", profile=notices),
-    )
-
-
-MODELS = {
-    LEGAL_NAME.name: Model(_name_features, _fit_names, "the name resembles those that stewards rejected"),
-    CAUSE_AND_LINE.name: Model(_pairing_features, _fit_pairings, "this cause is out of place in this line of business"),
-    DESCRIPTION_AND_CAUSE.name: Model(_description_features, _fit_descriptions, "the wording points to another cause"),
-}

@@ -10,13 +10,13 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.jobs.semantic import SemanticSettings, run_semantic_checks, sample_verdicts
+from closebook.jobs.semantic import SemanticSettings, flag_rows, run_semantic_checks, sample_verdicts
 from closebook.operators.merge import update_where
 from closebook.plans.book import Book
 from closebook.queries import semantic
 from closebook.run import Run
 from closebook.semantic import hosted
-from closebook.semantic.checks import CAUSE_AND_LINE, CHECKS, DESCRIPTION_AND_CAUSE, LEGAL_NAME
+from closebook.semantic.checks import CAUSE_AND_LINE, CHECKS, DESCRIPTION_AND_CAUSE, LEGAL_NAME, TEXT_ID
 from closebook.semantic.hosted import ChatEndpoint, HostedJudge
 from closebook.semantic.learned import HELD_OUT, LearnedJudge
 from closebook.sources import schemas
@@ -33,13 +33,13 @@ def test_the_learned_judge_agrees_with_reviews_that_it_has_not_seen(spark, data_
 
 
 @pytest.mark.parametrize("check", CHECKS, ids=lambda check: check.name)
-def test_verdicts_depend_on_the_text_but_not_on_held_out_reviews_or_row_order(spark, data_dir, check):
+def test_verdicts_depend_on_the_text_but_not_on_held_out_reviews_or_row_order(spark, warehouse, data_dir, check):
     folder = str(data_dir / "sf0.01")
     subjects = materialize(check.subjects(Book(spark, folder).clean))
     reviews = schemas.read_steward_reviews(spark, folder)
 
     def verdicts(rows, labels):
-        judged = rows.join(LearnedJudge(labels).verdicts(check, rows, rows), check.key)
+        judged = flag_rows(warehouse, check, LearnedJudge(labels), rows, rows, Run.start())
         return bag(judged, *check.text_columns, "verdict")
 
     usual = verdicts(subjects, reviews)
@@ -64,14 +64,15 @@ def test_without_any_review_every_odd_row_is_kept_and_blank_text_is_flagged(spar
     assert blank and all(flagged[key] for key in blank)
 
 
-def test_a_long_description_is_read_to_its_end(spark):
+def test_a_long_description_is_read_to_its_end(spark, warehouse):
     padding = " ".join(f"filler{number}" for number in range(3000))
     causes = {"flames": "Fire", "thieves": "Theft"}
     typical = [(f"{cause}{n}", word, cause) for word, cause in causes.items() for n in range(40)]
     notices = [*typical, ("fits", f"{padding} flames", "Fire"), ("differs", f"{padding} thieves", "Fire")]
     notices += [(f"thread{n}", padding, cause) for n, cause in enumerate(["Theft"] * 2)]
     rows = frame(spark, "fnol_id string, description string, cause_of_loss string", notices)
-    judged = LearnedJudge(frame(spark, schemas.STEWARD_REVIEW, [])).verdicts(DESCRIPTION_AND_CAUSE, rows, rows)
+    unreviewed = LearnedJudge(frame(spark, schemas.STEWARD_REVIEW, []))
+    judged = flag_rows(warehouse, DESCRIPTION_AND_CAUSE, unreviewed, rows, rows, Run.start())
     verdicts = dict(judged.select("fnol_id", "verdict").collect())
     assert (verdicts["fits"], verdicts["differs"]) == (True, False)
 
@@ -84,20 +85,24 @@ class FixedJudge:
     def __init__(self, verdict):
         self.verdict, self.shown = verdict, []
 
-    def verdicts(self, check, rows, population):
+    def verdicts(self, check, texts, population):
         if check is CAUSE_AND_LINE:
             raise TimeoutError
-        self.shown.append(rows.count())
-        return rows.select(check.key, F.lit(self.verdict).cast("boolean").alias("verdict"), F.lit("").alias("issue"))
+        self.shown.append(texts.count())
+        return texts.select(TEXT_ID, F.lit(self.verdict).cast("boolean").alias("verdict"), F.lit("").alias("issue"))
 
 
-def test_the_pass_is_bounded_survives_a_broken_check_and_replaces_the_flagged_rows(spark, warehouse, odd_extracts):
-    clean, undecided = Book(spark, odd_extracts).clean, FixedJudge(None)
-    skipped = run_semantic_checks(warehouse, clean, SemanticSettings(undecided, sample_rows=3), Run.start("one"))
+def test_the_pass_is_bounded_survives_a_broken_check_and_replaces_the_flagged_rows(spark, warehouse):
+    def ten_texts(check):
+        return spark.range(10).selectExpr(*(f"string(id) AS {name}" for name in (check.key, *check.text_columns)))
+
+    undecided = FixedJudge(None)
+    skipped = run_semantic_checks(warehouse, ten_texts, SemanticSettings(undecided, sample_rows=3), Run.start("one"))
     assert skipped == [CAUSE_AND_LINE.name] and undecided.shown == [3, 3]
     assert warehouse.flagged(schemas.PARTY).read().count() == 3
 
-    run_semantic_checks(warehouse, clean, SemanticSettings(FixedJudge(True), 3, checks=[LEGAL_NAME]), Run.start("two"))
+    lenient = SemanticSettings(FixedJudge(True), sample_rows=3, checks=[LEGAL_NAME])
+    run_semantic_checks(warehouse, ten_texts, lenient, Run.start("two"))
     assert warehouse.flagged(schemas.PARTY).read().isEmpty()
     logged = bag(warehouse.semantic_log.read(), "run_id", "rows_evaluated", "flag_rate")
     assert logged == {("one", 3, 1.0): 2, ("two", 3, 0.0): 1}
