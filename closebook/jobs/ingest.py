@@ -119,6 +119,7 @@ def audit_copy(warehouse: Warehouse, extract: Extract, landed: DataFrame, copy:
 
 def log_and_gate(warehouse: Warehouse, graded: DataFrame, parts: Sequence[str], run: Run) -> None:
     """Log graded loads and their breaches as the given log parts. Only then raise for FAILED loads."""
-    logged = warehouse.audit_log.put(run.stamp(graded.withColumn("started_at", F.lit(run.started_at))), parts)
+    timing = {"started_at": F.lit(run.started_at), "duration_sec": F.lit(run.seconds_so_far())}
+    logged = warehouse.audit_log.put(run.stamp(graded.withColumns(timing)), parts)
     warehouse.exception_log.put(run.stamp(balance.breaches(logged, LOAD_KEY)), parts)
     balance.gate(logged, LOAD_KEY)

@@ -16,7 +16,7 @@ from closebook.operators.sampling import sample_rows
 from closebook.run import Run
 from closebook.semantic.checks import CHECKS, TEXT_ID, Check, Judge
 from closebook.session import for_each
-from closebook.sources.scratch import materialize, staged
+from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,9 +80,9 @@ def judge_sample(
     warehouse: Warehouse, check: Check, subjects: Subjects, settings: SemanticSettings, run: Run
 ) -> DataFrame:
     """Draw a check's sample and return it with the verdicts of ``flag_rows``."""
-    with staged(subjects(check)) as population:
-        sample = materialize(sample_rows(population, check.key, settings.sample_rows, settings.seed))
-        return flag_rows(warehouse, check, settings.judge, sample, population, run)
+    population = subjects(check)
+    sample = materialize(sample_rows(population, check.key, settings.sample_rows, settings.seed))
+    return flag_rows(warehouse, check, settings.judge, sample, population, run)
 
 
 def _result_row(check: Check, settings: SemanticSettings, judged: DataFrame) -> DataFrame:

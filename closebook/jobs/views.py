@@ -5,15 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection
 from string import Template
 
-from pyspark.sql import DataFrame
-
-from closebook.jobs import finance, governance
-from closebook.jobs.batch_status import batch_inventory
-from closebook.plans import audits, conform, dashboard, ledger, periods, reports
+from closebook.jobs import governance
+from closebook.jobs.serving import analysis_data, audit_data, dashboard_data
+from closebook.plans import reports
 from closebook.plans.entities import ENTITIES, PARTY
 from closebook.plans.governance import READER_GROUPS
-from closebook.plans.ledger import BOOKED, RESTATED
-from closebook.run import unstamped
+from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
 
@@ -37,59 +34,24 @@ def register_report_views(warehouse: Warehouse) -> list[str]:
     return list(reports.VIEWS)
 
 
-def dashboard_data(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The data sets of the finance dashboard by name. None of them reads the ledger itself."""
-    booked, restated = warehouse.trial_balance.read(), warehouse.trial_balance_by_origin.read()
-    log, register = warehouse.late_arrival_log.read(), warehouse.period_register.read()
-    return {
-        "kpi": dashboard.headline(booked),
-        "ratio_trend": dashboard.ratio_trend(booked, restated),
-        "line_result": dashboard.line_results(booked),
-        "category_balances": dashboard.category_balances(booked),
-        "account_balances": dashboard.account_balances(booked),
-        "reinsurance": unstamped(warehouse.reinsurance_ceded.read()),
-        "late_kpi": dashboard.late_headline(log, register),
-        "late_by_origin": dashboard.late_by_origin(log),
-        "late_by_type": dashboard.late_by_type(log),
-        "late_detail": reports.late_arrivals(log),
-        "top_restatements": dashboard.top_restatements(booked, restated),
-        "periods": register,
-    }
-
-
-def audit_data(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """What an auditor asks of the stored book, by name."""
-    lines = warehouse.gl_detail.read()
-    return {
-        "ledger_history": finance.ledger_history(warehouse),
-        "source_trace": audits.source_trace(lines),
-        "batch_effects": audits.batch_effects(ledger.trial_balance(lines, BOOKED, RESTATED, "batch_id")),
-        "batch_inventory": batch_inventory(warehouse),
-        "journal_summary": audits.journal_summary(warehouse.late_arrival_log.read()),
-        "period_status": periods.status_summary(warehouse.period_register.read()),
-        "latest_rule_results": conform.latest_results(warehouse.quality_log.read()),
-    }
-
-
 def register_all_views(warehouse: Warehouse, groups: Collection[str] = ()) -> None:
-    """Open the whole book to the SQL of a reader who belongs to ``groups``.
-
-    The master tables of parties come masked. The earlier stages of parties have no masks, so only a
-    member of all reader groups gets them.
-    """
+    """Open the whole book to the SQL of a reader who belongs to ``groups``, with the party tables masked."""
     register_report_views(warehouse)
     governance.protect(warehouse, groups)
-    views = {
-        **{f"dashboard_{name}": rows for name, rows in dashboard_data(warehouse).items()},
-        **{f"audit_{name}": rows for name, rows in audit_data(warehouse).items()},
-    }
-    protected = governance.protected_tables(warehouse)
-    tables = {name: table for name, table in warehouse.named_tables().items() if name not in protected}
-    for entity in ENTITIES.values():
-        if entity is not PARTY or set(READER_GROUPS.values()) <= set(groups):
-            for stage in (warehouse.raw, warehouse.clean, warehouse.quarantine, warehouse.flagged):
-                table = stage(entity.extract)
-                tables[table.name.replace(".", "_")] = table
-    views |= {name: table.read() for name, table in tables.items() if table.exists()}
-    for name, rows in views.items():
+    tables = {name: table.read() for name, table in _readable_as_stored(warehouse, groups).items() if table.exists()}
+    for name, rows in (tables | dashboard_data(warehouse) | audit_data(warehouse) | analysis_data(warehouse)).items():
         rows.createOrReplaceTempView(name)
+
+
+def _readable_as_stored(warehouse: Warehouse, groups: Collection[str]) -> dict[str, Table]:
+    """The earlier stages of parties have no masks, so only a member of all reader groups gets those."""
+    masked = governance.protected_tables(warehouse)
+    tables = {name: table for name, table in warehouse.named_tables().items() if name not in masked}
+    sees_parties = set(READER_GROUPS.values()) <= set(groups)
+    stages = [
+        stage(entity.extract)
+        for entity in ENTITIES.values()
+        if entity is not PARTY or sees_parties
+        for stage in (warehouse.raw, warehouse.clean, warehouse.quarantine, warehouse.flagged)
+    ]
+    return tables | {table.name.replace(".", "_"): table for table in stages}

@@ -18,6 +18,7 @@ from closebook.plans import claims, conform, journals, ledger, policies
 from closebook.plans.batches import PRIOR_MONTH, Batch, batches_in
 from closebook.plans.chart import CLAIMS, FEES, PREMIUMS
 from closebook.plans.entities import CLAIM, ENTITIES, FNOL, LATE_CLAIM, PARTY, POLICY, POLICY_FEE, PRODUCER, Entity
+from closebook.session import together
 
 
 class Book:
@@ -143,4 +144,9 @@ class Book:
 
     def balances(self, *by: str) -> DataFrame:
         """The trial balances of the base ledger and of the journals, stacked, for a report to sum up."""
-        return union_all(ledger.trial_balance(lines, *by) for lines in (self.base_ledger, self.journals))
+        of_base, of_journals = together(
+            self.spark,
+            lambda: ledger.trial_balance(self.base_ledger, *by),
+            lambda: ledger.trial_balance(self.journals, *by),
+        )
+        return of_base.unionByName(of_journals)

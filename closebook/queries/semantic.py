@@ -23,10 +23,11 @@ logger = logging.getLogger(__name__)
 
 
 def _subjects(spark: SparkSession, folder: str, check: Check) -> DataFrame:
+    """A check's rows, conformed once for both learning and judging."""
     book = Book(spark, folder)
     if check is DESCRIPTION_AND_CAUSE:
-        return book.notices_with("cause_of_loss").select(check.key, "claim_id", *check.text_columns)
-    return check.subjects(book.clean)
+        return materialize(book.notices_with("cause_of_loss").select(check.key, "claim_id", *check.text_columns))
+    return materialize(check.subjects(book.clean))
 
 
 def semantic_check_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +52,7 @@ def semantic_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _judge_all(spark: SparkSession, folder: str, check: Check) -> DataFrame:
-    subjects = materialize(_subjects(spark, folder, check))
+    subjects = _subjects(spark, folder, check)
     judge = LearnedJudge(read_steward_reviews(spark, folder))
     return flag_rows(Warehouse.temporary(spark), check, judge, subjects, subjects, Run.start())
 

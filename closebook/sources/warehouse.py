@@ -17,7 +17,7 @@ ZONES = ("landing", "raw", "clean", "master", "underwriting", "policy", "claims"
 AUDIT_LOG = """entity string, batch_id string, control_column string, source_systems string, file_count bigint,
     source_row_count bigint, target_row_count bigint, row_variance bigint, source_control_total decimal(38,6),
     target_control_total decimal(38,6), control_total_variance decimal(38,6), rows_balanced boolean,
-    control_total_balanced boolean, status string, message string, started_at timestamp"""
+    control_total_balanced boolean, status string, message string, started_at timestamp, duration_sec double"""
 EXCEPTION_LOG = """entity string, batch_id string, control_name string, severity string, expected string,
     actual string, message string"""
 QUALITY_LOG = """entity string, batch_id string, rule_id string, rule_type string, column_name string,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from closebook.cli import main
-from closebook.jobs.views import dashboard_data
+from closebook.jobs.serving import analysis_data, audit_data, dashboard_data
 from closebook.queries import expected
 from closebook.sources import schemas
 from closebook.sources.warehouse import Warehouse
@@ -26,11 +26,15 @@ def built(spark, small_extracts, tmp_path_factory):
     return Warehouse(spark, root)
 
 
-def test_the_commands_build_the_dashboard_that_the_extracts_imply(built, small_extracts):
-    stated = {name: rows for name, rows in dashboard_data(built).items() if expected.is_stated(f"dashboard_{name}")}
-    assert len(stated) == 9
+@pytest.mark.parametrize(("served", "with_sql"), [(dashboard_data, 9), (audit_data, 7), (analysis_data, 4)])
+def test_the_stored_book_answers_like_the_extracts(built, small_extracts, served, with_sql):
+    stated = {name: rows for name, rows in served(built).items() if expected.is_stated(name)}
+    assert len(stated) == with_sql
     for name, rows in stated.items():
-        assert_same_rows(rows.toArrow(), run_duckdb(small_extracts, expected.statement(f"dashboard_{name}")))
+        assert_same_rows(rows.toArrow(), run_duckdb(small_extracts, expected.statement(name)))
+
+
+def test_reviews_turn_on_the_semantic_checks(built):
     assert values(built.semantic_log.read(), "rows_evaluated") == [1, 1, 1]
 
 
@@ -39,7 +43,7 @@ def test_a_reader_in_no_group_can_query_everything_but_unmasked_parties(spark, b
     assert main(["--warehouse", built.root, "sql", "SELECT tax_id FROM dim_party"], session) == 0
     assert "****34" in capsys.readouterr().out
     views = set(values(session.sql("SHOW VIEWS"), "viewName"))
-    assert {"finance_reporting", "fraud_triage", "dashboard_kpi", "audit_source_trace", "clean_claim_flagged"} <= views
+    assert {"finance_reporting", "fraud_triage", "dashboard_kpi", "ledger_history", "clean_claim_flagged"} <= views
     assert {view for view in views if "party" in view} == {"dim_party", "party_kyc_profile"}
 
 
