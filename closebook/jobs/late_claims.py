@@ -15,7 +15,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.sql import literal
+from closebook.functions.sql import literal, one_of
 from closebook.jobs import finance, ingest
 from closebook.jobs.batch_status import (
     batch_tables,
@@ -120,7 +120,8 @@ def _absorb(
         return
 
     close_periods(warehouse, batches[:1])
-    raw = append_raw(warehouse, rows, batch_ids, run)
+    of_these_days = rows.where(one_of("booking_date", [batch.booking_date for batch in batches]))
+    raw = append_raw(warehouse, of_these_days, batch_ids, run)
     policies = restrict(warehouse.clean(POLICY.extract).read().where(PASSED), raw, "policy_id")
     with staged(conform.judge(LATE_CLAIM, raw, {POLICY.name: policies})) as judged:
         sound = judged.where(PASSED)

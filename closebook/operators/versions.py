@@ -14,10 +14,9 @@ def first_per_key(
 
     Spark runs "rank equals 1" as a group limit on both sides of the shuffle. A key with very many
     versions or copies therefore sends one row per input task, and no task sees the whole group.
-    The hash leads the sort because Spark compares the first eight bytes first, and ids mostly share them.
     """
     rank = "rank()" if keep_ties else "row_number()"
-    group = ", ".join([f"xxhash64({key})", key, *within])
+    group = ", ".join([key, *within])
     return (
         rows.where(f"{key} IS NOT NULL")
         .selectExpr("*", f"{rank} OVER (PARTITION BY {group} ORDER BY {order}) AS _rank")

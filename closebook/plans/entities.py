@@ -52,6 +52,7 @@ class Entity:
         return [rule.parent for rule in self.checks if rule.parent]
 
 
+# The rule ids, bounds and severities below are those of the finance function's rule catalogue.
 PARTY = Entity(
     schemas.PARTY,
     conversions={

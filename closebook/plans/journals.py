@@ -19,7 +19,6 @@ from closebook.plans.claims import LATE_REPORTED
 
 _POSITION = ("claim_id", "account_code", "origin_period")
 _BOOKED_UNDER = ("line_of_business", "region", "currency")
-_TIMELINE = ("claim_hash", "claim_id", "account_code")
 
 
 def required_positions(claims: DataFrame, *carry: str) -> DataFrame:
@@ -67,7 +66,7 @@ def adjustment_journals(late_claims: DataFrame, booked_lines: DataFrame, closed_
         origin_period) AS arrival"""
     stated = required_positions(late_claims, "report_lag_days", arrival)
     booked = booked_lines.select(*_POSITION, "amount", *_BOOKED_UNDER)
-    timelines = stated.unionByName(booked, allowMissingColumns=True).withColumn("claim_hash", F.xxhash64("claim_id"))
+    timelines = stated.unionByName(booked, allowMissingColumns=True)
     return _as_ledger_lines(_differences(_with_releases(timelines)))
 
 
@@ -76,14 +75,13 @@ def _with_releases(timelines: DataFrame) -> DataFrame:
 
     Booked lines have no ``arrival``, and so come first in their timeline.
     """
-    in_order = Window.partitionBy(*_TIMELINE).orderBy("arrival.batch_id")
+    in_order = Window.partitionBy("claim_id", "account_code").orderBy("arrival.batch_id")
     moves_on = "next_arrival IS NOT NULL AND next_arrival.origin_period IS DISTINCT FROM origin_period"
     return (
         timelines.withColumn("next_arrival", F.expr("lead(arrival) IGNORE NULLS").over(in_order))
         .selectExpr("*", f"explode(IF({moves_on}, array(false, true), array(false))) AS released")
         .selectExpr(
-            *_TIMELINE,
-            "origin_period",
+            *_POSITION,
             "released",
             "IF(released, next_arrival.batch_id, arrival.batch_id) AS batch_id",
             "IF(released, next_arrival, arrival) AS arrival",
@@ -98,9 +96,7 @@ def _differences(timelines: DataFrame) -> DataFrame:
 
     A release is booked under the least line, region and currency of the lines that it reverses.
     """
-    earlier = (
-        Window.partitionBy(*_TIMELINE, "origin_period").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy(*_POSITION).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     last_stated = F.expr("last(IF(batch_id IS NULL, NULL, amount)) IGNORE NULLS").over(earlier)
     previously_booked = F.coalesce(last_stated, F.sum("amount").over(earlier), F.lit(0)).cast(MONEY)
     return (

@@ -15,14 +15,15 @@ from closebook.jobs.late_claims import compact_tables, rebook_landed_batches, ru
 from closebook.jobs.periods import close_periods
 from closebook.operators.merge import update_where
 from closebook.plans import journals, ledger
-from closebook.plans.batches import Batch
+from closebook.plans.batches import Batch, batches_in
 from closebook.plans.ledger import AUDIT_DEFAULTS, BOOKED, RESTATED
+from closebook.queries import expected
 from closebook.run import Run, unstamped
 from closebook.sources.schemas import CLAIM, LATE_CLAIM
 from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 from tests.extracts import APRIL, FEBRUARY, JANUARY, LATE_JANUARY, claim
-from tests.support import bag, frame, values
+from tests.support import assert_same_rows, bag, frame, run_duckdb, values
 
 BATCHES = [Batch.on(JANUARY), Batch.on(FEBRUARY)]
 FIRST, SECOND = (batch.id for batch in BATCHES)
@@ -114,6 +115,13 @@ def test_single_batches_with_a_compaction_between_equal_the_backlog(loaded, late
     assert content(loaded) == undisturbed_content
 
 
+def test_with_a_lagging_close_recent_months_take_their_own_adjustments(loaded, late_rows, small_extracts):
+    run_late_batches(loaded, late_rows, batches_in(late_rows, close_lag=4), Run.start())
+    log = unstamped(loaded.late_arrival_log.read())
+    assert_same_rows(log.toArrow(), run_duckdb(small_extracts, expected.statement("late_delayed_close")))
+    assert set(bag(log.where("origin_period = '2025-11'"), "entry_type", "posting_period")) == {("LATE_ADJ", "2025-11")}
+
+
 def test_repeats_replay_the_landed_files_and_change_nothing(spark, booked, undisturbed_content):
     altered = frame(spark, LATE_CLAIM.schema, [claim("CLM1", 1.0, booking_date=JANUARY)])
     run_late_batch(booked, altered, JANUARY)
@@ -173,6 +181,12 @@ def test_a_ledger_from_before_late_handling_is_upgraded_first(loaded, late_rows,
     assert content(loaded) == undisturbed_content
 
 
+def test_a_missing_restated_trial_balance_is_rebuilt_with_all_journals(booked, undisturbed_content):
+    shutil.rmtree(booked.trial_balance_by_origin.path)
+    finance.upgrade_ledger(booked, Run.start())
+    assert content(booked) == undisturbed_content
+
+
 def test_nothing_is_posted_if_a_closed_balance_would_move(loaded, late_rows, monkeypatch):
     sound_journals = journals.adjustment_journals
 
