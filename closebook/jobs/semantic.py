@@ -110,7 +110,7 @@ def flag_rows(
     text_id = _text_id(check)
     texts = rows.select(*check.text_columns).distinct().withColumn(TEXT_ID, text_id)
     verdicts = materialize(judge.verdicts(check, texts, population))
-    judged = lookup(rows.withColumn(TEXT_ID, text_id), verdicts, TEXT_ID, spread_by=check.key).selectExpr(
+    judged = lookup(rows.withColumn(TEXT_ID, text_id), verdicts, TEXT_ID).selectExpr(
         *rows.columns,
         "verdict",
         "verdict IS NOT TRUE AS flagged",

@@ -6,39 +6,44 @@ and a lookup, so no task ever holds a whole component or all neighbours of a nod
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.joins import lookup
-from closebook.sources.scratch import materialize
+from closebook.sources.scratch import materialize, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links with columns ``one`` and ``other``, give each ``node`` the least node of its ``component``.
 
-    Nodes that are the least of their component are not listed.
+    Nodes that are the least of their component are not listed. Each step is stored in the shared
+    scratch space, and removed once the next one is.
     """
     oriented = links.where("one <> other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    edges = materialize(oriented)
-    while True:
-        edges = materialize(_small_star(_large_star(edges), profile=edges))
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("high AS node", "low AS component")
+    with ExitStack() as latest:
+        edges = latest.enter_context(staged(oriented))
+        while True:
+            with latest.pop_all():
+                edges = latest.enter_context(staged(_small_star(_large_star(edges))))
+            if edges.where("moved").isEmpty():
+                return materialize(edges.selectExpr("high AS node", "low AS component"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the lower end of each edge on to that node's least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
-    return lookup(edges, least, "low", spread_by="high").selectExpr(
+    return lookup(edges, least, "low").selectExpr(
         "high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"
     )
 
 
-def _small_star(edges: DataFrame, profile: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its least neighbour, and attach its other lower neighbours there too."""
     least = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     return (
-        lookup(edges, least, "high", spread_by="low", profile=profile)
+        lookup(edges, least, "high")
         .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
         .groupBy("high", "low")
         .agg(F.bool_or("moved").alias("moved"))

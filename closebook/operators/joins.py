@@ -1,90 +1,40 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins that stay balanced when one key, or the null key, holds a large share of the rows.
 
-Each join first checks the size of its smaller side against the session's broadcast limit. Within
-the limit that side is broadcast; beyond it, the join takes a shuffle that tolerates hot keys.
+None of them forces a broadcast or runs a job while the plan is built. The smaller side has one row
+per key, and Spark broadcasts it only within the session's limit. Beyond the limit, adaptive
+execution measures the shuffle and splits every oversized partition, however many keys are hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_FRACTION = 0.02
-MAX_HOT_KEYS = 200
-SALTS_PER_PARTITION = 4
-
-Transform = Callable[[DataFrame], DataFrame]
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    They are if Spark estimates so, or if all their inputs together are. The second test matters after
-    a lookup, which adds no rows but which Spark estimates at the product of both sides.
-    """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    query = rows._jdf.queryExecution()
-    inputs = query.analyzed().collectLeaves()
-    input_bytes = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    return input_bytes <= limit or int(query.optimizedPlan().stats().sizeInBytes()) <= limit
-
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, *, spread_by: str, profile: DataFrame | None = None
-) -> DataFrame:
-    """Left-join a dimension that has at most one row per ``key``, adding and dropping no fact.
+def lookup(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Left-join a dimension that has at most one row per ``key``, adding and dropping no fact."""
+    return facts.join(_splittable(dimension, key), key, "left")
 
-    If the dimension is too large to broadcast, the facts of hot and null keys are spread over many
-    tasks by a hash of ``spread_by``, and only the hot dimension rows are repeated to meet them.
-    ``profile`` is a cheaper table with about the same keys as ``facts``, such as their raw extract.
-    """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, "left")
-
-    salts = SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(facts if profile is None else profile, key, min_share=1 / salts))
-    salt = F.when(F.isnull(key) | is_hot, F.expr(f"int(pmod(xxhash64({spread_by}), {salts}))")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
-        .drop("_salt")
-    )
 
+def restrict(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key``, a column or SQL expression, occurs in ``others``, however often."""
+    return _by_membership(rows, others, key, "left_semi")
 
-def hot_keys(rows: DataFrame, key: str, min_share: float) -> list[object]:
-    """The heaviest non-null keys that hold at least ``min_share`` of a sample of the rows.
-
-    The answer only steers the layout of a join. A key that it misses is still joined in full.
-    """
-    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
-    heaviest = sample.rollup(key).count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1)
-    total = max((count for _, count in heaviest), default=0)
-    return [value for value, count in heaviest if value is not None and count >= min_share * total]
 
+def exclude(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose ``key`` occurs in ``others``. Rows with a null key stay."""
+    return _by_membership(rows, others, key, "left_anti")
 
-def restrict(rows: DataFrame, others: DataFrame, key: str, thin_out: Transform = lambda rows: rows) -> DataFrame:
-    """Keep the rows whose ``key``, a column or SQL expression, occurs in ``others``.
 
-    A key may repeat any number of times in ``others``. If it may in ``rows`` too, pass the step that
-    leaves one row per key as ``thin_out``. It runs after a broadcast, where it has least to do, but
-    before a shuffle, so that the copies of a hot key never meet in one task.
-    """
-    keys, same_key = others.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key")
-    if fits_broadcast(keys):
-        return thin_out(rows.join(F.broadcast(keys), same_key, "left_semi"))
-    return thin_out(rows).join(keys.distinct(), same_key, "left_semi")
+def _by_membership(rows: DataFrame, others: DataFrame, key: str, how: str) -> DataFrame:
+    keys = others.selectExpr(f"{key} AS _key").distinct()
+    return rows.join(_splittable(keys, "_key"), F.expr(f"{key} = _key"), how)
 
 
-def exclude(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose ``key`` occurs in ``others``.
+def _splittable(rows: DataFrame, key: str) -> DataFrame:
+    """Hide from the planner that ``rows`` may be partitioned by ``key`` already. No value changes.
 
-    Rows with a null key stay. They bypass the shuffle, which would send them all to one task.
+    Spark splits a skewed join only if both sides come straight from a shuffle. It would otherwise
+    reuse the partitioning of an aggregate or a window, and leave a hot key to a single task.
     """
-    keys, same_key = others.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key")
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), same_key, "left_anti")
-    keyed = rows.where(f"{key} IS NOT NULL").join(keys.distinct(), same_key, "left_anti")
-    return keyed.unionByName(rows.where(f"{key} IS NULL"))
+    return rows.withColumn(key, F.greatest(key, key))

@@ -85,26 +85,14 @@ def _found_flag(column: str, parent: str) -> str:
     return f"_{column}_in_{parent}"
 
 
-def apply_rules(
-    rows: DataFrame,
-    rules: Sequence[Rule],
-    parents: Mapping[str, DataFrame],
-    *,
-    key: str,
-    profile: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``failed_rules`` (ids in rule order, comma-joined) and ``dq_status`` (PASS or FAIL) to each row.
-
-    Rows with a hot reference are spread by their ``key`` and by the input partition that they are in,
-    since copies and rows without id all share one key. Neither changes when a task is retried.
-    ``profile`` stands in for the rows when hot references are sought.
-    """
+def apply_rules(rows: DataFrame, rules: Sequence[Rule], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``failed_rules`` (ids in rule order, comma-joined) and ``dq_status`` (PASS or FAIL) to each row."""
     columns = [f"`{name}`" for name in rows.columns]
     for rule in rules:
         if rule.parent:
             found = _found_flag(rule.column_name, rule.parent)
             known = parents[rule.parent].selectExpr(f"{rule.parent_key} AS {rule.column_name}", f"true AS {found}")
-            rows = lookup(rows, known, rule.column_name, spread_by=f"{key}, spark_partition_id()", profile=profile)
+            rows = lookup(rows, known, rule.column_name)
     broken = "".join(f", IF({rule.condition}, NULL, {literal(rule.rule_id)})" for rule in rules)
     sound = " AND ".join(f"({rule.condition})" for rule in rules if rule.severity == HIGH) or "true"
     return rows.selectExpr(

@@ -6,7 +6,7 @@ depends on. The jobs run the same plans and store each stage.
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,7 +73,7 @@ class Book:
     def notices_with(self, *claim_columns: str) -> DataFrame:
         """The clean notices with columns of their claim. The one join also stands for their reference rule."""
         known = self.clean(CLAIM).selectExpr("claim_id", *claim_columns, "true AS has_claim")
-        joined = lookup(self._newest_notices, known, "claim_id", spread_by="fnol_id", profile=self.raw(FNOL))
+        joined = lookup(self._newest_notices, known, "claim_id")
         return joined.where("claim_id IS NULL OR has_claim").drop("has_claim")
 
     @cached_property
@@ -87,17 +87,17 @@ class Book:
     @cached_property
     def fact_claim(self) -> DataFrame:
         """The claim fact of the base load."""
-        return claims.fact_claim(self.clean(CLAIM), self.first_notices, self.clean(PARTY), self.raw(CLAIM))
+        return claims.fact_claim(self.clean(CLAIM), self.first_notices, self.clean(PARTY))
 
     @cached_property
     def fact_policy(self) -> DataFrame:
         """The policies with their insured and producer."""
-        return policies.fact_policy(self.clean(POLICY), self.clean(PARTY), self.clean(PRODUCER), self.raw(POLICY))
+        return policies.fact_policy(self.clean(POLICY), self.clean(PARTY), self.clean(PRODUCER))
 
     @cached_property
     def fact_policy_fee(self) -> DataFrame:
         """The fees with the line and region of their policy."""
-        return policies.fact_policy_fee(self.clean(POLICY_FEE), self.clean(POLICY), self.raw(POLICY_FEE))
+        return policies.fact_policy_fee(self.clean(POLICY_FEE), self.clean(POLICY))
 
     @cached_property
     def base_claim_lines(self) -> DataFrame:
@@ -113,8 +113,8 @@ class Book:
     @cached_property
     def revised_claim_lines(self) -> DataFrame:
         """The base load's lines of the claims that a late batch names."""
-        revised = restrict(self.raw(CLAIM), self.raw(LATE_CLAIM), "claim_id", partial(conform.newest, CLAIM))
-        sound = passing(conform.judge_each(CLAIM, revised, self.parents(CLAIM), self.raw(CLAIM)))
+        revised = conform.newest(CLAIM, restrict(self.raw(CLAIM), self.raw(LATE_CLAIM), "claim_id"))
+        sound = passing(conform.judge_each(CLAIM, revised, self.parents(CLAIM)))
         return journals.claim_lines(ledger.post(CLAIMS, sound))
 
     @cached_property

@@ -51,15 +51,10 @@ def first_notices(notices: DataFrame) -> DataFrame:
     return first_per_key(notices, "claim_id", "notified_date NULLS LAST, fnol_id")
 
 
-def fact_claim(
-    claims: DataFrame, notices: DataFrame, parties: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
+def fact_claim(claims: DataFrame, notices: DataFrame, parties: DataFrame) -> DataFrame:
     """Each claim with its notice, its insured and its classification. ``notices`` has one row per claim at most."""
-    noticed = classified(claims).join(notices.select("claim_id", *_NOTICE), "claim_id", "left")
-    insured = lookup(
-        noticed, insureds(parties), "party_id", spread_by="claim_id", profile=claims if profile is None else profile
-    )
-    return insured.select(
+    noticed = lookup(classified(claims), notices.select("claim_id", *_NOTICE), "claim_id")
+    return lookup(noticed, insureds(parties), "party_id").select(
         "claim_id",
         "policy_id",
         "party_id",

@@ -42,19 +42,19 @@ def candidates(entity: Entity, raw: DataFrame) -> DataFrame:
     return newest(entity, raw).unionByName(without_key(raw, entity.key))
 
 
-def judge_each(entity: Entity, rows: DataFrame, parents: Parents, raw: DataFrame | None = None) -> DataFrame:
-    """Convert and judge every given row. ``raw`` is the extract that they were chosen from, if any."""
-    return apply_rules(convert(entity, rows), entity.rules, parents, key=entity.key, profile=raw)
+def judge_each(entity: Entity, rows: DataFrame, parents: Parents) -> DataFrame:
+    """Convert and judge every given row."""
+    return apply_rules(convert(entity, rows), entity.rules, parents)
 
 
 def judge(entity: Entity, raw: DataFrame, parents: Parents) -> DataFrame:
     """Convert and judge the ``candidates`` of an extract."""
-    return judge_each(entity, candidates(entity, raw), parents, raw)
+    return judge_each(entity, candidates(entity, raw), parents)
 
 
 def clean(entity: Entity, raw: DataFrame, parents: Parents) -> DataFrame:
     """The newest versions that break no HIGH rule. An older version never stands in for a failing one."""
-    return passing(judge_each(entity, newest(entity, raw), parents, raw))
+    return passing(judge_each(entity, newest(entity, raw), parents))
 
 
 def tally_entities(judged: Tables, *by: str) -> DataFrame:

@@ -37,12 +37,12 @@ def golden_ids(parties: DataFrame) -> DataFrame:
     holders = keyed.selectExpr("party_id AS one", "explode(array(tax_key, mail_key)) AS key").where("key IS NOT NULL")
     per_key = holders.groupBy("key").agg(F.min("one").alias("other"), F.count("*").alias("holders"))
     with staged(per_key.where("holders > 1")) as shared_keys:
-        links = lookup(holders, shared_keys, "key", spread_by="one")
+        links = lookup(holders, shared_keys, "key")
         duplicates = connected_components(links).selectExpr("node AS party_id", "component AS golden_party_id")
 
     sizes = duplicates.groupBy("golden_party_id").agg((F.count("*") + 1).alias("group_size"))
     golden_parties = sizes.withColumn("party_id", F.col("golden_party_id"))
-    grouped = lookup(duplicates, sizes, "golden_party_id", spread_by="party_id").unionByName(golden_parties)
+    grouped = lookup(duplicates, sizes, "golden_party_id").unionByName(golden_parties)
     return keyed.join(grouped, "party_id", "left").selectExpr(
         "party_id", "coalesce(golden_party_id, party_id) AS golden_party_id", "coalesce(group_size, 1) AS group_size"
     )

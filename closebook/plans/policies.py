@@ -19,14 +19,11 @@ def classified(policies: DataFrame) -> DataFrame:
     return policies.selectExpr("*", "policy_status = 'INFORCE' AS is_inforce", "year(inception_date) AS policy_year")
 
 
-def fact_policy(
-    policies: DataFrame, parties: DataFrame, producers: DataFrame, profile: DataFrame | None = None
-) -> DataFrame:
+def fact_policy(policies: DataFrame, parties: DataFrame, producers: DataFrame) -> DataFrame:
     """Each policy with its insured and producer, which are null if unknown."""
-    profile = policies if profile is None else profile
     brokers = producers.select("producer_id", "producer_name", "producer_type")
-    insured = lookup(classified(policies), insureds(parties), "party_id", spread_by="policy_id", profile=profile)
-    placed = lookup(insured, brokers, "producer_id", spread_by="policy_id", profile=profile)
+    insured = lookup(classified(policies), insureds(parties), "party_id")
+    placed = lookup(insured, brokers, "producer_id")
 
     ids = ("policy_id", "quote_id", "party_id", "producer_id", "line_of_business", "region")
     cover = ("inception_date", "expiry_date", "sum_insured", "policy_limit", "deductible")
@@ -35,11 +32,11 @@ def fact_policy(
     return placed.select(*ids, *cover, *premium, "policy_status", *names, "is_inforce", "policy_year")
 
 
-def fact_policy_fee(fees: DataFrame, policies: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def fact_policy_fee(fees: DataFrame, policies: DataFrame) -> DataFrame:
     """Each fee with its policy's line and region. Fees of unknown policies stay, with nulls there."""
     fee = ("fee_id", "policy_id", "fee_type", "amount", "currency", "billed_date", "paid_flag")
     segment = ("line_of_business", "region")
-    placed = lookup(fees, policies.select("policy_id", *segment), "policy_id", spread_by="fee_id", profile=profile)
+    placed = lookup(fees, policies.select("policy_id", *segment), "policy_id")
     return placed.select(*fee, *segment, "source_system", "extract_ts")
 
 

@@ -10,12 +10,12 @@ from closebook.operators.joins import lookup
 from closebook.plans.master_data import insureds
 
 
-def fact_quote(quotes: DataFrame, parties: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+def fact_quote(quotes: DataFrame, parties: DataFrame) -> DataFrame:
     """Each quote with its insured, the bound flag, and its premium against limit and modelled price."""
     ids = ("quote_id", "party_id", "insured_name", "producer_id", "line_of_business", "region", "industry_sector")
     terms = ("sum_insured", "requested_limit", "deductible", "risk_score", "tech_price", "premium_quoted")
     handling = ("quote_status", "quote_date", "underwriter", "currency")
-    return lookup(quotes, insureds(parties), "party_id", spread_by="quote_id", profile=profile).selectExpr(
+    return lookup(quotes, insureds(parties), "party_id").selectExpr(
         *ids,
         *terms,
         *handling,

@@ -62,7 +62,7 @@ def _causes(clean: CleanTables) -> DataFrame:
 
 def _descriptions(clean: CleanTables) -> DataFrame:
     notices = clean(FNOL).selectExpr("fnol_id", "claim_id", "description")
-    return lookup(notices, clean(CLAIM).selectExpr("claim_id", "cause_of_loss"), "claim_id", spread_by="fnol_id")
+    return lookup(notices, clean(CLAIM).selectExpr("claim_id", "cause_of_loss"), "claim_id")
 
 
 LEGAL_NAME = Check(

@@ -36,7 +36,7 @@ class LearnedJudge:
             weights = materialize(model.fit(examples).selectExpr("feature", "bigint(rint(evidence * 1000)) AS weight"))
         observed = model.features(texts.where(readable)).select(TEXT_ID, "feature")
         return (
-            lookup(observed, weights, "feature", spread_by=TEXT_ID)
+            lookup(observed, weights, "feature")
             .groupBy(TEXT_ID)
             .agg((F.sum("weight") >= 0).alias("verdict"))
             .withColumn("issue", F.when(~F.col("verdict"), model.issue))

@@ -122,7 +122,7 @@ def _fit_descriptions(examples: DataFrame) -> DataFrame:
             FROM counted)
         SELECT feature, ln((greatest(together - 1, 0) / share + {SMOOTHING}) / (of_word - 1 + {SMOOTHING})) AS evidence
         FROM tested WHERE greatest_excess >= {TELLING_EXCESS}""",
-        pairs=lookup(pairs, causes, "cause_of_loss", spread_by="word", profile=examples),
+        pairs=lookup(pairs, causes, "cause_of_loss"),
     )
 
 

@@ -8,8 +8,6 @@ A warehouse takes its late claims either from this stream or from the batch job,
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -50,7 +48,7 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
         if terms is None:
             return
         stored = warehouse.raw(late).snapshot().before(increment).read()
-        earlier = restrict(stored, arrived, "claim_id", partial(conform.newest, LATE_CLAIM))
+        earlier = conform.newest(LATE_CLAIM, restrict(stored, arrived, "claim_id"))
         with staged(conform.judge(LATE_CLAIM, arrived.unionByName(earlier), parents)) as judged:
             held_back = run.stamp(judged.withColumn(REMOVED, F.expr(PASSED)))
             together(

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from closebook.operators import joins
-from closebook.operators.joins import exclude, fits_broadcast, hot_keys, lookup, restrict
-from closebook.operators.versions import first_per_key
+from closebook.operators.joins import exclude, lookup, restrict
 from tests.support import bag, frame, physical_plan
 
 FACTS = 60_000
@@ -17,41 +16,43 @@ FACTS = 60_000
 
 def skewed_facts(session):
     """A third of the facts share key 7, and another third have no key."""
-    return session.range(FACTS).selectExpr("id", "string(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
+    facts = session.range(FACTS, numPartitions=8)
+    return facts.selectExpr("md5(string(id)) AS id", "string(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
 
 
 def dimension(session):
-    return session.range(1, FACTS, 2).selectExpr("string(id) AS key", "id * 10 AS value")
+    """An aggregate, which arrives partitioned by the key."""
+    return session.range(1, FACTS, 2).groupBy(F.expr("string(id) AS key")).agg(F.expr("sum(id * 10) AS value"))
 
 
 def test_a_lookup_is_a_left_join(any_session):
     facts, known = skewed_facts(any_session), dimension(any_session)
-    assert bag(lookup(facts, known, "key", spread_by="id")) == bag(facts.join(known, "key", "left"))
+    assert bag(lookup(facts, known, "key")) == bag(facts.join(known, "key", "left"))
 
 
-def test_hot_and_null_keys_are_spread_over_the_tasks(shuffling):
-    joined = lookup(skewed_facts(shuffling), dimension(shuffling), "key", spread_by="id")
-    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+@pytest.mark.parametrize("operator", [lookup, restrict, exclude])
+def test_hot_and_null_keys_are_spread_over_the_tasks(shuffling, operator):
+    # The sizes from which Spark splits a partition, scaled down to this table.
+    shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "200k")
+    shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    joined = operator(skewed_facts(shuffling), dimension(shuffling), "key")
+    per_task = Counter(task for _, task in joined.select("id", F.spark_partition_id()).collect())
     assert "Broadcast" not in physical_plan(joined)
-    assert max(count for _, count in per_task) < FACTS / 4
+    assert max(per_task.values()) < FACTS / 4
 
 
-def test_a_hot_key_that_the_sample_misses_is_still_joined(shuffling, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 0)
-    joined = lookup(skewed_facts(shuffling), dimension(shuffling), "key", spread_by="id")
-    assert joined.where("value = 70").count() == FACTS // 3 + 1
+@pytest.mark.parametrize("operator", [lookup, restrict, exclude])
+def test_building_a_join_runs_no_job(shuffling, operator):
+    unreadable = shuffling.range(FACTS).selectExpr("IF(id >= 0, raise_error('computed early'), '') AS key")
+    assert "key" in operator(unreadable, unreadable, "key").columns
 
 
-def test_only_heavy_keys_are_hot(spark):
-    assert hot_keys(skewed_facts(spark), "key", min_share=0.05) == ["7"]
-    assert hot_keys(skewed_facts(spark).limit(0), "key", min_share=0.05) == []
-
-
-def test_the_broadcast_check_follows_size_and_setting(spark, shuffling):
-    assert fits_broadcast(dimension(spark))
-    assert fits_broadcast(skewed_facts(spark).join(dimension(spark), "key", "left"))
-    assert not fits_broadcast(spark.range(10**9))
-    assert not fits_broadcast(dimension(shuffling))
+@pytest.mark.parametrize("operator", [restrict, exclude])
+def test_millions_of_copies_of_a_key_are_broadcast_as_one_row(spark, tmp_path, operator):
+    spark.range(5_000_000).selectExpr("'7' AS key").write.parquet(str(tmp_path / "copies"))
+    joined = operator(skewed_facts(spark), spark.read.parquet(str(tmp_path / "copies")), "key")
+    assert re.search(r"BroadcastExchange .*\n.*HashAggregate\(keys=\[_key", physical_plan(joined))
+    assert joined.where("key = '7'").count() == (FACTS // 3 + 1 if operator is restrict else 0)
 
 
 @pytest.mark.parametrize(("operator", "kept"), [(restrict, ["a", "a"]), (exclude, ["b", None])])
@@ -59,10 +60,3 @@ def test_key_filters_neither_multiply_rows_nor_match_null(any_session, operator,
     rows = frame(any_session, "key string", [("a",), ("a",), ("b",), (None,)])
     others = frame(any_session, "key string", [("a",), ("a",), ("c",), (None,)])
     assert bag(operator(rows, others, "key")) == Counter((key,) for key in kept)
-
-
-def test_restricted_rows_are_thinned_out_on_either_path(any_session):
-    rows = frame(any_session, "key string, version int", [("a", 1), ("a", 2), ("b", 3)])
-    others = frame(any_session, "key string", [("a",)])
-    newest = restrict(rows, others, "key", lambda versions: first_per_key(versions, "key", "version DESC"))
-    assert bag(newest) == {("a", 2): 1}

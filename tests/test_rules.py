@@ -39,14 +39,14 @@ ROWS = [(1, "red", 1), (2, "blue", 1), (3, "red", 10), (None, None, None)]
 )
 def test_each_kind_of_rule_at_its_edges(spark, rule, kind, sound, broken):
     rows = frame(spark, f"value {kind}", [(value,) for value in sound + broken])
-    judged = apply_rules(rows, [rule], {"parent": frame(spark, "id string", [("P1",), (None,)])}, key="value")
+    judged = apply_rules(rows, [rule], {"parent": frame(spark, "id string", [("P1",), (None,)])})
     verdicts = [*((value, "") for value in sound), *((value, rule.rule_id) for value in broken)]
     assert bag(judged, "value", "failed_rules") == Counter(verdicts)
 
 
 @pytest.fixture
 def judged(spark):
-    return apply_rules(frame(spark, "id int, colour string, size int", ROWS), RULES, {}, key="id")
+    return apply_rules(frame(spark, "id int, colour string, size int", ROWS), RULES, {})
 
 
 def test_only_hard_rules_hold_a_row_back(judged):
@@ -71,7 +71,7 @@ def test_copies_without_id_do_not_meet_in_one_task(shuffling):
     shuffling.conf.set("spark.sql.files.maxPartitionBytes", "1m")
     copies = shuffling.range(0, 40_000, numPartitions=40).selectExpr("CAST(NULL AS string) AS id", "'P1' AS parent_id")
     parents = {"parent": frame(shuffling, "parent_id string", [("P1",)])}
-    judged = apply_rules(materialize(copies), [references("parent_id", "parent")], parents, key="id")
+    judged = apply_rules(materialize(copies), [references("parent_id", "parent")], parents)
     per_task = bag(passing(judged), "spark_partition_id()")
     assert per_task.total() == 40_000 and max(per_task.values()) < 15_000
 
