@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -54,8 +53,8 @@ class PieceLattice:
 
         self._longest = np.array([longest_ending(state) or UNKNOWN for state in self._states])
         self._next_shorter = np.array([longest_ending(piece[1:]) for piece in self._pieces])
-        self._advance, self._may_follow = _Memo(self._next_state), _Memo(self._stay_apart)
-        self._merges_of = cache(self._merges)
+        self._known_moves, self._known_pairs = _Memo(), _Memo()
+        self._known_merges: dict[int, list[tuple[float, str, str]]] = {}
 
     def stream(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Commit the pieces of the strings ``points[offsets[i]:offsets[i + 1]]`` as they become final.
@@ -73,7 +72,7 @@ class PieceLattice:
         while len(committed):
             last, totals = (np.pad(rows, ((0, self.width), (0, 0))) for rows in (last, totals))
             for place, alive in enumerate(np.trim_zeros(still_running[reached : reached + self.width]), reached):
-                states = self._advance(states[:alive], points[starts[:alive] + place])
+                states = self._known_moves.apply(self._next_state, states[:alive], points[starts[:alive] + place])
                 self._choose_last_pieces(last, totals, place + 1 - first_row, self._longest[states])
             reached += self.width
 
@@ -100,7 +99,7 @@ class PieceLattice:
         while len(lanes):
             before = row - self._lengths[pieces], lanes
             if self.is_bpe:
-                better = self._may_follow(last[before], pieces).astype(bool)
+                better = self._known_pairs.apply(self._stay_apart, last[before], pieces).astype(bool)
                 undecided = ~better
             else:
                 offered = totals[before] + self._scores[pieces]
@@ -127,7 +126,9 @@ class PieceLattice:
 
     def _merges(self, piece: int) -> list[tuple[float, str, str]]:
         """How BPE builds a piece. For each stage: the merit of the next merge, and the first and last symbol."""
-        symbols, stages = list(self._pieces[piece]) or [""], []
+        if piece in self._known_merges:
+            return self._known_merges[piece]
+        symbols, stages = list(self._pieces[piece]) or [""], self._known_merges.setdefault(piece, [])
         while True:
             merits = [self._merits.get(left + right, -math.inf) for left, right in pairwise(symbols)]
             best = max(merits, default=-math.inf)
@@ -139,7 +140,7 @@ class PieceLattice:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE builds both pieces side by side before any merge across them. The leftmost merge wins a tie."""
-        lefts, rights = self._merges_of(left), self._merges_of(right)
+        lefts, rights = self._merges(left), self._merges(right)
         if rights[-1][1] != self._pieces[right]:
             return False
         left_stage = right_stage = 0
@@ -155,20 +156,20 @@ class PieceLattice:
 
 
 class _Memo:
-    """A function of two small numbers, applied to arrays through a direct-mapped cache of fixed size."""
+    """A direct-mapped cache of fixed size for one function of two small numbers."""
 
-    def __init__(self, function: Callable[[int, int], int]):
-        self._function = function
+    def __init__(self) -> None:
         self._entries = np.full((1 << MEMO_BITS, 2), -1)
 
-    def __call__(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    def apply(self, function: Callable[[int, int], int], firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The function's value for each pair. It is called only for pairs that are not cached."""
         keys = firsts.astype(np.int64) << _POINT_BITS | seconds
         slots = top_bits(keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), MEMO_BITS)
         cached_keys, values = self._entries.take(slots, axis=0).T
         missed = np.flatnonzero(cached_keys != keys)
         if len(missed):
             new_keys, first_use, uses = np.unique(keys[missed], return_index=True, return_inverse=True)
-            new_values = np.array([self._function(*divmod(key, 1 << _POINT_BITS)) for key in new_keys.tolist()])
+            new_values = np.array([function(*divmod(key, 1 << _POINT_BITS)) for key in new_keys.tolist()])
             self._entries[slots[missed[first_use]]] = np.column_stack([new_keys, new_values])
             values[missed] = new_values[uses]
         return values
