@@ -64,7 +64,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, *, text_column: str = "text", language_column: str = "lang", documents_per_language: int = 20_000
+    docs: DataFrame, *, text_column: str = "text", language_column: str = "lang", documents_per_language: int = 5000
 ) -> LanguageModel:
     """Count n-grams and scripts per language on the executors.
 
