@@ -24,27 +24,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.where("one <> other").selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
     with ExitStack() as latest:
         edges = latest.enter_context(staged(oriented))
-        while True:
+        while not _are_stars(edges):
             with latest.pop_all():
                 edges = latest.enter_context(staged(_small_star(_large_star(edges))))
-            if edges.where("moved").isEmpty():
-                return materialize(edges.selectExpr("high AS node", "low AS component"))
+        return materialize(edges.selectExpr("high AS node", "low AS component"))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other edge."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the lower end of each edge on to that node's least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
-    return lookup(edges, least, "low").selectExpr(
-        "high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved"
-    )
+    return lookup(edges, least, "low").selectExpr("high", "coalesce(lower, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each node's edge to its least neighbour, and attach its other lower neighbours there too."""
     least = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return (
-        lookup(edges, least, "high")
-        .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low <> lowest AS moved")
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    return lookup(edges, least, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
