@@ -3,31 +3,39 @@
 1. Equal texts collapse into one *node*, so any number of exact copies costs one link each.
 2. Nodes that share a band form a bucket, and each is compared with the bucket's first node only.
    That is linear, and with dozens of bands it joins a large group of near copies.
-3. A bucket whose nodes are not all connected by then is finished exactly: its nodes are compared
-   across components, never within one, in tiles of bounded size.
+3. A bucket whose nodes are not all connected by then is finished exactly. It is cut into tiles of
+   bounded size, in which nodes are compared across components, never within one. A tile returns
+   only as many links as it takes to connect its nodes; its pairs never become rows.
 
-No bucket is capped, and only pairs that pass the sketches become rows. Texts are shuffled just for
-those pairs. Components are found by joins, so neither links nor sketches reach the driver.
+No bucket is capped, and texts are shuffled only where the sketches leave a doubt. Components are
+found by joins, so no one machine sees all links or sketches. The comparisons of step 3 do grow with
+the square of a family of texts that fall just short of the threshold; that is the price of losing no link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import ExitStack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.frames import probably_among, row_key, unused_name, whole_text
-from closebook.llm.odd_sketch import SKETCH, Similarity
+from closebook.llm.odd_sketch import SKETCH, Similarity, band_number
 from closebook.llm.tasks import Columns, annotate, map_slices
 from closebook.operators.components import connected_components
+from closebook.operators.joins import lookup
 from closebook.sources.scratch import materialize, staged
 
-TILE_NODES = 1024
+TILE_SHINGLES = 1 << 17
+"""About how many shingles each side of a tile holds."""
 
-Store = Callable[[DataFrame], DataFrame]
+NODE_SHINGLES = 64
+"""What a node counts on top of its shingles, so that a tile of tiny texts is bounded too."""
+
+_TILE = ["bucket", "row", "column"]
 
 
 def near_duplicate_groups(
@@ -36,7 +44,7 @@ def near_duplicate_groups(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
-    tile_nodes: int = TILE_NODES,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
     """For each row of ``docs``, stored: ``document`` (its ``row_key``), ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -53,18 +61,23 @@ def near_duplicate_groups(
         def store(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(staged(rows))
 
+        def texts_of(wanted: DataFrame) -> DataFrame:
+            fetched = probably_among(texts, F.xxhash64("id"), wanted.select(F.xxhash64("node.id")))
+            return store(fetched.select(_node(row_key("id", "text")), "text")).dropDuplicates(["node"])
+
         keyed = texts.select(row_key("id", "text").alias("document"), "text")
         sketched = store(annotate(keyed, F.col("text"), similarity.sketch, SKETCH).drop("text"))
         linkable = sketched.where("document.id IS NOT NULL AND n_shingles > 0")
         nodes = store(_nodes(linkable))
-        members = store(_shared_buckets(nodes, store))
+        members = store(_shared_buckets(nodes))
 
         pairs = store(_pairs_with_first(members, nodes, similarity))
-        links = _confirmed(pairs, nodes, texts, similarity, store)
+        links = _link_pairs(pairs, texts_of(pairs.selectExpr("explode(array(one, other)) AS node")), similarity)
         components = connected_components(_exact_copies(linkable, nodes).unionByName(links))
 
-        pairs = store(_pairs_across(members, nodes, components, similarity, tile_nodes, store))
-        if not pairs.isEmpty() and not (links := store(_confirmed(pairs, nodes, texts, similarity, store))).isEmpty():
+        tiles = store(_doubtful(_tiles(members, nodes, components, tile_shingles), similarity))
+        if not tiles.isEmpty():
+            links = _link_tiles(tiles, texts_of(tiles), similarity)
             components = connected_components(components.toDF("one", "other").unionByName(links))
 
         labelled = sketched.join(components, F.col("document.id") == F.col("node"), "left")
@@ -78,28 +91,35 @@ def drop_near_duplicates(
     """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows with the same id and text, one stays."""
     key = unused_name(docs, "document")
     groups = near_duplicate_groups(docs, similarity, id_column=id_column, text_column=text_column)
+    surplus = groups.where("NOT kept").select(F.col("document").alias(key)).distinct()
     once = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return once.join(groups.where("NOT kept").select(F.col("document").alias(key)).distinct(), key, "left_anti").drop(key)
+    return once.join(surplus, key, "left_anti").drop(key)
+
+
+def _node(document: Column) -> Column:
+    """The id, and a short tag that keeps the different texts of a repeated id apart."""
+    return F.struct(document["id"].alias("id"), F.hash(document["digest"]).alias("tag")).alias("node")
 
 
 def _nodes(sketched: DataFrame) -> DataFrame:
-    """One numbered row per different text, under the least id that has it. The numbers hold once it is stored."""
+    """One row per different text, under the least id that has it."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
-    different = sketched.groupBy("document.digest").agg(F.min("document.id").alias("id"), *alike)
+    different = sketched.groupBy("document.digest").agg(F.min("document.id").alias("id"), F.count("*").alias("copies"), *alike)
     summary = F.struct("n_shingles", "sketch").alias("summary")
-    return different.select(F.monotonically_increasing_id().alias("node"), "id", "digest", "bands", summary)
+    return different.select(_node(F.struct("id", "digest")), "digest", "copies", "bands", summary)
 
 
 def _exact_copies(sketched: DataFrame, nodes: DataFrame) -> DataFrame:
-    copies = sketched.selectExpr("document.id AS one", "document.digest")
-    return copies.join(nodes.selectExpr("id AS other", "digest"), "digest").select("one", "other")
+    originals = nodes.where("copies > 1").selectExpr("node.id AS other", "digest")
+    return sketched.selectExpr("document.id AS one", "document.digest").join(originals, "digest").drop("digest")
 
 
-def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each ``node`` of a ``bucket`` but the ``first``, with the bucket's ``size``."""
     postings = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return postings.join(store(buckets.where("size > 1")), "bucket").where("node <> first")
+    first = F.struct(F.min("node.id").alias("id"), F.min_by("node.tag", "node.id").alias("tag"))
+    buckets = postings.groupBy("bucket").agg(first.alias("first"), F.count("*").alias("size"))
+    return lookup(postings, buckets.where("size > 1"), "bucket").where("node <> first")
 
 
 def _pairs_with_first(members: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,65 +133,115 @@ def _pairs_with_first(members: DataFrame, nodes: DataFrame, similarity: Similari
     )
 
 
-def _pairs_across(
-    members: DataFrame, nodes: DataFrame, components: DataFrame, similarity: Similarity, tile_nodes: int, store: Store
-) -> DataFrame:
-    """The plausible pairs that share a bucket but not a component, the bucket's first node aside.
+def _link_pairs(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of nodes whose full sets reach the threshold, as links between ids.
+
+    ``one`` may be in very many pairs. Its text is joined last, when Spark sees the true size of
+    those pairs and can split them, and the result goes into the comparison without another shuffle.
+    """
+
+    def confirm(batch: pa.RecordBatch) -> Columns:
+        encoded = pa.concat_arrays([batch["one_text"], batch["other_text"]]).dictionary_encode()
+        alike = similarity.confirm(encoded.dictionary, *encoded.indices.to_numpy().reshape(2, -1))
+        return {side: batch[side].filter(alike) for side in ("one", "other")}
+
+    for side in ("other", "one"):
+        pairs = lookup(pairs, texts.toDF(side, f"{side}_text"), side)
+    both = pairs.selectExpr("one.id AS one", "other.id AS other", "one_text", "other_text")
+    return map_slices(both, confirm, _link_schema(texts))
 
-    Every such pair has an *outsider*: a node that is not in the bucket's largest component. So only
-    outsiders are held against the bucket, and a connected group costs nothing however large it is.
+
+def _tiles(members: DataFrame, nodes: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
+    """Lay out the buckets that span several components, their first node aside, as grids of tiles.
+
+    Each open pair has an *outsider*: a node that is not in the bucket's largest component. So the
+    rows of a grid hold only outsiders, and a connected group costs nothing however large it is.
     """
-    labels = nodes.join(components.selectExpr("node AS id", "component"), "id", "left")
-    labels = labels.selectExpr("node", "coalesce(component, id) AS component")
-    crowded = store(members.where("size > 2").join(labels, "node").select("bucket", "node", "component"))
-    mixed = (
+    weight = F.col("summary.n_shingles") + NODE_SHINGLES
+    labelled = nodes.join(components.toDF("id", "component"), F.col("node.id") == F.col("id"), "left").select(
+        "node", F.coalesce("component", "node.id").alias("component"), weight.alias("weight")
+    )
+    crowded = members.where("size > 2").select("bucket", "node").join(labelled, "node")
+    grids = (
         crowded.groupBy("bucket", "component")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-        .selectExpr("bucket", "largest.component AS main", "size", "size - largest.count AS outsiders")
-        .where("outsiders > 0")
+        .agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total"))
+        .where("total > main.weight")
     )
-    unsettled = store(crowded.join(store(mixed), "bucket").join(nodes.select("node", "summary"), "node"))
 
-    def blocks(count: str) -> Column:
-        return F.ceil(F.col(count) / tile_nodes)
+    rows, columns = (F.ceil(F.expr(shingles) / tile_shingles) for shingles in ("total - main.weight", "total"))
+    in_main, is_row, across = F.col("component") == F.col("main.component"), F.col("is_row"), F.col("across")
+    return (
+        lookup(crowded, grids, "bucket")
+        .where("total IS NOT NULL")
+        .join(nodes.select("node", "bands", "summary"), "node")
+        .withColumn("is_row", F.explode(F.when(in_main, F.lit([False])).otherwise(F.lit([False, True]))))
+        .withColumn("across", F.explode(F.sequence(F.lit(0), F.when(is_row, columns).otherwise(rows) - 1)))
+        .select(
+            "bucket",
+            F.when(is_row, F.pmod(F.xxhash64("node"), rows)).otherwise(across).alias("row"),
+            F.when(is_row, across).otherwise(F.pmod(F.xxhash64("node"), columns)).alias("column"),
+            *("is_row", "node", "component", "summary"),
+            in_main.alias("in_main"),
+            F.slice("bands", 1, band_number(F.col("bucket"))).alias("earlier_bands"),
+        )
+    )
 
-    def tiled(rows: DataFrame, name: str, own_axis: str, own: str, across_axis: str, across: str) -> DataFrame:
-        node = F.struct("node", "component", "summary", (F.col("component") == F.col("main")).alias("in_main"))
-        one_block = F.pmod(F.xxhash64("node"), blocks(own)).alias(own_axis)
-        every_block = F.explode(F.sequence(F.lit(0), blocks(across) - 1)).alias(across_axis)
-        return rows.select("bucket", node.alias(name), one_block, every_block)
 
-    outsiders = tiled(unsettled.where("component <> main"), "one", "row", "outsiders", "column", "size")
-    everyone = tiled(unsettled, "other", "column", "size", "row", "outsiders")
-    return (
-        outsiders.join(everyone.hint("merge"), ["bucket", "row", "column"])
-        .where("one.component <> other.component AND (other.in_main OR one.node < other.node)")
-        .where(similarity.plausible(F.col("one.summary"), F.col("other.summary")))
-        .selectExpr("one.node AS one", "other.node AS other")
-        .distinct()
+def _doubtful(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes with a plausible partner in their tile. A pair is left to the first band that it shares."""
+    partners = tiles.select(
+        *_TILE, (~F.col("is_row")).alias("is_row"), F.struct("component", "summary", "earlier_bands").alias("partner")
+    ).withColumnsRenamed({name: f"their_{name}" for name in (*_TILE, "is_row")})
+    is_partner = (
+        F.expr(" AND ".join(f"{name} = their_{name}" for name in (*_TILE, "is_row")))
+        & (F.col("component") != F.col("partner.component"))
+        & similarity.plausible(F.col("summary"), F.col("partner.summary"))
+        & ~F.arrays_overlap("earlier_bands", "partner.earlier_bands")
     )
+    return tiles.join(partners.hint("merge"), is_partner, "left_semi")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """The pairs of nodes whose full sets reach the threshold, as links between ids.
+def _link_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(similarity, tile)
 
-    ``one`` may be in very many pairs. Its text is joined last, when Spark sees the true size of
-    those pairs and can split them, and the result goes into the comparison without another shuffle.
-    """
-    paired = pairs.select(F.explode(F.array("one", "other")).alias("node")).distinct()
-    wanted = store(nodes.join(paired, "node", "left_semi").selectExpr("node", "struct(id, digest) AS document"))
-    fetched = probably_among(texts, F.xxhash64("id"), wanted.select(F.xxhash64("document.id")))
-    once = fetched.withColumn("document", row_key("id", "text")).dropDuplicates(["document"])
-    written = store(once.join(wanted, "document").select("node", "id", "text"))
-
-    def compare(batch: pa.RecordBatch) -> Columns:
-        shared, either = similarity.overlaps(batch["one_text"], batch["other_text"])
-        return {"one": batch["one_id"], "other": batch["other_id"], "shared": shared, "either": either}
-
-    sides = {side: written.toDF(side, f"{side}_id", f"{side}_text") for side in ("one", "other")}
-    with_texts = pairs.join(sides["other"], "other").join(sides["one"], "one")
-    id_type = texts.schema["id"].dataType.simpleString()
-    compared = map_slices(with_texts, compare, f"one {id_type}, other {id_type}, shared long, either long")
-    return compared.where(similarity.reached(F.col("shared"), F.col("either"))).select("one", "other")
+    return lookup(tiles, texts, "node").groupBy(*_TILE).applyInArrow(link, _link_schema(texts))
+
+
+def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """Links between components that connect whatever is similar in one tile."""
+    nodes = tile.flatten().combine_chunks().to_batches()[0]
+    is_row, in_main = (nodes[name].to_numpy(zero_copy_only=False) for name in ("is_row", "in_main"))
+    sketches, earlier = (nodes[name].flatten().to_numpy().reshape(len(nodes), -1) for name in ("summary.sketch", "earlier_bands"))
+    components = nodes["component"].dictionary_encode()
+    component, order = components.indices.to_numpy(), pc.rank(nodes["component"], tiebreaker="dense").to_numpy()
+
+    rows, columns = np.flatnonzero(is_row), np.flatnonzero(~is_row)
+    once = in_main[columns] | (order[rows, None] < order[columns])
+    row, column = np.nonzero(once & similarity.plausible_grid(sketches[rows], sketches[columns]))
+    one, other = rows[row], columns[column]
+    for band in earlier.T:
+        unmet = band[one] != band[other]
+        one, other = one[unmet], other[unmet]
+
+    alike = similarity.confirm(nodes["text"], one, other)
+    roots = _roots(len(components.dictionary), component[one[alike]], component[other[alike]])
+    joined = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.table({"one": components.dictionary.take(joined), "other": components.dictionary.take(roots[joined])})
+
+
+def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the least that these links connect it with."""
+    roots = np.arange(count)
+    while (roots[one] != roots[other]).any() or (roots[roots] != roots).any():
+        ends = roots[one], roots[other]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        roots = roots[roots]
+    return roots
+
+
+def _link_schema(texts: DataFrame) -> str:
+    id_type = texts.schema["node"].dataType["id"].dataType.simpleString()
+    return f"one {id_type}, other {id_type}"

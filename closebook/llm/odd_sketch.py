@@ -8,8 +8,10 @@ copies differ in few, and 128 bytes then tell their similarity almost as well as
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import distinct_pairs, mix, offsets_of, top_bits
+from closebook.llm.arrays import distinct_pairs, mix, offsets_of, ranges, run_offsets, run_sums, top_bits
 from closebook.llm.tasks import Columns, lists
 from closebook.llm.words import Shingles, Words, between_spaces
 
@@ -28,6 +30,8 @@ SKETCH_WORDS = SKETCH_BITS // 64
 
 SKETCH = "n_shingles long, bands array<long>, sketch array<long>"
 
+Figures = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -65,7 +69,7 @@ class Similarity:
         evenness = one + NormalDist().inv_cdf(self.miss_rate) * deviation
         return 1 + SKETCH_BITS / (4 * SAMPLES) * math.log(evenness)
 
-    def reached(self, part: Column, whole: Column) -> Column:
+    def reached(self, part: Figures, whole: Figures) -> Figures:
         """Whether ``part / whole`` reaches the threshold, in exact arithmetic."""
         share = Fraction(self.threshold).limit_denominator(10**6)
         return part * share.denominator >= whole * share.numerator
@@ -76,6 +80,14 @@ class Similarity:
         close = estimated_similarity(one["sketch"], other["sketch"]) >= self.least_estimate
         return self.reached(F.least(*sizes), F.greatest(*sizes)) & close
 
+    def plausible_grid(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For two matrices with a sketch per row, which of the first may be like which of the second."""
+        odd_bits = np.zeros((len(ones), len(others)), np.int16)
+        for one, other in zip(ones.view(np.uint64).T, others.view(np.uint64).T, strict=True):
+            odd_bits += np.bitwise_count(one[:, None] ^ other)
+        passing_counts = _estimate(np.arange(SKETCH_BITS // 2), np.log) >= self.least_estimate
+        return odd_bits < passing_counts.sum()
+
     def sketch(self, texts: pa.Array) -> Columns:
         """The columns of ``SKETCH``. A text without words has no bands, and so meets no other."""
         shingles = self._shingles(texts)
@@ -83,23 +95,27 @@ class Similarity:
         samples = _minhash(shingles, filled)
 
         bands, rows = self.banding
-        keys = mix(samples[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2))
+        keys = mix(samples[:, : bands * rows].reshape(-1, bands, rows).sum(axis=2)).view(np.int64)
+        keys += np.arange(bands) - keys % SAMPLES
         cells = np.arange(len(samples))[:, None] * SKETCH_BITS + top_bits(samples, SKETCH_BITS.bit_length() - 1)
         parities = np.bincount(cells.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
         return {
             "n_shingles": np.diff(_sets(shingles)[1]),
-            "bands": lists(offsets_of(filled * bands), keys.ravel().view(np.int64)),
+            "bands": lists(offsets_of(filled * bands), keys.ravel()),
             "sketch": lists(offsets_of(filled * SKETCH_WORDS), np.packbits(parities).view(np.int64)),
         }
 
-    def overlaps(self, ones: pa.Array, others: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The exact sizes of intersection and union for pairs of texts. A text in many pairs is shingled once."""
-        encoded = pa.concat_arrays([ones, others]).dictionary_encode()
-        members, offsets = _sets(self._shingles(encoded.dictionary))
-        sets, sizes = np.split(members, offsets[1:-1]), np.diff(offsets)
-        one, other = encoded.indices.to_numpy().reshape(2, -1)
-        shared = np.array([len(np.intersect1d(sets[a], sets[b], assume_unique=True)) for a, b in zip(one, other)], int)
-        return shared, sizes[one] + sizes[other] - shared
+    def confirm(self, texts: pa.Array, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether the full sets of pairs of texts, given by their places, reach the threshold."""
+        members, offsets = _sets(self._shingles(texts))
+        sizes, shared, marked = np.diff(offsets), np.zeros(len(one), np.int64), np.zeros(len(members), bool)
+        for start, stop in pairwise(run_offsets(one)):
+            own, partners = members[offsets[one[start]] : offsets[one[start] + 1]], other[start:stop]
+            marked[own] = True
+            theirs = members[ranges(offsets[partners], sizes[partners])]
+            shared[start:stop] = run_sums(marked[theirs], offsets_of(sizes[partners]))
+            marked[own] = False
+        return self.reached(shared, sizes[one] + sizes[other] - shared)
 
     def _shingles(self, texts: pa.Array) -> Shingles:
         return Shingles(Words.split(pc.ascii_lower(texts), between_spaces), self.shingle_words)
@@ -107,8 +123,16 @@ class Similarity:
 
 def estimated_similarity(one: Column, other: Column) -> Column:
     """The Jaccard similarity that two odd sketches suggest; null if they have nothing measurable in common."""
-    odd = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(SKETCH_WORDS))
-    return 1 + SKETCH_BITS / (4 * SAMPLES) * F.log(1 - odd * (2 / SKETCH_BITS))
+    return _estimate(sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in range(SKETCH_WORDS)), F.log)
+
+
+def band_number(band: Column) -> Column:
+    """Which of a text's bands a value is, from zero."""
+    return F.pmod(band, F.lit(SAMPLES)).cast("int")
+
+
+def _estimate(odd_bits: Figures, log: Callable[[Figures], Figures]) -> Figures:
+    return 1 + SKETCH_BITS / (4 * SAMPLES) * log(1 - odd_bits * (2 / SKETCH_BITS))
 
 
 def _minhash(shingles: Shingles, filled: np.ndarray) -> np.ndarray:
