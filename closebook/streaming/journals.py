@@ -8,6 +8,7 @@ A warehouse takes its late claims either from this stream or from the batch job,
 from __future__ import annotations
 
 from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

@@ -54,7 +54,7 @@ def _news(entity: Entity, rows: DataFrame, stored: DataFrame, parents: conform.P
         entity.key, "extract_ts AS known_ts", "dq_status AS previous_status"
     )
     newer = (
-        conform.judge_each(entity, conform.newest(entity, rows), parents, rows)
+        conform.judge_each(entity, conform.newest(entity, rows), parents)
         .join(known, entity.key, "left")
         .where("known_ts IS NULL OR extract_ts > known_ts")
         .drop("known_ts")
