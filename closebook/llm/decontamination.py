@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.frames import probably_among, row_key, unused_name, whole_text
+from closebook.llm.frames import probably_among, row_key, sieve, unused_name, whole_text
 from closebook.sources.scratch import materialize, staged
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -84,10 +84,11 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, leaks: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that ``leaks`` do not name, unchanged."""
+    """The rows of ``docs`` that ``leaks`` do not name, unchanged. Only rows under suspicion are shuffled."""
+    suspects, clear = sieve(docs, F.xxhash64(id_column), leaks.select(F.xxhash64("document.id")))
     leaked = unused_name(docs, "leaked")
     named = leaks.select(F.col("document").alias(leaked))
-    return docs.join(named, row_key(id_column, text_column) == F.col(leaked), "left_anti")
+    return clear.union(suspects.join(named, row_key(id_column, text_column) == F.col(leaked), "left_anti"))
 
 
 def _shingles(texts: DataFrame, width: int) -> DataFrame:

@@ -44,6 +44,11 @@ def probably_among(rows: DataFrame, hashed: Column, wanted: DataFrame) -> DataFr
     This thins out a table during its scan, ahead of an exact join. The hashes are folded into a bitmap
     of fixed size, so more of them let more rows through but never make the broadcast outgrow its bound.
     """
+    return sieve(rows, hashed, wanted)[0]
+
+
+def sieve(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``probably_among`` the wanted ones, and the rest, which certainly are not."""
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
 
     def word_of(value: Column) -> Column:
@@ -55,4 +60,4 @@ def probably_among(rows: DataFrame, hashed: Column, wanted: DataFrame) -> DataFr
     member = F.col("hash")
     bitmap = wanted.toDF("hash").groupBy(word_of(member).alias(word)).agg(F.bit_or(bit_of(member)).alias(bits))
     is_set = (word_of(hashed) == F.col(word)) & (F.col(bits).bitwiseAND(bit_of(hashed)) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.frames import probably_among, row_key, unused_name, whole_text
+from closebook.llm.frames import probably_among, row_key, sieve, unused_name, whole_text
 from closebook.llm.odd_sketch import SKETCH, Similarity, band_number
 from closebook.llm.tasks import Columns, annotate, map_slices
 from closebook.operators.components import connected_components
@@ -88,12 +88,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows with the same id and text, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps, unchanged. Of rows with the same id and text, one stays.
+
+    Rows that are certainly neither surplus nor repeated go past the shuffle.
+    """
     key = unused_name(docs, "document")
     groups = near_duplicate_groups(docs, similarity, id_column=id_column, text_column=text_column)
-    surplus = groups.where("NOT kept").select(F.col("document").alias(key)).distinct()
-    once = docs.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
-    return once.join(surplus, key, "left_anti").drop(key)
+    affected = materialize(groups.groupBy("document", "kept").count().where("NOT kept OR count > 1"))
+    suspects, clear = sieve(docs, F.xxhash64(id_column), affected.select(F.xxhash64("document.id")))
+    surplus = affected.where("NOT kept").select(F.col("document").alias(key))
+    once = suspects.withColumn(key, row_key(id_column, text_column)).dropDuplicates([key])
+    return clear.union(once.join(surplus, key, "left_anti").drop(key))
 
 
 def _node(document: Column) -> Column:
