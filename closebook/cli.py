@@ -17,7 +17,6 @@ from closebook.jobs.quality import stored_parents
 from closebook.jobs.semantic import SemanticSettings
 from closebook.plans.batches import batches_in
 from closebook.plans.entities import BASE_ENTITIES, ENTITIES, LATE_CLAIM
-from closebook.plans.governance import READER_GROUPS
 from closebook.run import Run
 from closebook.semantic.hosted import HostedJudge
 from closebook.semantic.learned import LearnedJudge
@@ -38,7 +37,7 @@ Command = Callable[[Warehouse, argparse.Namespace], None]
 def land(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Drop extracts into the landing area, one folder per source system."""
     extracts = [ENTITIES[name].extract for name in options.entities]
-    ingest.land(warehouse, extracts, options.extracts)
+    ingest.land(warehouse, extracts, options.extracts, partial=options.partial)
     ingest.landed_inventory(warehouse, extracts).orderBy("entity", "source_system").show(100, truncate=False)
 
 
@@ -113,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     option = add(land)
     option("extracts", help="the folder that holds raw_<entity>.parquet")
     option("--entities", nargs="+", choices=ENTITIES, default=[entity.name for entity in BASE_ENTITIES])
+    option("--partial", action="store_true", help="replace only the sources that the extracts contain")
 
     option = add(load)
     option("--tolerance", type=Decimal, default=Decimal(0), help="the share by which a control total may differ")
@@ -138,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = add(sql)
     option("statement")
-    option("--group", action="append", choices=list(READER_GROUPS.values()), default=[], help="a reader group")
+    option("--group", action="append", default=[], help="a group that the reader belongs to")
     option("--output", help="a new folder for the whole result as Parquet")
     option("--rows", type=int, default=20, help="how many rows to print without --output")
 

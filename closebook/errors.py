@@ -26,6 +26,10 @@ class BatchRefused(ControlError):
     """A late batch cannot be booked on the terms given."""
 
 
+class MixedFeeds(ControlError):
+    """A ledger that is fed by a stream would be changed by a batch job, or the other way round."""
+
+
 class ClosedPeriodMoved(ControlError):
     """Posting would change a booked balance of a closed period."""
 

@@ -24,8 +24,14 @@ def mean(column: str, places: int) -> str:
 
 
 def mean_of_doubles(column: str, places: int) -> str:
-    """Aggregate: the mean of non-null doubles, each first taken to nine places."""
-    return mean(f"try_cast({column} AS decimal(32,9))", places)
+    """Aggregate: the mean of non-null doubles, each first taken to nine places.
+
+    Values from 1e15, which a double holds without such places, are summed as doubles. None is left out.
+    """
+    is_huge = f"abs({column}) >= 1e15"
+    exact = f"IF({is_huge}, NULL, try_cast({column} AS decimal(24,9)))"
+    with_huge = f"try_divide(sum(IF({is_huge}, {column}, NULL)) + double(coalesce(sum({exact}), 0)), count({column}))"
+    return f"coalesce(round({with_huge}, {places}), {mean(exact, places)})"
 
 
 def ratio_to_double(dividend: str, divisor: str, places: int) -> str:

@@ -6,12 +6,21 @@ from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 from decimal import Decimal
 from string import Template
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+Rows = TypeVar("Rows", DataFrame, str)
+"""Rows as a plan, or as SQL text that is resolved anew on every read."""
 
-def sql(statement: str, **tables: DataFrame) -> DataFrame:
-    """``spark.sql`` with ``$name`` in the place of ``{name}`` for a DataFrame, so that f-strings stay readable."""
+
+def sql(statement: str, **tables: Rows) -> Rows:
+    """``spark.sql`` with ``$name`` in the place of ``{name}`` for a DataFrame, so that f-strings stay readable.
+
+    Given the names of tables instead, it returns the statement over them, to define a view with.
+    """
+    if all(isinstance(table, str) for table in tables.values()):
+        return Template(statement).substitute(tables)
     spark = next(iter(tables.values())).sparkSession
     escaped = statement.replace("{", "{{").replace("}", "}}")
     return spark.sql(Template(escaped).substitute({name: f"{{{name}}}" for name in tables}), **tables)

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from closebook.jobs import finance, governance, ingest, products, quality
+from closebook.jobs.batch_status import refuse_streamed
 from closebook.jobs.semantic import SemanticSettings, run_semantic_checks
 from closebook.jobs.views import register_report_views
 from closebook.plans import claims, conform, ledger, policies, reports, underwriting
@@ -55,8 +56,10 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
 
     A failed balance gate stops the run before anything is conformed. Every table changes in one
     step, so after a stop the job is simply run again. The new ledger holds no journals: follow up
-    with ``rebook_landed_batches`` if late batches had been booked.
+    with ``rebook_landed_batches`` if late batches had been booked. A book with streamed journals is
+    refused, because nothing would post them again.
     """
+    refuse_streamed(warehouse, "a base load")
     run, settings = run or Run.start(), settings or LoadSettings()
     delivered = [entity for entity in settings.optional_entities if warehouse.landing.has_landed(entity.name)]
     entities = [*BASE_ENTITIES, *delivered]

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from closebook.errors import BatchRefused
+from closebook.errors import BatchRefused, MixedFeeds
 from closebook.functions.sql import literal, sql
 from closebook.plans.batches import BASE_LOAD, LATE
 from closebook.plans.periods import Closing
@@ -45,6 +45,22 @@ def refuse_unfinished(batch_ids: Collection[str]) -> None:
         raise BatchRefused(f"submit {', '.join(sorted(batch_ids))} again first: not all tables have received it")
 
 
+def refuse_streamed(warehouse: Warehouse, job: str) -> None:
+    """Raise ``MixedFeeds`` if the journal stream has posted. It would not replay what ``job`` replaces or overtakes."""
+    if any(not name.endswith(LATE) for name in _postings(warehouse)):
+        raise MixedFeeds(f"{job} is refused: this book takes its late claims from the journal stream")
+
+
+def refuse_batched(warehouse: Warehouse) -> None:
+    """Raise ``MixedFeeds`` if the batch job has posted. The stream does not know its rows and would reverse them."""
+    if any(name.endswith(LATE) for name in _postings(warehouse)):
+        raise MixedFeeds("the journal stream is refused: this book takes its late claims from the batch job")
+
+
+def _postings(warehouse: Warehouse) -> set[str]:
+    return {*warehouse.gl_detail.snapshot().parts, *warehouse.late_arrival_log.snapshot().parts}
+
+
 def check_order(warehouse: Warehouse, pending: set[str], closings: Sequence[Closing]) -> None:
     """Raise ``BatchRefused`` unless the pending batches are next in line.
 

@@ -119,14 +119,19 @@ def publish_journals(
             progress(draft.table)
 
 
-def draft_journals(warehouse: Warehouse, late_claims: DataFrame, batches: Sequence[Batch], run: Run) -> Snapshot:
-    """The ledger with the journals of those batches that it does not hold yet. No line is ever edited."""
+def draft_journals(
+    warehouse: Warehouse, late_claims: DataFrame, batches: Sequence[Batch], run: Run, booked: DataFrame | None = None
+) -> Snapshot:
+    """The ledger with the journals of those batches that it does not hold yet. No line is ever edited.
+
+    A caller that has fetched the claims' ``booked`` lines already saves the scan of the ledger.
+    """
     stored = warehouse.gl_detail.snapshot()
     new = stored.lacking(batch.id for batch in batches)
     if not new:
         return stored
     claims = of_batches(late_claims, new)
-    booked = journals.claim_lines(stored.read(), claims)
+    booked = journals.claim_lines(stored.read(), claims) if booked is None else booked
     return stored.with_parts(run.stamp(journals.adjustment_journals(claims, booked, closed_through(batches))), new)
 
 

@@ -7,8 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 
 from closebook.functions.masks import register_mask_functions
+from closebook.functions.sql import sql
 from closebook.operators.layout import constant_rows
-from closebook.plans.governance import SENSITIVE_COLUMNS, Classification, masked
+from closebook.plans.governance import SENSITIVE_COLUMNS, Access, Classification, masked, readers_statement
+from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
 
@@ -31,18 +33,23 @@ def stored_register(warehouse: Warehouse) -> list[Classification]:
     return [Classification(*row) for row in warehouse.column_register.read().collect()]
 
 
-def protected_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The unmasked master tables, under the names that the register uses."""
-    return {"dim_party": warehouse.dim_party.read(), "party_kyc_profile": warehouse.party_kyc_profile.read()}
+def protected_tables(warehouse: Warehouse) -> dict[str, Table]:
+    """The master tables, under the names that the register uses."""
+    return {"dim_party": warehouse.dim_party, "party_kyc_profile": warehouse.party_kyc_profile}
 
 
-def masked_tables(warehouse: Warehouse, groups: Collection[str] = ()) -> dict[str, DataFrame]:
-    """The master tables as a member of ``groups`` sees them. A reader in no group gets every mask."""
-    register = stored_register(warehouse)
-    return {name: masked(rows, name, register, groups) for name, rows in protected_tables(warehouse).items()}
+def masked_tables(
+    warehouse: Warehouse, groups: Collection[str] = (), access: Access | None = None
+) -> dict[str, DataFrame]:
+    """The master tables as a member of ``groups`` sees them, by default under the session's access settings."""
+    register, access = stored_register(warehouse), access or Access.configured(warehouse.spark)
+    tables = protected_tables(warehouse)
+    return {name: masked(table.read(), name, register, groups, access) for name, table in tables.items()}
 
 
 def register_masked_views(warehouse: Warehouse, groups: Collection[str] = ()) -> None:
-    """Offer ``dim_party`` and ``party_kyc_profile`` to the SQL of a reader's session, masked for that reader."""
-    for name, rows in masked_tables(warehouse, groups).items():
-        rows.createOrReplaceTempView(name)
+    """Offer ``dim_party`` and ``party_kyc_profile`` to a reader's session, filtered and masked, and always current."""
+    register, access = stored_register(warehouse), Access.configured(warehouse.spark)
+    for name, table in protected_tables(warehouse).items():
+        statement = readers_statement(name, list(table.snapshot().columns), register, groups, access)
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql(statement, rows=table.expose())}")

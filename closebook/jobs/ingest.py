@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.conversions import control_amount, money
-from closebook.functions.sql import literal
+from closebook.functions.sql import literal, recode
 from closebook.operators import balance
 from closebook.operators.layout import constant_rows, union_all
 from closebook.plans.batches import BASE_LOAD, as_base_load
@@ -27,18 +28,20 @@ _MEASURED_BY = (*LOAD_KEY, "control_column")
 
 @dataclass(frozen=True)
 class Load:
-    """The two sides of one or more batches of an extract. Both have a ``batch_id`` column."""
+    """The two sides of one or more batches of an extract, both with a ``batch_id``, and when they were copied."""
 
     extract: Extract
     batch_ids: Sequence[str]
     landed: DataFrame
     stored: DataFrame
+    started_at: datetime
+    ended_at: datetime
 
 
-def land(warehouse: Warehouse, extracts: Sequence[Extract], folder: str) -> None:
-    """Drop extracts from a folder into the landing area, one folder per source system."""
-    spark = warehouse.spark
-    for_each(spark, extracts, lambda extract: warehouse.landing.land(extract.name, extract.read(spark, folder)))
+def land(warehouse: Warehouse, extracts: Sequence[Extract], folder: str, *, partial: bool = False) -> None:
+    """Drop extracts from a folder into the landing area. Unless ``partial``, sources that they lack drop out."""
+    spark, landing = warehouse.spark, warehouse.landing
+    for_each(spark, extracts, lambda extract: landing.land(extract.name, extract.read(spark, folder), partial=partial))
 
 
 def landed_inventory(warehouse: Warehouse, extracts: Sequence[Extract]) -> DataFrame:
@@ -65,14 +68,20 @@ def ingest(
     """Replace each raw table with what has landed and return the stored rows, or raise ``GateFailed``."""
 
     def load(extract: Extract) -> Load:
-        landed = as_base_load(warehouse.landing.read(extract.name, extract.schema))
-        return Load(extract, [BASE_LOAD], landed, warehouse.raw(extract).replace(run.stamp(landed)))
+        started_at, landed = _now(), as_base_load(warehouse.landing.read(extract.name, extract.schema))
+        return Load(extract, [BASE_LOAD], landed, warehouse.raw(extract).replace(run.stamp(landed)), started_at, _now())
 
     loads = for_each(warehouse.spark, extracts, load)
     log_and_gate(warehouse, audit(loads, tolerance), [run.id], run)
     return {each.extract: each.stored for each in loads}
 
 
+def append(warehouse: Warehouse, extract: Extract, landed: DataFrame, batch_ids: Sequence[str], run: Run) -> Load:
+    """Add landed batches to a raw table, and return the load for its audit."""
+    started_at, stored = _now(), warehouse.raw(extract).put(run.stamp(landed), batch_ids)
+    return Load(extract, batch_ids, landed, stored, started_at, _now())
+
+
 def audit(loads: Sequence[Load], tolerance: Decimal = Decimal(0)) -> DataFrame:
     """Grade every batch of every load by comparing its landed files with what was stored."""
 
@@ -95,7 +104,11 @@ def audit(loads: Sequence[Load], tolerance: Decimal = Decimal(0)) -> DataFrame:
     ]
     expected = constant_rows(source.sparkSession, announced, dict.fromkeys(_MEASURED_BY, "string"))
     reconciled = balance.reconcile(source.withColumns(exact), target.withColumns(exact), _MEASURED_BY, expected)
-    return balance.grade(reconciled, tolerance)
+    timing = {
+        moment: F.expr(recode("entity", {load.extract.name: getattr(load, moment) for load in loads}))
+        for moment in ("started_at", "ended_at")
+    }
+    return balance.grade(reconciled, tolerance).withColumns(timing)
 
 
 def audit_copy(warehouse: Warehouse, extract: Extract, landed: DataFrame, copy: DataFrame, run: Run) -> None:
@@ -114,12 +127,19 @@ def audit_copy(warehouse: Warehouse, extract: Extract, landed: DataFrame, copy:
         )
 
     reconciled = balance.reconcile(daily(landed, "source_system", "source_file"), daily(copy), _MEASURED_BY)
-    log_and_gate(warehouse, balance.grade(reconciled), [run.id], run)
+    timing = {"started_at": F.lit(run.started_at), "ended_at": F.lit(datetime.now(UTC))}
+    log_and_gate(warehouse, balance.grade(reconciled).withColumns(timing), [run.id], run)
 
 
 def log_and_gate(warehouse: Warehouse, graded: DataFrame, parts: Sequence[str], run: Run) -> None:
     """Log graded loads and their breaches as the given log parts. Only then raise for FAILED loads."""
-    timing = {"started_at": F.lit(run.started_at), "duration_sec": F.lit(run.seconds_so_far())}
-    logged = warehouse.audit_log.put(run.stamp(graded.withColumns(timing)), parts)
+    duration = (F.unix_millis("ended_at") - F.unix_millis("started_at")) / 1000
+    logged = warehouse.audit_log.put(run.stamp(graded.withColumn("duration_sec", duration)), parts)
     warehouse.exception_log.put(run.stamp(balance.breaches(logged, LOAD_KEY)), parts)
     balance.gate(logged, LOAD_KEY)
+
+
+def _now() -> datetime:
+    """The time in whole milliseconds, which is how durations are reported."""
+    now = datetime.now(UTC)
+    return now.replace(microsecond=now.microsecond // 1000 * 1000)

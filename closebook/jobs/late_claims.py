@@ -22,6 +22,7 @@ from closebook.jobs.batch_status import (
     check_order,
     fed_by_claims,
     missing_from,
+    refuse_streamed,
     refuse_unfinished,
     unfinished,
 )
@@ -82,8 +83,6 @@ def rebook_landed_batches(warehouse: Warehouse, run: Run) -> None:
     """After a new base load, book the earlier batches again from their landed files and recorded terms."""
     late, logged = LATE_CLAIM.extract, list(warehouse.late_arrival_log.snapshot().parts)
     batches = [closing.batch for closing in recorded_closings(warehouse) if closing.batch.id in logged]
-    if len(batches) < len(logged):
-        logger.warning("%d posting(s) came from a stream and are not booked again", len(logged) - len(batches))
     run_late_batches(warehouse, warehouse.landing.read_batches(late.name, late.schema, logged), batches, run)
 
 
@@ -94,7 +93,8 @@ def compact_tables(warehouse: Warehouse) -> None:
 
 
 def _prepare(warehouse: Warehouse, run: Run) -> None:
-    """Refuse to start without the base tables, and upgrade a ledger of the old layout."""
+    """Refuse to start without the base tables or on a streamed book, and upgrade a ledger of an older layout."""
+    refuse_streamed(warehouse, "a late batch")
     require(
         warehouse.raw(CLAIM.extract),
         warehouse.clean(POLICY.extract),
@@ -105,7 +105,7 @@ def _prepare(warehouse: Warehouse, run: Run) -> None:
         warehouse.gl_detail,
         warehouse.trial_balance,
     )
-    has_audit_columns = AUDIT_DEFAULTS.keys() <= warehouse.gl_detail.snapshot().columns.keys()
+    has_audit_columns = {*AUDIT_DEFAULTS, "booking_date"} <= warehouse.gl_detail.snapshot().columns.keys()
     if not (has_audit_columns and warehouse.trial_balance_by_origin.exists()):
         finance.upgrade_ledger(warehouse, run)
 
@@ -140,10 +140,9 @@ def append_raw(warehouse: Warehouse, rows: DataFrame, batch_ids: Sequence[str],
     late = LATE_CLAIM.extract
     warehouse.landing.land_batches(late.name, rows, BATCH_ID, batch_ids)
     landed = warehouse.landing.read_batches(late.name, late.schema, batch_ids).withColumn("batch_id", F.expr(BATCH_ID))
-    stored = warehouse.raw(CLAIM.extract).put(run.stamp(landed), batch_ids)
-    graded = ingest.audit([ingest.Load(CLAIM.extract, batch_ids, landed, stored)])
-    ingest.log_and_gate(warehouse, graded, batch_ids, run)
-    return stored
+    load = ingest.append(warehouse, CLAIM.extract, landed, batch_ids, run)
+    ingest.log_and_gate(warehouse, ingest.audit([load]), batch_ids, run)
+    return load.stored
 
 
 def log_rule_results(warehouse: Warehouse, judged: DataFrame, batch_ids: Sequence[str], run: Run) -> None:

@@ -2,34 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from closebook.functions.sql import Rows, sql
 from closebook.jobs.batch_status import batch_inventory
 from closebook.jobs.finance import ledger_history
-from closebook.plans import analysis, audits, conform, dashboard, journals, ledger, periods, reports
+from closebook.plans import actuarial, analysis, audits, conform, dashboard, journals, ledger, periods, reports
 from closebook.plans.ledger import BOOKED, RESTATED
-from closebook.run import unstamped
-from closebook.sources.schemas import PLAN
+from closebook.sources.schemas import PLAN, TREATY
+from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
 
-def dashboard_data(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The data sets of the finance dashboard. None of them reads the ledger itself."""
-    booked, restated = warehouse.trial_balance.read(), warehouse.trial_balance_by_origin.read()
-    log, register = warehouse.late_arrival_log.read(), warehouse.period_register.read()
+def dashboard_data(warehouse: Warehouse, read: Callable[[Table], Rows] = Table.read) -> dict[str, Rows]:
+    """The data sets of the finance dashboard, or with ``Table.expose`` their SQL. None reads the ledger itself."""
+    booked, restated = read(warehouse.trial_balance), read(warehouse.trial_balance_by_origin)
+    log, register = read(warehouse.late_arrival_log), read(warehouse.period_register)
+    ceded = read(warehouse.reinsurance_ceded)
     return {
         "dashboard_kpi": dashboard.headline(booked),
         "dashboard_ratio_trend": dashboard.ratio_trend(booked, restated),
         "dashboard_line_result": dashboard.line_results(booked),
         "dashboard_category_balances": dashboard.category_balances(booked),
         "dashboard_account_balances": dashboard.account_balances(booked),
-        "dashboard_reinsurance": unstamped(warehouse.reinsurance_ceded.read()),
+        "dashboard_reinsurance": sql("SELECT * EXCEPT (run_id, published_at) FROM $ceded", ceded=ceded),
         "dashboard_late_kpi": dashboard.late_headline(log, register),
         "dashboard_late_by_origin": dashboard.late_by_origin(log),
         "dashboard_late_by_type": dashboard.late_by_type(log),
         "dashboard_late_detail": reports.late_arrivals(log),
         "dashboard_top_restatements": dashboard.top_restatements(booked, restated),
-        "dashboard_periods": register,
+        "dashboard_periods": sql("SELECT * FROM $register", register=register),
     }
 
 
@@ -42,6 +46,7 @@ def audit_data(warehouse: Warehouse) -> dict[str, DataFrame]:
         "claim_ledger_reconciliation": audits.claim_reconciliation(claims, journals.claim_lines(lines)),
         "late_journal_summary": audits.journal_summary(warehouse.late_arrival_log.read()),
         "latest_rule_results": conform.latest_results(warehouse.quality_log.read()),
+        "ledger_daybook": ledger.daybook(lines, warehouse.period_register.read()),
         "ledger_history": ledger_history(warehouse),
         "ledger_source_trace": audits.source_trace(lines),
         "period_ratios": audits.period_ratios(balances),
@@ -56,9 +61,12 @@ def analysis_data(warehouse: Warehouse) -> dict[str, DataFrame]:
     producers, plan = warehouse.dim_producer.read(), warehouse.clean(PLAN).read()
     return {
         "claim_lag_severity_quantiles": analysis.lag_and_severity_quantiles(claims),
+        "earned_premium": actuarial.earned_by_segment(actuarial.earning_schedule(policies)),
+        "ibnr_reserve_estimate": actuarial.chain_ladder(analysis.loss_emergence(claims)),
         "kyc_exposure": analysis.kyc_exposure(warehouse.party_kyc_profile.read(), policies, claims),
         "ledger_distinct_estimate": analysis.distinct_references(lines),
         "loss_emergence": analysis.loss_emergence(claims),
         "plan_versus_actual": analysis.plan_versus_actual(plan, warehouse.trial_balance.read()),
         "producer_profitability": analysis.producer_profitability(lines, claims, policies, producers),
+        "reinsurance_recoveries": actuarial.recoveries(warehouse.clean(TREATY).read(), claims),
     }

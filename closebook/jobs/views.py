@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from string import Template
 
+from closebook.functions.sql import sql
 from closebook.jobs import governance
 from closebook.jobs.serving import analysis_data, audit_data, dashboard_data
 from closebook.plans import reports
 from closebook.plans.entities import ENTITIES, PARTY
-from closebook.plans.governance import READER_GROUPS
+from closebook.plans.governance import Access
 from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 
@@ -17,8 +17,8 @@ from closebook.sources.warehouse import Warehouse
 def register_report_views(warehouse: Warehouse) -> list[str]:
     """Define or replace the report views of this session and return their names.
 
-    They refer to the tables by name, so they show whatever the session publishes later. To pick up
-    what another application has published, register them again.
+    They refer to the tables by name, so they show whatever any session of this application publishes
+    later. To pick up what another application has published, register them again.
     """
     tables = {
         "fact_claim": warehouse.fact_claim,
@@ -30,24 +30,30 @@ def register_report_views(warehouse: Warehouse) -> list[str]:
     }
     exposed = {name: table.expose() for name, table in tables.items()}
     for name, definition in reports.VIEWS.items():
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {Template(definition).substitute(exposed)}")
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql(definition, **exposed)}")
     return list(reports.VIEWS)
 
 
 def register_all_views(warehouse: Warehouse, groups: Collection[str] = ()) -> None:
-    """Open the whole book to the SQL of a reader who belongs to ``groups``, with the party tables masked."""
+    """Open the whole book to the SQL of a reader who belongs to ``groups``, with the party tables masked.
+
+    Reports, dashboard and tables stay current. Audits and analyses show the book as it is now.
+    """
     register_report_views(warehouse)
     governance.protect(warehouse, groups)
-    tables = {name: table.read() for name, table in _readable_as_stored(warehouse, groups).items() if table.exists()}
-    for name, rows in (tables | dashboard_data(warehouse) | audit_data(warehouse) | analysis_data(warehouse)).items():
+    readable = _readable_as_stored(warehouse, groups)
+    tables = {name: f"SELECT * FROM {table.expose()}" for name, table in readable.items() if table.exists()}
+    for name, definition in (tables | dashboard_data(warehouse, Table.expose)).items():
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
+    for name, rows in (audit_data(warehouse) | analysis_data(warehouse)).items():
         rows.createOrReplaceTempView(name)
 
 
 def _readable_as_stored(warehouse: Warehouse, groups: Collection[str]) -> dict[str, Table]:
-    """The earlier stages of parties have no masks, so only a member of all reader groups gets those."""
+    """The earlier stages of parties have no masks, so only a reader without any limit gets those."""
     masked = governance.protected_tables(warehouse)
     tables = {name: table for name, table in warehouse.named_tables().items() if name not in masked}
-    sees_parties = set(READER_GROUPS.values()) <= set(groups)
+    sees_parties = Access.configured(warehouse.spark).is_unlimited(groups)
     stages = [
         stage(entity.extract)
         for entity in ENTITIES.values()

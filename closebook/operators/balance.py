@@ -31,6 +31,9 @@ def reconcile(source: DataFrame, target: DataFrame, by: Sequence[str], expected:
             FROM $sides GROUP BY ALL)
         SELECT {load},
                array_join(sort_array(collect_set(source_system)), ',') AS source_systems,
+               array_join(sort_array(collect_set(
+                   struct(source_system, regexp_replace(source_file, '/[^/]*$$', '') AS folder))).folder, ';')
+                   AS landing_paths,
                count(DISTINCT source_file) AS file_count,
                sum(IF(side = 'source', row_count, 0)) AS source_row_count,
                sum(IF(side = 'target', row_count, 0)) AS target_row_count,

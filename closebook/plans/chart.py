@@ -55,7 +55,7 @@ PREMIUMS = Subledger(
     record_id="policy_id",
     ref_type="POLICY",
     source_ref="policy_id",
-    postings=(Posting("premium", "'4000'", "gross_written_premium", "inception_date"),),
+    postings=(Posting("premium", "'4000'", "gross_written_premium", "inception_date", "gross_written_premium > 0"),),
 )
 FEES = Subledger(
     "policy_fee",

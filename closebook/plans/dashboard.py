@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
-
 from closebook.functions.periods import first_day
 from closebook.functions.ratios import unrounded_ratio
-from closebook.functions.sql import sql
+from closebook.functions.sql import Rows, sql
 from closebook.plans.chart import CLAIMS_COST, EXPENSES, PREMIUM
 
 _TOTALS = f"{PREMIUM} AS premium, {CLAIMS_COST} AS claims_cost, {EXPENSES} AS expenses"
@@ -22,14 +20,14 @@ def _window_start(months: int) -> str:
     return f"(SELECT add_months({first_day('max(posting_period)')}, -{int(months)}) FROM $booked)"
 
 
-def headline(booked: DataFrame) -> DataFrame:
+def headline(booked: Rows) -> Rows:
     """One row for the whole book; all null if the ledger is empty."""
     return sql(
         f"SELECT *, {_RESULT}, {_LOSS_RATIO}, {_COMBINED_RATIO} FROM (SELECT {_TOTALS} FROM $booked)", booked=booked
     )
 
 
-def line_results(booked: DataFrame) -> DataFrame:
+def line_results(booked: Rows) -> Rows:
     """The result of each line of business over all periods."""
     return sql(
         f"""SELECT line_of_business, premium, claims_cost, {_RESULT}, {_COMBINED_RATIO}
@@ -38,7 +36,7 @@ def line_results(booked: DataFrame) -> DataFrame:
     )
 
 
-def ratio_trend(booked: DataFrame, restated: DataFrame, months: int = 36) -> DataFrame:
+def ratio_trend(booked: Rows, restated: Rows, months: int = 36) -> Rows:
     """Monthly loss and combined ratios in both views, from ``months`` before the latest period."""
     return sql(
         f"""WITH both_views AS (
@@ -55,7 +53,7 @@ def ratio_trend(booked: DataFrame, restated: DataFrame, months: int = 36) -> Dat
     )
 
 
-def category_balances(booked: DataFrame, months: int = 24) -> DataFrame:
+def category_balances(booked: Rows, months: int = 24) -> Rows:
     """Booked balances by month and category, from ``months`` before the latest period."""
     return sql(
         f"""SELECT {first_day("posting_period")} AS period_month, gl_category, sum(balance) AS balance
@@ -64,7 +62,7 @@ def category_balances(booked: DataFrame, months: int = 24) -> DataFrame:
     )
 
 
-def account_balances(booked: DataFrame) -> DataFrame:
+def account_balances(booked: Rows) -> Rows:
     """The balance and number of postings of each account."""
     return sql(
         """SELECT account_code, account_name, gl_category, sum(balance) AS balance, sum(posting_count) AS postings
@@ -73,9 +71,7 @@ def account_balances(booked: DataFrame) -> DataFrame:
     )
 
 
-def top_restatements(
-    booked: DataFrame, restated: DataFrame, top: int = 50, threshold: Decimal = Decimal("0.00005")
-) -> DataFrame:
+def top_restatements(booked: Rows, restated: Rows, top: int = 50, threshold: Decimal = Decimal("0.00005")) -> Rows:
     """The ``top`` months whose loss ratio moves most, and by more than ``threshold``, when restated.
 
     Journals never touch premium, so both ratios of a month share their divisor and the threshold can
@@ -98,7 +94,7 @@ def top_restatements(
     )
 
 
-def late_headline(log: DataFrame, register: DataFrame) -> DataFrame:
+def late_headline(log: Rows, register: Rows) -> Rows:
     """One row on late claims and on how far the books are closed."""
     return sql(
         """WITH closed AS (SELECT posting_period FROM $register WHERE status = 'CLOSED'),
@@ -115,7 +111,7 @@ def late_headline(log: DataFrame, register: DataFrame) -> DataFrame:
     )
 
 
-def late_by_origin(log: DataFrame) -> DataFrame:
+def late_by_origin(log: Rows) -> Rows:
     """Adjustments by the month they belong to and by entry type."""
     return sql(
         f"""SELECT {first_day("origin_period")} AS origin_month, entry_type, sum(adjustment) AS adjustment
@@ -124,7 +120,7 @@ def late_by_origin(log: DataFrame) -> DataFrame:
     )
 
 
-def late_by_type(log: DataFrame) -> DataFrame:
+def late_by_type(log: Rows) -> Rows:
     """Adjustments and claims affected, newly reported or developed, paid losses or reserves."""
     return sql(
         """SELECT late_type, gl_category, sum(adjustment) AS adjustment, count(DISTINCT claim_id) AS claims

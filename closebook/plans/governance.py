@@ -2,20 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.masks import MASKS
-from closebook.functions.sql import literal
+from closebook.functions.sql import literal, one_of, sql
 from closebook.operators.layout import union_all
 
 PII_READERS = "pii_readers"
 KYC_READERS = "kyc_readers"
 
-READER_GROUPS = {"pii": PII_READERS, "kyc": KYC_READERS}
-"""Tag: the group whose members see columns with that tag unmasked."""
+PII_GROUP_SETTING = "spark.closebook.access.piiGroup"
+KYC_GROUP_SETTING = "spark.closebook.access.kycGroup"
+REGIONS_SETTING = "spark.closebook.access.regions"
+
+
+@dataclass(frozen=True)
+class Access:
+    """Which groups may read personal data and screening ids, and which regions each group sees.
+
+    Without ``regions`` every reader sees every row. With them, a reader sees the regions of all
+    their groups, and a group that is given ``None`` sees every row, also those without a region.
+    """
+
+    pii_group: str = PII_READERS
+    kyc_group: str = KYC_READERS
+    regions: Mapping[str, Sequence[str] | None] | None = None
+
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Access:
+        """From the session's settings. The regions are JSON, such as ``{"north": ["Europe"], "board": null}``."""
+        groups = spark.conf.get(PII_GROUP_SETTING, PII_READERS), spark.conf.get(KYC_GROUP_SETTING, KYC_READERS)
+        return cls(*groups, json.loads(spark.conf.get(REGIONS_SETTING, "null")))
+
+    def unlocks(self, tag: str, groups: Collection[str]) -> bool:
+        """Whether a member of ``groups`` reads columns with this tag unmasked. Nobody does for an unknown tag."""
+        return {"pii": self.pii_group, "kyc": self.kyc_group}.get(tag) in set(groups)
+
+    def visible_regions(self, groups: Collection[str]) -> list[str] | None:
+        """The regions that a member of ``groups`` is limited to, if any limit holds."""
+        granted = [None] if self.regions is None else [self.regions.get(group, ()) for group in groups]
+        return None if None in granted else sorted({region for regions in granted for region in regions})
+
+    def is_unlimited(self, groups: Collection[str]) -> bool:
+        """Whether a member of ``groups`` sees every row with both kinds of sensitive value."""
+        return self.unlocks("pii", groups) and self.unlocks("kyc", groups) and self.visible_regions(groups) is None
 
 
 class Classification(NamedTuple):
@@ -39,17 +74,29 @@ SENSITIVE_COLUMNS = (
 )
 
 
-def masked(
-    rows: DataFrame, table_name: str, register: Iterable[Classification], groups: Collection[str] = ()
-) -> DataFrame:
-    """A table as a member of ``groups`` sees it. A tag that no group unlocks stays masked for everyone."""
-    member_of = set(groups)
+def readers_statement(
+    table_name: str, columns: Sequence[str], register: Iterable[Classification], groups: Collection[str], access: Access
+) -> str:
+    """SQL over ``$rows`` for the rows and values of a table that a member of ``groups`` may see."""
     masks = {
         entry.column_name: MASKS[entry.mask_name]
         for entry in register
-        if entry.table_name == table_name and entry.mask_name and READER_GROUPS.get(entry.tag) not in member_of
+        if entry.table_name == table_name and entry.mask_name and not access.unlocks(entry.tag, groups)
     }
-    return rows.selectExpr(*(f"{masks[name](name)} AS {name}" if name in masks else name for name in rows.columns))
+    shown = ", ".join(f"{masks[name](name)} AS {name}" if name in masks else name for name in columns)
+    regions = access.visible_regions(groups)
+    return f"SELECT {shown} FROM $rows WHERE {'true' if regions is None else one_of('region', regions)}"
+
+
+def masked(
+    rows: DataFrame,
+    table_name: str,
+    register: Iterable[Classification],
+    groups: Collection[str] = (),
+    access: Access = Access(),
+) -> DataFrame:
+    """A table as a member of ``groups`` sees it."""
+    return sql(readers_statement(table_name, rows.columns, register, groups, access), rows=rows)
 
 
 def coverage(tables: Mapping[str, DataFrame], register: Collection[Classification]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.periods import period_of
@@ -47,7 +47,7 @@ LINE_COLUMNS = (
     "entry_type",
     "gl_id",
 )
-"""What an accountant sees of a line. Lines also carry their batch and the extract they stem from."""
+"""What an accountant sees of a line. Lines also carry their batch and booking date, and the extract they stem from."""
 
 AUDIT_DEFAULTS = {
     "entry_type": "'ORIGINAL'",
@@ -86,6 +86,7 @@ def post(subledger: Subledger, records: DataFrame) -> DataFrame:
             f"'raw_{subledger.entity}' AS source_table",
             "source_system",
             "extract_ts",
+            "posting_date AS booking_date",
         )
     )
 
@@ -97,7 +98,7 @@ def base_ledger(policies: DataFrame, fact_fees: DataFrame, claims: DataFrame) ->
 
 def with_audit_columns(lines: DataFrame) -> DataFrame:
     """Bring a ledger from before late handling up to date. Existing values stay."""
-    return with_defaults(lines, AUDIT_DEFAULTS)
+    return with_defaults(with_defaults(lines, AUDIT_DEFAULTS), {"booking_date": "IF(late_arrival, NULL, posting_date)"})
 
 
 def trial_balance(lines: DataFrame, *by: str) -> DataFrame:
@@ -123,12 +124,34 @@ def touched_balances(opening: DataFrame, journals: DataFrame, period: str) -> Da
     """For each batch of ``journals``, the whole trial balance of the periods it touches, just after it.
 
     ``opening`` is the trial balance before the first batch. The work depends on the journals alone:
-    the ledger is not read again.
+    the ledger is not read again, and a running sum visits each movement once however many batches follow.
     """
-    known = union_all([opening.withColumn("batch_id", F.lit("")), trial_balance(journals, period, "batch_id")])
-    touched = journals.selectExpr("batch_id AS after_batch", f"{period} AS touched_period").distinct()
-    counted = known.join(touched, F.expr(f"{period} <=> touched_period AND batch_id <= after_batch"))
-    return rolled_up(counted, period, "after_batch").withColumnRenamed("after_batch", "batch_id")
+    key = (*BALANCE_KEY, period)
+    movements = union_all([opening.withColumn("batch_id", F.lit("")), trial_balance(journals, period, "batch_id")])
+    touched = journals.selectExpr("batch_id", f"{period} AS touched_period", "true AS wanted").distinct()
+    wanted = movements.select(*key).distinct().join(touched, F.expr(f"{period} <=> touched_period"))
+    so_far = Window.partitionBy(*key).orderBy("batch_id")
+    running = {name: F.sum(name).over(so_far) for name in ("balance", "posting_count")}
+    standing = union_all([movements, wanted]).withColumns(running).where("wanted AND posting_count > 0")
+    return rolled_up(standing, period, "batch_id")
+
+
+def daybook(lines: DataFrame, register: DataFrame) -> DataFrame:
+    """What was booked on each day into which open or closed period, with the account's balance at the day's end.
+
+    Undated lines count in no balance. The running sum is over days and periods, not over lines.
+    """
+    return sql(
+        """WITH daily AS (
+            SELECT booking_date, account_code, entry_type, posting_period, count(*) AS lines, sum(amount) AS amount
+            FROM $lines GROUP BY ALL)
+        SELECT booking_date, account_code, entry_type, posting_period, status AS period_status, lines, amount,
+               sum(IF(booking_date IS NULL, NULL, coalesce(amount, 0)))
+                   OVER (PARTITION BY account_code ORDER BY booking_date NULLS FIRST) AS account_balance
+        FROM daily LEFT JOIN $register USING (posting_period)""",
+        lines=lines,
+        register=register,
+    )
 
 
 def account_periods(lines: DataFrame) -> DataFrame:

@@ -96,26 +96,37 @@ def closed_period_control(history: DataFrame, batches: Sequence[Batch]) -> DataF
 
     ``history`` holds every row that the booked trial balance has had, with the batches that brought
     (``valid_from``) and replaced it (``valid_until``). Changes that cancel out in the total are found too.
+    A balance is compared only where it changes, and the totals are running sums over the batches.
     """
     pairs = ", ".join(f"{literal(batch.id)}, {literal(batch.closed_through)}" for batch in batches)
-    each_batch = f"explode(CAST(map({pairs}) AS map<string, string>)) AS (batch_id, closed_through)"
+    closes = ", ".join(map(literal, sorted({batch.closed_through for batch in batches})))
     return sql(
-        f"""WITH held AS (
-            SELECT *, valid_from < batch_id AND coalesce(valid_until >= batch_id, true) AS before,
-                   valid_from <= batch_id AND coalesce(valid_until > batch_id, true) AS after
-            FROM (SELECT *, {each_batch} FROM $history)
-            WHERE posting_period <= closed_through),
-        compared AS (
-            SELECT batch_id, closed_through,
-                   sum(IF(before, balance, NULL)) AS old_balance, sum(IF(before, posting_count, NULL)) AS old_count,
-                   sum(IF(after, balance, NULL)) AS new_balance, sum(IF(after, posting_count, NULL)) AS new_count
-            FROM held GROUP BY batch_id, closed_through, posting_period, {", ".join(BALANCE_KEY)}
+        f"""WITH compared AS (
+            SELECT batch_id, posting_period,
+                   sum(IF(is_new, NULL, balance)) AS old_balance, sum(IF(is_new, NULL, posting_count)) AS old_count,
+                   sum(IF(is_new, balance, NULL)) AS new_balance, sum(IF(is_new, posting_count, NULL)) AS new_count
+            FROM $history LATERAL VIEW stack(2, valid_from, true, valid_until, false) AS batch_id, is_new
+            WHERE batch_id IS NOT NULL GROUP BY batch_id, posting_period, {", ".join(BALANCE_KEY)}),
+        per_period AS (
+            SELECT batch_id, posting_period, count(new_count) - count(old_count) AS added,
+                   coalesce(sum(new_balance), 0) - coalesce(sum(old_balance), 0) AS moved,
+                   count_if(NOT (old_balance <=> new_balance AND old_count <=> new_count)) AS changed
+            FROM compared GROUP BY batch_id, posting_period),
+        figures AS (
+            SELECT batch_id, closed_through, added, moved, changed, false AS wanted
+            FROM per_period LATERAL VIEW explode(CAST(array({closes}) AS array<string>)) AS closed_through
+            WHERE posting_period <= closed_through
             UNION ALL
-            SELECT {each_batch}, NULL, NULL, NULL, NULL)
-        SELECT batch_id, closed_through,
-               count(old_count) AS balances_before, coalesce(sum(old_balance), 0) AS total_before,
-               count(new_count) AS balances_after, coalesce(sum(new_balance), 0) AS total_after,
-               count_if(NOT (old_balance <=> new_balance AND old_count <=> new_count)) AS changed_balances
-        FROM compared GROUP BY batch_id, closed_through""",
+            SELECT explode(CAST(map({pairs}) AS map<string, string>)), 0, 0, 0, true),
+        per_close AS (
+            SELECT batch_id, closed_through, sum(added) AS added, sum(moved) AS moved, sum(changed) AS changed,
+                   bool_or(wanted) AS wanted
+            FROM figures GROUP BY batch_id, closed_through),
+        running AS (
+            SELECT *, sum(added) OVER so_far AS balances_after, sum(moved) OVER so_far AS total_after
+            FROM per_close WINDOW so_far AS (PARTITION BY closed_through ORDER BY batch_id))
+        SELECT batch_id, closed_through, balances_after - added AS balances_before, total_after - moved AS total_before,
+               balances_after, total_after, changed AS changed_balances
+        FROM running WHERE wanted""",
         history=history.drop("batch_id"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from closebook.functions.ratios import mean, mean_of_doubles, ratio
-from closebook.functions.sql import sql
+from closebook.functions.sql import Rows, sql
 from closebook.plans.chart import EXPENSES, PREMIUM, total_of
 from closebook.plans.ledger import BOOKED, RESTATED
 
@@ -106,6 +106,6 @@ def finance_by_origin(trial_balance_by_origin: DataFrame) -> DataFrame:
     return sql(FINANCE_BY_ORIGIN, trial_balance_by_origin=trial_balance_by_origin)
 
 
-def late_arrivals(late_arrival_log: DataFrame) -> DataFrame:
+def late_arrivals(late_arrival_log: Rows) -> Rows:
     """What each batch changed, where it originated and where it was booked."""
     return sql(LATE_ARRIVALS, late_arrival_log=late_arrival_log)

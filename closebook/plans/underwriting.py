@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from closebook.functions.ratios import mean, ratio, ratio_to_double
+from closebook.functions.ratios import mean, mean_of_doubles, ratio, ratio_to_double
 from closebook.functions.sql import sql
 from closebook.operators.joins import lookup
 from closebook.plans.master_data import insureds
@@ -31,7 +31,7 @@ def risk_appetite(fact_quotes: DataFrame) -> DataFrame:
     return sql(
         f"""SELECT line_of_business, region, count(*) AS quotes, count_if(is_bound) AS bound,
                {mean("CAST(risk_score AS decimal(19,0))", 1)} AS avg_risk_score,
-               {mean("try_cast(price_adequacy AS decimal(28,4))", 3)} AS avg_price_adequacy,
+               {mean_of_doubles("price_adequacy", 3)} AS avg_price_adequacy,
                sum(premium_quoted) FILTER (WHERE is_bound) AS bound_premium,
                {ratio("count_if(is_bound)", "count(*)", 3)} AS hit_ratio
         FROM $quotes GROUP BY line_of_business, region""",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +11,28 @@ from closebook.jobs import governance, products
 from closebook.operators.layout import union_all
 from closebook.plans.book import Book
 from closebook.plans.entities import PARTY
-from closebook.plans.governance import KYC_READERS, PII_READERS, SENSITIVE_COLUMNS, coverage, masked
+from closebook.plans.governance import KYC_READERS, PII_READERS, SENSITIVE_COLUMNS, Access, coverage, masked
 from closebook.plans.master_data import dim_party, kyc_profile
 from closebook.run import Run
 from closebook.sources.warehouse import Warehouse
 
+REGIONAL_ACCESS = Access(
+    pii_group="privacy_office",
+    kyc_group="screening_desk",
+    regions={
+        "desk_east": ("Europe", "Asia Pacific"),
+        "desk_atlantic": ("Europe", "North America"),
+        "head_office": None,
+    },
+)
+REGIONAL_READERS = {
+    "analyst": ("desk_east",),
+    "officer": ("desk_atlantic", "privacy_office"),
+    "screener": ("desk_east", "desk_atlantic", "screening_desk"),
+    "auditor": ("head_office",),
+    "visitor": ("privacy_office",),
+}
+
 
 def governance_run(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and protect the party tables; return the personal data as two readers see it.
@@ -39,6 +56,27 @@ def masked_kyc_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def regional_access_run(
+    spark: SparkSession,
+    folder: str,
+    access: Access = REGIONAL_ACCESS,
+    readers: Mapping[str, Collection[str]] = REGIONAL_READERS,
+) -> DataFrame:
+    """Publish the party tables, and return the parties of each reader's regions with the values they may read."""
+    warehouse = Warehouse.temporary(spark)
+    products.publish_parties(warehouse, Book(spark, folder).clean(PARTY), Run.start())
+    governance.publish_register(warehouse)
+
+    def seen_by(groups: Collection[str]) -> DataFrame:
+        tables = governance.masked_tables(warehouse, groups, access)
+        screening = tables["party_kyc_profile"].selectExpr("party_id", "tax_id AS screening_tax_id")
+        return tables["dim_party"].join(screening, "party_id")
+
+    seen = _side_by_side({reader: seen_by(groups) for reader, groups in readers.items()})
+    personal = ("tax_id", "email", "phone", "date_of_birth")
+    return seen.select("reader", "party_id", "region", "legal_name", *personal, "screening_tax_id")
+
+
 def _side_by_side(seen: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(
         rows.selectExpr("party_id", f"{literal(reader)} AS reader", "* EXCEPT (party_id)")

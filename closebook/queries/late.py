@@ -33,7 +33,7 @@ def _base_warehouse(book: Book) -> Warehouse:
     clean_policies, clean_claims = (warehouse.clean(entity.extract).read() for entity in (POLICY, CLAIM))
 
     def lines() -> DataFrame:
-        fees = policies.fact_policy_fee(book.clean(POLICY_FEE), clean_policies, book.raw(POLICY_FEE))
+        fees = policies.fact_policy_fee(book.clean(POLICY_FEE), clean_policies)
         return ledger.base_ledger(clean_policies, fees, clean_claims)
 
     def facts() -> DataFrame:

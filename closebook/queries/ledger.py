@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.jobs import finance
 from closebook.jobs.base_load import run_base_load
-from closebook.jobs.periods import close_periods, register_periods, report_status
+from closebook.jobs.periods import close_periods, draft_periods, register_periods, report_status
 from closebook.plans import journals, ledger, periods
 from closebook.plans.book import Book
 from closebook.plans.entities import LATE_CLAIM, TREATY
@@ -63,6 +63,16 @@ def ledger_as_of(spark: SparkSession, folder: str, version: int | None = None) -
     return ledger.account_periods(finance.ledger_as_of(warehouse, chosen))
 
 
+def ledger_daybook(spark: SparkSession, folder: str) -> DataFrame:
+    """What was booked on each day, into which open or closed period, with each account's running balance."""
+    book = Book(spark, folder)
+    warehouse = _posted_ledger(book)
+    lines = warehouse.gl_detail.read()
+    for draft in draft_periods(warehouse, periods.periods_of(lines), book.batches):
+        draft.publish()
+    return ledger.daybook(lines, warehouse.period_register.read())
+
+
 def ledger_history(spark: SparkSession, folder: str) -> DataFrame:
     """The versions of the ledger, with the lines and the claim cost that each brought."""
     book = Book(spark, folder)

@@ -38,7 +38,7 @@ def party_golden_match(spark: SparkSession, folder: str) -> DataFrame:
 def fact_quote(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes with their insured, the bound flag, rate on line and price adequacy."""
     book = Book(spark, folder)
-    return underwriting.fact_quote(book.clean(QUOTE), book.clean(PARTY), book.raw(QUOTE))
+    return underwriting.fact_quote(book.clean(QUOTE), book.clean(PARTY))
 
 
 def underwriting_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,10 +25,6 @@ class Run:
         now = datetime.now(UTC)
         return cls(run_id or f"{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:6]}", now)
 
-    def seconds_so_far(self) -> float:
-        """How long the run has taken until now."""
-        return (datetime.now(UTC) - self.started_at).total_seconds()
-
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the run id and the publishing time, in place of an earlier stamp."""
         return rows.withColumns({"run_id": F.lit(self.id), "published_at": F.current_timestamp()})

@@ -15,6 +15,8 @@ from closebook.sources.files import Files, read_parquet
 
 SOURCE_FILE = "_metadata.file_path AS source_file"
 
+_PARTIAL = "-partial"
+
 
 class LandingArea:
     """Writes and reads landed files below ``root``."""
@@ -23,20 +25,24 @@ class LandingArea:
         self.files = files
         self.root = root
 
-    def land(self, entity: str, rows: DataFrame) -> None:
-        """Drop rows unchanged into one folder per source system, superseding what each sent before.
+    def land(self, entity: str, rows: DataFrame, *, partial: bool = False) -> None:
+        """Drop rows unchanged into one folder per source system. They replace all that the entity had, even if empty.
 
-        Every task writes its own files, so a dominant source needs no shuffle.
+        A ``partial`` delivery replaces only what its own sources sent before. Every task writes its
+        own files, so a dominant source needs no shuffle.
         """
-        self._deliver(entity, rows.selectExpr("*", "url_encode(source_system) AS source"), "source")
+        by_source = rows.selectExpr("*", "url_encode(source_system) AS source")
+        self._deliver(entity, by_source, "source", _PARTIAL if partial else "")
 
     def has_landed(self, entity: str) -> bool:
-        """Whether any source has delivered the entity."""
-        return bool(self._folders(entity, "source"))
+        """Whether the entity has ever been delivered."""
+        return bool(self._deliveries(entity))
 
     def read(self, entity: str, schema: str) -> DataFrame:
-        """The latest delivery of each source, with ``source_file``. No rows if nothing has landed."""
-        return self._read(list(dict(self._folders(entity, "source")).values()), schema)
+        """The latest full delivery as later partial ones amend it, with ``source_file``. No rows without any."""
+        latest_full = max((path for path in self._deliveries(entity) if not path.endswith(_PARTIAL)), default="")
+        current = {source: path for source, path in self._folders(entity, "source") if path >= latest_full}
+        return self._read(list(current.values()), schema)
 
     def land_batches(self, entity: str, rows: DataFrame, batch_id: str, batch_ids: Sequence[str]) -> None:
         """Drop the batches that have not landed yet. ``batch_id`` is the SQL expression for a row's batch.
@@ -57,15 +63,19 @@ class LandingArea:
         landed = dict(reversed(self._folders(entity, "batch")))
         return self._read([landed[name] for name in batch_ids if name in landed], schema)
 
-    def _deliver(self, entity: str, rows: DataFrame, folder_column: str) -> None:
+    def _deliver(self, entity: str, rows: DataFrame, folder_column: str, suffix: str = "") -> None:
         previous = self.files.last(f"{self.root}/{entity}/[0-9]*")
-        number = int(previous.rsplit("/", 1)[1]) + 1 if previous else 1
+        number = int(previous.rsplit("/", 1)[1].removesuffix(_PARTIAL)) + 1 if previous else 1
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(folder_column).parquet(f"{self.root}/{entity}/{number:010d}")
+        writer.partitionBy(folder_column).parquet(f"{self.root}/{entity}/{number:010d}{suffix}")
+
+    def _deliveries(self, entity: str) -> set[str]:
+        """The paths of the complete deliveries."""
+        return {marker.rsplit("/", 1)[0] for marker in self.files.glob(f"{self.root}/{entity}/*/_SUCCESS")}
 
     def _folders(self, entity: str, folder_column: str) -> list[tuple[str, str]]:
         """Name and path of each folder in a complete delivery, oldest delivery first."""
-        complete = {marker.rsplit("/", 1)[0] for marker in self.files.glob(f"{self.root}/{entity}/*/_SUCCESS")}
+        complete = self._deliveries(entity)
         folders = self.files.glob(f"{self.root}/{entity}/*/{folder_column}=*")
         return [(path.rsplit("=", 1)[1], path) for path in sorted(folders) if path.rsplit("/", 1)[0] in complete]
 

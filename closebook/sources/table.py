@@ -6,6 +6,9 @@ the table, and readers follow the highest number. Nothing is overwritten or dele
 A table is a *base* plus named *parts*, one per batch, run or stream increment. Writing a part again
 replaces it, which makes appends safe to repeat. In a table with a ``key``, a part replaces the
 earlier rows of the keys it contains, so an upsert writes only the changed rows.
+
+Readers see a publish whole or not at all, and a writer with a stale snapshot is refused. That check
+is no lock: on a local disk or an object store, two writers publishing at the same instant can both pass.
 """
 
 from __future__ import annotations
@@ -29,13 +32,17 @@ _CHANGE_COLUMNS = {_PART: "string", REMOVED: "boolean"}
 
 
 class Table:
-    """A stored table with one writer at a time. ``key`` is a column or SQL expression."""
+    """A stored table with one writer at a time. ``key`` is a column or SQL expression.
+
+    A write that has a null in one of the ``required`` columns fails and leaves the table as it was.
+    """
 
-    def __init__(self, files: Files, root: str, name: str, key: str | None = None):
+    def __init__(self, files: Files, root: str, name: str, key: str | None = None, required: Sequence[str] = ()):
         self.files = files
         self.spark = files.spark
         self.name = name
         self.key = key
+        self.required = required
         self.path = f"{root}/{name.replace('.', '/')}"
         self._view = f"{name.replace('.', '_')}_{hashlib.sha256(self.path.encode()).hexdigest()[:10]}"
 
@@ -87,9 +94,9 @@ class Table:
         return [path for path in self.files.glob(self.data_path("*")) if path.rsplit("/", 1)[1] not in used]
 
     def expose(self) -> str:
-        """Register a session view that follows the table as this session publishes; return its name."""
-        self.read().createOrReplaceTempView(self._view)
-        return self._view
+        """Name the table in the catalog that all sessions of this application share. Each publish repoints it."""
+        self.read().createOrReplaceGlobalTempView(self._view)
+        return f"global_temp.{self._view}"
 
     def data_path(self, folder: str) -> str:
         """The full path of a data folder."""
@@ -102,7 +109,7 @@ class Table:
             self.files.create_text(f"{self.path}/manifests/{snapshot.number:010d}.json", json.dumps(manifest, indent=1))
         except FileExistsError as clash:
             raise ConcurrentWrite(f"{self.name} was published by another job") from clash
-        if self.spark.catalog.tableExists(self._view):
+        if self.spark.catalog.tableExists(f"global_temp.{self._view}"):
             self.expose()
 
     def _latest_manifest(self) -> str | None:
@@ -207,15 +214,22 @@ def replace_routed(rows: DataFrame, route: str, tables: Mapping[str, Table]) ->
     return stored
 
 
+def _checked(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows, such that writing them fails at a null in a required column."""
+    filled = {name: F.coalesce(name, F.raise_error(f"{table.name}.{name} must not be null")) for name in table.required}
+    return rows.withColumns(filled) if filled else rows
+
+
 def _write(table: Table, rows: DataFrame) -> str:
     folder = uuid.uuid4().hex
-    rows.write.parquet(table.data_path(folder))
+    _checked(table, rows).write.parquet(table.data_path(folder))
     return folder
 
 
 def _write_split(table: Table, rows: DataFrame, split_by: str) -> dict[str, str]:
     """Write one subfolder per value of ``split_by`` and return those that received rows."""
     folder = uuid.uuid4().hex
-    rows.withColumn("part", F.expr(split_by)).write.partitionBy("part").parquet(table.data_path(folder))
+    routed = _checked(table, rows).withColumn("part", F.expr(split_by))
+    routed.write.partitionBy("part").parquet(table.data_path(folder))
     values = [path.rsplit("=", 1)[1] for path in table.files.glob(table.data_path(f"{folder}/part=*"))]
     return {value: f"{folder}/part={value}" for value in values}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from closebook.errors import MissingTables
@@ -17,7 +19,8 @@ ZONES = ("landing", "raw", "clean", "master", "underwriting", "policy", "claims"
 AUDIT_LOG = """entity string, batch_id string, control_column string, source_systems string, file_count bigint,
     source_row_count bigint, target_row_count bigint, row_variance bigint, source_control_total decimal(38,6),
     target_control_total decimal(38,6), control_total_variance decimal(38,6), rows_balanced boolean,
-    control_total_balanced boolean, status string, message string, started_at timestamp, duration_sec double"""
+    control_total_balanced boolean, status string, message string, landing_paths string,
+    started_at timestamp, ended_at timestamp, duration_sec double"""
 EXCEPTION_LOG = """entity string, batch_id string, control_name string, severity string, expected string,
     actual string, message string"""
 QUALITY_LOG = """entity string, batch_id string, rule_id string, rule_type string, column_name string,
@@ -48,32 +51,33 @@ class Warehouse:
         self.fact_policy_fee = self.table("policy.fact_policy_fee")
         self.premium_summary = self.table("policy.premium_summary")
         self.collected_premium = self.table("policy.collected_premium", key="policy_id")
+        self.earning_schedule = self.table("policy.earning_schedule")
         self.fact_claim = self.table("claims.fact_claim", key="claim_id")
         self.fraud_triage = self.table("claims.fraud_triage", key="claim_id")
 
         self.gl_detail = self.table("finance.gl_detail")
         self.trial_balance = self.table("finance.trial_balance", key="coalesce(posting_period, '')")
         self.trial_balance_by_origin = self.table("finance.trial_balance_by_origin", key="coalesce(origin_period, '')")
-        self.period_register = self.table("finance.period_register")
-        self.period_closings = self.table("finance.period_closings")
-        self.late_arrival_log = self.table("finance.late_arrival_log")
+        self.period_register = self.table("finance.period_register", required=("posting_period", "status"))
+        self.period_closings = self.table("finance.period_closings", required=("booking_date", "closed_through"))
+        self.late_arrival_log = self.table("finance.late_arrival_log", required=("batch_id", "account_code"))
         self.reinsurance_ceded = self.table("finance.reinsurance_ceded")
 
-        self.audit_log = self.table("control.audit_log")
-        self.exception_log = self.table("control.exception_log")
-        self.quality_log = self.table("control.quality_log")
-        self.semantic_log = self.table("control.semantic_log")
-        self.closed_period_log = self.table("control.closed_period_log")
-        self.column_register = self.table("control.column_register")
+        self.audit_log = self.table("control.audit_log", required=("entity", "status"))
+        self.exception_log = self.table("control.exception_log", required=("entity", "control_name"))
+        self.quality_log = self.table("control.quality_log", required=("entity", "rule_id"))
+        self.semantic_log = self.table("control.semantic_log", required=("check_name",))
+        self.closed_period_log = self.table("control.closed_period_log", required=("batch_id",))
+        self.column_register = self.table("control.column_register", required=("table_name", "column_name", "tag"))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, name: str, key: str | None = None) -> Table:
+    def table(self, name: str, key: str | None = None, required: Sequence[str] = ()) -> Table:
         """The table called ``zone.name``."""
-        return Table(self.files, self.root, name, key)
+        return Table(self.files, self.root, name, key, required)
 
     def named_tables(self) -> dict[str, Table]:
         """The tables above by their short name: all but the stages of single entities."""

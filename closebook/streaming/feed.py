@@ -69,10 +69,12 @@ def consume(warehouse: Warehouse, job: str, extract: Extract, feed: Feed, handle
 
 
 def stored_before(table: Table, increment: str) -> DataFrame:
-    """A table as it stood before an increment, even if a stopped attempt has already stored that.
+    """A table as it stood before an increment, even if a stopped attempt has already stored that."""
+    compact_if_due(table, increment)
+    return table.snapshot().before(increment).read()
 
-    Earlier increments are final by now, so this is also when the table is compacted.
-    """
+
+def compact_if_due(table: Table, current_part: str) -> None:
+    """Fold the increments before the current one, which are final by now, once there are too many."""
     if len(table.snapshot().parts) > MAX_PARTS:
-        table.compact(before=increment)
-    return table.snapshot().before(increment).read()
+        table.compact(before=current_part)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.conversions import control_amount
-from closebook.jobs.ingest import Load, audit, log_and_gate
+from closebook.jobs.ingest import append, audit, log_and_gate
 from closebook.run import Run
 from closebook.sources.schemas import Extract
 from closebook.sources.warehouse import Warehouse
@@ -30,11 +30,10 @@ def append_increment(warehouse: Warehouse, extract: Extract, rows: DataFrame, in
     Files without rows are no load: they would fail the gate on every restart and block the stream.
     """
     landed = rows.withColumn("batch_id", F.lit(increment))
-    stored = warehouse.raw(extract).put(run.stamp(landed), [increment])
+    load = append(warehouse, extract, landed, [increment], run)
     if not landed.isEmpty():
-        graded = audit([Load(extract, [increment], landed, stored)])
-        log_and_gate(warehouse, graded, [f"{extract.name}-{increment}"], run)
-    return stored
+        log_and_gate(warehouse, audit([load]), [f"{extract.name}-{increment}"], run)
+    return load.stored
 
 
 def daily_totals(extract: Extract, raw: DataFrame) -> DataFrame:

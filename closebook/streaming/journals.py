@@ -2,7 +2,7 @@
 
 Files may split a batch or arrive out of order, so an increment cannot be taken as a batch. Instead
 it sets each claim it names to what all that claim's rows so far require, and posts the difference.
-A warehouse takes its late claims either from this stream or from the batch job, not from both.
+A warehouse takes its late claims either from this stream or from the batch job; a mix is refused.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.jobs.finance import post_journals
+from closebook.jobs.batch_status import refuse_batched
+from closebook.jobs.finance import draft_journals, publish_journals
 from closebook.jobs.periods import close_periods, recorded_closings
 from closebook.operators.joins import restrict
 from closebook.operators.layout import union_all
@@ -28,7 +29,7 @@ from closebook.run import Run
 from closebook.session import together
 from closebook.sources.scratch import staged
 from closebook.sources.warehouse import Warehouse, require
-from closebook.streaming.feed import Feed, consume
+from closebook.streaming.feed import Feed, compact_if_due, consume
 from closebook.streaming.ingest import append_increment
 
 
@@ -38,6 +39,7 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
     Journals are booked on the latest booking date seen so far, so none enters a closed period.
     """
     require(warehouse.gl_detail, warehouse.trial_balance, warehouse.trial_balance_by_origin)
+    refuse_batched(warehouse)
     late = LATE_CLAIM.extract
 
     def absorb(rows: DataFrame, increment: str) -> None:
@@ -71,9 +73,13 @@ def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:
 
 
 def _post(warehouse: Warehouse, judged: DataFrame, batch: Batch, run: Run) -> None:
-    targets = _targets(passing(judged), journals.claim_lines(warehouse.gl_detail.read(), judged))
-    with staged(targets.withColumns({"batch_id": F.lit(batch.id), "booking_date": F.lit(batch.booking_date)})) as due:
-        post_journals(warehouse, due, [batch], run)
+    """Post one increment, in one scan of the ledger."""
+    for balances in (warehouse.trial_balance, warehouse.trial_balance_by_origin):
+        compact_if_due(balances, batch.id)
+    terms = {"batch_id": F.lit(batch.id), "booking_date": F.lit(batch.booking_date)}
+    with staged(journals.claim_lines(warehouse.gl_detail.read(), judged)) as booked:
+        lines = draft_journals(warehouse, _targets(passing(judged), booked).withColumns(terms), [batch], run, booked)
+    publish_journals(warehouse, lines, [batch], run)
 
 
 def _targets(sound: DataFrame, booked_lines: DataFrame) -> DataFrame:

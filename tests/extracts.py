@@ -71,7 +71,9 @@ def payment(txn_id: str | None, amount: float | None, **columns: object) -> Row:
 def small_book() -> dict[Extract, list[Row]]:
     """A book small enough to follow by hand. POL2 breaks a hard rule and takes CLM3 and its notice with it."""
     return {
-        schemas.PARTY: [sent(party_id="PTY1", legal_name="Alder Ltd", tax_id="00-1234", email="a@example.test")],
+        schemas.PARTY: [
+            sent(party_id="PTY1", legal_name="Alder Ltd", tax_id="00-1234", email="a@example.test", region="Europe"),
+        ],
         schemas.PRODUCER: [sent(producer_id="PRD1", commission_rate=0.1)],
         schemas.QUOTE: [sent(quote_id="QTE1", party_id="PTY1", premium_quoted=1000.0)],
         schemas.POLICY: [policy("POL1"), policy("POL2", gross_written_premium=0.0, source_system="south")],

@@ -16,8 +16,10 @@ from closebook.jobs.ingest import land
 from closebook.jobs.quality import conform_entities
 from closebook.jobs.semantic import SemanticSettings
 from closebook.operators.rules import in_range, references
+from closebook.plans.chart import PREMIUMS
 from closebook.plans.conform import latest_results
 from closebook.plans.entities import CLAIM, FNOL, OPTIONAL_ENTITIES, POLICY, Entity
+from closebook.plans.ledger import post
 from closebook.run import Run
 from closebook.sources import schemas
 from closebook.sources.schemas import Extract
@@ -105,3 +107,9 @@ def test_a_further_entity_needs_only_its_declaration(spark, loaded):
     orphan = sent(recovery_id="R2", claim_id="CLM3", amount=1.0)
     summary = conform_entities(loaded, {recovery: frame(spark, layout, [sound, sound, orphan])}, Run.start())
     assert bag(summary) == {("recovery", 3, 1, 1, 1, 0, 1): 1}
+
+
+def test_with_the_quarantine_off_only_positive_premiums_are_posted(spark, warehouse):
+    rows = [policy(f"POL{amount}", gross_written_premium=amount) for amount in (9.0, 0.0, -5.0, None)]
+    conform_entities(warehouse, {POLICY: frame(spark, schemas.POLICY.schema, rows)}, Run.start(), quarantine=False)
+    assert values(post(PREMIUMS, warehouse.clean(schemas.POLICY).read()), "amount") == [9]

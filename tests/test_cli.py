@@ -26,7 +26,7 @@ def built(spark, small_extracts, tmp_path_factory):
     return Warehouse(spark, root)
 
 
-@pytest.mark.parametrize(("served", "with_sql"), [(dashboard_data, 9), (audit_data, 7), (analysis_data, 4)])
+@pytest.mark.parametrize(("served", "with_sql"), [(dashboard_data, 9), (audit_data, 8), (analysis_data, 6)])
 def test_the_stored_book_answers_like_the_extracts(built, small_extracts, served, with_sql):
     stated = {name: rows for name, rows in served(built).items() if expected.is_stated(name)}
     assert len(stated) == with_sql

@@ -109,3 +109,8 @@ def test_empty_lists_and_tables_are_valid_sql(spark):
     rows = frame(spark, "id int", [(1,)])
     result = rows.selectExpr(one_of("id", []), recode("id", {}), recode("id", {1: "one"}))
     assert tuple(result.first()) == (False, None, "one")
+
+
+@pytest.mark.parametrize(("inputs", "mean"), [([1e30, 0.5, None], 5e29), ([1e30, -1e30, 1.5], 0.5)])
+def test_a_mean_of_doubles_counts_values_too_large_for_a_decimal(spark, inputs, mean):
+    assert converted(spark, "double", lambda column: mean_of_doubles(column, 3), inputs) == [mean]

@@ -7,9 +7,14 @@ from datetime import date
 import pytest
 
 from closebook.jobs.governance import masked_tables, protect, publish_register
-from closebook.plans.governance import KYC_READERS, PII_READERS, Classification
+from closebook.jobs.late_claims import run_late_batch
+from closebook.jobs.views import register_all_views
+from closebook.operators.merge import update_where
+from closebook.plans.governance import KYC_READERS, PII_GROUP_SETTING, PII_READERS, REGIONS_SETTING, Classification
+from closebook.sources.schemas import LATE_CLAIM
 from closebook.sources.warehouse import Warehouse
-from tests.support import bag, values
+from tests.extracts import JANUARY, claim
+from tests.support import bag, frame, values
 
 
 @pytest.mark.parametrize(
@@ -46,3 +51,29 @@ def test_the_masks_are_offered_as_sql_functions(spark, loaded):
         "mask_screening_id(NULL, false)": "RESTRICTED",
     }
     assert list(spark.sql(f"SELECT {', '.join(calls)}").first()) == list(calls.values())
+
+
+@pytest.mark.parametrize(
+    ("groups", "seen"),
+    [(["east", "west", "privacy"], ["00-1234"]), (["board", PII_READERS], ["****34"]), (["south", "privacy"], [])],
+)
+def test_group_names_and_regions_come_from_the_settings(spark, loaded_root, groups, seen):
+    session = spark.newSession()
+    session.conf.set(PII_GROUP_SETTING, "privacy")
+    session.conf.set(REGIONS_SETTING, '{"east": ["Europe"], "west": ["Europe"], "south": ["europe"], "board": null}')
+    protect(Warehouse(session, loaded_root), groups)
+    assert values(session.table("dim_party"), "tax_id") == seen
+    assert session.table("party_kyc_profile").count() == len(seen)
+
+
+def test_report_dashboard_and_masked_views_follow_another_sessions_writes(spark, loaded):
+    reader = spark.newSession()
+    register_all_views(Warehouse(reader, loaded.root))
+    assert reader.table("late_arrival_summary").isEmpty()
+
+    run_late_batch(loaded, frame(spark, LATE_CLAIM.schema, [claim("CLM1", 140.0)]), JANUARY)
+    loaded.dim_party.replace(update_where(loaded.dim_party.read(), "true", {"tax_id": "'99-9977'"}))
+    assert values(reader.table("late_arrival_summary"), "adjustment") == [40]
+    assert values(reader.table("dashboard_late_kpi"), "prior_period_adj") == [40]
+    assert values(reader.table("gl_detail").where("late_arrival"), "amount") == [40]
+    assert values(reader.table("dim_party"), "tax_id") == ["****77"]

@@ -36,20 +36,38 @@ def test_the_audit_of_odd_extracts_is_balanced(spark, odd_extracts):
     assert set(values(audit, "file_count")) == {6}
 
 
-def test_a_delivery_supersedes_only_its_own_sources_and_only_once_complete(spark, warehouse):
-    def deliver(*rows):
-        warehouse.landing.land(BILLING.name, frame(spark, BILLING.schema, rows))
+def test_a_complete_delivery_replaces_the_entity_or_if_partial_its_own_sources(spark, warehouse):
+    def deliver(*rows, partial=False):
+        warehouse.landing.land(BILLING.name, frame(spark, BILLING.schema, rows), partial=partial)
 
     def landed():
         return sorted(values(warehouse.landing.read(BILLING.name, BILLING.schema), "txn_id"))
 
     deliver(payment("old", 1.0), payment("other", 1.0, source_system="south"))
-    deliver(payment("new", 1.0))
+    deliver(payment("new", 1.0), partial=True)
     assert landed() == ["new", "other"]
 
     max(Path(warehouse.landing.root, BILLING.name).glob("*/_SUCCESS")).unlink()
     assert landed() == ["old", "other"]
 
+    deliver(payment("only", 1.0))
+    assert landed() == ["only"]
+
+
+def test_an_empty_delivery_after_a_full_one_fails_the_gate(spark, warehouse, small_extracts):
+    land(warehouse, [POLICY], small_extracts)
+    ingest(warehouse, [POLICY], Run.start("full"))
+    warehouse.landing.land(POLICY.name, frame(spark, POLICY.schema, []))
+    with pytest.raises(GateFailed, match="no rows ingested"):
+        ingest(warehouse, [POLICY], Run.start("empty"))
+    assert warehouse.raw(POLICY).read().isEmpty()
+    assert bag(warehouse.exception_log.read(), "run_id", "control_name") == {("empty", "EMPTY_INGESTION"): 1}
+
+    empty, full = warehouse.audit_log.read().orderBy("run_id").collect()
+    assert [path.rsplit("=", 1)[1] for path in full.landing_paths.split(";")] == ["north", "south"]
+    assert empty.landing_paths == "" and full.ended_at <= empty.started_at
+    assert full.duration_sec == (full.ended_at - full.started_at).total_seconds() > 0
+
 
 def test_a_missing_delivery_is_logged_before_the_gate_stops_the_run(warehouse, small_extracts):
     land(warehouse, [POLICY], small_extracts)

@@ -59,7 +59,7 @@ def content(warehouse):
     tables += [warehouse.fact_claim, warehouse.fraud_triage, warehouse.audit_log, warehouse.quality_log]
     tables += [warehouse.gl_detail, warehouse.late_arrival_log, warehouse.period_register]
     tables += [warehouse.trial_balance, warehouse.trial_balance_by_origin]
-    circumstances = ("source_file", "started_at", "duration_sec", "closed_at")
+    circumstances = ("source_file", "landing_paths", "started_at", "ended_at", "duration_sec", "closed_at")
     stored = {table.name: unstamped(table.read()).drop(*circumstances) for table in tables}
     return {name: bag(rows, *sorted(rows.columns)) for name, rows in stored.items()}
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from closebook.errors import BatchRefused, ClosedPeriodMoved
-from closebook.jobs.finance import check_closed_periods
+from closebook.jobs.finance import check_closed_periods, draft_balances
 from closebook.jobs.periods import close_periods, recorded_closings, register_periods
 from closebook.plans.batches import Batch
+from closebook.plans.ledger import BOOKED, trial_balance
+from closebook.plans.periods import REGISTER
 from closebook.run import Run
 from tests.extracts import APRIL, FEBRUARY, JANUARY
 from tests.support import bag, frame
@@ -73,3 +76,29 @@ def test_changes_that_cancel_out_in_the_total_are_a_breach(spark, warehouse):
     logged = bag(warehouse.closed_period_log.read(), "balances_before", "balances_after", "total_before", "total_after")
     assert logged == {(4, 4, 31, 31): 1}
     check_closed_periods(warehouse, moved, [Batch(JANUARY, "2025-10")], Run.start())
+
+
+@pytest.mark.parametrize("row", [{"posting_period": "2025-12"}, {"status": "OPEN"}])
+def test_the_register_refuses_a_null_period_or_status(spark, warehouse, row):
+    before = bag(register(warehouse, "2025-11"))
+    with pytest.raises(SparkRuntimeException, match="must not be null"):
+        warehouse.period_register.replace(frame(spark, REGISTER, [row]))
+    assert bag(warehouse.period_register.read()) == before
+
+
+def test_a_year_of_daily_batches_equals_a_full_rebuild(spark, warehouse):
+    batches, run = [Batch.on(date(2026, 1, 1) + timedelta(days)) for days in range(365)], Run.start()
+    opening = [("5000", None, "north", "2025-12", Decimal(7), None)]
+    posted = [("5000", None, f"r{day % 3}", batch.period, Decimal(day), batch.id) for day, batch in enumerate(batches)]
+    layout = """account_code string, line_of_business string, region string, posting_period string,
+        amount decimal(18,2), batch_id string"""
+    lines = frame(spark, layout, opening + posted)
+
+    warehouse.trial_balance.replace(trial_balance(lines.where("batch_id IS NULL"), BOOKED))
+    booked = draft_balances(warehouse, lines, BOOKED, [batch.id for batch in batches], run)
+    rebuilt = trial_balance(lines, BOOKED)
+    assert bag(booked.read(), *rebuilt.columns) == bag(rebuilt)
+
+    closed = {batch.id: sum(row[4] for row in opening + posted if row[3] <= batch.closed_through) for batch in batches}
+    logged = check_closed_periods(warehouse, booked, batches, run)
+    assert dict(logged.select("batch_id", "total_after").collect()) == closed

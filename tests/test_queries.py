@@ -39,13 +39,16 @@ ALSO_WITHOUT_ROWS = (
     "dashboard_kpi",
     "dashboard_late_kpi",
     "dashboard_ratio_trend",
+    "earned_premium",
     "land_extracts",
     "late_quarantine",
+    "ledger_daybook",
     "ledger_history",
     "party_golden_match",
     "quality_rule_results",
     "quality_run_history",
     "referential_integrity",
+    "reinsurance_recoveries",
     *(name for name in QUERIES if name.startswith("stream_")),
 )
 ALSO_WITHOUT_BATCHES = (

@@ -69,6 +69,8 @@ def test_results_count_each_rule_apart_and_cover_empty_entities(judged):
 
 def test_copies_without_id_do_not_meet_in_one_task(shuffling):
     shuffling.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    shuffling.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    shuffling.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     copies = shuffling.range(0, 40_000, numPartitions=40).selectExpr("CAST(NULL AS string) AS id", "'P1' AS parent_id")
     parents = {"parent": frame(shuffling, "parent_id string", [("P1",)])}
     judged = apply_rules(materialize(copies), [references("parent_id", "parent")], parents)

@@ -10,7 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from closebook.errors import MixedFeeds
+from closebook.jobs.base_load import run_base_load
 from closebook.jobs.finance import publish_ledger
+from closebook.jobs.late_claims import run_late_batch
 from closebook.jobs.quality import stored_parents
 from closebook.operators.rules import failing
 from closebook.plans import ledger
@@ -27,8 +30,8 @@ from closebook.streaming.feed import Feed
 from closebook.streaming.ingest import daily_totals, start_raw_ingest
 from closebook.streaming.journals import start_late_journals
 from closebook.streaming.quality import start_conform, start_monitor
-from tests.extracts import FEBRUARY, JANUARY, arrow_table, claim, odd_book
-from tests.support import assert_same_rows, bag, run_duckdb, values
+from tests.extracts import APRIL, FEBRUARY, JANUARY, arrow_table, claim, odd_book
+from tests.support import assert_same_rows, bag, frame, run_duckdb, values
 
 INCREMENTS = 4
 
@@ -137,3 +140,16 @@ def test_a_straggler_is_booked_in_the_open_month_and_reversed_if_a_failing_versi
     start_late_journals(loaded, feed, stored_parents(loaded, LATE_CLAIM), Run.start()).awaitTermination()
     posted = bag(loaded.late_arrival_log.read(), "claim_id", "posting_period", "adjustment")
     assert posted == {("CLM1", "2026-02", 40): 1, ("CLM1", "2026-02", -40): 1}
+
+    with pytest.raises(MixedFeeds, match="base load"):
+        run_base_load(loaded)
+    with pytest.raises(MixedFeeds, match="late batch"):
+        run_late_batch(loaded, frame(loaded.spark, LATE_CLAIM.extract.schema, [claim("CLM1")]), APRIL)
+    journals = loaded.gl_detail.read().where("late_arrival")
+    assert bag(unstamped(loaded.late_arrival_log.read())) == bag(arrival_log(journals))
+
+
+def test_the_stream_refuses_a_book_with_batch_journals(spark, loaded, feed):
+    run_late_batch(loaded, frame(spark, LATE_CLAIM.extract.schema, [claim("CLM1", 140.0)]), JANUARY)
+    with pytest.raises(MixedFeeds, match="batch job"):
+        start_late_journals(loaded, feed, stored_parents(loaded, LATE_CLAIM), Run.start())
