@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +10,7 @@ from closebook.jobs.semantic import SemanticSettings, flag_rows, run_semantic_ch
 from closebook.operators.layout import union_all
 from closebook.plans.book import Book
 from closebook.run import Run, unstamped
-from closebook.semantic.checks import CAUSE_AND_LINE, CHECKS, DESCRIPTION_AND_CAUSE, LEGAL_NAME, Check
+from closebook.semantic.checks import CAUSE_AND_LINE, CHECKS, DESCRIPTION_AND_CAUSE, LEGAL_NAME, Check, Judge
 from closebook.semantic.hosted import URL_SETTING, HostedJudge
 from closebook.semantic.learned import LearnedJudge, agreement
 from closebook.session import for_each
@@ -19,8 +18,6 @@ from closebook.sources.schemas import read_steward_reviews
 from closebook.sources.scratch import materialize
 from closebook.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def _subjects(spark: SparkSession, folder: str, check: Check) -> DataFrame:
     """A check's rows, conformed once for both learning and judging."""
@@ -41,12 +38,20 @@ def semantic_check_run(spark: SparkSession, folder: str) -> DataFrame:
 def semantic_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Have the session's hosted language model judge a sample per check, with a reason for each flagged row.
 
-    If the session names no endpoint, the learned judge answers instead. ``judge`` tells which one did.
+    Raises ``ValueError`` if the session names no endpoint.
     """
     judge = HostedJudge.configured(spark)
     if judge is None:
-        logger.warning("%s is not set, so the learned judge answers in place of a hosted model", URL_SETTING)
-        judge = LearnedJudge(read_steward_reviews(spark, folder))
+        raise ValueError(f"set {URL_SETTING} to the endpoint of a hosted model")
+    return _sample_verdicts(spark, folder, judge)
+
+
+def semantic_learned_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Have the learned judge assess a sample per check, naming for each flagged row what speaks most against it."""
+    return _sample_verdicts(spark, folder, LearnedJudge(read_steward_reviews(spark, folder), explain=True))
+
+
+def _sample_verdicts(spark: SparkSession, folder: str, judge: Judge) -> DataFrame:
     subjects = partial(_subjects, spark, folder)
     return sample_verdicts(Warehouse.temporary(spark), subjects, SemanticSettings(judge), Run.start())
 

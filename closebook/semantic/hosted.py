@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
 from time import sleep
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -68,11 +70,13 @@ def _is_transient(error: OSError) -> bool:
 class HostedJudge:
     """Puts a check's question to ``ask``, any function from prompt to reply that executors can run.
 
-    Only the check's text columns are sent, never the record's id.
+    Only the check's text columns are sent, never the record's id. At most ``tasks`` times
+    ``requests_per_task`` requests are under way at once.
     """
 
     ask: Callable[[str], str]
     name: str = "hosted"
+    tasks: int = 8
     requests_per_task: int = 4
 
     @classmethod
@@ -85,8 +89,15 @@ class HostedJudge:
         return cls(endpoint, endpoint.model)
 
     def verdicts(self, check: Check, texts: DataFrame, population: DataFrame) -> DataFrame:
-        """Ask about each text. A reply that holds no readable answer gives no verdict."""
-        ask, question, requests = self.ask, check.question, self.requests_per_task
+        """Ask about each text. A failed request, or a reply without a readable answer, costs that one verdict."""
+        send, question, requests = self.ask, check.question, self.requests_per_task
+
+        def ask(prompt: str) -> str | None:
+            try:
+                return send(prompt)
+            except (OSError, HTTPException, json.JSONDecodeError) as failure:
+                logging.getLogger(__name__).warning("a request to the judge failed: %s", failure)
+                return None
 
         def consult(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(requests) as pool:
@@ -98,6 +109,7 @@ class HostedJudge:
         answer = F.from_json(F.regexp_extract("reply", r"(?s)\{.*\}", 0), "ok boolean, issue string")
         return (
             texts.select(TEXT_ID, F.to_json(F.struct(*check.text_columns)).alias("record"))
+            .repartition(self.tasks, TEXT_ID)
             .mapInArrow(consult, f"{TEXT_ID} string, record string, reply string")
             .select(TEXT_ID, answer["ok"].alias("verdict"), F.when(~answer["ok"], answer["issue"]).alias("issue"))
         )

@@ -20,10 +20,14 @@ HELD_OUT = "review_id % 5 = 0"
 
 @dataclass(frozen=True)
 class LearnedJudge:
-    """Judges the standard checks. ``reviews`` has ``review_id``, ``check_name``, ``record_id`` and ``is_ok``."""
+    """Judges the standard checks. ``reviews`` has ``review_id``, ``check_name``, ``record_id`` and ``is_ok``.
+
+    With ``explain``, each issue also names what speaks most against that text, at the price of a sort.
+    """
 
     reviews: DataFrame
     name: str = "learned"
+    explain: bool = False
 
     def verdicts(self, check: Check, texts: DataFrame, population: DataFrame) -> DataFrame:
         """Fit the check's model and sum each text's evidence. Blank or wholly unknown text gets no verdict.
@@ -34,12 +38,13 @@ class LearnedJudge:
         readable = " AND ".join(f"trim({column}) <> ''" for column in check.text_columns)
         with staged(self._examples(check, population.where(readable))) as examples:
             weights = materialize(model.fit(examples).selectExpr("feature", "bigint(rint(evidence * 1000)) AS weight"))
-        observed = model.features(texts.where(readable)).select(TEXT_ID, "feature")
+        observed = model.features(texts.where(readable)).select(TEXT_ID, "feature", "clue")
+        worst_clue = F.min(F.when(F.isnotnull("weight"), F.struct("weight", "clue")))["clue"]
+        issue = F.format_string("%s, above all '%s'", F.lit(model.issue), worst_clue) if self.explain else model.issue
         return (
             lookup(observed, weights, "feature")
             .groupBy(TEXT_ID)
-            .agg((F.sum("weight") >= 0).alias("verdict"))
-            .withColumn("issue", F.when(~F.col("verdict"), model.issue))
+            .agg((F.sum("weight") >= 0).alias("verdict"), F.when(F.sum("weight") < 0, issue).alias("issue"))
         )
 
     def _examples(self, check: Check, population: DataFrame) -> DataFrame:

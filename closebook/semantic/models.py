@@ -37,6 +37,7 @@ _SHAPE_SYMBOLS = {r"\p{Lu}+": "A", r"\p{Ll}+": "a", r"\p{Lo}+": "x", r"\p{N}+":
 class Model:
     """How to turn texts into ``feature`` rows, how to find each feature's ``evidence``, and what a "no" means.
 
+    A feature row also has a ``clue``: the feature in words.
     ``fit`` takes each different text with its counts of ``records``, ``accepted`` and ``rejected`` ones.
     """
 
@@ -56,7 +57,7 @@ def _name_features(names: DataFrame) -> DataFrame:
         F.regexp_extract_all(folded, F.lit(_WORD), 0),
         F.array(F.concat(F.lit("shape "), shape)),
     )
-    return names.withColumn("part", F.explode(F.array_distinct(parts))).withColumn("feature", F.xxhash64("part"))
+    return names.withColumn("clue", F.explode(F.array_distinct(parts))).withColumn("feature", F.xxhash64("clue"))
 
 
 def _fit_names(examples: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def _fit_names(examples: DataFrame) -> DataFrame:
 
 
 def _pairing_features(pairings: DataFrame) -> DataFrame:
-    return pairings.withColumn("feature", F.xxhash64("cause_of_loss", "line_of_business"))
+    pair = ("cause_of_loss", "line_of_business")
+    return pairings.withColumns({"feature": F.xxhash64(*pair), "clue": F.concat_ws(" in ", *pair)})
 
 
 def _fit_pairings(examples: DataFrame) -> DataFrame:
@@ -93,7 +95,8 @@ def _fit_pairings(examples: DataFrame) -> DataFrame:
 def _description_features(descriptions: DataFrame) -> DataFrame:
     """Each different word of the whole description, paired with the recorded cause."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0))
-    return descriptions.withColumn("word", F.explode(words)).withColumn("feature", F.xxhash64("word", "cause_of_loss"))
+    each_word = descriptions.withColumn("word", F.explode(words))
+    return each_word.withColumns({"feature": F.xxhash64("word", "cause_of_loss"), "clue": F.col("word")})
 
 
 def _fit_descriptions(examples: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from closebook.jobs.semantic import SemanticSettings, flag_rows, run_semantic_checks, sample_verdicts
@@ -123,9 +124,28 @@ def test_the_default_pass_judges_two_hundred_rows_per_check(spark, data_dir):
     assert all(0 < flagged < 60 and rate == flagged / 200 for flagged, rate in bag(log, "rows_flagged", "flag_rate"))
 
 
-def test_without_an_endpoint_the_verdicts_say_that_the_learned_judge_gave_them(spark, small_extracts):
-    verdicts = semantic.semantic_model_verdicts(spark, small_extracts)
-    assert bag(verdicts, "judge", "flagged = (issue IS NOT NULL)") == {("learned", True): 4}
+def test_hosted_verdicts_need_an_endpoint(spark, small_extracts):
+    with pytest.raises(ValueError, match=hosted.URL_SETTING):
+        semantic.semantic_model_verdicts(spark, small_extracts)
+
+
+def test_learned_verdicts_give_each_flagged_row_its_own_reason(spark, data_dir):
+    verdicts = semantic.semantic_learned_verdicts(spark, str(data_dir / "sf0.01"))
+    assert bag(verdicts, "judge", "flagged = (issue IS NOT NULL)") == {("learned", True): 600}
+    assert len(bag(verdicts, "issue")) > 10
+
+
+def test_hosted_requests_run_in_several_tasks_and_a_refusal_costs_one_verdict(spark):
+    def model(prompt):
+        # A made-up service that refuses one text and otherwise tells which task asked.
+        if '"13"' in prompt:
+            raise ConnectionRefusedError
+        return json.dumps({"ok": False, "issue": str(TaskContext.get().partitionId())})
+
+    texts = spark.range(100, numPartitions=1).selectExpr("string(id) AS legal_name", f"string(id) AS {TEXT_ID}")
+    verdicts = HostedJudge(model, tasks=3).verdicts(LEGAL_NAME, texts, texts).collect()
+    assert [row[TEXT_ID] for row in verdicts if row.verdict is None] == ["13"]
+    assert {row.issue for row in verdicts} == {None, "0", "1", "2"}
 
 
 def test_a_hosted_model_is_asked_once_per_subject_and_never_sees_an_id(spark, warehouse, tmp_path):
