@@ -21,7 +21,9 @@ class BoostedTrees:
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+    def fit(
+        cls, inputs: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+    ) -> BoostedTrees:
         """Fit each tree to the gradient and curvature of the logistic loss, a level at a time from histograms."""
         rows, width = inputs.shape
         cuts = np.array([_cuts(column) for column in inputs.T])
@@ -38,7 +40,7 @@ class BoostedTrees:
             for nodes in (1 << level for level in range(depth)):
                 at = (cells + place[:, None] * width * BINS).ravel()
                 pulls, curvatures = (
-                    np.bincount(at, np.repeat(values, width), nodes * width * BINS).reshape(nodes, width, BINS).cumsum(2)
+                    np.bincount(at, values.repeat(width), nodes * width * BINS).reshape(nodes, width, BINS).cumsum(2)
                     for values in (pull, curvature)
                 )
                 gains = _gain(pulls, curvatures) + _gain(pulls[..., -1:] - pulls, curvatures[..., -1:] - curvatures)

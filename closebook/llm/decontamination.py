@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,7 +104,8 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return (
         texts.select(row_key("id", "text").alias("owner"), words.alias("words"))
         .withColumn("start", F.explode(F.when(places > 0, F.sequence(F.lit(0), places - 1))))
-        .select("owner", places.alias("places"), F.xxhash64(*window).alias("hash"), F.concat_ws(" ", *window).alias("shingle"))
+        .withColumns({"places": places, "hash": F.xxhash64(*window), "shingle": F.concat_ws(" ", *window)})
+        .drop("words", "start")
     )
 
 
@@ -137,9 +140,7 @@ def _candidates(texts: DataFrame, sketches: DataFrame, width: int) -> DataFrame:
     # Sizes double from one partition to the next, so there are at most 32.
     partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
     ceilings = [(F.col("places") >= needed) & (F.col("hash") <= ceiling) for _, needed, ceiling in partitions]
-    in_sketch = F.lit(False)
-    for within in ceilings:
-        in_sketch |= within
+    in_sketch = reduce(or_, ceilings, F.lit(False))
 
     sketched = probably_among(_shingles(texts, width).where(in_sketch), F.col("hash"), sketches.select("hash"))
     return (
@@ -163,7 +164,6 @@ def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width:
         .groupBy("document", "item", "size", "needed")
         .count()
         .where("count >= needed")
-        .selectExpr(
-            "document", "item.id AS item_id", "size AS item_shingles", "count AS shared_shingles", "count / size AS containment"
-        )
+        .selectExpr("document", "item.id AS item_id", "size AS item_shingles", "count AS shared_shingles")
+        .withColumn("containment", F.col("shared_shingles") / F.col("item_shingles"))
     )

@@ -161,7 +161,8 @@ def best_states(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float)
     worth_staying = totals >= totals.max(axis=0) - switch_penalty
     previous = np.where(worth_staying, np.arange(len(totals))[:, None], states)
     for earlier, later, alive in reversed(moves):
-        states[earlier : earlier + alive] = previous[states[later : later + alive], every_slot[earlier : earlier + alive]]
+        step = slice(earlier, earlier + alive)
+        states[step] = previous[states[later : later + alive], every_slot[step]]
     return states[slots]
 
 

@@ -109,7 +109,8 @@ def _node(document: Column) -> Column:
 def _nodes(sketched: DataFrame) -> DataFrame:
     """One row per different text, under the least id that has it."""
     alike = [F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch")]
-    different = sketched.groupBy("document.digest").agg(F.min("document.id").alias("id"), F.count("*").alias("copies"), *alike)
+    by_text = sketched.groupBy("document.digest")
+    different = by_text.agg(F.min("document.id").alias("id"), F.count("*").alias("copies"), *alike)
     summary = F.struct("n_shingles", "sketch").alias("summary")
     return different.select(_node(F.struct("id", "digest")), "digest", "copies", "bands", summary)
 
@@ -196,11 +197,13 @@ def _tiles(members: DataFrame, nodes: DataFrame, components: DataFrame, tile_shi
 
 def _doubtful(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with a plausible partner in their tile. A pair is left to the first band that it shares."""
-    partners = tiles.select(
-        *_TILE, (~F.col("is_row")).alias("is_row"), F.struct("component", "summary", "earlier_bands").alias("partner")
-    ).withColumnsRenamed({name: f"their_{name}" for name in (*_TILE, "is_row")})
+    partners = tiles.selectExpr(
+        *(f"{name} AS their_{name}" for name in _TILE),
+        "NOT is_row AS is_column",
+        "struct(component, summary, earlier_bands) AS partner",
+    )
     is_partner = (
-        F.expr(" AND ".join(f"{name} = their_{name}" for name in (*_TILE, "is_row")))
+        F.expr("bucket = their_bucket AND row = their_row AND column = their_column AND is_row = is_column")
         & (F.col("component") != F.col("partner.component"))
         & similarity.plausible(F.col("summary"), F.col("partner.summary"))
         & ~F.arrays_overlap("earlier_bands", "partner.earlier_bands")
@@ -219,7 +222,9 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Links between components that connect whatever is similar in one tile."""
     nodes = tile.flatten().combine_chunks().to_batches()[0]
     is_row, in_main = (nodes[name].to_numpy(zero_copy_only=False) for name in ("is_row", "in_main"))
-    sketches, earlier = (nodes[name].flatten().to_numpy().reshape(len(nodes), -1) for name in ("summary.sketch", "earlier_bands"))
+    sketches, earlier = (
+        nodes[name].flatten().to_numpy().reshape(len(nodes), -1) for name in ("summary.sketch", "earlier_bands")
+    )
     components = nodes["component"].dictionary_encode()
     component, order = components.indices.to_numpy(), pc.rank(nodes["component"], tiebreaker="dense").to_numpy()
 

@@ -53,10 +53,9 @@ class Similarity:
     @property
     def banding(self) -> tuple[int, int]:
         """Bands and samples per band: the most selective bands of which enough fit in the samples."""
-        options = (
-            (math.ceil(math.log(self.miss_rate) / math.log1p(-(self.threshold**rows))), rows) for rows in range(32, 0, -1)
-        )
-        return next((bands, rows) for bands, rows in options if bands * rows <= SAMPLES)
+        needed = {rows: math.log(self.miss_rate) / math.log1p(-(self.threshold**rows)) for rows in range(1, 33)}
+        rows = max(rows for rows, bands in needed.items() if math.ceil(bands) * rows <= SAMPLES)
+        return math.ceil(needed[rows]), rows
 
     @property
     def least_estimate(self) -> float:

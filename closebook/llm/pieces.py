@@ -108,7 +108,7 @@ class PieceModel:
 
     @cached_property
     def _keeps_text(self) -> bool:
-        probe = "  é" + "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x10000)])) + "  "
+        probe = "  e\u0301" + "".join(map(chr, [*range(1, 0xD800), *range(0xE000, 0x10000)])) + "  "
         return self._processor.normalize(probe) == (self._prefix + probe).replace(" ", SPACE_MARK)
 
     @cached_property

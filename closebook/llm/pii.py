@@ -48,7 +48,7 @@ class PiiModel:
 def fit_pii_model(
     annotated: DataFrame, *, precision: float = 0.98, max_texts: int = 20_000, max_bytes: int = 4 << 20
 ) -> PiiModel:
-    """Learn from rows of ``text`` and ``spans`` (``kind``, ``start``, ``end``): at most ``max_texts`` and ``max_bytes``.
+    """Learn from rows of ``text`` and ``spans`` (kind, start, end): at most ``max_texts``, of ``max_bytes`` in all.
 
     A candidate is right if it equals an annotated span; null spans mean none. Each kind's threshold is
     the lowest, from one half up, at which held-out candidates are right with the given ``precision``.

@@ -66,7 +66,9 @@ _LAYOUTS = (
     re.compile(r"\d{3}-\d\d-\d{4}"),
     re.compile(r"\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4,5})"),
 )
-_DATE = re.compile(r"(?<![\d./-])(?:\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{4}|[12]\d{3}-[12]\d{3})(?![./-]?\d)")
+_DATE = re.compile(
+    r"(?<![\d./-])(?:\d{4}[./-]\d\d?[./-]\d\d?|\d\d?[./-]\d\d?[./-]\d{4}|[12]\d{3}-[12]\d{3})(?![./-]?\d)"
+)
 
 
 class Span(NamedTuple):

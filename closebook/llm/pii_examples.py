@@ -46,7 +46,10 @@ _TELLING = {
         *("+49 %## #######", "0% ## ## ## ##", "0%.##.##.##.##", "0%# #### ####", "0%##/#######", "(0%#) ########"),
     ),
     "ssn": ("%##-%#-%###",),
-    "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "FR00 #### #### #### #### #### ###", "NL00^^^^##########"),
+    "iban": (
+        *("DE00 #### #### #### #### ##", "FR00 #### #### #### #### #### ###"),
+        *("GB00^^^^##############", "NL00^^^^##########"),
+    ),
     "secret": ("sk_live_" + "*" * 23 + "#", "ghp_" + "*" * 35 + "#", "sk-" + "*" * 47 + "#"),
 }
 # Layouts that are personal data after a word that announces them, and harmless otherwise.

@@ -36,10 +36,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
+    """Each document's personal data: counts and a digest of the base spans, and all spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(spans: Column, kind: str) -> Column:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
@@ -102,9 +103,8 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     records = read_table(spark, folder, "documents").select(
         "doc_id", (F.length(data).cast("long") + RECORD_HEADER_BYTES).alias("size"), F.crc32(data).alias("text_crc32")
     )
-    return assign_shards(records, SHARDS, ties=("text_crc32", "size")).select(
-        *records.columns, F.lit("key").alias("law"), "shard", "slot", shard_of("doc_id", SHARDS + 1).alias("grown_shard")
-    )
+    placed, grown = assign_shards(records, SHARDS, ties=("text_crc32", "size")), shard_of("doc_id", SHARDS + 1)
+    return placed.select(*records.columns, F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

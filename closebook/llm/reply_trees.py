@@ -36,7 +36,7 @@ def link_turns(turns: DataFrame, *, conversation_column: str = "conv_id", turn_c
 
 
 def best_branches(messages: DataFrame, *, per_tree: int = 1) -> DataFrame:
-    """The turns of each tree's best paths: ``tree_id``, ``branch`` (rank), ``branch_score``, ``turn``, ``role``, ``text``.
+    """Each tree's best paths as ``tree_id``, ``branch`` (rank), ``branch_score``, ``turn``, ``role``, ``text``.
 
     A path scores the mean of its messages' finite scores. Paths without any come last; ties go to
     the longer path, then to the least leaf id. Only the best ``per_tree`` of each task are shuffled
@@ -65,10 +65,10 @@ def best_branches(messages: DataFrame, *, per_tree: int = 1) -> DataFrame:
 
 
 def root_paths(links: DataFrame) -> DataFrame:
-    """For unique ``node`` values and their ``parent``: each ``leaf`` with every ``node`` on its path and its ``height``."""
+    """From each ``node`` and its ``parent``: every ``leaf`` with each ``node`` on its path, at its ``height``."""
     with ExitStack() as scratch:
-        known = links.select(F.col("node").alias("parent"))
-        jump = scratch.enter_context(staged(links.join(known, "parent", "left_semi").selectExpr("node", "parent AS above")))
+        replies = links.join(links.selectExpr("node AS parent"), "parent", "left_semi")
+        jump = scratch.enter_context(staged(replies.selectExpr("node", "parent AS above")))
         parents = jump.selectExpr("above AS node").distinct()
 
         # Level k leads 2 ** k messages up. Each level has fewer rows than the last, until only cycles are left.

@@ -57,7 +57,9 @@ def assign_shards(rows: DataFrame, shards: int, *, key_column: str = "doc_id", t
     No task numbers a whole shard. The rows are sorted into ranges of equal size, even within one
     key, and each range adds the count of those before it.
     """
-    order, origin, number, task, shift = (unused_name(rows, name) for name in ("order", "origin", "number", "task", "shift"))
+    order, origin, number, task, shift = (
+        unused_name(rows, name) for name in ("order", "origin", "number", "task", "shift")
+    )
     placed = rows.withColumns(
         {"shard": shard_of(key_column, shards), order: _key_hash(key_column), origin: F.spark_partition_id()}
     )

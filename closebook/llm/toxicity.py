@@ -19,7 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import distinct_pairs, mix, numbered, offsets_of, owners, ranges, run_offsets, run_sums, sigmoid
+from closebook.llm.arrays import (
+    distinct_pairs,
+    mix,
+    numbered,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    run_sums,
+    sigmoid,
+)
 from closebook.llm.frames import whole_text
 from closebook.llm.tasks import Columns, annotate, lists, map_slices
 from closebook.llm.training import labelled_sample, within_bytes

@@ -18,7 +18,7 @@ SYLLABLES = {
     "ru": "ст но то на ен ов ни ра во ко".split(),
 }
 DOCUMENTS = "doc_id long, text string"
-ODD_TEXTS = (None, "", " \t\n", "7", "\x00", "😀 é   ▁", "same row", "same row")
+ODD_TEXTS = (None, "", " \t\n", "7", "\x00", "😀 é \xa0 ▁", "same row", "same row")
 
 
 def prose(seed: object, words: int, language: str = "en") -> str:

@@ -28,10 +28,11 @@ def test_the_best_branches_are_those_of_a_plain_walk(spark):
             path.insert(0, parents[path[0]])
     paths.sort(key=lambda path: (-Fraction(sum(map(scores.get, path)), len(path)), -len(path), path[-1]))
 
-    rows = [(tree, each, parents[each], "user", str(each), float(scores[each])) for tree in (1, None) for each in parents]
+    rows = [(tree, each, parents[each], "user", str(each), scores[each]) for tree in (1, None) for each in parents]
     chosen = best_branches(frame(spark, MESSAGES, rows), per_tree=3)
     turns = [(rank, turn, str(each)) for rank, path in enumerate(paths[:3], 1) for turn, each in enumerate(path)]
-    assert bag(chosen, "tree_id", "branch", "turn", "text") == Counter((tree, *turn) for tree in (1, None) for turn in turns)
+    expected = Counter((tree, *turn) for tree in (1, None) for turn in turns)
+    assert bag(chosen, "tree_id", "branch", "turn", "text") == expected
 
 
 def test_orphans_cycles_copies_and_ties_have_defined_results(spark):
@@ -46,20 +47,19 @@ def test_orphans_cycles_copies_and_ties_have_defined_results(spark):
 
 def test_any_turns_are_read_back_and_the_mask_covers_just_the_assistant(spark):
     dice, template = random.Random(1), ChatTemplate()
-    signs = ["</s>", "</s>\n", "<|", "|>\n", "[INST]", "[/INST]", "&#60;", "&#38;", "&", "#", "<", "|", ">", "﻿😀", "a"]
+    signs = ["</s>", "</s>\n", "<|", "|>\n", "[INST]", "[/INST]", "&#60;", "&#38;", *"&#<|>a😀\ufeff"]
     roles = ["user", "assistant", "assistant", None, "<", ">|>\n"]
-    rows = [
-        (dice.randrange(60), dice.choice([None, *range(8)]), dice.choice(roles), "".join(dice.choices(signs, k=number % 6)))
-        for number in range(300)
-    ]
+    texts = ["".join(dice.choices(signs, k=number % 6)) for number in range(300)]
+    rows = [(dice.randrange(60), dice.choice([None, *range(8)]), dice.choice(roles), said) for said in texts]
     rows += [rows[5], (None, 0, "assistant", None), (None, 1, "assistant", prose(0, 100_000))]
     formatted = format_reply_trees(link_turns(with_clashing_columns(frame(spark, TURNS, rows), "message_id", "score")))
     text, mask = F.col("formatted"), F.col("loss_mask")
-    conversations = formatted.select("tree_id", template.read_turns(text), template.read_masked(text, mask), text).collect()
+    read_back = template.read_turns(text), template.read_masked(text, mask)
+    conversations = formatted.select("tree_id", *read_back, text).collect()
 
     assert len(conversations) == len({row[0] for row in rows}) and "Python" not in physical_plan(formatted)
-    for conversation, turns, masked, written in conversations:
-        own = sorted((turn is None, turn, role or "", said or "") for key, turn, role, said in rows if key == conversation)
+    for tree, turns, masked, written in conversations:
+        own = sorted((turn is None, turn, role or "", said or "") for key, turn, role, said in rows if key == tree)
         assert [tuple(turn) for turn in turns] == [row[2:] for row in own]
         assert masked == [said for *_, role, said in own if role == "assistant"]
         assert written.count("</s>") == written.count("<|") == len(own) and "[INST]" not in written

@@ -64,8 +64,9 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark):
         parts = [prose((seed, number), 8) for number in range(sentences)]
         return ". ".join([*parts[:-1], *([insult] if insult else []), parts[-1]])
 
-    texts = [story(seed, 6, f"{prose(seed, 2)} grumbo{prose(-seed, 2)}" if seed % 4 == 0 else None) for seed in range(200)]
-    labels = frame(spark, LABELS, [(seed, int(seed % 4 == 0)) for seed in range(200)])
+    insults = {seed: f"{prose(seed, 2)} grumbo{prose(-seed, 2)}" for seed in range(0, 200, 4)}
+    texts = [story(seed, 6, insults.get(seed)) for seed in range(200)]
+    labels = frame(spark, LABELS, [(seed, int(seed in insults)) for seed in range(200)])
     model = fit_toxicity_model(documents(spark, texts), labels, label_column="label")
 
     unseen = [story("long", 20_000, "Émile is a GRUMBOID"), story("clean", 20_000), None]

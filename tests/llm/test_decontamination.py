@@ -30,7 +30,9 @@ def test_every_pair_at_or_above_the_threshold_is_found_and_no_other(spark):
         texts.append(" ".join([prose(f"pad{number}", 30), *dice.choice([words[cut:], words[: len(words) - cut]])]))
 
     wanted, present = list(map(shingle_set, items)), list(map(shingle_set, texts))
-    every_pair = ((doc, item, len(own), len(own & has)) for doc, has in enumerate(present) for item, own in enumerate(wanted))
+    every_pair = (
+        (doc, item, len(own), len(own & has)) for doc, has in enumerate(present) for item, own in enumerate(wanted)
+    )
     contained = [pair for pair in every_pair if pair[2] and 5 * pair[3] >= 4 * pair[2]]
     assert any(5 * shared == 4 * size for *_, size, shared in contained)
 
@@ -57,4 +59,5 @@ def test_empty_tables_give_no_leaks(spark):
 
 def test_the_query_returns_what_its_sql_states(spark, data_dir):
     folder = data_dir / "sf0.01"
-    assert_same_rows(queries.benchmark_leaks(spark, str(folder)).toArrow(), stated(folder, expected.BENCHMARK_LEAKS_SQL))
+    result = queries.benchmark_leaks(spark, str(folder))
+    assert_same_rows(result.toArrow(), stated(folder, expected.BENCHMARK_LEAKS_SQL))

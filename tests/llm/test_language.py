@@ -27,8 +27,10 @@ def test_viterbi_finds_the_best_of_all_paths():
     scores = np.random.default_rng(0).normal(size=(3, offsets[-1]))
     states = best_states(scores, offsets, 0.7)
     for start, end in pairwise(offsets):
-        paths = product(range(3), repeat=end - start)
-        totals = {path: scores[list(path), range(start, end)].sum() - 0.7 * np.count_nonzero(np.diff(path)) for path in paths}
+        totals = {
+            path: scores[list(path), range(start, end)].sum() - 0.7 * np.count_nonzero(np.diff(path))
+            for path in product(range(3), repeat=end - start)
+        }
         assert tuple(states[start:end]) == max(totals, key=totals.get)
 
 
@@ -36,14 +38,15 @@ def test_a_foreign_sentence_is_a_span_but_a_loan_word_is_not(spark, model):
     english, german, russian = prose("x", 30), prose("y", 8, "de"), prose("z", 1, "ru")
     texts = [f"{english}. {german}, {russian}", f"{english} {prose('loan', 1, 'de')} {english}"]
     mixed, borrowed = in_order(identify_languages(documents(spark, texts), model), "spans")
-    assert [(texts[0][start:end], lang) for start, end, lang in mixed] == [(english, "en"), (german, "de"), (russian, "ru")]
+    spans = [(texts[0][start:end], lang) for start, end, lang in mixed]
+    assert spans == [(english, "en"), (german, "de"), (russian, "ru")]
     assert [tuple(span) for span in borrowed] == [(0, len(texts[1]), "en")]
 
 
 def test_odd_texts_have_defined_answers_and_long_ones_are_read_to_the_end(spark, model):
     long_text = f"{prose(1, 20_000)} {prose(2, 60_000, 'de')}"
     tie = f"{prose(3, 10, 'de')} {prose(4, 10)}"
-    docs = documents(spark, [None, "", "12 😀", "́", "漢字", long_text, tie, tie])
+    docs = documents(spark, [None, "", "12 😀", "\u0301", "漢字", long_text, tie, tie])
     found = identify_languages(with_clashing_columns(docs, "SCORE", "spans", "_annotation"), model)
     assert in_order(found, "lang_pred") == ["und"] * 4 + ["en", "de", "en", "en"]
     assert in_order(found, "score") == pytest.approx([0] * 5 + [0.75, 0.5, 0.5])
@@ -66,5 +69,6 @@ def test_without_labelled_rows_everything_is_undetermined(spark):
 
 def test_held_out_documents_get_their_language(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    judged = queries.language_id(spark, folder).where("held_out").join(queries.read_table(spark, folder, "documents"), "doc_id")
+    held_out = queries.language_id(spark, folder).where("held_out")
+    judged = held_out.join(queries.read_table(spark, folder, "documents"), "doc_id")
     assert values(judged, "avg(int(lang_pred = lang))")[0] >= 0.98

@@ -87,4 +87,5 @@ def test_the_bands_keep_to_the_miss_rate(threshold):
 
 def test_the_query_returns_what_its_sql_states(spark, data_dir):
     folder = data_dir / "sf0.01"
-    assert_same_rows(queries.near_duplicates(spark, str(folder)).toArrow(), stated(folder, expected.NEAR_DUPLICATES_SQL))
+    result = queries.near_duplicates(spark, str(folder))
+    assert_same_rows(result.toArrow(), stated(folder, expected.NEAR_DUPLICATES_SQL))

@@ -34,7 +34,7 @@ def library(model):
 
 
 def unigram_file(scores):
-    """A model file with made-up pieces, written field by field: the pieces, then the settings of model and normaliser."""
+    """A model file with made-up pieces, field by field: the pieces, then the settings of model and normaliser."""
 
     def field(number, content):
         return bytes([number << 3 | 2, len(content)]) + content
@@ -51,13 +51,15 @@ def unigram_file(scores):
 def test_bpe_ids_are_the_librarys_and_decode_to_the_text(model, library, texts):
     ids = model.encode(pa.array(texts))
     assert model.decode(ids) == texts
-    assert all(ours == library.encode(text) for text, ours in zip(texts, ids.to_pylist(), strict=True) if "▁" not in text)
+    for text, ours in zip(texts, ids.to_pylist(), strict=True):
+        assert "▁" in text or ours == library.encode(text)
 
 
 def test_unigram_ids_are_the_librarys():
     dice = random.Random(0)
     pieces = ["".join(letters) for size in (1, 2, 3, 4) for letters in product("▁abc", repeat=size)]
-    serialized = unigram_file({piece: -dice.uniform(2, 9) for piece in pieces if len(piece) == 1 or dice.random() < 0.4})
+    scores = {piece: -dice.uniform(2, 9) for piece in pieces if len(piece) == 1 or dice.random() < 0.4}
+    serialized = unigram_file(scores)
     texts = ["".join(dice.choices(["a", "b", "c", " ", "axb"], k=dice.randrange(200))) for _ in range(200)]
     ours = PieceModel(serialized).encode(pa.array(texts)).to_pylist()
     library = SentencePieceProcessor(model_proto=serialized)

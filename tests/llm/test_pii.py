@@ -38,8 +38,12 @@ PLAIN_FORMATS = {
 
 
 def plain_spans(text):
-    matches = ((kind, match, holds) for kind, (form, holds) in PLAIN_FORMATS.items() for match in re.finditer(form, text))
-    return [(kind, *match.span()) for kind, match, holds in matches if holds(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (form, holds) in PLAIN_FORMATS.items()
+        for match in re.finditer(form, text)
+        if holds(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +105,8 @@ def test_a_model_without_examples_finds_the_base_spans(spark):
 
 def test_the_query_counts_and_digests_the_base_spans_and_leaves_prose_alone(spark, data_dir):
     folder = str(data_dir / "sf0.01")
-    for row in queries.personal_data(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id").collect():
+    docs = queries.read_table(spark, folder, "documents")
+    for row in queries.personal_data(spark, folder).join(docs, "doc_id").collect():
         base = [":".join(map(str, span)) for span in plain_spans(row.text)]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in base) for kind in PLAIN_FORMATS)

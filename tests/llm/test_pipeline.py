@@ -34,7 +34,8 @@ def test_each_stage_takes_effect_and_clean_documents_come_through(run):
 
     result = decode_ids(run([*clean, *letterless, *copies, leak, private]), PieceModel.load())
     expected = [*clean, (60, f"{prose('private', 40)} [EMAIL]", "en")]
-    assert bag(result, "doc_id", "decoded", "lang", "n_chars", "score") == {(*row, len(row[1]), "theirs"): 1 for row in expected}
+    rows = bag(result, "doc_id", "decoded", "lang", "n_chars", "score")
+    assert rows == {(*row, len(row[1]), "theirs"): 1 for row in expected}
 
 
 def test_an_empty_corpus_gives_an_empty_result(run):

@@ -46,7 +46,8 @@ def measured(spark):
     texts += [(prose(seed, 60), "en", "news") for seed in range(300)]
     texts += [(with_symbols(seed), "en", "forum") for seed in range(60)]
     docs = frame(spark, GROUPED, [(number, *row) for number, row in enumerate(texts)])
-    return materialize(measure_texts(with_clashing_columns(docs, "n_words", "kept", "group", "_group", "limits", "value")))
+    clashing = ("n_words", "kept", "group", "_group", "limits", "value")
+    return materialize(measure_texts(with_clashing_columns(docs, *clashing)))
 
 
 def test_the_counts_are_exact(spark):

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from closebook.llm.tasks import SLICE_BYTES, sliced
 from closebook.llm.words import Shingles, Words, between_spaces, of_one_script
 
-TEXTS = st.lists(st.text("ab é😀\n\t\x1f ", max_size=30), min_size=1, max_size=5)
+TEXTS = st.lists(st.text("ab é😀\n\t\x1f\xa0", max_size=30), min_size=1, max_size=5)
 
 
 def spelled(words: Words) -> list[str]:
