@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.jobs import finance
 from closebook.jobs.base_load import run_base_load
 from closebook.jobs.periods import close_periods, draft_periods, register_periods, report_status
-from closebook.plans import journals, ledger, periods
+from closebook.plans import currency, journals, ledger, periods
 from closebook.plans.book import Book
 from closebook.plans.entities import LATE_CLAIM, TREATY
 from closebook.plans.ledger import BOOKED, RESTATED
 from closebook.queries.controls import landed_warehouse
 from closebook.run import Run, unstamped
 from closebook.session import together
+from closebook.sources.schemas import read_exchange_rates
 from closebook.sources.scratch import materialize
 from closebook.sources.table import Snapshot
 from closebook.sources.warehouse import Warehouse
@@ -107,6 +108,12 @@ def trial_balance_by_currency(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.rolled_up(Book(spark, folder).balances(BOOKED, "currency"), BOOKED, "currency")
 
 
+def trial_balance_in_dollars(spark: SparkSession, folder: str) -> DataFrame:
+    """The booked trial balance by currency, translated into US dollars at each month's rate."""
+    rates = currency.monthly_rates(read_exchange_rates(spark, folder))
+    return currency.in_dollars(trial_balance_by_currency(spark, folder), rates)
+
+
 def closed_period_control(spark: SparkSession, folder: str) -> DataFrame:
     """Prove for each late batch that no booked balance of a closed period moved; raise if one did."""
     book, warehouse, run = Book(spark, folder), Warehouse.temporary(spark), Run.start()

@@ -125,9 +125,15 @@ CONFORMANCE_RULE = Extract(
     {_SENDER}""",
 )
 
+EXCHANGE_RATE = "rate_id bigint, currency string, period string, usd_rate double, published_on date"
 STEWARD_REVIEW = "review_id bigint, check_name string, record_id string, is_ok boolean"
 
 
 def read_steward_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The data stewards' verdicts on single records, kept as ``steward_review.parquet`` beside the extracts."""
     return spark.read.schema(STEWARD_REVIEW).parquet(f"{folder}/steward_review.parquet")
+
+
+def read_exchange_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The published monthly rates: dollars for one unit of a currency."""
+    return spark.read.schema(EXCHANGE_RATE).parquet(f"{folder}/exchange_rate.parquet")
