@@ -37,8 +37,8 @@ def test_appended_shards_take_their_share_and_nothing_else_moves(spark):
 
 
 def test_slots_are_gapless_and_repeatable_even_if_a_third_of_the_rows_are_the_same(shuffling):
-    rows = shuffling.range(3000).selectExpr("CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN 7 ELSE id END AS doc_id")
-    rows = with_clashing_columns(rows, "shard", "slot", "_task", "first")
+    key = "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN 7 WHEN 2 THEN 7 ELSE id END AS doc_id"
+    rows = with_clashing_columns(shuffling.range(3000).selectExpr(key), "shard", "slot", "_task", "first")
     placed, again = (bag(assign_shards(each, 5), "shard", "slot", "doc_id") for each in (rows, rows.repartition(3)))
     sizes = Counter(shard for shard, *_ in placed)
     assert placed == again and placed.total() == 3000
