@@ -2,7 +2,8 @@
 
 Messages have ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Self-joins
 that double their reach each time enumerate the path from every leaf to its root, so a thread of a
-thousand replies takes ten of them. They move ids only; texts are fetched for the chosen paths.
+thousand replies takes ten of them. They move ids only. Texts are never stored, and as a rule they are
+shuffled once, to the task that assembles their conversation.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.frames import whole_text
+from closebook.llm.frames import sieve, whole_text
 from closebook.sources.scratch import materialize, staged
 
+LARGE_TREE = 1000
+"""A tree of more messages sheds those off its best paths before the rest is gathered in one task."""
+
 
 def link_turns(turns: DataFrame, *, conversation_column: str = "conv_id", turn_column: str = "turn") -> DataFrame:
     """Read numbered turns with ``role`` and ``text`` as messages, each answering the one before.
@@ -22,16 +26,23 @@ def link_turns(turns: DataFrame, *, conversation_column: str = "conv_id", turn_c
     Every row becomes a message, repeated ones too. Gaps in the numbers do not matter, equal numbers
     are ordered by role and text, and null numbers come last. A null role or text is empty, and the
     rows with a null conversation are one conversation. Other columns are dropped.
+
+    Where the numbers count up by one, they serve as ids. Only the other conversations are sorted.
     """
     rows = turns.select(
         F.col(conversation_column).alias("tree_id"),
-        F.col(turn_column).alias("turn"),
+        F.col(turn_column).try_cast("long").alias("turn"),
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
+    by_conversation = rows.groupBy("tree_id", "turn").count().groupBy("tree_id")
+    counts_up = "count(turn) = sum(count) AND try_subtract(max(turn), min(turn)) <=> count(turn) - 1 AS counts_up"
+    irregular, hashed = by_conversation.agg(F.expr(counts_up)).where("NOT counts_up"), F.xxhash64("tree_id")
+    doubtful, regular = sieve(rows, hashed, materialize(irregular.select(hashed.alias("hash"))))
+
     position = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return rows.withColumn("message_id", position).selectExpr(
-        "tree_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "double(NULL) AS score"
+    return regular.union(doubtful.withColumn("turn", position)).selectExpr(
+        "tree_id", "turn AS message_id", "try_subtract(turn, 1) AS parent_id", "role", "text", "double(NULL) AS score"
     )
 
 
@@ -47,20 +58,44 @@ def best_branches(messages: DataFrame, *, per_tree: int = 1) -> DataFrame:
     ``tree_id`` names a tree like any other. Other columns are ignored.
     """
     score = F.col("score").try_cast("decimal(28,10)").alias("score")
-    nodes = materialize(
-        messages.where(F.col("message_id").isNotNull())
-        .groupBy("tree_id", "message_id")
-        .agg(F.max(F.struct(score, "parent_id", "role", "text")).alias("message"))
-        .selectExpr("struct(tree_id, message_id AS id) AS node", "message.*")
+    rows = messages.where(F.col("message_id").isNotNull()).select(
+        "tree_id", F.col("message_id").alias("id"), F.struct(score, "parent_id", "role", "text").alias("message")
     )
+    link = F.max(F.struct("message.score", "message.parent_id")).alias("link")
+    outline = rows.groupBy("tree_id", "id").agg(link, F.count("*").alias("copies"))
+    with staged(outline.selectExpr("struct(tree_id, id) AS node", "link.*", "copies")) as nodes:
+        places = materialize(_places(nodes, per_tree))
+        sizes = nodes.groupBy(F.xxhash64("node.tree_id").alias("hash")).agg(F.sum("copies").alias("size"))
+        large_trees = materialize(sizes.where(F.col("size") > LARGE_TREE).select("hash"))
+    return _fill(places, rows, large_trees)
+
+
+def _places(nodes: DataFrame, per_tree: int) -> DataFrame:
+    """Each message of a best path as ``tree_id`` and ``id``, with its ``place`` there."""
     paths = root_paths(nodes.selectExpr("node", "struct(node.tree_id, parent_id AS id) AS parent"))
     by_leaf = paths.join(nodes.select("node", "score"), "node").groupBy("leaf")
     branches = by_leaf.agg(F.avg("score").alias("branch_score"), F.count("*").alias("length"))
     ranking = Window.partitionBy("leaf.tree_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "leaf")
     best = branches.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= per_tree)
-    chosen = paths.join(best, "leaf").join(nodes, "node")
-    return chosen.selectExpr(
-        "node.tree_id", "branch", "double(branch_score) AS branch_score", "length - 1 - height AS turn", "role", "text"
+    place = "struct(branch, double(branch_score) AS branch_score, length - 1 - height AS turn) AS place"
+    return paths.join(best, "leaf").selectExpr("node.*", place)
+
+
+def _fill(places: DataFrame, rows: DataFrame, large_trees: DataFrame) -> DataFrame:
+    """Put role and text in their places. The result is partitioned by tree, so assembling it needs no shuffle."""
+    crowded, few = sieve(rows, F.xxhash64("tree_id"), large_trees)
+    chosen = (
+        crowded.groupBy("tree_id", "id")
+        .agg(F.max("message").alias("message"))
+        .join(places.selectExpr("struct(tree_id, id) AS node"), F.expr("struct(tree_id, id) = node"), "left_semi")
+    )
+    return (
+        few.unionByName(chosen)
+        .unionByName(places, allowMissingColumns=True)
+        .repartition("tree_id")
+        .withColumn("message", F.max("message").over(Window.partitionBy("tree_id", "id")))
+        .where("place IS NOT NULL")
+        .select("tree_id", "place.*", "message.role", "message.text")
     )
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm.chat import ChatTemplate, format_reply_trees
-from closebook.llm.reply_trees import best_branches, link_turns
+from closebook.llm.reply_trees import LARGE_TREE, best_branches, link_turns
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, frame, physical_plan
 
@@ -45,6 +45,25 @@ def test_orphans_cycles_copies_and_ties_have_defined_results(spark):
     assert bag(chosen, "tree_id", "turn", "text") == Counter([(1, 0, "orphan"), (1, 1, "early"), (3, 0, "better")])
 
 
+def test_a_large_tree_with_many_copies_gives_the_same_paths_as_a_small_one(any_session):
+    def tree(name, width):
+        replies = [(name, reply, 0, "bot", f"reply {reply}", -reply) for reply in range(1, width)]
+        return [*[(name, 0, None, "user", "question", 0)] * width, *replies]
+
+    chosen = best_branches(frame(any_session, MESSAGES, tree(None, LARGE_TREE) + tree(1, 3)), per_tree=2)
+    turns = [(1, 0, "question"), (1, 1, "reply 1"), (2, 0, "question"), (2, 1, "reply 2")]
+    expected = Counter((name, *turn) for name in (None, 1) for turn in turns)
+    assert bag(chosen, "tree_id", "branch", "turn", "text") == expected
+
+
+def test_turns_are_linked_in_order_however_they_are_numbered(spark):
+    numberings = [[0, 1, 2], [7, 8, 9], [0, 2, 5], [0, 0, 2], [0, 1, None], [-(1 << 63), 0, (1 << 63) - 1]]
+    rows = [(tree, turn, "user", "abc"[at]) for tree, turns in enumerate(numberings) for at, turn in enumerate(turns)]
+    chosen = best_branches(link_turns(frame(spark, TURNS, rows[::-1])))
+    expected = Counter((tree, *turn) for tree in range(len(numberings)) for turn in enumerate("abc"))
+    assert bag(chosen, "tree_id", "turn", "text") == expected
+
+
 def test_any_turns_are_read_back_and_the_mask_covers_just_the_assistant(spark):
     dice, template = random.Random(1), ChatTemplate()
     signs = ["</s>", "</s>\n", "<|", "|>\n", "[INST]", "[/INST]", "&#60;", "&#38;", *"&#<|>a😀\ufeff"]
