@@ -4,7 +4,14 @@ A sentence offends with a logistic probability over its words, word stems and wo
 is toxic unless every sentence is harmless (a noisy-or). Maximising the likelihood of the document
 labels makes the sentences compete to explain each toxic document, which is what locates them.
 
-Weights cannot be negative, so padding an insult with harmless words does not hide it. A small leak
+Three things let a few dozen toxic examples carry over to new texts:
+
+* A word counts by its most telling feature alone, so all forms of a stem share one weight.
+* A feature that clean documents use too counts only as far as a document uses it more than they do.
+* Weights are drawn towards a common multiple of the features' log count ratios, so an insult that
+  was only ever seen beside another still gets its own.
+
+Weights cannot be negative, so padding does not hide a word that clean documents never use. A small leak
 per document absorbs labels that no sentence explains; without it, length alone would look toxic.
 """
 
@@ -40,17 +47,28 @@ STEM_LENGTHS = range(3, 9)
 MIN_ASSOCIATION = 10.83
 """The G statistic that a feature needs to be considered: significance at 0.1%."""
 
+CREDIBLE_ASSOCIATION = 25.0
+"""The G statistic at which one feature among some hundred thousand is as likely real as not."""
+
+LEAST_USUAL_SHARE = 0.002
+"""A feature counts nearly in full once clean documents would account for only this share of its uses."""
+
+_RIDGE = 0.0002
 _START_LOGIT = -8.0
 _VERDICT = "score double, offending array<struct<start: int, end: int, score: double>>"
-_BAG = "draw long, label int, n_sentences int, sentences array<int>, features array<int>"
+_BAG = "draw long, label int, n_words int, n_sentences int, sentences array<int>, features array<int>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes and weights of the features, the logit of a sentence without any, and that of the leak."""
+    """The hashes of the features, most telling first, with their weights and their uses per word of clean text.
+
+    ``bias`` is the logit of a sentence without any feature, and ``leak`` that of a document without any sentence.
+    """
 
     features: np.ndarray
     weights: np.ndarray
+    usual_rates: np.ndarray
     bias: float
     leak: float
 
@@ -65,20 +83,20 @@ def fit_toxicity_model(
     max_documents: int = 20_000,
     max_bytes: int = 64 << 20,
     max_features: int = 4096,
-    penalty: float = 0.0005,
+    penalty: float = 0.03,
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` labelled documents with at most ``max_bytes`` of text together.
 
     The sample is drawn by a hash of the id (see ``labelled_sample`` for null, repeated and
     contradicting labels). Spark finds the ``max_features`` most tied to toxic documents, and only
-    their occurrences are collected. Without toxic examples, or without any, all scores are near zero.
+    their occurrences are collected. ``penalty`` is how firmly the weights follow the log count ratios.
+    Without toxic examples, or without any, all scores are near zero.
     """
     drawn = labelled_sample(docs, labels, label_column, id_column, text_column, max_documents)
     with within_bytes(drawn, max_bytes) as sample:
-        features = _telling_features(sample, max_features)
+        features, ratios = _telling_features(sample, max_features)
         bags = map_slices(sample, partial(_bags, features), _BAG).toArrow().sort_by("draw")
-    weights, bias, leak = _maximise_likelihood(bags, len(features), penalty)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
+    return _maximise_likelihood(bags, features, ratios, penalty)
 
 
 def score_toxicity(
@@ -108,38 +126,67 @@ class _Sentences:
         """The text that each sentence is in."""
         return owners(self.offsets)
 
-    def occurrences(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Sentence and hash for each use of a feature, or of a wanted one."""
-        words, spellings = self.words, self.words.spellings
-        sentence_of = owners(self.word_offsets)
+    def occurrences(self) -> tuple[np.ndarray, np.ndarray]:
+        """Text and hash of every feature, at least once for each text that has it."""
+        words = self.words
+        spelling, form = self._forms()
+        per_spelling = np.bincount(spelling, minlength=len(words.spellings.lengths))
+        text, used = distinct_pairs(words.texts, words.ids)
+        of_words = form[np.argsort(spelling, kind="stable")][ranges(offsets_of(per_spelling)[used], per_spelling[used])]
+        firsts, of_pairs = self._pairs()
+        return np.append(np.repeat(text, per_spelling[used]), words.texts[firsts]), np.append(of_words, of_pairs)
+
+    def uses(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each word with any of these features, in reading order: its sentence, and the place of the first one.
+
+        A word that recurs within its sentence counts once.
+        """
+
+        def places(hashes: np.ndarray) -> np.ndarray:
+            return pc.index_in(pa.array(hashes), pa.array(features)).fill_null(len(features)).to_numpy()
+
+        spelling, form = self._forms()
+        by_spelling = np.full(len(self.words.spellings.lengths), len(features), np.int32)
+        np.minimum.at(by_spelling, spelling, places(form))
+        by_word = by_spelling[self.words.ids]
+        firsts, of_pairs = self._pairs()
+        by_word[firsts] = np.minimum(by_word[firsts], places(of_pairs))
+        found = np.flatnonzero(by_word < len(features))
+        kind, _ = numbered(self.words.ids[found] << 32 | by_word[found])
+        _, once = np.unique(self._of_word[found] << 32 | kind, return_index=True)
+        found = found[np.sort(once)]
+        return self._of_word[found], by_word[found]
+
+    @cached_property
+    def _of_word(self) -> np.ndarray:
+        return owners(self.word_offsets)
 
-        def thinned(places: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            if wanted is None:
-                return places, hashes
-            found = pc.is_in(pa.array(hashes), pa.array(wanted)).to_numpy(zero_copy_only=False)
-            return places[found], hashes[found]
+    def _forms(self) -> tuple[np.ndarray, np.ndarray]:
+        """Spelling and hash of each different word and of its stems."""
+        spellings = self.words.spellings
+        whole = np.arange(len(spellings.lengths)), spellings.hashes
+        spelled, hashes = zip(whole, *map(spellings.prefix_hashes, STEM_LENGTHS), strict=True)
+        return np.concatenate(spelled), np.concatenate(hashes)
 
-        forms = [(np.arange(len(spellings.lengths)), spellings.hashes), *map(spellings.prefix_hashes, STEM_LENGTHS)]
-        spelling, form = thinned(*map(np.concatenate, zip(*forms, strict=True)))
-        per_spelling = np.bincount(spelling, minlength=len(spellings.lengths))
-        per_word = per_spelling[words.ids]
-        of_words = form[np.argsort(spelling, kind="stable")][ranges(offsets_of(per_spelling)[words.ids], per_word)]
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """First word and hash of each pair of neighbours within a sentence."""
+        spelled = self.words.spellings.hashes[self.words.ids]
+        firsts = np.flatnonzero(np.diff(self._of_word) == 0)
+        return firsts, mix(spelled[firsts]) + spelled[firsts + 1]
 
-        spelled = spellings.hashes[words.ids]
-        firsts = np.flatnonzero(np.diff(sentence_of) == 0)
-        with_pair, of_pairs = thinned(sentence_of[firsts], mix(spelled[firsts]) + spelled[firsts + 1])
-        return np.append(np.repeat(sentence_of, per_word), with_pair), np.append(of_words, of_pairs)
 
-    def indicators(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which sentence has which of these features, by their places and in order."""
-        sentence, hashes = self.occurrences(features)
-        return distinct_pairs(sentence, pc.index_in(pa.array(hashes), pa.array(features)).to_numpy())
+def _strengths(text: np.ndarray, feature: np.ndarray, n_words: np.ndarray, usual_rates: np.ndarray) -> np.ndarray:
+    """How much each use counts: from 0 if clean text has the feature as often, to 1 if it never has."""
+    alike, _ = numbered(text << 32 | feature)
+    usual_share = usual_rates[feature] * n_words[text] / np.bincount(alike)[alike]
+    return np.maximum(np.log(usual_share + LEAST_USUAL_SHARE) / np.log(LEAST_USUAL_SHARE), 0)
 
 
 def _judge(model: ToxicityModel, sentence_threshold: float, texts: pa.Array) -> Columns:
     sentences = _Sentences(texts)
-    sentence, feature = sentences.indicators(model.features)
-    logits = model.bias + np.bincount(sentence, model.weights[feature], sentences.offsets[-1])
+    sentence, feature = sentences.uses(model.features)
+    strengths = _strengths(sentences.texts[sentence], feature, sentences.words.counts, model.usual_rates)
+    logits = model.bias + np.bincount(sentence, model.weights[feature] * strengths, sentences.offsets[-1])
     hazards = np.logaddexp(0, model.leak) + run_sums(np.logaddexp(0, logits), sentences.offsets)
 
     words, chances = sentences.words, sigmoid(logits)
@@ -153,11 +200,14 @@ def _judge(model: ToxicityModel, sentence_threshold: float, texts: pa.Array) ->
     return {"score": -np.expm1(-hazards), "offending": lists(np.searchsorted(found, sentences.offsets), offending)}
 
 
-def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
-    """The features that toxic documents have significantly more often than others, strongest first."""
+def _telling_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that toxic documents have significantly more often than others, strongest first.
+
+    With them come their log count ratios, discounted by the chance that the association is a coincidence.
+    """
     sizes = dict(sample.groupBy("label").count().collect())
     if len(sizes) < 2:
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), np.zeros(0)
 
     def fit_at_own_rate(toxic: Column, clean: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
@@ -173,56 +223,74 @@ def _telling_features(sample: DataFrame, limit: int) -> np.ndarray:
         .orderBy(F.desc("association"), "feature")
         .limit(limit)
     )
-    return np.array([row.feature for row in strongest.collect()], np.int64).view(np.uint64)
+    ratio = F.log((toxic + 1) / (all_toxic + 2)) - F.log((clean + 1) / (all_clean + 2))
+    found = strongest.select("feature", "association", ratio).toArrow()
+    features, associations, ratios = (column.to_numpy() for column in found.columns)
+    return features.view(np.uint64), ratios * sigmoid((associations - CREDIBLE_ASSOCIATION) / 2)
 
 
 def _document_counts(sample: pa.RecordBatch) -> Columns:
-    sentences = _Sentences(sample["text"])
-    sentence, hashes = sentences.occurrences()
+    text, hashes = _Sentences(sample["text"]).occurrences()
     numbers, features = numbered(hashes)
-    text, feature = distinct_pairs(sentences.texts[sentence], numbers)
+    text, feature = distinct_pairs(text, numbers)
     counts = np.bincount(2 * feature + sample["label"].to_numpy()[text], minlength=2 * len(features))
     return {"feature": features.view(np.int64), "toxic": counts[1::2], "clean": counts[::2]}
 
 
 def _bags(features: np.ndarray, sample: pa.RecordBatch) -> Columns:
     sentences = _Sentences(sample["text"])
-    sentence, feature = sentences.indicators(features)
+    sentence, feature = sentences.uses(features)
     by_text = np.searchsorted(sentence, sentences.offsets)
     return {
         "draw": sample["draw"],
         "label": sample["label"],
+        "n_words": sentences.words.counts,
         "n_sentences": np.diff(sentences.offsets),
         "sentences": lists(by_text, sentence),
         "features": lists(by_text, feature),
     }
 
 
+def _credit(text: np.ndarray, feature: np.ndarray, size: int) -> np.ndarray:
+    """Each text splits one vote among its features, and a feature keeps at most one.
+
+    All words of a much copied toxic text look significant, but there are so many that each gets little.
+    """
+    text, feature = distinct_pairs(text, feature)
+    return np.minimum(np.bincount(feature, 1 / np.bincount(text)[text], size), 1)
+
+
 def _maximise_likelihood(
-    bags: pa.Table, size: int, penalty: float, steps: int = 300, rate: float = 0.2
-) -> tuple[np.ndarray, float, float]:
-    """Fit weights, bias and leak by projected Adam steps, with an elastic net on the weights.
+    bags: pa.Table, features: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 300, rate: float = 0.4
+) -> ToxicityModel:
+    """Fit weights, bias and leak by projected Adam steps. Weights pay for straying from a multiple of ``ratios``.
 
     A document's hazard is minus the log of the chance that it is clean: a sum over its sentences.
     Sentences without a feature are all alike and enter by their number.
     """
-    is_toxic = bags["label"].to_numpy() == 1
+    size, is_toxic, n_words = len(features), bags["label"].to_numpy() == 1, bags["n_words"].to_numpy()
     feature = pc.list_flatten(bags["features"]).to_numpy()
     bag = owners(offsets_of(pc.list_value_length(bags["features"]).to_numpy()))
+    usual_rates = np.bincount(feature[~is_toxic[bag]], minlength=size) / max(n_words[~is_toxic].sum(), 1)
+    strengths = _strengths(bag, feature, n_words, usual_rates)
+    prior = ratios * _credit(bag[is_toxic[bag]], feature[is_toxic[bag]], size)
+    prior /= np.linalg.norm(prior) or 1
+
     by_sentence = run_offsets(bag, pc.list_flatten(bags["sentences"]).to_numpy())
     bag, uses = bag[by_sentence[:-1]], np.diff(by_sentence)
     blanks = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(bags))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, (bias, leak) = parameters[:size], parameters[size:]
-        logits = bias + run_sums(weights[feature], by_sentence)
+        logits = bias + run_sums(weights[feature] * strengths, by_sentence)
         hazards = np.bincount(bag, np.logaddexp(0, logits), len(bags)) + blanks * np.logaddexp(0, bias)
         hazards += np.logaddexp(0, leak)
         by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[bag] * sigmoid(logits)
-        by_weight = np.bincount(feature, np.repeat(by_logit, uses), size) + penalty * (1 + weights)
+        by_weight = np.bincount(feature, np.repeat(by_logit, uses) * strengths, size)
+        restraint = penalty * (weights - prior * (weights @ prior)) + _RIDGE * weights
         by_bias = by_logit.sum() + by_hazard @ blanks * sigmoid(bias)
-        return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
+        return np.append(by_weight + restraint, [by_bias, by_hazard.sum() * sigmoid(leak)])
 
     parameters = np.append(np.zeros(size), [_START_LOGIT, _START_LOGIT / 2])
     mean, square = np.zeros((2, size + 2))
@@ -232,4 +300,4 @@ def _maximise_likelihood(
         direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-3)
         parameters -= rate * (1 - step / steps) * direction
         parameters[:size] = np.maximum(parameters[:size], 0)
-    return parameters[:size], float(parameters[size]), float(parameters[size + 1])
+    return ToxicityModel(features, parameters[:size], usual_rates, *parameters[size:].tolist())

@@ -75,6 +75,22 @@ def test_document_labels_are_enough_to_locate_the_offending_sentence(spark):
     assert all(score < 0.3 and not offending for score, offending in clean)
 
 
+def test_a_stem_that_clean_texts_use_too_offends_only_in_excess(spark):
+    # The stem "grumbo" is made up for this test: an insult if repeated, and otherwise a rare harmless word.
+    def story(seed, sentences, uses):
+        harmless = [prose((seed, number), 8) for number in range(sentences)]
+        return ". ".join([*harmless, *(f"grumbo{prose((seed, 'use', number), 4)}" for number in range(uses))])
+
+    toxic = [story(seed, 40, 8) for seed in range(40)]
+    clean = [story(seed, 47, int(seed % 5 == 0)) for seed in range(40, 200)]
+    labels = frame(spark, LABELS, [(seed, int(seed < 40)) for seed in range(200)])
+    model = fit_toxicity_model(documents(spark, toxic + clean), labels, label_column="label")
+
+    unseen = documents(spark, [story("dense", 20, 8), story("sparse", 2000, 8)])
+    dense, sparse = in_order(score_toxicity(unseen, model), "score")
+    assert dense > 0.9 and sparse < 0.3
+
+
 @pytest.mark.parametrize("labelled", [[], [1, 1], [0, 1, 0, 1, 0, 1, 0, 1]], ids=["none", "one class", "both"])
 @pytest.mark.parametrize(("fit", "score"), MODELS, ids=["quality", "toxicity"])
 def test_odd_rows_and_few_labels_still_give_probabilities(spark, fit, score, labelled):
