@@ -94,7 +94,7 @@ def sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def compact(warehouse: Warehouse, _options: argparse.Namespace) -> None:
-    """Fold the booked batches into the claim tables and trial balances, to make reading them cheaper."""
+    """Fold the booked batches into their tables, and partition large tables so that small batches read little."""
     late_claims.compact_tables(warehouse)
 
 

@@ -131,7 +131,8 @@ def draft_journals(
     if not new:
         return stored
     claims = of_batches(late_claims, new)
-    booked = journals.claim_lines(stored.read(), claims) if booked is None else booked
+    if booked is None:
+        booked = journals.claim_lines(stored.read(around=claims.select("claim_id")), claims)
     return stored.with_parts(run.stamp(journals.adjustment_journals(claims, booked, closed_through(batches))), new)
 
 

@@ -2,7 +2,8 @@
 
 Every table receives one part per batch, applied in booking order, so each step is safe to repeat
 and a stopped run is resumed by submitting it again. A backlog of batches shares its Spark jobs:
-the large stored tables are scanned once per pass, not once per batch, and never rewritten.
+the large stored tables are scanned once per pass, not once per batch, and never rewritten. After
+``compact_tables``, a pass opens only those of their partitions that hold the ids it names.
 """
 
 from __future__ import annotations
@@ -87,9 +88,14 @@ def rebook_landed_batches(warehouse: Warehouse, run: Run) -> None:
 
 
 def compact_tables(warehouse: Warehouse) -> None:
-    """Fold the booked batches into the tables that they revise. The ledger keeps all its versions."""
+    """Fold the booked batches into the tables that they revise, and partition those that a batch searches.
+
+    The ledger keeps all its versions. No row changes.
+    """
     refuse_unfinished(unfinished(warehouse))
     for_each(warehouse.spark, [table for table in batch_tables(warehouse) if table.key], Table.compact)
+    searched = [warehouse.gl_detail, warehouse.clean(POLICY.extract), warehouse.dim_party]
+    for_each(warehouse.spark, searched, Table.partition_base)
 
 
 def _prepare(warehouse: Warehouse, run: Run) -> None:
@@ -122,7 +128,9 @@ def _absorb(
     close_periods(warehouse, batches[:1])
     of_these_days = rows.where(one_of("booking_date", [batch.booking_date for batch in batches]))
     raw = append_raw(warehouse, of_these_days, batch_ids, run)
-    policies = restrict(warehouse.clean(POLICY.extract).read().where(PASSED), raw, "policy_id")
+    nearby = warehouse.clean(POLICY.extract).read(around=raw.select("policy_id"))
+    policies = restrict(nearby.where(PASSED), raw, "policy_id")
+    parties = warehouse.dim_party.read(around=raw.select("party_id"))
     with staged(conform.judge(LATE_CLAIM, raw, {POLICY.name: policies})) as judged:
         sound = judged.where(PASSED)
         together(
@@ -131,7 +139,7 @@ def _absorb(
             lambda: log_rule_results(warehouse, judged, batch_ids, run),
             lambda: quarantine_failures(warehouse, judged, batch_ids, run),
             lambda: upsert_claims(warehouse, sound, batch_ids, run),
-            lambda: refresh_claims_book(warehouse, sound, warehouse.dim_party.read(), batch_ids, run),
+            lambda: refresh_claims_book(warehouse, sound, parties, batch_ids, run),
         )
 
 
@@ -165,7 +173,7 @@ def refresh_claim_facts(
     warehouse: Warehouse, sound: DataFrame, parties: DataFrame, batch_ids: Sequence[str], run: Run
 ) -> None:
     """Upsert the facts of the affected claims. Batches bring no notices, so each claim keeps the one it has."""
-    known = restrict(warehouse.fact_claim.snapshot().read_base(), sound, "claim_id")
+    known = restrict(warehouse.fact_claim.snapshot().read_base(around=sound.select("claim_id")), sound, "claim_id")
     facts = claims.fact_claim(sound, known, restrict(parties, sound, "party_id"))
     _add_new(warehouse.fact_claim, facts.withColumn("batch_id", F.expr(BATCH_ID)), batch_ids, run)
 

@@ -33,6 +33,14 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return () if found is None else found
 
+    def exists(self, path: str) -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._path(path))
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""
         self._system.mkdirs(self._path(path))
@@ -75,6 +83,6 @@ class Files:
         self.move(draft, path)
 
 
-def read_parquet(spark: SparkSession, paths: Sequence[str], layout: Layout) -> DataFrame:
+def read_parquet(spark: SparkSession, paths: Sequence[str], layout: Layout, **options: object) -> DataFrame:
     """Read Parquet with a declared layout. Columns that a file lacks are null; no paths give no rows."""
-    return spark.read.schema(ddl(layout)).parquet(*paths) if paths else constant_rows(spark, [], layout)
+    return spark.read.schema(ddl(layout)).parquet(*paths, **options) if paths else constant_rows(spark, [], layout)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from closebook.errors import ConcurrentWrite, MissingTables
 from closebook.operators.layout import Layout, align, column_types
 from closebook.operators.merge import REMOVED, upsert, with_validity
+from closebook.sources.buckets import buckets_for, read_buckets, write_buckets
 from closebook.sources.files import Files, read_parquet
 
 _PART = "_part"
@@ -35,29 +37,39 @@ class Table:
     """A stored table with one writer at a time. ``key`` is a column or SQL expression.
 
     A write that has a null in one of the ``required`` columns fails and leaves the table as it was.
+    ``found_by`` is the id column that rows are looked up by; compaction partitions the base by its hash.
     """
 
-    def __init__(self, files: Files, root: str, name: str, key: str | None = None, required: Sequence[str] = ()):
+    def __init__(
+        self,
+        files: Files,
+        root: str,
+        name: str,
+        key: str | None = None,
+        required: Sequence[str] = (),
+        found_by: str | None = None,
+    ):
         self.files = files
         self.spark = files.spark
         self.name = name
         self.key = key
         self.required = required
+        self.found_by = found_by
         self.path = f"{root}/{name.replace('.', '/')}"
         self._view = f"{name.replace('.', '_')}_{hashlib.sha256(self.path.encode()).hexdigest()[:10]}"
 
     def exists(self) -> bool:
         """Whether the table has been published."""
-        return self._latest_manifest() is not None
+        return self._latest_number() > 0
 
     def snapshot(self) -> Snapshot:
         """What the table holds now. It has number 0 and no columns before it is first published."""
-        manifest = self._latest_manifest()
-        return Snapshot(self, **json.loads(self.files.read_text(manifest))) if manifest else Snapshot(self)
+        number = self._latest_number()
+        return Snapshot(self, **json.loads(self.files.read_text(self._manifest(number)))) if number else Snapshot(self)
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them, whatever is published later."""
-        return self.snapshot().read()
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The current rows (see ``Snapshot.read``). The DataFrame keeps showing them, whatever is published later."""
+        return self.snapshot().read(around)
 
     def create(self, layout: Layout) -> None:
         """Publish the table without rows, unless it exists."""
@@ -83,9 +95,15 @@ class Table:
         """
         current = self.snapshot()
         folded = current if before is None else current.before(before)
-        if folded.parts:
+        buckets = self._buckets_for(folded)
+        if folded.parts or buckets >= 2 * current.buckets:
             kept = {name: folder for name, folder in current.parts.items() if name not in folded.parts}
-            replace(current, parts=kept, folded_through=max(folded.parts)).with_base(folded.read()).publish()
+            through = max(folded.parts, default=current.folded_through)
+            replace(current, parts=kept, folded_through=through).with_base(folded.read(), buckets).publish()
+
+    def partition_base(self) -> None:
+        """Partition the base as compaction would, but keep all parts. A base that is fit for its size stays."""
+        self.compact(before="")
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer lists, for a retention policy to act on."""
@@ -106,14 +124,29 @@ class Table:
         """Write the manifest of a snapshot, unless another writer has taken its number."""
         manifest = {name: value for name, value in vars(snapshot).items() if name not in ("table", "is_draft")}
         try:
-            self.files.create_text(f"{self.path}/manifests/{snapshot.number:010d}.json", json.dumps(manifest, indent=1))
+            self.files.create_text(self._manifest(snapshot.number), json.dumps(manifest, indent=1))
         except FileExistsError as clash:
             raise ConcurrentWrite(f"{self.name} was published by another job") from clash
         if self.spark.catalog.tableExists(f"global_temp.{self._view}"):
             self.expose()
 
-    def _latest_manifest(self) -> str | None:
-        return self.files.last(f"{self.path}/manifests/*.json")
+    def _buckets_for(self, snapshot: Snapshot) -> int:
+        folders = filter(None, (snapshot.base, *snapshot.parts.values())) if self.found_by else ()
+        return buckets_for(self.spark, sum(self.files.size(self.data_path(folder)) for folder in folders))
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:010d}.json"
+
+    def _latest_number(self) -> int:
+        """Manifests count up from 1 without gaps, so the last one is found by bisection instead of a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self.files.exists(self._manifest(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
 
 
 @dataclass(frozen=True)
@@ -126,6 +159,7 @@ class Snapshot:
     base: str | None = None
     parts: Mapping[str, str | None] = field(default_factory=dict)
     folded_through: str = ""
+    buckets: int = 1
     is_draft: bool = False
 
     def lacking(self, parts: Iterable[str]) -> list[str]:
@@ -136,18 +170,26 @@ class Snapshot:
         """The table as it stood before a part. Parts apply in the order of their names."""
         return replace(self, parts={name: folder for name, folder in self.parts.items() if name < part})
 
-    def read(self) -> DataFrame:
-        """All rows, with the parts of a keyed table applied to its base."""
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """All rows, with the parts of a keyed table applied to its base.
+
+        ``around`` is one column of ids. All rows that are ``found_by`` them are read, while others may be skipped.
+        """
         if not self.columns:
             raise MissingTables(f"{self.table.name} has not been published")
-        if self.table.key is None or not any(self.parts.values()):
-            return self._scan([self.base, *self.parts.values()], self.columns)
+        base = self.read_base(around)
+        if not any(self.parts.values()):
+            return base
+        if self.table.key is None:
+            return base.union(self.read_parts(self.parts))
         changes = self._scan(self.parts.values(), {**self.columns, **_CHANGE_COLUMNS})
-        return upsert(self.read_base(), changes, self.table.key, _PART if len(self.parts) > 1 else None)
+        return upsert(base, changes, self.table.key, _PART if len(self.parts) > 1 else None)
 
-    def read_base(self) -> DataFrame:
-        """The rows of the base alone."""
-        return self._scan([self.base], self.columns)
+    def read_base(self, around: DataFrame | None = None) -> DataFrame:
+        """The rows of the base alone, or of its partitions ``around`` some ids."""
+        if around is None or self.buckets == 1:
+            return self._scan([self.base], self.columns)
+        return read_buckets(self.table.data_path(self.base), self.columns, around, self.buckets)
 
     def read_parts(self, names: Iterable[str]) -> DataFrame:
         """The rows that the named parts brought."""
@@ -161,10 +203,10 @@ class Snapshot:
         rows = self._scan([self.base, *self.parts.values()], {**self.columns, **_CHANGE_COLUMNS})
         return with_validity(rows.withColumn("valid_from", F.coalesce(_PART, F.lit(""))).drop(_PART), self.table.key)
 
-    def with_base(self, rows: DataFrame) -> Snapshot:
+    def with_base(self, rows: DataFrame, buckets: int = 1) -> Snapshot:
         """Write ``rows`` and return a draft that has them as its base."""
         columns = {**self.columns, **dict(rows.dtypes)}
-        return replace(self, columns=columns, base=_write(self.table, rows), is_draft=True)
+        return replace(self, columns=columns, base=_write(self.table, rows, buckets), buckets=buckets, is_draft=True)
 
     def with_parts(self, rows: DataFrame, names: Sequence[str]) -> Snapshot:
         """Write ``rows`` and return a draft that has them as the named parts.
@@ -197,7 +239,8 @@ class Snapshot:
         return published
 
     def _scan(self, folders: Iterable[str | None], layout: Layout) -> DataFrame:
-        return read_parquet(self.table.spark, [self.table.data_path(folder) for folder in folders if folder], layout)
+        paths = [self.table.data_path(folder) for folder in folders if folder]
+        return read_parquet(self.table.spark, paths, layout, recursiveFileLookup=self.buckets > 1)
 
 
 def replace_routed(rows: DataFrame, route: str, tables: Mapping[str, Table]) -> list[DataFrame]:
@@ -220,9 +263,12 @@ def _checked(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumns(filled) if filled else rows
 
 
-def _write(table: Table, rows: DataFrame) -> str:
+def _write(table: Table, rows: DataFrame, buckets: int = 1) -> str:
     folder = uuid.uuid4().hex
-    _checked(table, rows).write.parquet(table.data_path(folder))
+    if buckets > 1:
+        write_buckets(_checked(table, rows), table.data_path(folder), table.found_by, buckets)
+    else:
+        _checked(table, rows).write.parquet(table.data_path(folder))
     return folder
 
 

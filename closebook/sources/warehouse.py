@@ -42,7 +42,7 @@ class Warehouse:
         self.files = Files(spark, self.root)
         self.landing = LandingArea(self.files, f"{self.root}/landing")
 
-        self.dim_party = self.table("master.dim_party")
+        self.dim_party = self.table("master.dim_party", found_by="party_id")
         self.dim_producer = self.table("master.dim_producer")
         self.party_kyc_profile = self.table("master.party_kyc_profile")
         self.fact_quote = self.table("underwriting.fact_quote")
@@ -50,12 +50,12 @@ class Warehouse:
         self.fact_policy = self.table("policy.fact_policy")
         self.fact_policy_fee = self.table("policy.fact_policy_fee")
         self.premium_summary = self.table("policy.premium_summary")
-        self.collected_premium = self.table("policy.collected_premium", key="policy_id")
+        self.collected_premium = self.table("policy.collected_premium", key="policy_id", found_by="policy_id")
         self.earning_schedule = self.table("policy.earning_schedule")
-        self.fact_claim = self.table("claims.fact_claim", key="claim_id")
+        self.fact_claim = self.table("claims.fact_claim", key="claim_id", found_by="claim_id")
         self.fraud_triage = self.table("claims.fraud_triage", key="claim_id")
 
-        self.gl_detail = self.table("finance.gl_detail")
+        self.gl_detail = self.table("finance.gl_detail", found_by="source_ref")
         self.trial_balance = self.table("finance.trial_balance", key="coalesce(posting_period, '')")
         self.trial_balance_by_origin = self.table("finance.trial_balance_by_origin", key="coalesce(origin_period, '')")
         self.period_register = self.table("finance.period_register", required=("posting_period", "status"))
@@ -75,9 +75,11 @@ class Warehouse:
         """An empty warehouse in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, name: str, key: str | None = None, required: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, key: str | None = None, required: Sequence[str] = (), found_by: str | None = None
+    ) -> Table:
         """The table called ``zone.name``."""
-        return Table(self.files, self.root, name, key, required)
+        return Table(self.files, self.root, name, key, required, found_by)
 
     def named_tables(self) -> dict[str, Table]:
         """The tables above by their short name: all but the stages of single entities."""
@@ -85,15 +87,16 @@ class Warehouse:
 
     def raw(self, extract: Extract) -> Table:
         """Rows as they were landed, with their lineage."""
-        return self.table(f"raw.{extract.name}")
+        return self.table(f"raw.{extract.name}", found_by=extract.key)
 
     def clean(self, extract: Extract) -> Table:
         """The typed newest version of each sound record."""
-        return self.table(f"clean.{extract.name}", key=extract.key)
+        return self.table(f"clean.{extract.name}", key=extract.key, found_by=extract.key)
 
     def quarantine(self, extract: Extract) -> Table:
         """Rows held back by a hard rule. A record has one entry per batch that it failed in."""
-        return self.table(f"clean.{extract.name}_quarantine", key=f"concat(batch_id, '/', {extract.key})")
+        entry = f"concat(batch_id, '/', {extract.key})"
+        return self.table(f"clean.{extract.name}_quarantine", key=entry, found_by=extract.key)
 
     def flagged(self, extract: Extract) -> Table:
         """Clean rows that a semantic check doubts."""

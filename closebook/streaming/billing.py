@@ -26,15 +26,16 @@ def start_collected_premium(warehouse: Warehouse, feed: Feed, run: Run) -> Strea
 
     A policy's transactions are never summed again, however many it has.
     """
-    transactions = warehouse.table("policy.premium_credits", key="txn_id")
+    transactions = warehouse.table("policy.premium_credits", key="txn_id", found_by="txn_id")
     totals = warehouse.collected_premium
     transactions.create(_TRANSACTIONS)
     totals.create(_TOTALS)
 
     def absorb(rows: DataFrame, increment: str) -> None:
-        known = restrict(stored_before(transactions, increment), rows, "txn_id")
+        known = restrict(stored_before(transactions, increment, rows.select("txn_id")), rows, "txn_id")
         changed = transactions.put(_newer_credits(rows, known), [increment])
-        totals.put(run.stamp(_changed_totals(changed, stored_before(totals, increment))), [increment])
+        policies = changed.selectExpr("explode(array(credit.policy_id, withdrawn.policy_id))")
+        totals.put(run.stamp(_changed_totals(changed, stored_before(totals, increment, policies))), [increment])
 
     return consume(warehouse, "collected_premium", BILLING.extract, feed, absorb)
 

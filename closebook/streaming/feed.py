@@ -68,10 +68,13 @@ def consume(warehouse: Warehouse, job: str, extract: Extract, feed: Feed, handle
     )
 
 
-def stored_before(table: Table, increment: str) -> DataFrame:
-    """A table as it stood before an increment, even if a stopped attempt has already stored that."""
+def stored_before(table: Table, increment: str, around: DataFrame | None = None) -> DataFrame:
+    """A table as it stood before an increment, even if a stopped attempt has already stored that.
+
+    With the ids that the increment names as ``around``, it costs one partition for each and the recent parts.
+    """
     compact_if_due(table, increment)
-    return table.snapshot().before(increment).read()
+    return table.snapshot().before(increment).read(around)
 
 
 def compact_if_due(table: Table, current_part: str) -> None:

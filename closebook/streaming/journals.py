@@ -29,7 +29,7 @@ from closebook.run import Run
 from closebook.session import together
 from closebook.sources.scratch import staged
 from closebook.sources.warehouse import Warehouse, require
-from closebook.streaming.feed import Feed, compact_if_due, consume
+from closebook.streaming.feed import Feed, compact_if_due, consume, stored_before
 from closebook.streaming.ingest import append_increment
 
 
@@ -50,7 +50,7 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
         )
         if terms is None:
             return
-        stored = warehouse.raw(late).snapshot().before(increment).read()
+        stored = stored_before(warehouse.raw(late), increment, arrived.select("claim_id"))
         earlier = conform.newest(LATE_CLAIM, restrict(stored, arrived, "claim_id"))
         with staged(conform.judge(LATE_CLAIM, arrived.unionByName(earlier), parents)) as judged:
             held_back = run.stamp(judged.withColumn(REMOVED, F.expr(PASSED)))
@@ -73,11 +73,12 @@ def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:
 
 
 def _post(warehouse: Warehouse, judged: DataFrame, batch: Batch, run: Run) -> None:
-    """Post one increment, in one scan of the ledger."""
+    """Post one increment, in one scan of those partitions of the ledger that hold its claims."""
     for balances in (warehouse.trial_balance, warehouse.trial_balance_by_origin):
         compact_if_due(balances, batch.id)
     terms = {"batch_id": F.lit(batch.id), "booking_date": F.lit(batch.booking_date)}
-    with staged(journals.claim_lines(warehouse.gl_detail.read(), judged)) as booked:
+    nearby = warehouse.gl_detail.read(around=judged.select("claim_id"))
+    with staged(journals.claim_lines(nearby, judged)) as booked:
         lines = draft_journals(warehouse, _targets(passing(judged), booked).withColumns(terms), [batch], run, booked)
     publish_journals(warehouse, lines, [batch], run)
 

@@ -41,7 +41,7 @@ def start_conform(
         table.create(dict(converted.dtypes) | _VERDICT_COLUMNS)
 
     def absorb(rows: DataFrame, increment: str) -> None:
-        stored = union_all(stored_before(table, increment) for table in tables.values())
+        stored = union_all(stored_before(table, increment, rows.select(entity.key)) for table in tables.values())
         with staged(run.stamp(as_base_load(_news(entity, rows, stored, parents)))) as news:
             for_each(spark, tables, lambda status: tables[status].put(_changes(news, status), [increment]))
 

@@ -14,6 +14,7 @@ from closebook.jobs.base_load import run_base_load
 from closebook.jobs.ingest import land
 from closebook.run import Run
 from closebook.session import build_session
+from closebook.sources.buckets import BUCKET_BYTES_SETTING
 from closebook.sources.warehouse import Warehouse
 from tests import extracts
 
@@ -51,6 +52,14 @@ def any_session(request: pytest.FixtureRequest) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def small_buckets(spark: SparkSession) -> Iterator[None]:
+    """Makes compaction partition even a table of a few kilobytes."""
+    spark.conf.set(BUCKET_BYTES_SETTING, "2000")
+    yield
+    spark.conf.unset(BUCKET_BYTES_SETTING)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -19,7 +19,8 @@ from closebook.plans.batches import Batch, batches_in
 from closebook.plans.ledger import AUDIT_DEFAULTS, BOOKED, RESTATED
 from closebook.queries import expected
 from closebook.run import Run, unstamped
-from closebook.sources.schemas import CLAIM, LATE_CLAIM
+from closebook.sources.buckets import read_buckets
+from closebook.sources.schemas import CLAIM, LATE_CLAIM, POLICY
 from closebook.sources.table import Table
 from closebook.sources.warehouse import Warehouse
 from tests.extracts import APRIL, FEBRUARY, JANUARY, LATE_JANUARY, claim
@@ -108,6 +109,18 @@ def test_every_version_of_the_ledger_stays_readable(undisturbed):
         finance.ledger_as_of(undisturbed, 3)
 
 
+def test_a_compacted_book_is_searched_by_partition(loaded, late_rows, undisturbed_content, small_buckets, monkeypatch):
+    compact_tables(loaded)
+    searches = Mock(wraps=read_buckets)
+    monkeypatch.setattr("closebook.sources.table.read_buckets", searches)
+    run_late_batches(loaded, late_rows, BATCHES, Run.start())
+
+    large = (loaded.gl_detail, loaded.fact_claim, loaded.clean(POLICY), loaded.dim_party)
+    bases = [table.data_path(table.snapshot().base) for table in large]
+    assert sorted(search.args[0] for search in searches.call_args_list) == sorted(bases)
+    assert content(loaded) == undisturbed_content
+
+
 def test_single_batches_with_a_compaction_between_equal_the_backlog(loaded, late_rows, undisturbed_content):
     run_late_batch(loaded, late_rows, JANUARY)
     compact_tables(loaded)

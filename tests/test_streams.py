@@ -51,7 +51,7 @@ def deliver(feed, entity, rows):
 
 
 @pytest.fixture
-def run_roughly(feed, monkeypatch):
+def run_roughly(feed, monkeypatch, small_buckets):
     """Shuffle an odd extract into files, stop the job halfway through its second increment, and resume it."""
     monkeypatch.setattr(feeds, "MAX_PARTS", 2)
 
