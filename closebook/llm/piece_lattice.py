@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -24,10 +25,16 @@ from closebook.llm.arrays import top_bits
 NO_PIECE, UNKNOWN = 0, 1
 """Lattice numbers for the start of a string and for a character that is no piece. Pieces follow from 2."""
 
+MAX_IN_STEP = 512
+"""A longer string would keep the arrays stepping almost empty, so it is walked alone. Its pieces are the same."""
+
 UNKNOWN_PENALTY = 10
 MEMO_BITS = 21
 _POINT_BITS = 21
 
+Commit = tuple[np.ndarray, np.ndarray]
+"""The places where some final pieces end, and their lattice numbers."""
+
 
 class PieceLattice:
     """Segments strings into the pieces of ``scores``. With ``is_bpe`` the scores are negated merge ranks."""
@@ -56,14 +63,61 @@ class PieceLattice:
         self._known_moves, self._known_pairs = _Memo(), _Memo()
         self._known_merges: dict[int, list[tuple[float, str, str]]] = {}
 
-    def stream(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Commit the pieces of the strings ``points[offsets[i]:offsets[i + 1]]`` as they become final.
+    def stream(self, points: np.ndarray, offsets: np.ndarray, max_in_step: int = MAX_IN_STEP) -> Iterator[Commit]:
+        """Commit the pieces of the strings ``points[offsets[i]:offsets[i + 1]]`` as they become final."""
+        lengths = np.diff(offsets)
+        is_long = lengths > max_in_step
+        yield from self._stream_in_step(points, offsets[:-1][~is_long], lengths[~is_long])
+        for number in np.flatnonzero(is_long):
+            yield from self._stream_alone(points, int(offsets[number]), int(offsets[number + 1]))
+
+    def _stream_alone(self, points: np.ndarray, start: int, stop: int) -> Iterator[Commit]:
+        """Walk one string. ``last`` and ``totals`` hold a row for each boundary from the last committed one on.
 
-        All strings advance in step, a window at a time. Each result holds the places in ``points``
-        where some pieces end, and their lattice numbers.
+        Where ties keep the paths apart, they are traced ever more rarely, so the time stays linear.
         """
-        longest_first = np.argsort(-np.diff(offsets), kind="stable")
-        starts, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
+        lengths, scores, longest, next_shorter, next_state, stay_apart = self._plain_tables
+        last, totals, state, reached = [NO_PIECE], [0.0], 0, start
+        while reached < stop:
+            window = np.arange(reached, min(reached + max(self.width, len(last) // 2), stop))
+            for point in points[window].tolist():
+                state = next_state(state, point)
+                piece, best, total = longest[state], NO_PIECE, -math.inf
+                while piece != NO_PIECE:
+                    if self.is_bpe:
+                        if stay_apart(last[-lengths[piece]], piece):
+                            best = piece
+                            break
+                    elif (offered := totals[-lengths[piece]] + scores[piece]) > total:
+                        best, total = piece, offered
+                    piece = next_shorter[piece]
+                last.append(best)
+                totals.append(total)
+            reached += len(window)
+
+            ends = set(range(len(last) - (self.width if reached < stop else 1), len(last)))
+            while len(ends) > 1:
+                ends.remove(end := max(ends))
+                ends.add(end - lengths[last[end]])
+            meeting = row = ends.pop()
+            path = []
+            while row:
+                path.append(row)
+                row -= lengths[last[row]]
+            if path:
+                yield reached - len(last) + np.array(path), np.array([last[row] for row in path])
+            del last[:meeting], totals[:meeting]
+
+    @cached_property
+    def _plain_tables(self) -> tuple:
+        """The lookups as lists and cached functions, which answer single questions faster than arrays do."""
+        tables = (table.tolist() for table in (self._lengths, self._scores, self._longest, self._next_shorter))
+        return *tables, *map(lru_cache(1 << 16), (self._next_state, self._stay_apart))
+
+    def _stream_in_step(self, points: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[Commit]:
+        """Advance many strings together, a window at a time. Each is a lane of the arrays."""
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, lengths = starts[longest_first], lengths[longest_first]
         still_running = len(lengths) - np.cumsum(np.bincount(lengths))
         states, committed = np.zeros((2, len(lengths)), np.int64)
         last, totals = np.full((1, len(lengths)), NO_PIECE, np.int32), np.zeros((1, len(lengths)))

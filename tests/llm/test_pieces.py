@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from closebook.llm import queries
+from closebook.llm.piece_lattice import PieceLattice
 from closebook.llm.pieces import PieceModel, decode_ids, encode_texts
 from closebook.llm.words import code_points
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -67,7 +68,8 @@ def test_unigram_ids_are_the_librarys():
         assert sorted(mine) == sorted(theirs) and library.decode(mine) == library.decode(theirs)
 
 
-def test_pieces_are_committed_long_before_the_text_ends(model):
+@pytest.mark.parametrize(("max_in_step", "least_commits"), [(10**6, 1000), (0, 300)], ids=["in step", "alone"])
+def test_pieces_are_committed_long_before_the_text_ends(model, max_in_step, least_commits):
     class Watched(np.ndarray):
         read = 0
 
@@ -76,9 +78,37 @@ def test_pieces_are_committed_long_before_the_text_ends(model):
             return np.asarray(self)[places]
 
     points = code_points(prose(0, 1000).replace(" ", ""))
-    commits = model.lattice.stream(points.view(Watched), np.array([0, len(points)]))
+    commits = model.lattice.stream(points.view(Watched), np.array([0, len(points)]), max_in_step)
     lags = [Watched.read - int(places.min()) for places, _ in commits]
-    assert len(lags) > 1000 and max(lags) <= 4 * model.lattice.width
+    assert len(lags) > least_commits and max(lags) <= 4 * model.lattice.width
+
+
+def segmented(lattice, text, max_in_step):
+    commits = lattice.stream(code_points(text), np.array([0, len(text)]), max_in_step)
+    return sorted(pair for places, pieces in commits for pair in zip(places.tolist(), pieces.tolist(), strict=True))
+
+
+@pytest.fixture(scope="module")
+def tied():
+    """Made-up unigram pieces under which the paths through a run of one letter tie, and never meet."""
+    return PieceLattice({"a": -1.5, "aa": -2.5, "aaa": -3.0, "t": -1.5, "the": -2.5, "in": -2.0, "  ": -1.0}, False)
+
+
+@given(TEXTS.map("".join))
+@settings(deadline=None, database=None, max_examples=150)
+def test_a_string_gets_the_same_pieces_alone_as_in_step(model, tied, text):
+    for lattice in (model.lattice, tied):
+        assert segmented(lattice, text, 0) == segmented(lattice, text, len(text))
+
+
+@pytest.mark.parametrize("alphabet", ["a", " ", "-", "acgt"])
+def test_a_very_long_run_without_any_cut_gets_the_librarys_ids(model, library, alphabet):
+    texts = ["short", "".join(random.Random(0).choices(alphabet, k=200_001)), ""]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_paths_that_never_meet_are_settled_at_the_end_in_linear_time(tied):
+    assert [place for place, _ in segmented(tied, "a" * 300_001, 0)] == list(range(0, 300_001, 3))
 
 
 def test_odd_and_long_texts_survive_the_round_trip(spark, model):
