@@ -155,7 +155,7 @@ def _labelled_candidates(sample: pa.RecordBatch) -> Columns:
     columns: dict[str, list] = {"draw": [], "kind": [], "is_true": [], "features": []}
     for row in sample.to_pylist():
         true = {Span(span["kind"], span["start"], span["end"]) for span in row["spans"] or () if span}
-        for span in propose(row["text"])[1]:
+        for span in sorted(set(propose(row["text"])[1])):
             values = (row["draw"], span.kind, span in true, describe(row["text"], span))
             for column, value in zip(columns.values(), values, strict=True):
                 column.append(value)

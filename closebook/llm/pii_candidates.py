@@ -10,6 +10,7 @@ import ipaddress
 import re
 import string
 from collections.abc import Iterator
+from itertools import filterfalse
 from typing import NamedTuple
 
 import regex
@@ -79,20 +80,18 @@ class Span(NamedTuple):
     end: int
 
 
-def propose(text: str) -> tuple[list[Span], list[Span]]:
+def propose(text: str) -> tuple[list[Span], Iterator[Span]]:
     """The base spans of a text, which need no model, and the further candidates, which may overlap.
 
     Base spans are the leftmost non-overlapping matches of each base format that pass their check.
+    A table of numbers has more candidates than characters, so those come one by one, some of them twice.
     """
-    base, candidates = [], []
+    base = []
     for start, end in _suspect_lines(text):
         for kind, pattern in _BASE_FORMATS.items():
             matches = pattern.finditer(text, start, end)
             base += [Span(kind, *match.span()) for match in matches if _is_base(kind, match[0])]
-        for kind, pattern in _LOOSE_FORMATS:
-            candidates += [Span(kind, *match.span()) for match in pattern.finditer(text, start, end)]
-        candidates += _rows_of_digits(text, start, end)
-    return base, sorted(set(candidates) - set(base))
+    return base, filterfalse(set(base).__contains__, _loose_spans(text))
 
 
 def describe(text: str, span: Span) -> list[float]:
@@ -157,6 +156,13 @@ def _is_base(kind: str, value: str) -> bool:
     return kind in ("email", "phone") or passes_check(kind, value)
 
 
+def _loose_spans(text: str) -> Iterator[Span]:
+    for start, end in _suspect_lines(text):
+        for kind, pattern in _LOOSE_FORMATS:
+            yield from (Span(kind, *match.span()) for match in pattern.finditer(text, start, end))
+        yield from _rows_of_digits(text, start, end)
+
+
 def _suspect_lines(text: str) -> Iterator[tuple[int, int]]:
     end = 0
     while sign := _SIGN.search(text, end):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -63,6 +64,17 @@ def test_a_very_long_run_is_searched_in_linear_time(unit):
     assert ("email", len(text) - 16, len(text)) in propose(text)[0]
 
 
+def test_the_candidates_of_a_table_of_numbers_are_never_held_together():
+    table = "123 456 789 012 345 678 901 234\n" * 2000
+    tracemalloc.start()
+    try:
+        candidates = sum(1 for _ in propose(table)[1])
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert candidates > 40_000 and peak_bytes < 200_000
+
+
 def test_trees_learn_what_no_single_feature_tells():
     inputs = np.random.default_rng(0).random((3000, 4))
     labels = (inputs[:, 0] > 0.3) != (inputs[:, 2] > 0.6)
