@@ -55,15 +55,16 @@ def audit_data(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def analysis_data(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """What management and actuaries ask of the book."""
+def analysis_data(warehouse: Warehouse, profiles: DataFrame | None = None) -> dict[str, DataFrame]:
+    """What management and actuaries ask of the book. For a limited reader, pass the KYC ``profiles`` they may see."""
+    profiles = warehouse.party_kyc_profile.read() if profiles is None else profiles
     lines, claims, policies = warehouse.gl_detail.read(), warehouse.fact_claim.read(), warehouse.fact_policy.read()
     producers, plan = warehouse.dim_producer.read(), warehouse.clean(PLAN).read()
     return {
         "claim_lag_severity_quantiles": analysis.lag_and_severity_quantiles(claims),
         "earned_premium": actuarial.earned_by_segment(actuarial.earning_schedule(policies)),
         "ibnr_reserve_estimate": actuarial.chain_ladder(analysis.loss_emergence(claims)),
-        "kyc_exposure": analysis.kyc_exposure(warehouse.party_kyc_profile.read(), policies, claims),
+        "kyc_exposure": analysis.kyc_exposure(profiles, policies, claims),
         "ledger_distinct_estimate": analysis.distinct_references(lines),
         "loss_emergence": analysis.loss_emergence(claims),
         "plan_versus_actual": analysis.plan_versus_actual(plan, warehouse.trial_balance.read()),

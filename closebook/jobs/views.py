@@ -45,7 +45,8 @@ def register_all_views(warehouse: Warehouse, groups: Collection[str] = ()) -> No
     tables = {name: f"SELECT * FROM {table.expose()}" for name, table in readable.items() if table.exists()}
     for name, definition in (tables | dashboard_data(warehouse, Table.expose)).items():
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
-    for name, rows in (audit_data(warehouse) | analysis_data(warehouse)).items():
+    visible_profiles = warehouse.spark.table("party_kyc_profile")
+    for name, rows in (audit_data(warehouse) | analysis_data(warehouse, visible_profiles)).items():
         rows.createOrReplaceTempView(name)
 
 

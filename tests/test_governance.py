@@ -66,6 +66,16 @@ def test_group_names_and_regions_come_from_the_settings(spark, loaded_root, grou
     assert session.table("party_kyc_profile").count() == len(seen)
 
 
+@pytest.mark.parametrize(("group", "seen"), [("east", ["PTY1"]), ("south", [])])
+def test_the_exposure_analysis_shows_only_the_parties_of_the_readers_regions(spark, loaded, group, seen):
+    profiles = loaded.party_kyc_profile
+    profiles.replace(update_where(profiles.read(), "true", {"kyc_risk_rating": "'HIGH'"}))
+    reader = spark.newSession()
+    reader.conf.set(REGIONS_SETTING, '{"east": ["Europe"], "south": ["Africa"]}')
+    register_all_views(Warehouse(reader, loaded.root), [group])
+    assert values(reader.table("kyc_exposure"), "party_id") == seen
+
+
 def test_report_dashboard_and_masked_views_follow_another_sessions_writes(spark, loaded):
     reader = spark.newSession()
     register_all_views(Warehouse(reader, loaded.root))
