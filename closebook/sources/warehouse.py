@@ -56,6 +56,7 @@ class Warehouse:
         self.fraud_triage = self.table("claims.fraud_triage", key="claim_id")
 
         self.gl_detail = self.table("finance.gl_detail", found_by="source_ref")
+        self.journal_index = self.table("finance.journal_index", found_by="source_ref")
         self.trial_balance = self.table("finance.trial_balance", key="coalesce(posting_period, '')")
         self.trial_balance_by_origin = self.table("finance.trial_balance_by_origin", key="coalesce(origin_period, '')")
         self.period_register = self.table("finance.period_register", required=("posting_period", "status"))

@@ -3,6 +3,9 @@
 Files may split a batch or arrive out of order, so an increment cannot be taken as a batch. Instead
 it sets each claim it names to what all that claim's rows so far require, and posts the difference.
 A warehouse takes its late claims either from this stream or from the batch job; a mix is refused.
+
+The ledger keeps each posting as a version of its own, so searching it would open ever more files.
+The stream looks its earlier journals up in an index instead: a copy that is compacted by claim.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
     """
     require(warehouse.gl_detail, warehouse.trial_balance, warehouse.trial_balance_by_origin)
     refuse_batched(warehouse)
+    _complete_index(warehouse)
     late = LATE_CLAIM.extract
 
     def absorb(rows: DataFrame, increment: str) -> None:
@@ -63,6 +67,15 @@ def start_late_journals(warehouse: Warehouse, feed: Feed, parents: conform.Paren
     return consume(warehouse, "late_journals", late, feed, absorb)
 
 
+def _complete_index(warehouse: Warehouse) -> None:
+    """Copy the postings that the journal index lacks from the ledger."""
+    lines = warehouse.gl_detail.snapshot()
+    warehouse.journal_index.create(lines.columns)
+    lacking = warehouse.journal_index.snapshot().lacking(lines.parts)
+    if lacking:
+        warehouse.journal_index.put(lines.read_parts(lacking), lacking)
+
+
 def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:
     """Close periods for the booking dates beyond the latest so far, and return the latest batch, if any."""
     latest = max((closing.batch for closing in recorded_closings(warehouse)), default=None)
@@ -73,14 +86,17 @@ def _close_for(warehouse: Warehouse, rows: DataFrame) -> Batch | None:
 
 
 def _post(warehouse: Warehouse, judged: DataFrame, batch: Batch, run: Run) -> None:
-    """Post one increment, in one scan of those partitions of the ledger that hold its claims."""
+    """Post one increment, in one scan of those partitions of base ledger and index that hold its claims."""
     for balances in (warehouse.trial_balance, warehouse.trial_balance_by_origin):
         compact_if_due(balances, batch.id)
     terms = {"batch_id": F.lit(batch.id), "booking_date": F.lit(batch.booking_date)}
-    nearby = warehouse.gl_detail.read(around=judged.select("claim_id"))
-    with staged(journals.claim_lines(nearby, judged)) as booked:
+    claim_ids = judged.select("claim_id")
+    originals = warehouse.gl_detail.snapshot().read_base(claim_ids)
+    adjustments = stored_before(warehouse.journal_index, batch.id, claim_ids)
+    with staged(journals.claim_lines(union_all([originals, adjustments]), judged)) as booked:
         lines = draft_journals(warehouse, _targets(passing(judged), booked).withColumns(terms), [batch], run, booked)
     publish_journals(warehouse, lines, [batch], run)
+    _complete_index(warehouse)
 
 
 def _targets(sound: DataFrame, booked_lines: DataFrame) -> DataFrame:

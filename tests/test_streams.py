@@ -16,7 +16,7 @@ from closebook.jobs.finance import publish_ledger
 from closebook.jobs.late_claims import run_late_batch
 from closebook.jobs.quality import stored_parents
 from closebook.operators.rules import failing
-from closebook.plans import ledger
+from closebook.plans import journals, ledger
 from closebook.plans.book import Book
 from closebook.plans.entities import BILLING, CLAIM, LATE_CLAIM, POLICY
 from closebook.plans.journals import arrival_log, net_adjustments
@@ -145,8 +145,33 @@ def test_a_straggler_is_booked_in_the_open_month_and_reversed_if_a_failing_versi
         run_base_load(loaded)
     with pytest.raises(MixedFeeds, match="late batch"):
         run_late_batch(loaded, frame(loaded.spark, LATE_CLAIM.extract.schema, [claim("CLM1")]), APRIL)
-    journals = loaded.gl_detail.read().where("late_arrival")
-    assert bag(unstamped(loaded.late_arrival_log.read())) == bag(arrival_log(journals))
+    adjustments = loaded.gl_detail.read().where("late_arrival")
+    assert bag(unstamped(loaded.late_arrival_log.read())) == bag(arrival_log(adjustments))
+
+
+def test_a_posting_opens_no_more_files_as_the_journals_pile_up(loaded, feed, monkeypatch):
+    opened, claim_lines = [], journals.claim_lines
+
+    def count_files(lines, claims):
+        opened.append(len({path.rsplit("/", 1)[0] for path in lines.inputFiles()}))
+        return claim_lines(lines, claims)
+
+    monkeypatch.setattr(feeds, "MAX_PARTS", 1)
+    monkeypatch.setattr(journals, "claim_lines", count_files)
+    for paid in (101.0, 103.0, 106.0, 110.0, 115.0):
+        deliver(feed, LATE_CLAIM, [claim("CLM1", paid, extract_ts=f"2027-{paid}", booking_date=JANUARY)])
+    start_late_journals(loaded, feed, stored_parents(loaded, LATE_CLAIM), Run.start()).awaitTermination()
+    assert len(opened) == 5 and max(opened) <= 3
+    assert sorted(values(loaded.gl_detail.read().where("late_arrival"), "amount")) == [1, 2, 3, 4, 5]
+    assert len(loaded.gl_detail.snapshot().parts) == 5
+
+
+def test_a_missing_journal_index_is_rebuilt_from_the_ledger(loaded, feed):
+    for paid in (140.0, 150.0):
+        loaded.journal_index = loaded.table(f"finance.index_{paid:.0f}", found_by="source_ref")
+        deliver(feed, LATE_CLAIM, [claim("CLM1", paid, extract_ts=f"2027-{paid}", booking_date=JANUARY)])
+        start_late_journals(loaded, feed, stored_parents(loaded, LATE_CLAIM), Run.start()).awaitTermination()
+    assert sorted(values(loaded.late_arrival_log.read(), "adjustment")) == [10, 40]
 
 
 def test_the_stream_refuses_a_book_with_batch_journals(spark, loaded, feed):
