@@ -1,7 +1,7 @@
-"""The operators applied to a folder with the tables ``documents``, ``labels`` and ``benchmark``.
+"""The operators applied to a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``.
 
-Each function takes a session and that folder, and returns one row per document. Those that learn
-hold out a fixed part of the documents, so that the result also shows how well the model does.
+Each function takes a session and that folder, and returns one row per document or conversation. Those
+that learn hold out a fixed part of the documents, so that the result also shows how well the model does.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.llm.chat import format_reply_trees
 from closebook.llm.decontamination import contamination_report, find_leaks
 from closebook.llm.language import fit_language_model, identify_languages
 from closebook.llm.near_duplicates import near_duplicate_groups
@@ -19,6 +20,7 @@ from closebook.llm.pii_candidates import BASE_KINDS
 from closebook.llm.pii_examples import planted_examples
 from closebook.llm.quality_classifier import fit_quality_model, score_quality
 from closebook.llm.quality_rules import adaptive_limits, judge_texts, measure_texts, sketch_signals
+from closebook.llm.reply_trees import link_turns
 from closebook.llm.sharding import assign_shards, shard_of
 from closebook.llm.toxicity import fit_toxicity_model, score_toxicity
 from closebook.sources.scratch import materialize
@@ -69,6 +71,12 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as one training text, with a loss mask over what the assistant says."""
+    chats = format_reply_trees(link_turns(read_table(spark, folder, "conversations")))
+    return chats.select(F.col("tree_id").alias("conv_id"), "formatted", "loss_mask")
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The text statistics of each document, and whether they are usual for its language and source."""
     docs = read_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
