@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, run_sums, top_bits
 from closebook.llm.frames import unused_name, whole_text
-from closebook.llm.tasks import Columns, annotate, lists, sliced
+from closebook.llm.tasks import Columns, annotate, bound_batches, lists, sliced
 from closebook.llm.words import LETTER, SCRIPT_COUNT, SCRIPT_OF, Spellings, Words, of_one_script
 
 UNDETERMINED = "und"
@@ -84,6 +84,7 @@ def fit_language_model(
     number = F.array_position(F.lit(list(languages)), F.col("lang")).cast("int") - 1
     population = F.lit([count for _, count in sizes])[number]
     drawn = labelled.where(F.pmod(F.xxhash64("text"), population) < documents_per_language)
+    bound_batches(drawn)
     counted = drawn.select(number.alias("language"), "text").mapInArrow(_count, "language int, cell int, count double")
     cells = counted.groupBy("language", "cell").agg(F.sum("count").alias("count")).toArrow()
 

@@ -1,7 +1,8 @@
 """Running numpy code over texts inside Spark tasks, a few megabytes at a time.
 
 A text is never cut. The memory of a task therefore follows the slice size or the longest single
-text, whichever is larger, and not the size of a partition or an Arrow batch.
+text, whichever is larger, and not the size of a partition. Unless the session has its own
+``BATCH_BYTES_SETTING``, it is given one, so that Spark hands the rows over in small batches too.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ SLICE_BYTES = 1 << 20
 ROW_BYTES = 256
 """What a row counts on top of its text, so that a slice of tiny texts is bounded too."""
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+"""An Arrow batch is buffered several times on its way to Python, each time outside the executor's heap."""
+
 Columns = Mapping[str, Any]
 """Equally long lists, numpy arrays or Arrow arrays by column name."""
 
@@ -32,11 +37,12 @@ def annotate(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, computed for each value of ``source``. They replace columns of their names."""
+    bound_batches(rows)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
+        for values in _releasing(batches):
             for part in _slices([values], slice_bytes):
                 yield _record_batch(compute(values[part]), layout).to_struct_array()
 
@@ -48,6 +54,7 @@ def annotate(
 
 def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Turn each slice of rows into any number of rows of ``schema``."""
+    bound_batches(rows)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,9 +64,16 @@ def map_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], sc
     return rows.mapInArrow(mapped, schema)
 
 
+def bound_batches(rows: DataFrame) -> None:
+    """Limit the Arrow batches of the session of ``rows`` to about ``BATCH_BYTES``, unless it sets its own limit."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES``."""
-    return (batch[part] for batch in batches for part in _slices(batch.columns, SLICE_BYTES))
+    return (batch[part] for batch in _releasing(batches) for part in _slices(batch.columns, SLICE_BYTES))
 
 
 def lists(offsets: np.ndarray, values: np.ndarray | Columns) -> pa.ListArray:
@@ -69,6 +83,21 @@ def lists(offsets: np.ndarray, values: np.ndarray | Columns) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _releasing[T](batches: Iterator[T]) -> Iterator[T]:
+    """The batches of a task. Before and after them, freed memory goes back to the operating system.
+
+    Workers outlive their tasks, and the pools of Arrow and numpy would each keep their peak of all earlier ones.
+    """
+
+    def release() -> None:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    release()
+    yield from batches
+    release()
+
+
 def _slices(columns: list[pa.Array], slice_bytes: int) -> Iterator[slice]:
     sizes = np.full(len(columns[0]), ROW_BYTES)
     for column in columns:
