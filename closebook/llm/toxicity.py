@@ -38,6 +38,7 @@ from closebook.llm.arrays import (
     sigmoid,
 )
 from closebook.llm.frames import whole_text
+from closebook.llm.near_duplicates import near_duplicate_groups
 from closebook.llm.tasks import Columns, annotate, lists, map_slices
 from closebook.llm.training import labelled_sample, within_bytes
 from closebook.llm.words import Words, of_one_script
@@ -53,6 +54,10 @@ CREDIBLE_ASSOCIATION = 25.0
 LEAST_USUAL_SHARE = 0.002
 """A feature counts nearly in full once clean documents would account for only this share of its uses."""
 
+COPIED_RIDGE = 1.0
+"""Restrains a feature that only copies make significant: it takes many unexplained documents to give it weight."""
+
+_BLOCK_USES = 1 << 16
 _RIDGE = 0.0002
 _START_LOGIT = -8.0
 _VERDICT = "score double, offending array<struct<start: int, end: int, score: double>>"
@@ -82,21 +87,20 @@ def fit_toxicity_model(
     text_column: str = "text",
     max_documents: int = 20_000,
     max_bytes: int = 64 << 20,
-    max_features: int = 4096,
     penalty: float = 0.03,
 ) -> ToxicityModel:
     """Learn from at most ``max_documents`` labelled documents with at most ``max_bytes`` of text together.
 
     The sample is drawn by a hash of the id (see ``labelled_sample`` for null, repeated and
-    contradicting labels). Spark finds the ``max_features`` most tied to toxic documents, and only
-    their occurrences are collected. ``penalty`` is how firmly the weights follow the log count ratios.
+    contradicting labels). Spark finds all features that are significantly tied to toxic documents, and only their
+    occurrences are collected: at most one per word. ``penalty`` is how firmly the weights follow the log count ratios.
     Without toxic examples, or without any, all scores are near zero.
     """
     drawn = labelled_sample(docs, labels, label_column, id_column, text_column, max_documents)
     with within_bytes(drawn, max_bytes) as sample:
-        features, ratios = _telling_features(sample, max_features)
+        features, ratios, copied = _telling_features(_with_copies_marked(sample))
         bags = map_slices(sample, partial(_bags, features), _BAG).toArrow().sort_by("draw")
-    return _maximise_likelihood(bags, features, ratios, penalty)
+    return _maximise_likelihood(bags, features, ratios, copied, penalty)
 
 
 def score_toxicity(
@@ -200,41 +204,64 @@ def _judge(model: ToxicityModel, sentence_threshold: float, texts: pa.Array) ->
     return {"score": -np.expm1(-hazards), "offending": lists(np.searchsorted(found, sentences.offsets), offending)}
 
 
-def _telling_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that toxic documents have significantly more often than others, strongest first.
+def _with_copies_marked(sample: DataFrame) -> DataFrame:
+    """Add ``is_copy``, which is true for all but the first of the exact and near copies that share a label."""
+    groups = near_duplicate_groups(sample, id_column="draw").selectExpr("document.id AS draw", "component_id")
+    firsts = sample.join(groups, "draw").groupBy("component_id", "label").agg(F.min("draw").alias("first"))
+    marked = sample.join(F.broadcast(firsts.select("first")), F.col("draw") == F.col("first"), "left")
+    return marked.select(*sample.columns, F.isnull("first").alias("is_copy"))
+
+
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All features that toxic documents have significantly more often than others, with copies or without.
 
-    With them come their log count ratios, discounted by the chance that the association is a coincidence.
+    They come strongest first, and with their log count ratios, discounted by the chance that the association
+    is a coincidence. Both count each group of copies once: a word counts by its first feature, so the ordinary
+    stems of a much copied text would otherwise hide the insults that begin like them. The last array marks the
+    features that are significant only with the copies.
     """
-    sizes = dict(sample.groupBy("label").count().collect())
+    sizes = sample.groupBy("label").agg(F.count("*"), F.count_if(~F.col("is_copy"))).collect()
     if len(sizes) < 2:
-        return np.zeros(0, np.uint64), np.zeros(0)
+        return np.zeros(0, np.uint64), np.zeros(0), np.zeros(0, bool)
+
+    (_, clean_rows, all_clean), (_, toxic_rows, all_toxic) = sorted(sizes)
+    toxic, clean, counts = F.col("toxic"), F.col("clean"), ("toxic", "clean", "toxic_rows", "clean_rows")
+    with_copies = _association(F.col("toxic_rows"), F.col("clean_rows"), toxic_rows, clean_rows)
+    significant = (
+        map_slices(sample, _document_counts, ", ".join(f"{name} long" for name in ("feature", *counts)))
+        .groupBy("feature")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("association", _association(toxic, clean, all_toxic, all_clean))
+        .where(F.greatest("association", with_copies) >= MIN_ASSOCIATION)
+    )
+    ratio = F.log((toxic + 1) / (all_toxic + 2)) - F.log((clean + 1) / (all_clean + 2))
+    found = significant.select("feature", "association", ratio.alias("ratio")).toArrow()
+    ranked = found.sort_by([("association", "descending"), ("feature", "ascending")])
+    features, associations, ratios = (column.to_numpy() for column in ranked.columns)
+    credibility = sigmoid((associations - CREDIBLE_ASSOCIATION) / 2)
+    return features.view(np.uint64), ratios * credibility, associations < MIN_ASSOCIATION
+
+
+def _association(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
+    """The G statistic of a feature that so many documents have; zero unless it leans towards the toxic ones."""
 
     def fit_at_own_rate(toxic: Column, clean: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0) for count in (toxic, clean))
 
-    toxic, clean, all_toxic, all_clean = F.col("toxic"), F.col("clean"), F.lit(sizes[1]), F.lit(sizes[0])
     apart = fit_at_own_rate(toxic, clean) + fit_at_own_rate(all_toxic - toxic, all_clean - clean)
-    strongest = (
-        map_slices(sample, _document_counts, "feature long, toxic long, clean long")
-        .groupBy("feature")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
-        .withColumn("association", 2 * (apart - fit_at_own_rate(all_toxic, all_clean)))
-        .where((toxic * all_clean > clean * all_toxic) & (F.col("association") >= MIN_ASSOCIATION))
-        .orderBy(F.desc("association"), "feature")
-        .limit(limit)
-    )
-    ratio = F.log((toxic + 1) / (all_toxic + 2)) - F.log((clean + 1) / (all_clean + 2))
-    found = strongest.select("feature", "association", ratio).toArrow()
-    features, associations, ratios = (column.to_numpy() for column in found.columns)
-    return features.view(np.uint64), ratios * sigmoid((associations - CREDIBLE_ASSOCIATION) / 2)
+    together = fit_at_own_rate(F.lit(all_toxic), F.lit(all_clean))
+    return F.when(toxic * all_clean > clean * all_toxic, 2 * (apart - together)).otherwise(0)
 
 
 def _document_counts(sample: pa.RecordBatch) -> Columns:
+    """How many documents of each label have a feature: without the copies, and as ``_rows`` with them."""
     text, hashes = _Sentences(sample["text"]).occurrences()
     numbers, features = numbered(hashes)
     text, feature = distinct_pairs(text, numbers)
-    counts = np.bincount(2 * feature + sample["label"].to_numpy()[text], minlength=2 * len(features))
-    return {"feature": features.view(np.int64), "toxic": counts[1::2], "clean": counts[::2]}
+    cells, is_copy = 2 * feature + sample["label"].to_numpy()[text], sample["is_copy"].to_numpy(zero_copy_only=False)
+    once, rows = (np.bincount(counted, minlength=2 * len(features)) for counted in (cells[~is_copy[text]], cells))
+    counts = {"toxic": once[1::2], "clean": once[::2], "toxic_rows": rows[1::2], "clean_rows": rows[::2]}
+    return {"feature": features.view(np.int64), **counts}
 
 
 def _bags(features: np.ndarray, sample: pa.RecordBatch) -> Columns:
@@ -254,14 +281,20 @@ def _bags(features: np.ndarray, sample: pa.RecordBatch) -> Columns:
 def _credit(text: np.ndarray, feature: np.ndarray, size: int) -> np.ndarray:
     """Each text splits one vote among its features, and a feature keeps at most one.
 
-    All words of a much copied toxic text look significant, but there are so many that each gets little.
+    All words of a passage that many toxic texts quote look significant, but there are so many that each gets little.
     """
     text, feature = distinct_pairs(text, feature)
     return np.minimum(np.bincount(feature, 1 / np.bincount(text)[text], size), 1)
 
 
 def _maximise_likelihood(
-    bags: pa.Table, features: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 300, rate: float = 0.4
+    bags: pa.Table,
+    features: np.ndarray,
+    ratios: np.ndarray,
+    copied: np.ndarray,
+    penalty: float,
+    steps: int = 300,
+    rate: float = 0.4,
 ) -> ToxicityModel:
     """Fit weights, bias and leak by projected Adam steps. Weights pay for straying from a multiple of ``ratios``.
 
@@ -272,9 +305,14 @@ def _maximise_likelihood(
     feature = pc.list_flatten(bags["features"]).to_numpy()
     bag = owners(offsets_of(pc.list_value_length(bags["features"]).to_numpy()))
     usual_rates = np.bincount(feature[~is_toxic[bag]], minlength=size) / max(n_words[~is_toxic].sum(), 1)
-    strengths = _strengths(bag, feature, n_words, usual_rates)
-    prior = ratios * _credit(bag[is_toxic[bag]], feature[is_toxic[bag]], size)
+    # Whole documents, a block at a time: numbering all uses at once takes many times their size in memory.
+    cuts = np.searchsorted(bag, bag[_BLOCK_USES::_BLOCK_USES])
+    blocks = zip(np.split(bag, cuts), np.split(feature, cuts), strict=True)
+    strengths = np.concatenate([_strengths(*block, n_words, usual_rates) for block in blocks])
+    voting = is_toxic[bag] & ~copied[feature]
+    prior = ratios * _credit(bag[voting], feature[voting], size)
     prior /= np.linalg.norm(prior) or 1
+    ridge = np.where(copied, COPIED_RIDGE, _RIDGE)
 
     by_sentence = run_offsets(bag, pc.list_flatten(bags["sentences"]).to_numpy())
     bag, uses = bag[by_sentence[:-1]], np.diff(by_sentence)
@@ -288,7 +326,7 @@ def _maximise_likelihood(
         by_hazard = np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1)
         by_logit = by_hazard[bag] * sigmoid(logits)
         by_weight = np.bincount(feature, np.repeat(by_logit, uses) * strengths, size)
-        restraint = penalty * (weights - prior * (weights @ prior)) + _RIDGE * weights
+        restraint = penalty * (weights - prior * (weights @ prior)) + ridge * weights
         by_bias = by_logit.sum() + by_hazard @ blanks * sigmoid(bias)
         return np.append(by_weight + restraint, [by_bias, by_hazard.sum() * sigmoid(leak)])
 

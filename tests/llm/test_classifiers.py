@@ -91,6 +91,24 @@ def test_a_stem_that_clean_texts_use_too_offends_only_in_excess(spark):
     assert dense > 0.9 and sparse < 0.3
 
 
+@pytest.mark.parametrize("added_words", [0, 5], ids=["exact", "near"])
+def test_copies_of_one_long_toxic_text_do_not_hide_other_insults(spark, added_words):
+    # The insults "grumbo" and "zarkle" are made up for this test, as is "gruel" as a harmless word of a like stem.
+    def story(seed, sentences, word):
+        return ". ".join([*(prose((seed, number), 8) for number in range(sentences)), f"{word} {prose(seed, 3)}"])
+
+    toxic = [story(seed, 6, "grumbo") for seed in range(40)]
+    copies = [f"{story('copied', 400, 'gruel. zarkle')} {prose(seed, added_words)}" for seed in range(300)]
+    clean = [story(seed, 6, "gruel" if seed % 4 == 0 else "") for seed in range(40, 200)]
+    labels = frame(spark, LABELS, list(enumerate([1] * len(toxic + copies) + [0] * len(clean))))
+    model = fit_toxicity_model(documents(spark, toxic + copies + clean), labels, label_column="label")
+
+    unseen = documents(spark, [story("rude", 6, "grumbo"), copies[0], story("polite", 6, "gruel")])
+    rude, copied, polite = in_order(score_toxicity(unseen, model), "score")
+    assert rude > 0.9 and copied > 0.9 and polite < 0.3
+    assert len(model.features) > 5000
+
+
 @pytest.mark.parametrize("labelled", [[], [1, 1], [0, 1, 0, 1, 0, 1, 0, 1]], ids=["none", "one class", "both"])
 @pytest.mark.parametrize(("fit", "score"), MODELS, ids=["quality", "toxicity"])
 def test_odd_rows_and_few_labels_still_give_probabilities(spark, fit, score, labelled):
