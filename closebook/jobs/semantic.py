@@ -63,19 +63,33 @@ def sample_verdicts(warehouse: Warehouse, subjects: Subjects, settings: Semantic
     """Judge a sample for each check, and list every judged record with its text, verdict and issue."""
 
     def verdicts(check: Check) -> DataFrame:
-        return judge_sample(warehouse, check, subjects, settings, run).select(
-            F.lit(check.name).alias("check_name"),
-            F.col(check.key).alias("record_id"),
-            F.to_json(F.struct(*check.text_columns)).alias("subject"),
-            F.lit(settings.judge.name).alias("judge"),
-            "verdict",
-            "flagged",
-            "issue",
-        )
+        return _verdict_rows(check, settings.judge, judge_sample(warehouse, check, subjects, settings, run))
 
     return union_all(for_each(warehouse.spark, settings.checks, verdicts))
 
 
+def all_verdicts(warehouse: Warehouse, subjects: Subjects, judge: Judge, run: Run) -> DataFrame:
+    """Judge all the rows of each check, and list every record with its text, verdict and issue."""
+
+    def verdicts(check: Check) -> DataFrame:
+        rows = subjects(check)
+        return _verdict_rows(check, judge, flag_rows(warehouse, check, judge, rows, rows, run))
+
+    return union_all(for_each(warehouse.spark, CHECKS, verdicts))
+
+
+def _verdict_rows(check: Check, judge: Judge, judged: DataFrame) -> DataFrame:
+    return judged.select(
+        F.lit(check.name).alias("check_name"),
+        F.col(check.key).alias("record_id"),
+        F.to_json(F.struct(*check.text_columns)).alias("subject"),
+        F.lit(judge.name).alias("judge"),
+        "verdict",
+        "flagged",
+        "issue",
+    )
+
+
 def judge_sample(
     warehouse: Warehouse, check: Check, subjects: Subjects, settings: SemanticSettings, run: Run
 ) -> DataFrame:

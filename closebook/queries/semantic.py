@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.jobs.semantic import SemanticSettings, flag_rows, run_semantic_checks, sample_verdicts
+from closebook.jobs.semantic import SemanticSettings, all_verdicts, flag_rows, run_semantic_checks, sample_verdicts
 from closebook.operators.layout import union_all
 from closebook.plans.book import Book
 from closebook.run import Run, unstamped
@@ -43,17 +43,14 @@ def semantic_model_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     judge = HostedJudge.configured(spark)
     if judge is None:
         raise ValueError(f"set {URL_SETTING} to the endpoint of a hosted model")
-    return _sample_verdicts(spark, folder, judge)
+    subjects = partial(_subjects, spark, folder)
+    return sample_verdicts(Warehouse.temporary(spark), subjects, SemanticSettings(judge), Run.start())
 
 
 def semantic_learned_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Have the learned judge assess a sample per check, naming for each flagged row what speaks most against it."""
-    return _sample_verdicts(spark, folder, LearnedJudge(read_steward_reviews(spark, folder), explain=True))
-
-
-def _sample_verdicts(spark: SparkSession, folder: str, judge: Judge) -> DataFrame:
-    subjects = partial(_subjects, spark, folder)
-    return sample_verdicts(Warehouse.temporary(spark), subjects, SemanticSettings(judge), Run.start())
+    """Have the learned judge assess all rows of each check, naming for each flagged row what speaks most against it."""
+    judge = LearnedJudge(read_steward_reviews(spark, folder), explain=True)
+    return all_verdicts(Warehouse.temporary(spark), partial(_subjects, spark, folder), judge, Run.start())
 
 
 def _judge_all(spark: SparkSession, folder: str, check: Check) -> DataFrame:

@@ -130,8 +130,12 @@ def test_hosted_verdicts_need_an_endpoint(spark, small_extracts):
 
 
 def test_learned_verdicts_give_each_flagged_row_its_own_reason(spark, data_dir):
-    verdicts = semantic.semantic_learned_verdicts(spark, str(data_dir / "sf0.01"))
-    assert bag(verdicts, "judge", "flagged = (issue IS NOT NULL)") == {("learned", True): 600}
+    book = Book(spark, str(data_dir / "sf0.01"))
+    verdicts = semantic.semantic_learned_verdicts(spark, book.folder)
+    records = {(check.name, key): 1 for check in CHECKS for key in values(check.subjects(book.clean), check.key)}
+    assert bag(verdicts, "check_name", "record_id") == records
+    assert bag(verdicts, "judge", "flagged = (issue IS NOT NULL)") == {("learned", True): len(records)}
+    assert all("above all" in issue for issue in values(verdicts.where("NOT verdict"), "issue"))
     assert len(bag(verdicts, "issue")) > 10
 
 
