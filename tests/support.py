@@ -53,3 +53,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stages(rows: DataFrame) -> list[list[str]]:
+    """The steps of the physical plan, grouped by the stage that runs them."""
+    found: list[list[str]] = [[]]
+    open_stages = [(-1, found[0])]
+    for line in physical_plan(rows).splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        open_stages = [(start, steps) for start, steps in open_stages if start < depth]
+        if step.startswith(("Exchange", "BroadcastExchange")):
+            found.append([])
+            open_stages.append((depth, found[-1]))
+        open_stages[-1][1].append(step)
+    return found

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from closebook.queries import analysis, dashboard, ledger, products, quality, reports
-from tests.support import physical_plan
+from tests.support import physical_plan, stages
 
 LAZY_QUERIES = (
     quality.conform_fnol,
@@ -50,3 +50,9 @@ def test_the_claim_fact_never_reads_the_long_descriptions(spark, small_extracts)
 
 def test_both_claim_accounts_are_posted_from_one_scan(spark, small_extracts):
     assert physical_plan(ledger.gl_detail(spark, small_extracts)).count("FileScan parquet [claim_id") == 1
+
+
+def test_each_entity_counts_its_references_in_a_stage_of_its_own(shuffling, small_extracts):
+    planned = stages(quality.referential_integrity(shuffling, small_extracts))
+    entities = [sum(step.startswith("Generate stack") for step in stage) for stage in planned]
+    assert [count for count in entities if count] == [1] * 7
