@@ -12,6 +12,9 @@ CONTROL_TOTAL = "decimal(38,6)"
 
 _ISO_DAY = literal(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
 
+_SAFE_DIGITS = 15
+"""No two decimals of up to this many digits have the same double."""
+
 
 def iso_date(text: str) -> str:
     """A real day of the years 0001 to 9999, written exactly ``yyyy-MM-dd``. A cast alone is more lenient."""
@@ -25,7 +28,7 @@ def finite(number: str) -> str:
 
 def money(number: str) -> str:
     """A double rounded to cents, halves away from zero; null if it is not finite or too large."""
-    return f"try_cast({number} AS {MONEY})"
+    return _as_decimal(number, 2, otherwise=f"try_cast({number} AS {MONEY})")
 
 
 def rate(number: str) -> str:
@@ -42,7 +45,18 @@ def control_amount(number: str) -> str:
     printed = [f"format_string('%.{places}e', {number})" for places in (14, 15)]
     shortest = " ".join(f"WHEN double({text}) = {number} THEN try_cast({text} AS {CONTROL_TOTAL})" for text in printed)
     plain = f"try_cast({number} AS {CONTROL_TOTAL})"
-    return f"CASE WHEN {number} IS NULL OR abs({number}) < 1e15 THEN {plain} {shortest} ELSE {plain} END"
+    rounded = f"CASE WHEN {number} IS NULL OR abs({number}) < 1e15 THEN {plain} {shortest} ELSE {plain} END"
+    return _as_decimal(number, 6, otherwise=rounded)
+
+
+def _as_decimal(number: str, places: int, otherwise: str) -> str:
+    """A double that needs no rounding to ``places``, converted by arithmetic. All others take ``otherwise``.
+
+    A cast gives the same value, but prints each double and parses the text.
+    """
+    units = f"rint({number} * 1e{places})"
+    is_exact = f"abs({units}) < 1e{_SAFE_DIGITS} AND {units} / 1e{places} = {number}"
+    return f"IF({is_exact}, CAST(bigint({units}) AS decimal({_SAFE_DIGITS},0)) * 1e-{places}BD, {otherwise})"
 
 
 def trimmed(text: str) -> str:

@@ -41,6 +41,29 @@ def test_money_rounds_the_written_value_half_away_from_zero(spark):
     assert converted(spark, "double", conversions.money, amounts) == cents
 
 
+AMOUNT_TYPES = [(conversions.money, conversions.MONEY), (conversions.control_amount, conversions.CONTROL_TOTAL)]
+
+
+@pytest.mark.parametrize(("conversion", "kind"), AMOUNT_TYPES)
+def test_whole_cents_are_converted_without_the_cast_that_prints_them(spark, conversion, kind):
+    def without_cast(number):
+        return conversion(number).replace(f"try_cast({number} AS {kind})", "NULL")
+
+    amounts = [0.0, 0.07, -1.15, 17211.15, 999999999.99]
+    assert converted(spark, "double", without_cast, amounts) == [Decimal(repr(amount)) for amount in amounts]
+
+
+@pytest.mark.parametrize(("conversion", "kind"), AMOUNT_TYPES)
+def test_amounts_of_any_size_and_precision_equal_their_cast(spark, conversion, kind):
+    draw = random.Random(0)
+    sizes = [(digits, places) for digits in range(-3, 16) for places in range(9)] * 50
+    drawn = [round(draw.uniform(-1, 1) * 10**digits, places) for digits, places in sizes]
+    edges = [-0.0, 5e-324, 999999999.999999, 1e9, 9999999999999.99, 1e13]
+    rows = frame(spark, "value double", [(amount,) for amount in drawn + edges])
+    assert rows.selectExpr(f"{conversion('value')} AS value").dtypes == [("value", kind)]
+    assert values(rows, conversion("value")) == values(rows, f"try_cast(value AS {kind})")
+
+
 @pytest.mark.parametrize("conversion", [conversions.money, conversions.rate, conversions.control_amount])
 def test_unusable_amounts_become_null(spark, conversion):
     assert converted(spark, "double", conversion, [None, nan, inf, -inf, 1e300]) == [None] * 5
