@@ -13,7 +13,7 @@ from closebook.jobs import finance, governance, ingest, products, quality
 from closebook.jobs.batch_status import refuse_streamed
 from closebook.jobs.semantic import SemanticSettings, run_semantic_checks
 from closebook.jobs.views import register_report_views
-from closebook.plans import claims, conform, ledger, policies, reports, underwriting
+from closebook.plans import claims, ledger, policies, reports, underwriting
 from closebook.plans.conform import Tables
 from closebook.plans.entities import (
     BASE_ENTITIES,
@@ -69,7 +69,7 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
     logger.info("run %s passed the balance gate", run.id)
 
     raw = {entity: stored[entity.extract] for entity in entities}
-    judged = quality.publish_clean_tables(warehouse, raw, run, quarantine=settings.quarantine)
+    tallies = quality.publish_clean_tables(warehouse, raw, run, quarantine=settings.quarantine)
     logger.info("run %s conformed %d entities", run.id, len(entities))
 
     clean = {entity: warehouse.clean(entity.extract).read() for entity in entities}
@@ -80,7 +80,7 @@ def run_base_load(warehouse: Warehouse, run: Run | None = None, settings: LoadSe
         lambda: _policy_book(warehouse, clean, run),
         lambda: _underwriting(warehouse, clean, run),
         lambda: _master_data(warehouse, clean, run),
-        lambda: quality.log_base_results(warehouse, conform.tally_entities(judged), entities, run),
+        lambda: quality.log_base_results(warehouse, tallies, entities, run),
         lambda: run_semantic_checks(warehouse, lambda check: check.subjects(clean.get), settings.semantic, run),
     )
     register_report_views(warehouse)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.functions.ratios import ratio
@@ -20,6 +21,9 @@ LOW = "LOW"
 PASSED = "dq_status = 'PASS'"
 FAILED = "dq_status = 'FAIL'"
 
+PASS_COUNTERS = 16
+"""How many combinations of noted rules a ``PassCounter`` follows. Each costs a comparison per row."""
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -115,6 +119,35 @@ def tally(judged: DataFrame, by: Sequence[str]) -> DataFrame:
     return judged.groupBy(*by, "failed_rules", "dq_status").agg(F.count("*").alias("row_count"))
 
 
+class PassCounter:
+    """Tallies passing rows while they are written, which saves reading them back.
+
+    An observation cannot group, so it has a counter for each combination of noted rules, shortest first.
+    Failing rows are left to ``tally``, and so are the longer combinations unless it ``covers_all``.
+    """
+
+    def __init__(self, rules: Sequence[Rule]):
+        noted = [rule.rule_id for rule in rules if rule.severity != HIGH]
+        possible = (",".join(broken) for size in range(len(noted) + 1) for broken in combinations(noted, size))
+        self.covers_all = 2 ** len(noted) <= PASS_COUNTERS
+        self._verdicts = sorted(set(islice(possible, PASS_COUNTERS)))
+        self._observation = Observation()
+
+    def watch(self, judged: DataFrame) -> DataFrame:
+        """The same rows, counted by their first action. With no shuffle after this, a retried task counts once."""
+        counts = (F.count_if(F.expr(f"{PASSED} AND failed_rules = {literal(each)}")) for each in self._verdicts)
+        return judged.observe(self._observation, F.array(*counts).alias("counts"))
+
+    def tallies(self) -> list[dict[str, object]]:
+        """What was counted, as rows of a ``tally``. Waits for the action on the watched rows."""
+        counts = zip(self._verdicts, self._observation.get["counts"], strict=True)
+        return [{"failed_rules": broken, "dq_status": "PASS", "row_count": count} for broken, count in counts if count]
+
+    def uncounted(self, judged: DataFrame) -> DataFrame:
+        """The rows that ``tallies`` leaves out."""
+        return judged.where(f"NOT ({PASSED} AND {one_of('failed_rules', self._verdicts)})")
+
+
 def rule_results(tallies: DataFrame, rules: Mapping[str, Sequence[Rule]], by: Sequence[str] = ()) -> DataFrame:
     """One row per entity, rule and ``by`` group, from tallies that have an ``entity`` column.
 

@@ -13,12 +13,12 @@ from closebook.functions.conversions import money
 from closebook.jobs import finance
 from closebook.jobs.base_load import LoadSettings, run_base_load
 from closebook.jobs.ingest import land
-from closebook.jobs.quality import conform_entities
+from closebook.jobs.quality import conform_entities, publish_clean_tables
 from closebook.jobs.semantic import SemanticSettings
-from closebook.operators.rules import in_range, references
+from closebook.operators.rules import MEDIUM, in_range, references
 from closebook.plans.chart import PREMIUMS
-from closebook.plans.conform import latest_results
-from closebook.plans.entities import CLAIM, FNOL, OPTIONAL_ENTITIES, POLICY, Entity
+from closebook.plans.conform import latest_results, tally_entities
+from closebook.plans.entities import CLAIM, FNOL, OPTIONAL_ENTITIES, PARTY, POLICY, Entity
 from closebook.plans.ledger import post
 from closebook.run import Run
 from closebook.sources import schemas
@@ -96,6 +96,38 @@ def test_with_the_quarantine_off_failing_rows_stay_and_are_marked(spark, warehou
     assert warehouse.quarantine(schemas.CLAIM).read().isEmpty()
 
 
+def stored_tallies(warehouse, entities):
+    def judged(extract):
+        return warehouse.clean(extract).read().unionByName(warehouse.quarantine(extract).read())
+
+    return tally_entities({entity: judged(entity.extract) for entity in entities})
+
+
+def test_the_tallies_read_back_only_the_quarantine(spark, warehouse, small_extracts):
+    raw = {entity: entity.extract.read(spark, small_extracts) for entity in (CLAIM, POLICY)}
+    files = publish_clean_tables(warehouse, raw, Run.start()).inputFiles()
+    assert {file.split("/clean/")[1].split("/")[0] for file in files} == {"policy_quarantine", "claim_quarantine"}
+
+
+@pytest.mark.parametrize("quarantine", [True, False])
+def test_the_tallies_of_odd_and_empty_extracts_are_those_of_the_stored_rows(spark, warehouse, odd_extracts, quarantine):
+    raw = {entity: entity.extract.read(spark, odd_extracts) for entity in (PARTY, POLICY, CLAIM)}
+    raw[POLICY] = raw[POLICY].union(frame(spark, schemas.POLICY.schema, [policy(None), policy("POL1")] * 2))
+    raw[FNOL] = frame(spark, schemas.FNOL.schema, [])
+    tallies = publish_clean_tables(warehouse, raw, Run.start(), quarantine=quarantine)
+    assert bag(tallies) == bag(stored_tallies(warehouse, raw))
+
+
+def test_every_verdict_is_tallied_however_many_rules_are_noted_or_share_an_id(spark, warehouse):
+    layout = "score_id string, score bigint, source_system string, extract_ts string"
+    noted = [in_range("score", least, None, f"LEAST_{least // 2}", MEDIUM) for least in range(1, 40)]
+    scores = Entity(Extract("score", "score_id", layout), checks=(*noted, in_range("score", None, 45, "LEAST_19")))
+    rows = frame(spark, layout, [sent(score_id=f"S{score}", score=score) for score in range(50)])
+    tallies = publish_clean_tables(warehouse, {scores: rows}, Run.start())
+    assert bag(tallies) == bag(stored_tallies(warehouse, [scores]))
+    assert sum(values(tallies, "row_count")) == 50
+
+
 def test_a_further_entity_needs_only_its_declaration(spark, loaded):
     layout = "recovery_id string, claim_id string, amount double, source_system string, extract_ts string"
     recovery = Entity(
