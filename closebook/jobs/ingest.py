@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from decimal import Decimal
@@ -28,7 +28,10 @@ _MEASURED_BY = (*LOAD_KEY, "control_column")
 
 @dataclass(frozen=True)
 class Load:
-    """The two sides of one or more batches of an extract, both with a ``batch_id``, and when they were copied."""
+    """The two sides of one or more batches of an extract, both with a ``batch_id``, and when they were copied.
+
+    A load of one batch may bring the ``reading`` of a meter on its landed side, which is then not scanned again.
+    """
 
     extract: Extract
     batch_ids: Sequence[str]
@@ -36,6 +39,7 @@ class Load:
     stored: DataFrame
     started_at: datetime
     ended_at: datetime
+    reading: Sequence[Mapping[str, object]] = ()
 
 
 def land(warehouse: Warehouse, extracts: Sequence[Extract], folder: str, *, partial: bool = False) -> None:
@@ -69,7 +73,9 @@ def ingest(
 
     def load(extract: Extract) -> Load:
         started_at, landed = _now(), as_base_load(warehouse.landing.read(extract.name, extract.schema))
-        return Load(extract, [BASE_LOAD], landed, warehouse.raw(extract).replace(run.stamp(landed)), started_at, _now())
+        meter = balance.Meter(landed, control_amount(_amount(extract)))
+        stored = warehouse.raw(extract).replace(run.stamp(meter.rows))
+        return Load(extract, [BASE_LOAD], landed, stored, started_at, _now(), meter.reading())
 
     loads = for_each(warehouse.spark, extracts, load)
     log_and_gate(warehouse, audit(loads, tolerance), [run.id], run)
@@ -90,20 +96,24 @@ def audit(loads: Sequence[Load], tolerance: Decimal = Decimal(0)) -> DataFrame:
             f"{literal(extract.name)} AS entity",
             "batch_id",
             f"string({literal(extract.control_column)}) AS control_column",
-            f"double({extract.control_column or 'NULL'}) AS control_amount",
+            f"{_amount(extract)} AS control_amount",
             *lineage,
         )
 
+    def named(load: Load, batch_id: str) -> dict[str, str | None]:
+        return {"entity": load.extract.name, "batch_id": batch_id, "control_column": load.extract.control_column}
+
     exact = {"control_amount": F.expr(control_amount("control_amount"))}
-    source = union_all(measured(load.extract, load.landed, "source_system", "source_file") for load in loads)
-    target = union_all(measured(load.extract, load.stored) for load in loads)
-    announced = [
-        {"entity": load.extract.name, "batch_id": batch_id, "control_column": load.extract.control_column}
-        for load in loads
-        for batch_id in load.batch_ids
-    ]
-    expected = constant_rows(source.sparkSession, announced, dict.fromkeys(_MEASURED_BY, "string"))
-    reconciled = balance.reconcile(source.withColumns(exact), target.withColumns(exact), _MEASURED_BY, expected)
+    target = union_all(measured(load.extract, load.stored) for load in loads).withColumns(exact)
+    spark, names = target.sparkSession, dict.fromkeys(_MEASURED_BY, "string")
+    if all(load.reading for load in loads):
+        readings = [{**named(load, *load.batch_ids), **row} for load in loads for row in load.reading]
+        source = constant_rows(spark, readings, names | balance.READING)
+    else:
+        landed = union_all(measured(load.extract, load.landed, "source_system", "source_file") for load in loads)
+        source = landed.withColumns(exact)
+    announced = [named(load, batch_id) for load in loads for batch_id in load.batch_ids]
+    reconciled = balance.reconcile(source, target, _MEASURED_BY, constant_rows(spark, announced, names))
     timing = {
         moment: F.expr(recode("entity", {load.extract.name: getattr(load, moment) for load in loads}))
         for moment in ("started_at", "ended_at")
@@ -139,6 +149,10 @@ def log_and_gate(warehouse: Warehouse, graded: DataFrame, parts: Sequence[str],
     balance.gate(logged, LOAD_KEY)
 
 
+def _amount(extract: Extract) -> str:
+    return f"double({extract.control_column or 'NULL'})"
+
+
 def _now() -> datetime:
     """The time in whole milliseconds, which is how durations are reported."""
     now = datetime.now(UTC)

@@ -5,11 +5,61 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from closebook.errors import GateFailed
+from closebook.functions.conversions import CONTROL_TOTAL
 from closebook.functions.sql import sql
-from closebook.operators.layout import union_all
+from closebook.operators.layout import union_all, with_defaults
+
+READING = {
+    "source_system": "string",
+    "source_file": "string",
+    "folder": "string",
+    "file_count": "bigint",
+    "row_count": "bigint",
+    "control_amount": CONTROL_TOTAL,
+}
+"""The layout of a ``Meter``'s reading."""
+
+_SINGLE_ROW = {"folder": "string(NULL)", "file_count": "0L", "row_count": "1L"}
+
+
+class Meter:
+    """Measures Parquet files during the first action on ``rows``, so that balancing their copy needs no second scan.
+
+    ``source`` holds all their rows, and ``amount`` is the SQL expression to sum. What is gathered grows
+    with the senders only.
+    """
+
+    def __init__(self, source: DataFrame, amount: str):
+        is_first = F.expr("_metadata.row_index = 0" if source.inputFiles() else "false")
+        folder = F.regexp_replace("source_file", "/[^/]*$", "")
+        # Cutting every row's path would cost more than the scan that it saves. Named senders have files of their own.
+        origin = F.when(F.expr("_is_first OR coalesce(source_system, '') = ''"), F.struct("source_system", folder))
+        figures = (
+            F.count("*").alias("row_count"),
+            F.count_if("_is_first").alias("file_count"),
+            # An observation cannot raise, so an overflow is left for the sum of the target to report.
+            F.try_sum("_amount").cast("string").alias("control_amount"),
+            F.collect_set("source_system").alias("senders"),
+            F.collect_set(origin).alias("origins"),
+        )
+        working = {"_is_first": is_first, "_amount": F.expr(amount)}
+        self._observation = Observation()
+        self.rows = source.withColumns(working).observe(self._observation, *figures).drop(*working)
+
+    def reading(self) -> list[dict[str, object]]:
+        """One row with the totals, and one for each sender and folder. Waits for the action on ``rows``.
+
+        There is no reading if a sender occurs only within the files of others.
+        """
+        totals = dict(self._observation.get)
+        senders, origins = totals.pop("senders"), totals.pop("origins")
+        if set(senders) - {sender for sender, _ in origins}:
+            return []
+        return [totals, *({"source_system": sender, "folder": folder, "row_count": 0} for sender, folder in origins)]
 
 
 def reconcile(source: DataFrame, target: DataFrame, by: Sequence[str], expected: DataFrame | None = None) -> DataFrame:
@@ -17,30 +67,32 @@ def reconcile(source: DataFrame, target: DataFrame, by: Sequence[str], expected:
 
     ``by`` names the columns that identify a load; the source also has ``source_system`` and
     ``source_file``. Loads listed in ``expected`` get a row even if neither side holds anything, which
-    is how a missing delivery comes to be noticed.
+    is how a missing delivery comes to be noticed. A ``Meter``'s reading can stand in for the source's rows.
     """
+    metered = [name for name in _SINGLE_ROW if name in source.columns]
     sides = [
-        source.selectExpr(*by, "'source' AS side", "control_amount", "source_system", "source_file"),
+        source.selectExpr(*by, "'source' AS side", "control_amount", "source_system", "source_file", *metered),
         target.selectExpr(*by, "'target' AS side", "control_amount"),
         *([] if expected is None else [expected]),
     ]
     load = ", ".join(by)
     return sql(
         f"""WITH per_file AS (
-            SELECT {load}, side, source_system, source_file, count(*) AS row_count, sum(control_amount) AS total
+            SELECT {load}, side, source_system, source_file, folder,
+                   sum(file_count) AS metered_files, sum(row_count) AS row_count, sum(control_amount) AS total
             FROM $sides GROUP BY ALL)
         SELECT {load},
                array_join(sort_array(collect_set(source_system)), ',') AS source_systems,
-               array_join(sort_array(collect_set(
-                   struct(source_system, regexp_replace(source_file, '/[^/]*$$', '') AS folder))).folder, ';')
+               array_join(sort_array(collect_set(struct(
+                   source_system, coalesce(folder, regexp_replace(source_file, '/[^/]*$$', '')) AS path))).path, ';')
                    AS landing_paths,
-               count(DISTINCT source_file) AS file_count,
+               count(DISTINCT source_file) + sum(metered_files) AS file_count,
                sum(IF(side = 'source', row_count, 0)) AS source_row_count,
                sum(IF(side = 'target', row_count, 0)) AS target_row_count,
                sum(IF(side = 'source', total, NULL)) AS source_control_total,
                sum(IF(side = 'target', total, NULL)) AS target_control_total
         FROM per_file GROUP BY {load}""",
-        sides=union_all(sides),
+        sides=with_defaults(union_all(sides), _SINGLE_ROW),
     )
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from closebook.errors import GateFailed
-from closebook.jobs.ingest import ingest, land
+from closebook.jobs.ingest import audit, ingest, land
 from closebook.queries import expected
 from closebook.queries.controls import raw_ingest_run
 from closebook.run import Run
-from closebook.sources.schemas import BILLING, CLAIM, POLICY
+from closebook.sources.schemas import BILLING, CLAIM, PARTY, POLICY, QUOTE
 from closebook.sources.table import Table
 from tests.extracts import payment
 from tests.support import assert_same_rows, bag, frame, run_duckdb, values
@@ -36,6 +39,47 @@ def test_the_audit_of_odd_extracts_is_balanced(spark, odd_extracts):
     assert set(values(audit, "file_count")) == {6}
 
 
+def audited_loads(warehouse, extracts):
+    with patch("closebook.jobs.ingest.audit") as auditor, patch("closebook.jobs.ingest.log_and_gate"):
+        ingest(warehouse, extracts, Run.start())
+    return auditor.call_args.args[0]
+
+
+def test_the_audit_scans_the_stored_table_and_no_landed_file(warehouse, small_extracts):
+    land(warehouse, [CLAIM], small_extracts)
+    scanned = audit(audited_loads(warehouse, [CLAIM])).inputFiles()
+    assert set(scanned) == set(warehouse.raw(CLAIM).read().inputFiles())
+
+
+def test_measuring_during_the_copy_gives_the_audit_of_a_second_scan(spark, warehouse, odd_extracts):
+    # Senders and amounts made up for the test. A null and an empty sender share a folder.
+    senders = (None, "", "a/b=c", "süd; 'x' $y")
+    amounts = (None, float("nan"), float("inf"), 0.0000005, -0.1, 2e23, 1e40)
+    rows = [payment(key, amount, source_system=name) for key in (None, "T") for amount in amounts for name in senders]
+    land(warehouse, [PARTY, CLAIM], odd_extracts)
+    warehouse.landing.land(BILLING.name, frame(spark, BILLING.schema, rows * 2).repartition(3))
+    warehouse.landing.land(BILLING.name, frame(spark, BILLING.schema, [payment("later", 1.0)]), partial=True)
+    warehouse.landing.land(POLICY.name, frame(spark, POLICY.schema, []))
+    loads = audited_loads(warehouse, [PARTY, CLAIM, BILLING, POLICY, QUOTE])
+    assert bag(audit(loads)) == bag(audit([replace(load, reading=()) for load in loads]))
+
+
+def test_a_dropped_file_that_mixes_senders_names_them_all(spark, warehouse):
+    delivery = Path(warehouse.landing.root, BILLING.name, "0000000001")
+    rows = [payment("T1", 1.0), payment("T2", 2.0, source_system="south")]
+    frame(spark, BILLING.schema, rows).coalesce(1).write.parquet(str(delivery / "source=north"))
+    (delivery / "_SUCCESS").touch()
+    ingest(warehouse, [BILLING], Run.start())
+    audited = bag(warehouse.audit_log.read(), "source_systems", "file_count", "source_control_total", "status")
+    assert audited == {("north,south", 1, 3, "SUCCESS"): 1}
+
+
+def test_a_control_total_that_overflows_stops_the_run(spark, warehouse):
+    warehouse.landing.land(BILLING.name, frame(spark, BILLING.schema, [payment("huge", 9e31)] * 3).repartition(2))
+    with pytest.raises(ArithmeticException):
+        ingest(warehouse, [BILLING], Run.start())
+
+
 def test_a_complete_delivery_replaces_the_entity_or_if_partial_its_own_sources(spark, warehouse):
     def deliver(*rows, partial=False):
         warehouse.landing.land(BILLING.name, frame(spark, BILLING.schema, rows), partial=partial)
