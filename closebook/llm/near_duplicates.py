op7_near_duplicates: compare sketches in tiles as plain columns

Symptom: The join that looks for plausible partners in each tile took more JVM CPU than any other stage, for only 225,932 rows.
Evidence: It used 19.5 and 21.8 s in two runs over 0.51 GB. Its condition took the struct and array of both sketches apart for each of 16 words of every pair.
Fix: Sketch words become plain columns once per row, ahead of the join. The test for a plausible pair is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 561 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7853 -> 2692 s, shuffle 19.76 -> 19.70 GB, spill 5.53 -> 4.91 GB, read 27.21 -> 27.21 GB, longest task 242 -> 29 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 4050 -> 732 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 299 -> 15 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.frames import probably_among, row_key, sieve, unused_name, whole_text
-from closebook.llm.odd_sketch import SKETCH, Similarity, band_number
+from closebook.llm.odd_sketch import SKETCH, SKETCH_WORDS, Similarity, band_number
 from closebook.llm.tasks import Columns, annotate, map_slices
 from closebook.operators.components import connected_components
 from closebook.operators.joins import lookup
@@ -196,19 +196,26 @@ def _tiles(members: DataFrame, nodes: DataFrame, components: DataFrame, tile_shi
 
 
 def _doubtful(tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with a plausible partner in their tile. A pair is left to the first band that it shares."""
-    partners = tiles.selectExpr(
-        *(f"{name} AS their_{name}" for name in _TILE),
-        "NOT is_row AS is_column",
-        "struct(component, summary, earlier_bands) AS partner",
-    )
+    """The nodes with a plausible partner in their tile. A pair is left to the first band that it shares.
+
+    Summaries pass through the join as plain columns. Nested, they would be unpacked for every word of every pair.
+    """
+    words = {f"word_{number}": F.col("summary.sketch")[number] for number in range(SKETCH_WORDS)}
+
+    def summary(prefix: str = "") -> Column:
+        sketch = F.array(*(f"{prefix}{word}" for word in words))
+        return F.struct(F.col(f"{prefix}n_shingles").alias("n_shingles"), sketch.alias("sketch"))
+
+    flat = tiles.withColumns({"n_shingles": F.col("summary.n_shingles"), **words}).drop("summary")
+    partners = flat.selectExpr(*(f"{name} AS their_{name}" for name in flat.columns), "NOT is_row AS is_column")
     is_partner = (
         F.expr("bucket = their_bucket AND row = their_row AND column = their_column AND is_row = is_column")
-        & (F.col("component") != F.col("partner.component"))
-        & similarity.plausible(F.col("summary"), F.col("partner.summary"))
-        & ~F.arrays_overlap("earlier_bands", "partner.earlier_bands")
+        & (F.col("component") != F.col("their_component"))
+        & similarity.plausible(summary(), summary("their_"))
+        & ~F.arrays_overlap("earlier_bands", "their_earlier_bands")
     )
-    return tiles.join(partners.hint("merge"), is_partner, "left_semi")
+    doubtful = flat.join(partners.hint("merge"), is_partner, "left_semi")
+    return doubtful.withColumn("summary", summary()).select(*tiles.columns)
 
 
 def _link_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm import expected, queries
-from closebook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from closebook.llm.odd_sketch import Similarity, estimated_similarity
+from closebook.llm.near_duplicates import _doubtful, drop_near_duplicates, near_duplicate_groups
+from closebook.llm.odd_sketch import SKETCH_WORDS, Similarity, estimated_similarity
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, stated, with_clashing_columns
-from tests.support import assert_same_rows, bag, frame
+from tests.support import assert_same_rows, bag, frame, physical_plan
 
 
 def shingle_set(text, width):
@@ -65,6 +65,21 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept, "doc_id", "kept") == Counter((number, "theirs") for number in (3, None, 8, 9, 10))
 
 
+def test_tiles_are_compared_on_plain_columns_and_come_out_unchanged(spark):
+    layout = """bucket long, row long, column long, is_row boolean, component long,
+        summary struct<n_shingles: long, sketch: array<long>>, earlier_bands array<long>"""
+
+    def node(component, is_row=False, n_shingles=100, sketch=range(SKETCH_WORDS), earlier=2):
+        return (1, 0, 0, is_row, component, {"n_shingles": n_shingles, "sketch": list(sketch)}, [earlier])
+
+    alike = [node(1, is_row=True, earlier=1), node(2), node(2)]
+    apart = [node(1), node(3, earlier=1), node(4, n_shingles=10), node(5, sketch=[-1] * SKETCH_WORDS)]
+    doubtful = _doubtful(frame(spark, layout, alike + apart), Similarity())
+    (join,) = (step for step in physical_plan(doubtful).splitlines() if "SortMergeJoin" in step)
+    assert "bit_count" in join and "sketch" not in join
+    assert sorted(doubtful.collect()) == sorted(frame(spark, layout, alike).collect())
+
+
 def test_no_rows_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
