op7_near_duplicates: sketch texts with less memory traffic

Symptom: Sketching the texts was the longest stage and took most of the job's Python CPU.
Evidence: On 0.51 GB the job used 190 Python seconds a GB of 421 in all. A profile showed time going into renumbering shingles through a hash table only to count them, and into 512 passes over large arrays.
Fix: Different shingles are counted by sorting their exact numbers, which are renumbered only if they do not fit, and slices are 256 kB instead of 1 MB. Bands, sketches and counts stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 625 -> 561 s, shuffle 1.81 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 2.76 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7853 -> 2692 s, shuffle 19.76 -> 19.70 GB, spill 5.53 -> 4.91 GB, read 27.21 -> 27.21 GB, longest task 242 -> 29 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 4050 -> 732 s, shuffle 2.03 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 299 -> 15 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -65,11 +65,11 @@ def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
 
 
-def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of two arrays of numbers below ``2 ** 31``, sorted."""
-    packed = np.sort(first.astype(np.int64) << 32 | second)
+def distinct_pairs(first: np.ndarray, second: np.ndarray, bits: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """The different pairs of two arrays, sorted. The second's numbers fit in ``bits``, and both together in 63."""
+    packed = np.sort(first.astype(np.int64) << bits | second)
     packed = packed[run_offsets(packed)[:-1]]
-    return packed >> 32, packed & 0xFFFFFFFF
+    return packed >> bits, packed & (1 << bits) - 1
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -35,6 +35,9 @@ TILE_SHINGLES = 1 << 17
 NODE_SHINGLES = 64
 """What a node counts on top of its shingles, so that a tile of tiny texts is bounded too."""
 
+SKETCH_SLICE_BYTES = 1 << 18
+"""Sketching passes over a slice's shingles once per sample, so its arrays should fit in the processor's cache."""
+
 _TILE = ["bucket", "row", "column"]
 
 
@@ -66,7 +69,7 @@ def near_duplicate_groups(
             return store(fetched.select(_node(row_key("id", "text")), "text")).dropDuplicates(["node"])
 
         keyed = texts.select(row_key("id", "text").alias("document"), "text")
-        sketched = store(annotate(keyed, F.col("text"), similarity.sketch, SKETCH).drop("text"))
+        sketched = store(annotate(keyed, F.col("text"), similarity.sketch, SKETCH, SKETCH_SLICE_BYTES).drop("text"))
         linkable = sketched.where("document.id IS NOT NULL AND n_shingles > 0")
         nodes = store(_nodes(linkable))
         members = store(_shared_buckets(nodes))

@@ -99,14 +99,14 @@ class Similarity:
         cells = np.arange(len(samples))[:, None] * SKETCH_BITS + top_bits(samples, SKETCH_BITS.bit_length() - 1)
         parities = np.bincount(cells.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
         return {
-            "n_shingles": np.diff(_sets(shingles)[1]),
+            "n_shingles": np.diff(_sets(shingles, dense=False)[1]),
             "bands": lists(offsets_of(filled * bands), keys.ravel()),
             "sketch": lists(offsets_of(filled * SKETCH_WORDS), np.packbits(parities).view(np.int64)),
         }
 
     def confirm(self, texts: pa.Array, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Whether the full sets of pairs of texts, given by their places, reach the threshold."""
-        members, offsets = _sets(self._shingles(texts))
+        members, offsets = _sets(self._shingles(texts), dense=True)
         sizes, shared, marked = np.diff(offsets), np.zeros(len(one), np.int64), np.zeros(len(members), bool)
         for start, stop in pairwise(run_offsets(one)):
             own, partners = members[offsets[one[start]] : offsets[one[start] + 1]], other[start:stop]
@@ -145,7 +145,8 @@ def _minhash(shingles: Shingles, filled: np.ndarray) -> np.ndarray:
     return mix(np.arange(SAMPLES) << 32 | least.T)
 
 
-def _sets(shingles: Shingles) -> tuple[np.ndarray, np.ndarray]:
-    """The different shingles of each text, with offsets."""
-    text, members = distinct_pairs(shingles.texts, shingles.exact_ids())
+def _sets(shingles: Shingles, *, dense: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of each text, with offsets. ``dense`` numbers them without gaps, to index an array."""
+    bits = 63 - len(shingles.offsets).bit_length()
+    text, members = distinct_pairs(shingles.texts, shingles.exact_ids(0 if dense else bits), bits)
     return members, np.searchsorted(text, np.arange(len(shingles.offsets)))

@@ -200,8 +200,11 @@ class Shingles:
             combined = mix(combined + column)
         return combined
 
-    def exact_ids(self) -> np.ndarray:
-        """Numbers that two shingles of this slice share if and only if their words are the same."""
+    def exact_ids(self, bits: int = 0) -> np.ndarray:
+        """Numbers that two shingles of this slice share if and only if their words are the same.
+
+        They count up from zero without gaps, unless they fit in ``bits`` without that costly renumbering.
+        """
         base = len(self.words.spellings.lengths) + 1
         packed, bound = np.zeros(self.offsets[-1], np.int64), 1
         for column in self._columns(self.words.ids + 1):
@@ -209,7 +212,7 @@ class Shingles:
                 packed, different = numbered(packed)
                 bound = len(different)
             packed, bound = packed * base + column, bound * base
-        return numbered(packed)[0]
+        return packed if bound <= 1 << bits else numbered(packed)[0]
 
     def _columns(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """The value of each shingle's first word, then of its second and so on; zero past the end of a text."""

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -94,6 +95,21 @@ def test_odd_sketches_estimate_high_similarities_closely(spark):
     assert estimates == pytest.approx([len(whole & each) / len(whole | each) for each in sets], abs=0.05)
 
 
+@pytest.mark.parametrize("width", [1, 3, 5, 6, 13])
+def test_shingles_are_counted_exactly_and_a_sketch_does_not_depend_on_its_slice(width):
+    varied = " ".join(f"word{number}" for number in range(5000))
+    texts = [*(text or "" for text in ODD_TEXTS), "a b " * 40, varied, f"{varied} {varied}", ""]
+    similarity = Similarity(shingle_words=width)
+    together = pa.table(similarity.sketch(pa.array(texts)))
+    assert together["n_shingles"].to_pylist() == [len(shingle_set(text, width)) for text in texts]
+    assert together == pa.concat_tables(pa.table(similarity.sketch(pa.array([text]))) for text in texts)
+
+
+def test_short_shingles_are_counted_without_renumbering_them():
+    with patch("closebook.llm.words.numbered", side_effect=AssertionError):
+        assert queries.CLOSE_COPIES.sketch(pa.array(["a b c a b c", ""]))["n_shingles"].tolist() == [3, 0]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 0.99])
 def test_the_bands_keep_to_the_miss_rate(threshold):
     bands, rows = Similarity(threshold=threshold).banding
